@@ -1,0 +1,37 @@
+"""Names, constants and aliases inside SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """A column name, safe to use in an expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def listed(names: Iterable[str]) -> str:
+    """Column names as an argument list."""
+    return ", ".join(map(quoted, names))
+
+
+def literal(value: str | int | float) -> str:
+    """A constant. Floats stay doubles and keep every digit."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, float):
+        return f"double('{float(value)!r}')"
+    return str(value)
+
+
+def named(**expressions: str) -> list[Column]:
+    """Aliased columns for ``select`` or ``agg``: ``named(wins="count_if(is_winner = 1)")``."""
+    return [F.expr(f"{text} AS {quoted(name)}") for name, text in expressions.items()]
+
+
+def count_true(conditions: Iterable[str]) -> str:
+    """How many of the conditions hold for a row."""
+    return "(" + (" + ".join(f"if({condition}, 1, 0)" for condition in conditions) or "0") + ")"
