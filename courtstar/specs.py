@@ -8,25 +8,28 @@ them in a ``-- uses:`` line.
 from __future__ import annotations
 
 import re
-from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-@cache
-def _statements() -> dict[str, str]:
-    files = Path(__file__).parent.glob("*/sql/*.sql")
-    return {file.stem: file.read_text(encoding="utf-8") for file in files}
+def spec_sql(name: str, *more_roots: Path) -> str:
+    """One self-contained SELECT over the input tables that computes ``name``.
 
+    ``more_roots`` are other packages whose statements build on the ones in this library.
+    """
+    roots = (Path(__file__).parent, *more_roots)
+    files = {file.stem: file for root in roots for file in root.glob("*/sql/*.sql")}
+    steps: dict[str, str] = {}
 
-def _with_dependencies(name: str) -> list[str]:
-    used = [other for line in _USES.findall(_statements()[name]) for other in line.split(", ")]
-    earlier = [step for other in used for step in _with_dependencies(other)]
-    return list(dict.fromkeys([*earlier, name]))
+    def add(step: str) -> None:
+        statement = files[step].read_text(encoding="utf-8")
+        for line in _USES.findall(statement):
+            for earlier in line.split(", "):
+                if earlier not in steps:
+                    add(earlier)
+        steps[step] = statement
 
-
-def spec_sql(name: str) -> str:
-    """One self-contained SELECT over the input tables that computes ``name``."""
-    steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _with_dependencies(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    add(name)
+    tables = ",\n".join(f"{step} AS (\n{statement})" for step, statement in steps.items())
+    return f"WITH {tables}\nSELECT * FROM {name}"
