@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from courtstar.functions import literal, matches_whole, named
+from courtstar.functions import any_of, first_label, label_at, matches_whole, named
 from courtstar.functions.csv_lines import (
     ANY_FIELD,
     DECIMAL_NUMBER,
@@ -17,10 +19,11 @@ from courtstar.functions.csv_lines import (
     has_fields,
     split_fields,
 )
+from courtstar.operators.reshape import union_all
 from courtstar.schemas import BIGINT, DELIVERED_MATCH, DOUBLE, INT, STRING
+from courtstar.sources.inputs import numbered_rows
 
-# A line that carries no match: it is empty or a header.
-IS_SKIPPED = f"(line_text = '' OR startswith(line_text, '{DELIVERED_MATCH.names[0]},'))"
+STATUSES = ("skipped", "ok", "bad_shape", "bad_value")
 
 _FIELD_PATTERNS = {
     STRING: ANY_FIELD,
@@ -30,9 +33,15 @@ _FIELD_PATTERNS = {
 }
 
 
+def _is_skipped(line: Column) -> Column:
+    """Whether the line carries no match because it is empty or a header."""
+    return (line == "") | line.startswith(f"{DELIVERED_MATCH.names[0]},")
+
+
 def records_once(lines: DataFrame) -> DataFrame:
     """The lines that carry a match, each once. A redelivered line is a copy of the first."""
-    return lines.where(f"NOT {IS_SKIPPED}").select("line_id", "file_name", "line_text").distinct()
+    records = lines.where(~_is_skipped(F.col("line_text")))
+    return records.select("line_id", "file_name", "line_text").distinct()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -42,39 +51,39 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``bad_value`` if a numeric field is no plain number of its type. Only lines that are not
     ``ok`` keep their ``line_text``.
     """
+    line, fields = F.col("line_text"), F.col("fields")
     typed_layout = [_FIELD_PATTERNS[column.dataType] for column in DELIVERED_MATCH]
-    any_layout = [ANY_FIELD] * len(DELIVERED_MATCH)
-
-    values, overflows = {}, []
-    for position, column in enumerate(DELIVERED_MATCH):
-        field = f"fields[{position}]"
-        if column.dataType == STRING:
-            values[column.name] = field_text(field)
-            continue
-        number = f"try_cast({field} AS {column.dataType.simpleString()})"
-        values[column.name] = f"if({field} = '', NULL, {number})"
-        # Nine characters fit every numeric type, so nearly no field is converted twice.
-        too_large = f"coalesce(abs(double({number})) = double('Infinity'), true)"
-        overflows.append(f"(octet_length({field}) > 9 AND {too_large})")
-
-    status = f"""CASE WHEN {IS_SKIPPED} THEN 'skipped'
-                      WHEN fields IS NULL AND NOT {has_fields("line_text", any_layout)}
-                           THEN 'bad_shape'
-                      WHEN fields IS NULL OR {" OR ".join(overflows)} THEN 'bad_value'
-                      ELSE 'ok' END"""
-    fields = f"if({has_fields('line_text', typed_layout)}, {split_fields('line_text')}, NULL)"
+    texts = F.when(has_fields(line, typed_layout), F.transform(split_fields(line), field_text))
+    match = F.struct(*(F.get(fields, no) for no in range(len(typed_layout))))
+    status = first_label(
+        {
+            "skipped": _is_skipped(line),
+            "ok": fields.isNotNull() & ~_overflows(fields, "match"),
+            "bad_value": has_fields(line, [ANY_FIELD] * len(typed_layout)),
+        }
+    ).otherwise("bad_shape")
+    is_ok = F.col("status") == "ok"
     return (
-        lines.selectExpr("*", f"{fields} AS fields")
-        .selectExpr("*", f"{status} AS status")
-        .selectExpr(
-            *(name for name in lines.columns if name != "line_text"),
-            "if(status = 'ok', NULL, line_text) AS line_text",
-            "status",
-            *(f"if(status = 'ok', {value}, NULL) AS {name}" for name, value in values.items()),
-        )
+        lines.withColumn("fields", texts)
+        .withColumn("match", match.try_cast(DELIVERED_MATCH))
+        .withColumn("status", status)
+        .withColumns({"line_text": F.when(~is_ok, line), "match": F.when(is_ok, F.col("match"))})
+        .select(*lines.columns, "status", "match.*")
     )
 
 
+def _overflows(fields: Column, match: str) -> Column:
+    """Whether a plain number was too large: an integer then casts to null, a double to infinity."""
+    lost_integers = (
+        F.isnull(f"{match}.{column.name}") & F.isnotnull(F.get(fields, no))
+        for no, column in enumerate(DELIVERED_MATCH)
+        if column.dataType in (INT, BIGINT)
+    )
+    doubles = F.array(*(f"{match}.{c.name}" for c in DELIVERED_MATCH if c.dataType == DOUBLE))
+    infinite = F.arrays_overlap(doubles, F.lit([math.inf, -math.inf])).eqNullSafe(True)
+    return any_of([*lost_integers, infinite])
+
+
 def good_rows(parsed: DataFrame) -> DataFrame:
     """The typed matches among parsed lines."""
     return parsed.where("status = 'ok'").select("line_id", *DELIVERED_MATCH.names)
@@ -91,35 +100,43 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Only well-formed lines with one field for each of ``names`` count.
     """
-    whole = matches_whole("field", WHOLE_NUMBER)
-    form = f"""CASE WHEN field = '' THEN NULL
-                    WHEN {whole} THEN CASE WHEN try_cast(field AS int) IS NOT NULL THEN 'int'
-                                           WHEN try_cast(field AS bigint) IS NOT NULL THEN 'bigint'
-                                           ELSE 'huge' END
-                    WHEN {matches_whole("field", DECIMAL_NUMBER)} THEN 'decimal'
-                    ELSE 'text' END"""
-    fields = lines.where(has_fields("line_text", [ANY_FIELD] * len(names))).selectExpr(
-        f"posexplode({split_fields('line_text')}) AS (column_no, field)"
+    line, field, form = F.col("line_text"), F.col("field"), F.col("form")
+    whole_form = first_label({kind: F.isnotnull(field.try_cast(kind)) for kind in ("int", "bigint")})
+    form_of_field = (
+        F.when(matches_whole(field, WHOLE_NUMBER), whole_form.otherwise("huge"))
+        .when(matches_whole(field, DECIMAL_NUMBER), "decimal")
+        .when(field != "", "text")
     )
-    every_column = lines.sparkSession.sql(
-        f"SELECT explode(sequence(0, {len(names) - 1})) AS column_no, '' AS field"
+
+    def fields_that_are(*forms: str) -> Column:
+        return F.sum(F.when(form.isin(*forms), F.col("count")).otherwise(0))
+
+    narrowest = first_label(
+        {
+            "string": (F.count(form) == 0) | (fields_that_are("text") > 0),
+            "double": fields_that_are("decimal", "huge") > 0,
+            "bigint": fields_that_are("bigint") > 0,
+        }
+    ).otherwise("int")
+    # Most columns have few different values, so each is examined once and not once per line.
+    values = (
+        lines.where(has_fields(line, [ANY_FIELD] * len(names)))
+        .select(F.posexplode(split_fields(line)).alias("column_no", "field"))
+        .groupBy("column_no", "field")
+        .count()
+        .withColumn("form", form_of_field)
     )
-    verdict = """CASE WHEN count(form) = 0 OR any(form = 'text') THEN 'string'
-                      WHEN any(form IN ('decimal', 'huge')) THEN 'double'
-                      WHEN any(form = 'bigint') THEN 'bigint'
-                      ELSE 'int' END"""
     return (
-        fields.union(every_column)
-        .selectExpr("column_no", f"{form} AS form")
+        union_all([values, numbered_rows(lines.sparkSession, "column_no", len(names))])
         .groupBy("column_no")
         .agg(
             *named(
-                position="column_no + 1",
-                column_name=f"array({', '.join(map(literal, names))})[column_no]",
-                filled_count="count(form)",
-                whole_count="count_if(form IN ('int', 'bigint', 'huge'))",
-                decimal_count="count_if(form = 'decimal')",
-                inferred_type=verdict,
+                position=F.col("column_no") + 1,
+                column_name=label_at("column_no", names),
+                filled_count=fields_that_are("int", "bigint", "huge", "decimal", "text"),
+                whole_count=fields_that_are("int", "bigint", "huge"),
+                decimal_count=fields_that_are("decimal"),
+                inferred_type=narrowest,
             )
         )
         .drop("column_no")

@@ -5,14 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtstar import schemas
-from courtstar.functions import fold, named
+from courtstar.functions import first_label, fold, named, stacked
 from courtstar.operators.constraints import repeated_keys
+from courtstar.operators.reshape import union_all
 from courtstar.operators.spelling import nearest_spelling
 from courtstar.sources.csv_files import read_csv
 from courtstar.sources.inputs import read_input
 
+PLACES = "tourney_places"
+CODES = "ioc_countries"
+_ENTRY = ["lookup_name", "key_value"]
+
 
 @dataclass(frozen=True)
 class Lookups:
@@ -23,10 +29,7 @@ class Lookups:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Lookups:
-        return cls(
-            read_input(spark, data_dir, "tourney_places"),
-            read_input(spark, data_dir, "ioc_countries"),
-        )
+        return cls(read_input(spark, data_dir, PLACES), read_input(spark, data_dir, CODES))
 
     @classmethod
     def from_csv(cls, spark: SparkSession, places_path: str, codes_path: str) -> Lookups:
@@ -40,38 +43,42 @@ class Lookups:
         return self.places.dropna()
 
     def countries_of(self, side: str) -> DataFrame:
-        """``<side>_ioc`` and ``<side>_country``. A code listed again takes its last country."""
-        latest = self.codes.groupBy("ioc").agg(*named(country="max_by(country, line_no)"))
-        return latest.toDF(f"{side}_ioc", f"{side}_country")
+        """The current countries as ``<side>_ioc`` and ``<side>_country``."""
+        return current_countries(self.codes).toDF(f"{side}_ioc", f"{side}_country")
 
     def entries(self) -> DataFrame:
         """Every row of either lookup as ``lookup_name``, ``key_value`` and ``incomplete``."""
-        places = self.places.selectExpr(
-            "'tourney_places'", "tourney_name", "tourney_city IS NULL OR tourney_country IS NULL"
-        )
-        codes = self.codes.selectExpr("'ioc_countries'", "ioc", "country IS NULL")
-        return places.union(codes).toDF("lookup_name", "key_value", "incomplete")
+        no_place = F.isnull("tourney_city") | F.isnull("tourney_country")
+        places = self.places.select(F.lit(PLACES), "tourney_name", no_place)
+        codes = self.codes.select(F.lit(CODES), "ioc", F.isnull("country"))
+        return places.union(codes).toDF(*_ENTRY, "incomplete")
 
     def repeated_keys(self) -> DataFrame:
         """Keys listed more than once. A repeated place multiplies that tournament's matches."""
-        return repeated_keys(self.entries(), ["lookup_name", "key_value"])
+        return repeated_keys(self.entries(), _ENTRY)
+
+
+def current_countries(codes: DataFrame) -> DataFrame:
+    """One ``country`` per ``ioc`` code. A code that is listed again takes its last country."""
+    return codes.groupBy("ioc").agg(F.max_by("country", "line_no").alias("country"))
 
 
 def lookup_problems(matches: DataFrame, lookups: Lookups) -> DataFrame:
     """Keys that the raw ``matches`` use and that are missing, repeated or incomplete."""
-    uses = matches.selectExpr(
-        "stack(3, 'tourney_places', tourney_name, 'ioc_countries', winner_ioc,"
-        " 'ioc_countries', loser_ioc) AS (lookup_name, key_value)",
-        "true AS used",
+    used_as_key = {"tourney_name": PLACES, "winner_ioc": CODES, "loser_ioc": CODES}
+    uses = matches.select(stacked(_ENTRY, [(F.lit(name), key) for key, name in used_as_key.items()]))
+    lookup_rows = F.count("incomplete")
+    problem = first_label(
+        {
+            "missing": lookup_rows == 0,
+            "repeated": lookup_rows > 1,
+            "incomplete": F.bool_or("incomplete"),
+        }
     )
-    problem = """CASE WHEN lookup_rows = 0 THEN 'missing'
-                      WHEN lookup_rows > 1 THEN 'repeated'
-                      WHEN incomplete THEN 'incomplete' END"""
     return (
-        uses.unionByName(lookups.entries(), allowMissingColumns=True)
-        .groupBy("lookup_name", "key_value")
-        .agg(*named(uses="count(used)", lookup_rows="count(incomplete)", incomplete="any(incomplete)"))
-        .selectExpr("lookup_name", "key_value", f"{problem} AS problem", "lookup_rows", "uses")
+        union_all([uses, lookups.entries()])
+        .groupBy(*_ENTRY)
+        .agg(*named(problem=problem, lookup_rows=lookup_rows, uses=F.count("*") - lookup_rows))
         .where("key_value IS NOT NULL AND uses > 0 AND problem IS NOT NULL")
     )
 
@@ -81,9 +88,9 @@ def suggest_spellings(matches: DataFrame, places: DataFrame, max_edits: int = 2)
     unlisted = (
         matches.where("tourney_name IS NOT NULL")
         .groupBy("tourney_name")
-        .agg(*named(row_count="count(*)"))
+        .agg(F.count("*").alias("row_count"))
         .join(places, "tourney_name", "left_anti")
-        .selectExpr("*", f"{fold('tourney_name')} AS text")
+        .withColumn("text", fold("tourney_name"))
     )
-    known = places.selectExpr(f"{fold('tourney_name')} AS text", "tourney_name AS suggestion")
+    known = places.select(*named(text=fold("tourney_name"), suggestion="tourney_name"))
     return unlisted.join(nearest_spelling(unlisted, known, max_edits), "text", "left").drop("text")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from courtstar.cleaning.lookups import Lookups
-from courtstar.functions import compact_date, matches_whole, nan_to_null
+from courtstar.functions import any_of, compact_date, first_label, matches_whole, nan_to_null
 from courtstar.operators.lookup import Lookup, look_up
 from courtstar.operators.quantiles import quantile, summarise_frequencies
-from courtstar.operators.reshape import stack_columns
+from courtstar.operators.reshape import count_values
 from courtstar.schemas import CLEANED_MATCHES, DOUBLE, RAW_MATCHES, SIDES
 
 # Team ties have another structure than tournaments and mostly lack statistics.
@@ -22,21 +23,25 @@ FILL_VALUES = {"seed": 0.0, "rank": 0.0, "rank_points": 0.0, "entry": "Main Draw
 _FILLS = {f"{side}_{name}": value for side in SIDES for name, value in FILL_VALUES.items()}
 _HEIGHTS = [f"{side}_ht" for side in SIDES]
 
-_IS_TEAM_TIE = f"tourney_level <=> '{TEAM_TIE_LEVEL}'"
-_ID_DIGITS = "replace(tourney_id, '-', '')"
-_TOURNEY_ID = f"if({matches_whole(_ID_DIGITS, '[0-9]+')}, try_cast({_ID_DIGITS} AS bigint), NULL)"
-_TOURNEY_DATE = compact_date("tourney_date")
+
+def _is_team_tie() -> Column:
+    return F.col("tourney_level").eqNullSafe(TEAM_TIE_LEVEL)
+
+
+def _parsed_id() -> Column:
+    """``2019-580`` as the number 2019580; null if anything but digits is left."""
+    digits = F.replace("tourney_id", F.lit("-"))
+    return F.when(matches_whole(digits, "[0-9]+"), digits.try_cast("bigint"))
 
 
 def without_team_ties(raw: DataFrame) -> DataFrame:
     """The raw matches that are not team ties. An unknown level stays."""
-    return raw.where(f"NOT {_IS_TEAM_TIE}")
+    return raw.where(~_is_team_tie())
 
 
 def median_heights(matches: DataFrame) -> dict[str, float]:
     """The exact medians of ``winner_ht`` and ``loser_ht``, for those that have any value."""
-    heights = stack_columns(matches, **{name: nan_to_null(name) for name in _HEIGHTS})
-    frequencies = heights.groupBy("column_name", "value").count()
+    frequencies = count_values(matches, _HEIGHTS).dropna()
     return dict(summarise_frequencies(frequencies, ["column_name"], median=quantile(0.5)).collect())
 
 
@@ -49,42 +54,49 @@ def clean(
     With ``heights`` given, every step works row by row and ``raw`` may be a stream.
     """
     kept = without_team_ties(raw)
-    filled = kept.fillna({**_FILLS, **(median_heights(kept) if heights is None else heights)})
     enriched = look_up(
-        filled,
+        kept,
         *(Lookup(lookups.countries_of(side), f"{side}_ioc", "inner") for side in SIDES),
         Lookup(lookups.complete_places(), "tourney_name", "inner"),
+        spread_by=["line_no"],
+    )
+    return (
+        enriched.fillna({**_FILLS, **(median_heights(kept) if heights is None else heights)})
+        .withColumns({"tourney_id": _parsed_id(), "tourney_date": compact_date("tourney_date")})
+        .select(*CLEANED_MATCHES.names)
+        .dropna()
     )
-    parsed = {"tourney_id": _TOURNEY_ID, "tourney_date": _TOURNEY_DATE}
-    columns = [f"{parsed.get(name, name)} AS {name}" for name in CLEANED_MATCHES.names]
-    return enriched.selectExpr(*columns).dropna()
 
 
-def rejects(raw: DataFrame, lookups: Lookups) -> DataFrame:
-    """The raw rows that ``clean`` drops, whole, each with the first ``reason`` that applies."""
+def with_reason(raw: DataFrame, lookups: Lookups) -> DataFrame:
+    """Every raw row with the first ``reason`` for which ``clean`` drops it; null if it stays."""
     kept = without_team_ties(raw)
-    has_median = [
-        name for name in _HEIGHTS if not kept.where(f"{nan_to_null(name)} IS NOT NULL").isEmpty()
-    ]
+    has_median = [name for name in _HEIGHTS if not kept.dropna(subset=name).isEmpty()]
     needed = [
         nan_to_null(column.name) if column.dataType == DOUBLE else column.name
         for column in RAW_MATCHES
         if column.name in CLEANED_MATCHES.names and column.name not in [*_FILLS, *has_median]
     ]
-    reasons = {
-        "team_tie": _IS_TEAM_TIE,
-        "bad_id": f"{_TOURNEY_ID} IS NULL",
-        "bad_date": f"{_TOURNEY_DATE} IS NULL",
-        "no_place": "placed IS NULL",
-        "no_country": "winner_country IS NULL OR loser_country IS NULL",
-        "missing_value": " OR ".join(f"{value} IS NULL" for value in needed),
-    }
-    placed = lookups.complete_places().selectExpr("tourney_name", "true AS placed").distinct()
+    reason = first_label(
+        {
+            "team_tie": _is_team_tie(),
+            "bad_id": F.isnull(_parsed_id()),
+            "bad_date": F.isnull(compact_date("tourney_date")),
+            "no_place": F.isnull("placed"),
+            "no_country": F.isnull("winner_country") | F.isnull("loser_country"),
+            "missing_value": any_of(map(F.isnull, needed)),
+        }
+    )
+    placed = lookups.complete_places().select("tourney_name", F.lit(True).alias("placed"))
     enriched = look_up(
         raw,
         *(Lookup(lookups.countries_of(side), f"{side}_ioc") for side in SIDES),
-        Lookup(placed, "tourney_name"),
+        Lookup(placed.distinct(), "tourney_name"),
+        spread_by=["line_no"],
     )
-    cases = " ".join(f"WHEN {applies} THEN '{reason}'" for reason, applies in reasons.items())
-    judged = enriched.selectExpr(*raw.columns, f"CASE {cases} END AS reason")
-    return judged.where("reason IS NOT NULL")
+    return enriched.select(*raw.columns, reason.alias("reason"))
+
+
+def rejects(raw: DataFrame, lookups: Lookups) -> DataFrame:
+    """The raw rows that ``clean`` drops, whole, each with its ``reason``."""
+    return with_reason(raw, lookups).where("reason IS NOT NULL")

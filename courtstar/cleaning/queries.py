@@ -13,7 +13,7 @@ from courtstar.findings import report
 from courtstar.schemas import DELIVERED_MATCH
 from courtstar.session import run_together
 from courtstar.sources.inputs import read_input
-from courtstar.sources.scratch import scratch_folder, write_parquet
+from courtstar.sources.scratch import output_path, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +37,8 @@ def cleaning_rejects(spark: SparkSession, data_dir: str, target: str | None = No
     """Quarantine the raw rows that cleaning drops, and list them with the reason."""
     raw = read_input(spark, data_dir, "raw_matches")
     dropped = matches.rejects(raw, Lookups.from_folder(spark, data_dir))
-    folder = target or scratch_folder(spark, "quarantine")
-    return write_parquet(dropped, f"{folder}/rejected_matches").rows.select("line_no", "reason")
+    quarantine = write_parquet(dropped, output_path(spark, target, "rejected_matches"))
+    return quarantine.rows.select("line_no", "reason")
 
 
 def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def suggest_tourney_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per set of each raw match."""
-    return sets_of(read_input(spark, data_dir, "raw_matches"))
+    return sets_of(read_input(spark, data_dir, "raw_matches"), "line_no")
 
 
 def parse_match_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -66,7 +66,7 @@ def parse_match_lines(spark: SparkSession, data_dir: str, target: str | None = N
     other folders are the quarantine, with file name and text.
     """
     delivered = lines.records_once(read_input(spark, data_dir, "raw_match_lines"))
-    path = f"{target or scratch_folder(spark, 'lines')}/match_lines"
+    path = output_path(spark, target, "match_lines")
     stored = write_parquet(lines.parse_lines(delivered), path, partition_by=["status"])
     return stored.rows.select("line_id", "status", *DELIVERED_MATCH.names)
 

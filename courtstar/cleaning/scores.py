@@ -2,43 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from courtstar.functions import literal, named
+_SET = r"[0-9]{1,2}-[0-9]{1,2}(?:\([0-9]{1,2}\))?"
+# A retirement or a default ends the match before it is decided.
+_STOP = "RET|DEF"
 
 
-def _token(pattern: str) -> str:
+def _token(pattern: str) -> Column:
     """A pattern that only matches between spaces or the ends of the score."""
-    return literal(f"(?<![^ ])(?:{pattern})(?![^ ])")
-
-
-_SET = _token(r"[0-9]{1,2}-[0-9]{1,2}(?:\([0-9]{1,2}\))?")
-# A retirement or a default ends the match before it is decided.
-_STOP = _token("RET|DEF")
+    return F.lit(f"(?<![^ ])(?:{pattern})(?![^ ])")
 
 
-def sets_of(matches: DataFrame, key: str = "line_no") -> DataFrame:
-    """One row per set of each ``score``, with the match winner's games first.
+def sets_of(matches: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` and one row per set of each ``score``, the match winner's games first.
 
     Remarks and anything else that is no set are passed over, so a walkover gives no row.
     """
-    sets = matches.selectExpr(
-        key,
-        f"score RLIKE {_STOP} AS stopped_early",
-        f"regexp_extract_all(score, {_SET}, 0) AS sets",
-    ).selectExpr(key, "stopped_early", "posexplode(sets) AS (position, token)")
-
-    games = "substring_index(token, '(', 1)"
-    tiebreak = "trim(TRAILING ')' FROM substring_index(token, '(', -1))"
-    most, fewest = "greatest(winner_games, loser_games)", "least(winner_games, loser_games)"
-    return sets.select(
-        key,
-        *named(
-            set_no="position + 1",
-            winner_games="int(substring_index(token, '-', 1))",
-            loser_games=f"int(substring_index({games}, '-', -1))",
-            tiebreak_points=f"int(if(endswith(token, ')'), {tiebreak}, NULL))",
-            finished=f"{most} >= 6 AND {most} - {fewest} >= 2 OR {most} = 7 AND {fewest} = 6",
-        ),
-        "stopped_early",
+    games = F.substring_index("token", "(", 1)
+    tiebreak = F.rtrim(F.substring_index("token", "(", -1), F.lit(")"))
+    most, fewest = (pick("winner_games", "loser_games") for pick in (F.greatest, F.least))
+    numbers = {
+        "set_no": F.col("position") + 1,
+        "winner_games": F.substring_index(games, "-", 1).cast("int"),
+        "loser_games": F.substring_index(games, "-", -1).cast("int"),
+        "tiebreak_points": F.when(F.col("token").endswith(")"), tiebreak).cast("int"),
+    }
+    finished = ((most >= 6) & (most - fewest >= 2)) | ((most == 7) & (fewest == 6))
+    return (
+        matches.withColumn("stopped_early", F.regexp_like("score", _token(_STOP)))
+        .select("*", F.posexplode(F.regexp_extract_all("score", _token(_SET), 0)))
+        .withColumnsRenamed({"pos": "position", "col": "token"})
+        .withColumns(numbers)
+        .select(*keep, *numbers, finished.alias("finished"), "stopped_early")
     )

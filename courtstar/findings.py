@@ -5,23 +5,23 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtstar.sources.scratch import write_parquet
 
 log = logging.getLogger(__name__)
 
-_EXAMPLE = "min(to_json(struct(*)))"
-
 
 def report(findings: DataFrame, name: str, folder: str | None = None) -> int:
     """Log how many findings there are, with an example, and return their number.
 
     With a ``folder``, the whole list is also stored there as the Parquet table ``name``.
     """
+    one_example = F.min(F.to_json(F.struct(*findings.columns)))
     if folder is None:
-        count, example = findings.selectExpr("count(*)", _EXAMPLE).first()
+        count, example = findings.select(F.count("*"), one_example).first()
     else:
-        written = write_parquet(findings, f"{folder}/{name}", example=_EXAMPLE)
+        written = write_parquet(findings, f"{folder}/{name}", example=one_example)
         count, example = written.row_count, written.figures["example"]
     if count:
         log.warning("%s: %d, such as %s", name.replace("_", " "), count, example)

@@ -1,28 +1,41 @@
-"""Scalar rules, each stated once as a Spark SQL expression.
+"""Column expressions that several jobs must agree on. All of them run inside the JVM."""
 
-The functions take and return SQL text. The tables have fifty columns, and a parsed expression
-costs one call into the JVM where the same chain of ``Column`` methods costs dozens.
-"""
-
-from courtstar.functions.dates import DATE_PARTS, compact_date
-from courtstar.functions.numbers import finite, nan_to_null, paired_rate, to_code, to_int
-from courtstar.functions.sql import count_true, listed, literal, named, quoted
+from courtstar.functions.aggregates import paired_sums, summed
+from courtstar.functions.columns import (
+    ColumnOrName,
+    all_of,
+    any_of,
+    count_true,
+    first_label,
+    label_at,
+    named,
+    stacked,
+    total,
+)
+from courtstar.functions.dates import compact_date, date_parts
+from courtstar.functions.numbers import finite, nan_to_null, positive, to_code, to_int
 from courtstar.functions.text import conform, fold, matches_whole
 
 __all__ = [
-    "DATE_PARTS",
+    "ColumnOrName",
+    "all_of",
+    "any_of",
     "compact_date",
     "conform",
     "count_true",
+    "date_parts",
     "finite",
+    "first_label",
     "fold",
-    "listed",
-    "literal",
+    "label_at",
     "matches_whole",
     "named",
     "nan_to_null",
-    "paired_rate",
-    "quoted",
+    "paired_sums",
+    "positive",
+    "stacked",
+    "summed",
     "to_code",
     "to_int",
+    "total",
 ]

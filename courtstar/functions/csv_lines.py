@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from courtstar.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from courtstar.functions.text import matches_whole
 
 WHOLE_NUMBER = r"-?[0-9]++"
@@ -26,18 +28,18 @@ def field_of(content: str) -> str:
     return rf'(?:(?:{content})?+|"(?:{content})?+")'
 
 
-def has_fields(line: str, patterns: Sequence[str]) -> str:
+def has_fields(line: Column, patterns: Sequence[str]) -> Column:
     """Whether the line consists of exactly these field patterns."""
     return matches_whole(line, ",".join(patterns))
 
 
-def split_fields(line: str) -> str:
+def split_fields(line: Column) -> Column:
     """The fields of a well-formed line without enclosing quotes. Inner quotes stay doubled."""
-    field = literal(rf'"?((?<="){_QUOTED_CONTENT}|{_BARE_CONTENT})"?,')
-    with_quotes = f"regexp_extract_all(concat({line}, ','), {field}, 1)"
-    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
+    field = F.lit(rf'"?((?<="){_QUOTED_CONTENT}|{_BARE_CONTENT})"?,')
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), field, 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def field_text(field: str) -> str:
+def field_text(field: Column) -> Column:
     """The text of a field from ``split_fields``; null if it is empty."""
-    return f"""if({field} = '', NULL, replace({field}, '""', '"'))"""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-# The attributes of the date dimension, from a column named ``date``.
-DATE_PARTS = {
-    "day": "dayofmonth(date)",
-    "month": "month(date)",
-    "quarter": "quarter(date)",
-    "year": "year(date)",
-}
-
-
-def compact_date(number: str) -> str:
-    """The date that an eight-digit yyyyMMdd number stands for; null if there is no such day."""
-    parts = f"int({number} DIV 10000), int({number} DIV 100 % 100), {number} % 100"
-    day = f"date(try_make_timestamp_ntz({parts}, 0, 0, 0))"
-    return f"if({number} >= 10000101 AND {number} <= 99991231, {day}, NULL)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from courtstar.functions.columns import ColumnOrName, as_column
+
+
+def compact_date(number: ColumnOrName) -> Column:
+    """The date that an eight-digit yyyyMMdd number stands for; null if there is no such day.
+
+    Taking the number apart is several times cheaper than printing and parsing it.
+    """
+    digits = as_column(number)
+    year, month, day = F.floor(digits / 10_000), F.floor(digits / 100) % 100, digits % 100
+    zero = F.lit(0)
+    midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
+    return F.when(digits.between(1000_01_01, 9999_12_31), midnight.cast("date"))
+
+
+def date_parts(date: ColumnOrName) -> dict[str, Column]:
+    """The attributes of the date dimension."""
+    return {
+        "day": F.dayofmonth(date),
+        "month": F.month(date),
+        "quarter": F.quarter(date),
+        "year": F.year(date),
+    }

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from courtstar.functions.columns import ColumnOrName
+
 # How a JSON value must be written to count as each SQL type: "12" and 12.0 are not integers.
 _JSON_TYPES = {"int": "BIGINT", "string": "STRING"}
 
 
-def first_hit(body: str) -> str:
+def first_hit(body: ColumnOrName) -> Column:
     """The first element of a JSON array as a variant; null if the body is anything else.
 
     Spark stops reading after the first complete value. The body is therefore parsed inside an
     outer array with a marker behind it, which turns trailing text into a parse error.
     """
-    wrapped = f"""try_parse_json(concat('[', {body}, ',"end"]'))"""
-    complete = f"try_variant_get({wrapped}, '$[1]', 'string') = 'end'"
-    return f"if({complete}, try_variant_get({wrapped}, '$[0][0]'), NULL)"
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
+    complete = F.try_variant_get(wrapped, "$[1]", "string") == "end"
+    return F.when(complete, F.try_variant_get(wrapped, "$[0][0]", "variant"))
 
 
-def member(hit: str, key: str, sql_type: str) -> str:
+def member(hit: ColumnOrName, key: str, sql_type: str) -> Column:
     """A top-level member of a JSON object; null if it is absent or of another type."""
-    found = f"schema_of_variant(try_variant_get({hit}, '$.{key}'))"
-    value = f"try_variant_get({hit}, '$.{key}', '{sql_type}')"
-    return f"if({found} = '{_JSON_TYPES[sql_type]}', {value}, NULL)"
+    written_as = F.schema_of_variant(F.try_variant_get(hit, f"$.{key}", "variant"))
+    return F.when(written_as == _JSON_TYPES[sql_type], F.try_variant_get(hit, f"$.{key}", sql_type))

@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
+import math
 
-def nan_to_null(number: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from courtstar.functions.columns import ColumnOrName, as_column
+
+
+def nan_to_null(number: ColumnOrName) -> Column:
     """The double, with NaN read as a missing value."""
-    return f"nanvl({number}, NULL)"
+    return F.nanvl(number, F.lit(None))
 
 
-def finite(number: str) -> str:
+def finite(number: ColumnOrName) -> Column:
     """The double, or null if it is NaN or infinite. Spark sorts NaN above infinity."""
-    return f"if(abs({number}) < double('Infinity'), {number}, NULL)"
+    value = as_column(number)
+    return F.when(F.abs(value) < math.inf, value)
 
 
-def to_int(number: str) -> str:
-    """The double cut toward zero; null if it is NaN or does not fit an int."""
-    return f"try_cast({number} AS int)"
+def positive(number: ColumnOrName) -> Column:
+    """The number if it is above 0, else null. Cleaned data writes 0 for "no rank"."""
+    value = as_column(number)
+    return F.when(value > 0, value)
 
 
-def to_code(number: str) -> str:
-    """A whole number held as a double, as text: ``1``, never ``1.0``."""
-    return f"string({to_int(number)})"
+def to_int(number: ColumnOrName) -> Column:
+    """The double cut toward zero; null if it is NaN or does not fit an int."""
+    return as_column(number).try_cast("int")
 
 
-def paired_rate(part: str, whole: str) -> str:
-    """Aggregate: summed ``part`` over summed ``whole``, from the rows that have both."""
-    both = f"FILTER (WHERE {part} IS NOT NULL AND {whole} IS NOT NULL)"
-    return f"try_divide(sum({part}) {both}, sum({whole}) {both})"
+def to_code(number: ColumnOrName) -> Column:
+    """A whole number held as a double, as text: ``1``, never ``1.0``."""
+    return to_int(number).cast("string")

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from courtstar.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from courtstar.functions.columns import ColumnOrName
 
-def conform(text: str) -> str:
+
+def conform(text: ColumnOrName) -> Column:
     """The warehouse spelling of a name: no outer spaces, each word capitalised.
 
     Both sides of a join on a name must go through this, or "Trinidad and Tobago" never finds
     "Trinidad And Tobago".
     """
-    return f"initcap(trim({text}))"
+    return F.initcap(F.trim(text))
 
 
-def fold(text: str) -> str:
+def fold(text: ColumnOrName) -> Column:
     """The form in which names are compared: no outer spaces, lower case."""
-    return f"lower(trim({text}))"
+    return F.lower(F.trim(text))
 
 
-def matches_whole(text: str, pattern: str) -> str:
-    """Whether the entire text matches. Unlike ``$``, a trailing line break does not pass."""
-    anchored = rf"\A(?:{pattern})\z"
-    return f"({text} RLIKE {literal(anchored)})"
+def matches_whole(text: ColumnOrName, pattern: str) -> Column:
+    """Whether the entire text matches. Unlike with ``$``, a trailing line break does not pass."""
+    return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))

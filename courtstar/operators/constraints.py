@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from courtstar.functions import count_true, literal, named, quoted
+from courtstar.functions import any_of, label_at, named, stacked, total
 from courtstar.operators.reshape import union_all
+from courtstar.sources.inputs import numbered_rows
 
 
 class IntegrityError(RuntimeError):
@@ -17,10 +20,10 @@ class IntegrityError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableRules:
-    """What a table promises. ``references`` maps a column to the table whose key it holds."""
+    """What a table promises. ``foreign_keys`` maps a column to the table whose key it holds."""
 
     key: str
-    references: Mapping[str, str] = field(default_factory=dict)
+    foreign_keys: Mapping[str, str] = field(default_factory=dict)
     required: Sequence[str] = ()
     unique: Sequence[str] = ()
     max_length: Mapping[str, int] = field(default_factory=dict)
@@ -30,67 +33,67 @@ class TableRules:
 Model = Mapping[str, TableRules]
 
 
+def generations(model: Model) -> Iterator[Sequence[str]]:
+    """The tables in groups that can be loaded together, because their parents came earlier."""
+    order = TopologicalSorter({name: rules.foreign_keys.values() for name, rules in model.items()})
+    order.prepare()
+    while ready := order.get_ready():
+        yield ready
+        order.done(*ready)
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys on several rows: ``key_value``, its columns joined by ``|``, and ``occurrences``.
 
     As in SQL, a key that holds a null equals no other.
     """
-    columns = list(map(quoted, key))
-    text = "concat_ws('|', " + ", ".join(f"string({column})" for column in columns) + ")"
     return (
-        rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
-        .groupBy(*columns)
-        .agg(*named(occurrences="count(*)"))
+        rows.dropna(subset=list(key))
+        .groupBy(*key)
+        .agg(F.count("*").alias("occurrences"))
         .where("occurrences > 1")
-        .selectExpr(f"{text} AS key_value", "occurrences")
+        .select(F.concat_ws("|", *key).alias("key_value"), "occurrences")
     )
 
 
 def column_violations(rows: DataFrame, rules: TableRules) -> DataFrame:
     """One row per value that is missing though ``required``, or ``too_long``."""
-    findings = {
-        f"{quoted(name)} IS NULL": (name, "required", "int(NULL)", "int(NULL)")
+    nothing = F.lit(None).cast("int")
+    checks = [
+        (F.isnull(name), F.lit(name), F.lit("required"), nothing, nothing)
         for name in rules.required
-    } | {
-        f"length({quoted(name)}) > {limit}": (name, "too_long", f"length({quoted(name)})", limit)
+    ] + [
+        (F.length(name) > limit, F.lit(name), F.lit("too_long"), F.length(name), F.lit(limit))
         for name, limit in rules.max_length.items()
-    }
-    entries = ", ".join(
-        f"{broken}, {literal(name)}, '{rule}', {length}, {limit}"
-        for broken, (name, rule, length, limit) in findings.items()
-    )
-    columns = "(broken, column_name, rule, actual_length, max_length)"
-    return (
-        rows.where(" OR ".join(findings))
-        .selectExpr(quoted(rules.key), f"stack({len(findings)}, {entries}) AS {columns}")
-        .where("broken")
-        .drop("broken")
-    )
+    ]
+    findings = stacked(["broken", "column_name", "rule", "actual_length", "max_length"], checks)
+    suspects = rows.where(any_of(broken for broken, *_ in checks))
+    return suspects.select(rules.key, findings).where("broken").drop("broken")
 
 
 def summarise_tables(tables: Mapping[str, DataFrame], model: Model) -> DataFrame:
     """One row of control figures per table. Only the figures that get selected are computed."""
 
     def summary(name: str, rows: DataFrame) -> DataFrame:
-        key = quoted(model[name].key)
-        nulls = count_true(f"{quoted(column)} IS NULL" for column in rows.columns)
-        texts = [quoted(column) for column, kind in rows.dtypes if kind == "string"]
-        length = " + ".join(["0L", *(f"coalesce(length({text}), 0)" for text in texts)])
-        return rows.selectExpr(
-            f"{literal(name)} AS table_name",
-            "count(*) AS row_count",
-            f"count(DISTINCT {key}) AS distinct_keys",
-            f"min({key}) AS min_key",
-            f"max({key}) AS max_key",
-            f"coalesce(sum({nulls}), 0) AS null_cells",
-            f"coalesce(sum({length}), 0) AS text_length",
+        key = model[name].key
+        texts = [column for column, kind in rows.dtypes if kind == "string"]
+        return rows.select(
+            *named(
+                table_name=F.lit(name),
+                row_count=F.count("*"),
+                distinct_keys=F.count_distinct(key),
+                min_key=F.min(key),
+                max_key=F.max(key),
+                null_cells=F.count("*") * len(rows.columns) - total(map(F.count, rows.columns)),
+                text_length=F.zeroifnull(F.sum(F.length(F.concat_ws("", *texts)))),
+            )
         )
 
     return union_all(summary(name, rows) for name, rows in tables.items())
 
 
-def audit_references(tables: Mapping[str, DataFrame], model: Model) -> DataFrame:
-    """One row per declared reference: null and orphaned child rows, and unused parent rows.
+def audit_foreign_keys(tables: Mapping[str, DataFrame], model: Model) -> DataFrame:
+    """One row per declared foreign key: null and orphaned child rows, and unused parent rows.
 
     Child and parent keys are counted in one aggregation instead of being joined, so a frequent
     key shrinks to one row per task before anything is shuffled.
@@ -98,43 +101,38 @@ def audit_references(tables: Mapping[str, DataFrame], model: Model) -> DataFrame
     links = [
         (child, column, parent)
         for child, rules in model.items()
-        for column, parent in rules.references.items()
+        for column, parent in rules.foreign_keys.items()
     ]
+    child_tables, child_columns, parent_tables = zip(*links, strict=True)
 
     def keys_of(name: str) -> DataFrame:
-        key = quoted(model[name].key)
-        entries = [
-            *(f"{no}, {quoted(link[1])}, 1, 0" for no, link in enumerate(links) if link[0] == name),
-            *(f"{no}, {key}, 0, 1" for no, link in enumerate(links) if link[2] == name),
-        ]
-        stacked = f"stack({len(entries)}, {', '.join(entries)})"
-        return tables[name].selectExpr(f"{stacked} AS (link, value, children, parents)")
-
-    def label(part: int) -> str:
-        return "array(" + ", ".join(literal(link[part]) for link in links) + ")[link]"
-
-    linked = dict.fromkeys(name for child, _, parent in links for name in (child, parent))
-    keys = union_all(map(keys_of, linked))
-    every_link = keys.sparkSession.sql(
-        f"SELECT explode(sequence(0, {len(links) - 1})) AS link, 0 AS children, 0 AS parents"
-    )
-    orphan = "value IS NOT NULL AND parents = 0"
+        uses = []
+        for link_no, (child, column, parent) in enumerate(links):
+            if child == name:
+                uses.append((F.lit(link_no), column, F.lit(True)))
+            if parent == name:
+                uses.append((F.lit(link_no), model[name].key, F.lit(False)))
+        return tables[name].select(stacked(["link", "value", "in_child"], uses))
+
+    keys = union_all(map(keys_of, dict.fromkeys(child_tables + parent_tables)))
+    children, parents = F.col("children"), F.col("parents")
+    is_orphan = F.isnotnull("value") & (parents == 0)
     return (
-        keys.unionByName(every_link, allowMissingColumns=True)
+        union_all([keys, numbered_rows(keys.sparkSession, "link", len(links))])
         .groupBy("link", "value")
-        .agg(*named(children="sum(children)", parents="sum(parents)"))
+        .agg(*named(children=F.count_if("in_child"), parents=F.count_if(~F.col("in_child"))))
         .groupBy("link")
         .agg(
             *named(
-                child_table=label(0),
-                child_column=label(1),
-                parent_table=label(2),
-                child_rows="sum(children)",
-                null_rows="sum(if(value IS NULL, children, 0))",
-                orphan_rows=f"sum(if({orphan}, children, 0))",
-                orphan_keys=f"count_if({orphan})",
-                parent_rows="sum(parents)",
-                unused_rows="sum(if(children = 0, parents, 0))",
+                child_table=label_at("link", child_tables),
+                child_column=label_at("link", child_columns),
+                parent_table=label_at("link", parent_tables),
+                child_rows=F.sum(children),
+                null_rows=F.sum(F.when(F.isnull("value"), children).otherwise(0)),
+                orphan_rows=F.sum(F.when(is_orphan, children).otherwise(0)),
+                orphan_keys=F.count_if(is_orphan),
+                parent_rows=F.sum(parents),
+                unused_rows=F.sum(F.when(children == 0, parents).otherwise(0)),
             )
         )
         .drop("link")

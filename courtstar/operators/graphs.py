@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from courtstar.functions import named
+from courtstar.functions import named, stacked
 from courtstar.operators.lookup import Lookup, look_up, with_known_size
 from courtstar.sources.scratch import Relay, stage
 
@@ -22,84 +23,90 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in MapReduce and Beyond", 2014), whose number grows with the logarithm of a chain's length.
     """
     relay = Relay(edges.sparkSession)
-    pairs = edges.toDF("a", "b").where("a != b")
-    links = relay.advance(pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    pairs = edges.select(*named(high=F.greatest(*edges.columns), low=F.least(*edges.columns)))
+    links = relay.advance(pairs.where("high != low").distinct())
+    steps = itertools.cycle([_small_star, _large_star])
     idle_steps = 0
-    for step in itertools.cycle([_small_star, _large_star]):
-        rewired = step(links.rows).groupBy("high", "low").agg(*named(moved="any(moved)"))
-        links = relay.advance(rewired, moved="count_if(moved)")
-        idle_steps = 0 if links.figures["moved"] else idle_steps + 1
-        if idle_steps == 2:
-            return links.rows.selectExpr("high AS node", "low AS component")
+    while idle_steps < 2:
+        rewired = next(steps)(links.rows).groupBy("high", "low")
+        links = relay.advance(
+            rewired.agg(F.bool_or("moved").alias("moved")), moves=F.count_if("moved")
+        )
+        idle_steps = 0 if links.figures["moves"] else idle_steps + 1
+    return links.rows.select(*named(node="high", component="low"))
 
 
-def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy(*named(**{node: "high"})).agg(*named(lowest="min(low)"))
+def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
+    """Add ``lowest``, the lowest neighbour below that ``end`` of each link, if it has one."""
+    lowest = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    return look_up(links, Lookup(lowest, end), spread_by=["high", "low"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to its lowest neighbour."""
-    return look_up(links, Lookup(_lowest_neighbours(links, "low"), "low")).selectExpr(
-        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
+    return _with_lowest_neighbour(links, "low").select(
+        "high", *named(low=F.coalesce("lowest", "low"), moved=F.isnotnull("lowest"))
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    return look_up(links, Lookup(_lowest_neighbours(links, "high"), "high")).selectExpr(
-        "if(low = lowest, high, low) AS high", "lowest AS low", "low != lowest AS moved"
-    )
+    moved = F.col("low") != F.col("lowest")
+    high = F.when(moved, F.col("low")).otherwise(F.col("high"))
+    return _with_lowest_neighbour(links, "high").select(*named(high=high, low="lowest", moved=moved))
 
 
 def distances_from_roots(edges: DataFrame, in_row_edges: int = IN_ROW_EDGES) -> DataFrame:
     """For many directed graphs: ``graph``, ``node`` and its ``distance`` from the nearest root.
 
     ``edges`` has ``graph``, ``source``, ``target`` and ``root``, which marks the source as a
-    root. Nodes that no root reaches get a null distance. Graphs known to be small are gathered
-    and searched in a single shuffle; the others are searched by joins, a level at a time.
+    root. Nodes that no root reaches get a null distance. Graphs counted to be small are gathered
+    and searched after a single shuffle; the others are searched by joins, a level at a time.
     """
-    large = stage(edges.groupBy("graph").count().where(f"count > {in_row_edges}").drop("count"))
+    large = stage(edges.groupBy("graph").count().where(F.col("count") > in_row_edges))
     if large.row_count == 0:
         return _search_in_row(edges)
-    small_edges = look_up(edges, Lookup(large.rows, "graph", "left_anti"))
-    large_edges = look_up(edges, Lookup(large.rows, "graph", "left_semi"))
-    return _search_in_row(small_edges).unionByName(_search_by_joins(large_edges))
+
+    once = stage(edges.groupBy("graph", "source", "target").agg(F.bool_or("root").alias("root")))
+    in_small, in_large = (
+        look_up(once.rows, Lookup(large.rows, "graph", how), spread_by=["source", "target"])
+        for how in ("left_anti", "left_semi")
+    )
+    return _search_in_row(in_small).unionByName(_search_by_joins(stage(in_large).rows))
 
 
 def _search_in_row(edges: DataFrame) -> DataFrame:
-    frontier = "element_at(levels, -1)"
-    beaten = f"filter(edges, edge -> array_contains({frontier}, edge.source)).target"
-    levels = f"""aggregate(nodes, array(roots), (levels, step) ->
-                     if(size({frontier}) = 0, levels,
-                        array_append(levels, array_except({beaten}, flatten(levels)))))"""
+    def add_level(levels: Column, _: Column) -> Column:
+        frontier = F.element_at(levels, -1)
+        crossed = F.filter("edges", lambda edge: F.array_contains(frontier, edge["source"]))
+        unseen = F.array_except(crossed["target"], F.flatten(levels))
+        return F.when(F.size(frontier) == 0, levels).otherwise(F.array_append(levels, unseen))
+
+    roots = F.array_distinct(F.filter("edges", lambda edge: edge["root"])["source"])
+    unreached = F.array_except("nodes", F.flatten("levels"))
     return (
         edges.groupBy("graph")
-        .agg(*named(edges="collect_list(struct(source, target, root))"))
-        .selectExpr(
-            "*",
-            "array_union(edges.source, edges.target) AS nodes",
-            "array_distinct(filter(edges, edge -> edge.root).source) AS roots",
-        )
-        .selectExpr("graph", "nodes", f"{levels} AS levels")
-        .selectExpr(
-            "graph",
-            "posexplode(array_prepend(levels, array_except(nodes, flatten(levels)))) AS (no, level)",
-        )
-        .selectExpr("graph", "explode(level) AS node", "if(no = 0, NULL, no - 1) AS distance")
+        .agg(F.collect_list(F.struct("source", "target", "root")).alias("edges"))
+        .withColumn("nodes", F.array_union("edges.source", "edges.target"))
+        .withColumn("levels", F.aggregate("nodes", F.array(roots), add_level))
+        .select("graph", F.posexplode(F.array_prepend("levels", unreached)).alias("no", "level"))
+        .select("graph", *named(node=F.explode("level"), distance=F.nullifzero("no") - 1))
     )
 
 
 def _search_by_joins(edges: DataFrame) -> DataFrame:
-    edges = stage(edges.groupBy("graph", "source", "target").agg(*named(root="any(root)"))).rows
     relay = Relay(edges.sparkSession)
-    offers = edges.selectExpr(
-        "graph", "stack(2, source, if(root, 0, NULL), target, NULL) AS (node, distance)"
-    )
-    for depth in itertools.count():
-        nearest = offers.groupBy("graph", "node").agg(*named(distance="min(distance)"))
-        known = relay.advance(nearest, frontier=f"count_if(distance = {depth})")
+    ends = [("source", F.when(F.col("root"), 0)), ("target", F.lit(None))]
+    offers = edges.select("graph", stacked(["node", "distance"], ends))
+    depth = 0
+    while True:
+        on_frontier = F.col("distance") == depth
+        nearest = offers.groupBy("graph", "node").agg(F.min("distance").alias("distance"))
+        known = relay.advance(nearest, frontier=F.count_if(on_frontier))
         if not known.figures["frontier"]:
             return known.rows
-        frontier = known.rows.where(f"distance = {depth}").selectExpr("graph", "node AS source")
-        crossed = look_up(edges, Lookup(with_known_size(frontier), ["graph", "source"], "left_semi"))
-        offers = known.rows.union(crossed.selectExpr("graph", "target", str(depth + 1)))
+        frontier = known.rows.where(on_frontier).select("graph", F.col("node").alias("source"))
+        leaving = Lookup(with_known_size(frontier), ["graph", "source"], "left_semi")
+        depth += 1
+        reached = look_up(edges, leaving, spread_by=["target"]).select("graph", "target")
+        offers = known.rows.union(reached.withColumn("distance", F.lit(depth)))

@@ -7,24 +7,24 @@ tasks and the table's row for that key is copied to each of them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtstar.functions import listed, quoted
+from courtstar.functions import all_of
 from courtstar.session import broadcast_limit, input_bytes, shuffle_partitions
 from courtstar.sources.scratch import stage
 
-# Frequent keys are looked for in this share of the rows. That only steers where rows are
-# joined, never which rows are.
+# Hot keys are looked for in a sample. That only steers where rows are joined, never which rows
+# are: a key that is overlooked, or is not among the hottest, takes the ordinary route.
 _PROBE_FRACTION = 0.02
 _MIN_SIGHTINGS = 5
 _MAX_HOT_KEYS = 1_000
-_MIN_SALTS = 32
+# A hot key is cut into this many pieces for each task that it could fill.
+_PIECES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -46,31 +46,24 @@ class Lookup:
 
 
 @dataclass(frozen=True)
-class _Routing:
-    """Gives both sides of a shuffle join a ``_route``: the key's hash, salted if it is hot."""
+class _HotKeys:
+    """The values of a join key, known by their hashes, that need ``salts`` tasks each."""
 
     key_types: dict[str, str]
-    hot_hashes: Sequence[int]
+    hashes: Sequence[int]
     salts: int
 
-    @property
-    def _hash(self) -> str:
-        keys = (f"try_cast({quoted(key)} AS {kind})" for key, kind in self.key_types.items())
-        return f"xxhash64({', '.join(keys)})"
-
-    def _if_hot(self, salt: str) -> str:
-        hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
-        return f"if({self._hash} IN ({hashes}), {salt}, 0)" if hashes else "0"
+    def _if_hot(self, salt: Column | int) -> Column:
+        key = (F.col(name).try_cast(kind) for name, kind in self.key_types.items())
+        return F.when(F.xxhash64(*key).isin(*self.hashes), salt).otherwise(0)
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """The salt is the input partition, which a retried task gets again in any row order."""
-        salt = self._if_hot(f"spark_partition_id() % {self.salts}")
-        return rows.selectExpr("*", f"{self._hash} ^ {salt} AS _route")
+    def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """The salt comes from the row's content, so a retried task sends it the same way."""
+        return rows.withColumn("_salt", self._if_hot(F.pmod(F.hash(*spread_by), self.salts)))
 
     def copy(self, table: DataFrame) -> DataFrame:
-        salts = f"sequence(0, {self._if_hot(str(self.salts - 1))})"
-        salted = table.selectExpr("*", f"explode({salts}) AS _salt")
-        return salted.selectExpr("* EXCEPT (_salt)", f"{self._hash} ^ _salt AS _route")
+        salts = F.sequence(F.lit(0), self._if_hot(self.salts - 1))
+        return table.withColumn("_salt", F.explode(salts))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -83,97 +76,114 @@ def with_known_size(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else stage(table).rows
 
 
-def look_up(rows: DataFrame, *lookups: Lookup, like: DataFrame | None = None) -> DataFrame:
+def look_up(
+    rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to every table. All keys must be columns of ``rows``.
 
-    Shuffle joins go first, so that they do not carry the columns which broadcasts add. Finding
-    their hot keys takes one pass over the key columns. If ``rows`` is costly to compute, pass
-    ``like``, a cheaper table in which the same keys are frequent.
+    The columns ``spread_by``, such as a row id, tell the rows of a hot key apart. Shuffle joins
+    go first, so that they do not carry the columns which broadcasts add. Finding their hot keys
+    takes one pass over the key columns. If ``rows`` is costly to compute, pass ``like``, a
+    cheaper table in which the same keys are frequent.
     """
     small, large = [], []
     for lookup in lookups:
         (small if fits_broadcast(lookup.table) else large).append(lookup)
 
-    routings = _plan_routes(rows if like is None else like, [lookup.keys for lookup in large])
-    for lookup, routing in zip(large, routings):
-        rows = _join(routing.deal(rows), routing.copy(lookup.table), lookup, routed=True)
+    hot_keys = _find_hot_keys(rows if like is None else like, [lookup.keys for lookup in large])
+    for lookup, hot in zip(large, hot_keys, strict=True):
+        rows = _shuffle_join(hot.deal(rows, spread_by) if hot else rows, lookup, hot)
     for lookup in small:
-        rows = _join(rows, F.broadcast(lookup.table), lookup)
+        rows = _join(rows, F.broadcast(lookup.table), lookup.keys, lookup)
     return rows
 
 
-@contextmanager
-def repeated_lookup(rows: DataFrame, *keys: str) -> Iterator[Callable[..., DataFrame]]:
-    """Prepare ``rows`` for a loop that joins them to new tables in every step.
+class RepeatedLookup:
+    """Rows that a loop joins to new tables in every step. Use it in a ``with`` block.
 
-    Yields a function that takes one table per key and returns the inner join. Hot keys are found
-    once, and the rows stay cached in the partitions of the first join instead of being shuffled
-    again. ``rows`` should be a written table, from which Spark rebuilds lost partitions.
+    When the tables are too large to broadcast, hot keys are found once, and the rows stay cached
+    in the partitions of the first join instead of being shuffled again. ``rows`` should be a
+    written table without repeats, from which Spark rebuilds any lost partition.
     """
-    if fits_broadcast(rows):
-        yield lambda *tables: look_up(
-            rows, *(Lookup(table, key, "inner") for table, key in zip(tables, keys, strict=True))
-        )
-        return
-
-    routings = _plan_routes(rows, [[key] for key in keys])
-    layout = ["_route", keys[0]]
-    placed = routings[0].deal(rows).repartition(shuffle_partitions(rows.sparkSession), *layout)
-    placed = placed.sortWithinPartitions(*layout).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def join(*tables: DataFrame) -> DataFrame:
-        joined = placed
-        for table, key, routing in zip(tables, keys, routings, strict=True):
-            dealt = joined if joined is placed else routing.deal(joined)
-            joined = _join(dealt, routing.copy(table), Lookup(table, key, "inner"), routed=True)
-        return joined
-
-    try:
-        yield join
-    finally:
-        placed.unpersist()
-
-
-def _join(rows: DataFrame, table: DataFrame, lookup: Lookup, routed: bool = False) -> DataFrame:
-    """The route leads the join keys, so a sort-merge join mostly compares one integer."""
-    tests = {"_route": "="} if routed else {}
-    tests |= dict.fromkeys(lookup.keys, "<=>" if lookup.null_safe else "=")
-    theirs = {key: f"_key_{position}" for position, key in enumerate(tests)}
-    condition = " AND ".join(f"{quoted(key)} {test} {theirs[key]}" for key, test in tests.items())
-    joined = rows.join(table.withColumnsRenamed(theirs), F.expr(condition), lookup.how)
-    return joined.drop("_route", *theirs.values())
-
-
-def _plan_routes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[_Routing]:
-    if not keys:
-        return []
-    tasks = shuffle_partitions(rows.sparkSession)
-    hot = [] if rows.isStreaming else _hot_keys(rows, keys, tasks)
-    types = dict(rows.dtypes)
-    return [
-        _Routing(
-            key_types={column: types[column] for column in key},
-            hot_hashes=[value for key_no, value in hot if key_no == position],
-            salts=max(tasks, _MIN_SALTS),
-        )
-        for position, key in enumerate(keys)
-    ]
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]], tasks: int) -> list[tuple[int, int]]:
-    """Position in ``keys`` and hash of the values that exceed half of a task's fair share."""
-    hashes = ", ".join(f"xxhash64({listed(key)})" for key in keys)
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self._rows = rows
+        self._keys = keys
+        self._hot_keys: list[_HotKeys | None] = []
+        self._placed: DataFrame | None = None
+
+    def __enter__(self) -> RepeatedLookup:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        if self._placed is not None:
+            self._placed.unpersist()
+
+    def join(self, *tables: DataFrame) -> DataFrame:
+        """The inner join with one table per key."""
+        lookups = [Lookup(t, key, "inner") for t, key in zip(tables, self._keys, strict=True)]
+        if all(map(fits_broadcast, tables)):
+            return look_up(self._rows, *lookups, spread_by=self._rows.columns)
+        if self._placed is None:
+            self._place()
+        (first, first_hot), *others = zip(lookups, self._hot_keys, strict=True)
+        rows = _shuffle_join(self._placed, first, first_hot)
+        for lookup, hot in others:
+            rows = _shuffle_join(hot.deal(rows, self._rows.columns) if hot else rows, lookup, hot)
+        return rows
+
+    def _place(self) -> None:
+        self._hot_keys = _find_hot_keys(self._rows, [[key] for key in self._keys])
+        rows, layout = self._rows, [self._keys[0]]
+        if hot := self._hot_keys[0]:
+            rows, layout = hot.deal(rows, rows.columns), [*layout, "_salt"]
+        placed = rows.repartition(shuffle_partitions(rows.sparkSession), *layout)
+        self._placed = placed.sortWithinPartitions(*layout).persist()
+
+
+def _shuffle_join(dealt: DataFrame, lookup: Lookup, hot: _HotKeys | None) -> DataFrame:
+    table, keys = lookup.table, lookup.keys
+    if len(keys) > 1:
+        # With a hash leading the key, a sort-merge join mostly compares one integer.
+        key_hash = F.xxhash64(*(F.col(k).try_cast(dealt.schema[k].dataType) for k in keys))
+        dealt, table = dealt.withColumn("_hash", key_hash), table.withColumn("_hash", key_hash)
+        keys = ["_hash", *keys]
+    if hot:
+        table, keys = hot.copy(table), [*keys, "_salt"]
+    return _join(dealt, table, keys, lookup).drop("_hash", "_salt")
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], lookup: Lookup) -> DataFrame:
+    if not lookup.null_safe:
+        return rows.join(table, keys, lookup.how)
+    theirs = {key: f"_their_{key}" for key in keys}
+    equal = all_of(F.equal_null(key, their_key) for key, their_key in theirs.items())
+    return rows.join(table.withColumnsRenamed(theirs), equal, lookup.how).drop(*theirs.values())
+
+
+def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[_HotKeys | None]:
+    """For each key, the values that exceed half of a task's fair share, if there are any."""
+    if not keys or rows.isStreaming:
+        return [None] * len(keys)
+    # The constant is on every row: its count is the size of the sample, and it comes first.
+    hashes = F.array(*(F.xxhash64(*key) for key in keys), F.lit(0))
     sightings = (
         rows.sample(_PROBE_FRACTION, seed=0)
-        .selectExpr(f"posexplode(array({hashes}, 0L)) AS (key_no, value)")
-        .groupBy("key_no", "value")
-        .count()
-        .where(f"count >= {_MIN_SIGHTINGS}")
-        .orderBy("count", "key_no", ascending=False)
+        .select(F.posexplode(hashes).alias("key_no", "hash"))
+        .groupBy("key_no", "hash")
+        .agg(F.count("*").alias("rows"))
+        .where(F.col("rows") >= _MIN_SIGHTINGS)
+        .orderBy("rows", "key_no", ascending=False)
         .take(_MAX_HOT_KEYS + 1)
     )
-    if not sightings:
-        return []
-    # The constant added to the keys is on every row: it comes first and counts the rows.
-    (_, _, probed), *frequent = sightings
-    return [(key_no, value) for key_no, value, count in frequent if count > probed / tasks / 2]
+    fair_share = sightings[0].rows / shuffle_partitions(rows.sparkSession) if sightings else 0
+    types = dict(rows.dtypes)
+
+    def hot_values(key_no: int, key: Sequence[str]) -> _HotKeys | None:
+        hot = [seen for seen in sightings if seen.key_no == key_no and seen.rows > fair_share / 2]
+        if not hot:
+            return None
+        salts = math.ceil(_PIECES_PER_TASK * hot[0].rows / fair_share)
+        return _HotKeys({name: types[name] for name in key}, [seen.hash for seen in hot], salts)
+
+    return [hot_values(key_no, key) for key_no, key in enumerate(keys)]

@@ -1,12 +1,13 @@
-"""MERGE for tables whose rows have a gap-free surrogate key."""
+"""MERGE for tables whose rows have a surrogate key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from courtstar.functions import listed, quoted
+from courtstar.functions import all_of
 from courtstar.operators.lookup import Lookup, look_up
 from courtstar.operators.numbering import number_rows
 from courtstar.sources.scratch import stage
@@ -14,7 +15,7 @@ from courtstar.sources.scratch import stage
 
 def highest_key(table: DataFrame, key: str) -> int:
     """The highest surrogate key in use; 0 if the table is empty."""
-    return table.selectExpr(f"coalesce(max({quoted(key)}), 0)").first()[0]
+    return table.select(F.max(key)).first()[0] or 0
 
 
 def merge(
@@ -33,22 +34,21 @@ def merge(
     highest key, in ``insert_order``. Nothing is deleted, and null keys match nothing.
     """
     changes = stage(changes).rows
-    attributes = [name for name in target.columns if name != key]
-    values = [name for name in attributes if name not in on]
-
-    packed = changes.selectExpr(*map(quoted, on), f"struct({listed(values)}) AS _new")
-    same = " AND ".join(f"_new.{name} <=> {name}" for name in map(quoted, compare))
-    existing = (
-        look_up(target, Lookup(packed, on))
-        .selectExpr("*", f"_new IS NOT NULL AND NOT ({same}) AS _changed")
-        .selectExpr(
-            *map(quoted, [key, *on]),
-            *(f"if(_changed, _new.{name}, {name}) AS {name}" for name in map(quoted, values)),
-            "if(_changed, 'updated', 'unchanged') AS action",
-        )
+    values = [name for name in target.columns if name not in (key, *on)]
+
+    packed = changes.select(*on, F.struct(*values).alias("_new"))
+    same = all_of(F.equal_null(f"_new.{name}", name) for name in compare)
+    changed = F.isnotnull("_new") & ~same
+    existing = look_up(target, Lookup(packed, on), spread_by=[key]).select(
+        key,
+        *on,
+        *(F.when(changed, F.col(f"_new.{v}")).otherwise(F.col(v)).alias(v) for v in values),
+        F.when(changed, "updated").otherwise("unchanged").alias("action"),
     )
 
-    unknown = changes.join(target.select(*map(quoted, on)).distinct(), list(on), "left_anti")
-    inserted = number_rows(unknown, key, insert_order, after=highest_key(target, key), keep=attributes)
-    merged = existing.unionByName(inserted.selectExpr("*", "'inserted' AS action"))
-    return merged.select(*map(quoted, target.columns), "action")
+    unknown = changes.join(target.select(*on).distinct(), list(on), "left_anti")
+    inserted = number_rows(
+        unknown, key, insert_order, after=highest_key(target, key), keep=[*on, *values]
+    )
+    merged = existing.unionByName(inserted.withColumn("action", F.lit("inserted")))
+    return merged.select(*target.columns, "action")

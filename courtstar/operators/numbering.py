@@ -1,110 +1,93 @@
 """Gap-free row numbers and running totals without sending all rows through one task.
 
 Both sort the rows into range partitions, work within each partition and then add what the
-partitions before it hold. The sorted rows are written in between, because Spark picks new range
-bounds whenever it plans a sort and the offsets would no longer fit.
+partitions before it hold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
-from courtstar.functions import listed, named, quoted
-from courtstar.sources.scratch import Written, stage
-
-# monotonically_increasing_id() holds the partition above this many bits of row position.
-_POSITION_BITS = 33
-_PARTITION = f"int(shiftright(_slot, {_POSITION_BITS}))"
-_POSITION = f"(_slot & {2**_POSITION_BITS - 1})"
+from courtstar.functions import ColumnOrName
+from courtstar.sources.scratch import stage
 
 # A table with no more rows than this is small enough for any one task to sort.
 ONE_TASK_ROWS = 500_000
 
 
+def position() -> Column:
+    """For ``select``: each row's position from 0, counted through the partitions in order.
+
+    This is ``zipWithIndex`` inside the JVM, which pandas-on-Spark uses for its default index.
+    Only the size of each partition is gathered, and a lost partition is computed again.
+    """
+    return InternalFunction.distributed_sequence_id()
+
+
 def number_rows(
     rows: DataFrame,
     name: str,
-    order: Sequence[str],
+    order: Sequence[ColumnOrName],
     *,
     after: int = 0,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Number the rows from ``after + 1`` by ascending ``order``, nulls first.
 
-    The result has the bigint column ``name`` followed by ``keep``, by default every column.
-    Rows that tie share a partition, so ``order`` should end with a column that is nearly unique.
+    The result is sorted, and has the bigint column ``name`` followed by ``keep``, by default
+    every column. Rows that tie share a partition and may swap numbers between actions, so
+    ``order`` should end with a column that tells them apart.
     """
-    kept = [quoted(column) for column in (rows.columns if keep is None else keep)]
-    ordered = rows.orderBy(*map(quoted, order))
-    slotted = stage(
-        ordered.selectExpr(*kept, "monotonically_increasing_id() AS _slot"),
-        last_partition=f"coalesce(max({_PARTITION}), 0)",
-    )
-    starts = accumulate(_sizes_before_last(slotted), initial=after + 1)
-    first_numbers = "array(" + ", ".join(f"{start}L" for start in starts) + ")"
-    number = f"{first_numbers}[{_PARTITION}] + {_POSITION}"
-    return slotted.rows.selectExpr(f"{number} AS {quoted(name)}", *kept)
-
-
-def _sizes_before_last(slotted: Written) -> list[int]:
-    """Row counts of all partitions but the last: one number each, whatever the data."""
-    last = slotted.figures["last_partition"]
-    sizes = dict(slotted.rows.groupBy(F.expr(_PARTITION)).count().collect()) if last else {}
-    return [sizes.get(partition, 0) for partition in range(last)]
-
-
-def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Cut the rows into stretches of ``order`` of about equal size, numbered in ``_slice``.
-
-    A window over (group, ``_slice``) never sees more than one partition, however large the
-    group. Use the result in one place only, or write it first.
-    """
-    ranged = rows.repartitionByRange(*map(quoted, order))
-    return ranged.selectExpr("*", "spark_partition_id() AS _slice")
+    number = (position() + (after + 1)).alias(name)
+    return rows.orderBy(*order).select(number, *(["*"] if keep is None else keep))
 
 
 def with_running_total(
     rows: DataFrame,
     group: Sequence[str],
-    order: Sequence[str],
-    weight: str,
+    order: Sequence[ColumnOrName],
+    weight: ColumnOrName,
     one_task_rows: int = ONE_TASK_ROWS,
 ) -> DataFrame:
     """Add the sum of ``weight`` in the row's group: up to the row, and over the whole group.
 
-    The new columns are ``running_total`` and ``group_total``.
+    The new columns are ``running_total`` and ``group_total``. A table of over ``one_task_rows``
+    is cut into slices of equal size, so that no window sees more than one slice of a group.
     """
-
-    def running(amount: str, within: Sequence[str], by: Sequence[str]) -> str:
-        frame = f"PARTITION BY {listed(within)} ORDER BY {listed(by)} ROWS UNBOUNDED PRECEDING"
-        return f"sum({amount}) OVER ({frame})"
-
-    def total(amount: str) -> str:
-        return f"sum({amount}) OVER (PARTITION BY {listed(group)}) AS group_total"
-
+    whole_group = Window.partitionBy(*group)
     staged = stage(rows)
     if staged.row_count <= one_task_rows:
-        return staged.rows.selectExpr(
-            "*", f"{running(weight, group, order)} AS running_total", total(weight)
+        return staged.rows.withColumns(
+            {
+                "running_total": _running_sum(weight, group, order),
+                "group_total": F.sum(weight).over(whole_group),
+            }
         )
 
-    span = [*group, "_slice"]
-    sliced = stage(in_slices(staged.rows, [*group, *order])).rows
+    # The slices are written, because Spark picks new range bounds each time it plans them.
+    ranged = staged.rows.repartitionByRange(*group, *order)
+    sliced = stage(ranged.withColumn("_slice", F.struct(*group, F.spark_partition_id()))).rows
     offsets = (
-        sliced.groupBy(*map(quoted, span))
-        .agg(*named(_weight=f"sum({weight})"))
-        .selectExpr(
-            f"struct({listed(span)}) AS _span",
-            f"{running('_weight', group, ['_slice'])} - _weight AS _before",
-            total("_weight"),
+        sliced.groupBy(*group, "_slice")
+        .agg(F.sum(weight).alias("_weight"))
+        .select(
+            "_slice",
+            (_running_sum("_weight", group, ["_slice"]) - F.col("_weight")).alias("_before"),
+            F.sum("_weight").over(whole_group).alias("group_total"),
         )
     )
-    return sliced.join(offsets, F.expr(f"struct({listed(span)}) = _span")).selectExpr(
-        *map(quoted, rows.columns),
-        f"_before + {running(weight, span, order)} AS running_total",
-        "group_total",
+    running_total = F.col("_before") + _running_sum(weight, ["_slice"], order)
+    return sliced.join(offsets, "_slice").select(
+        *rows.columns, running_total.alias("running_total"), "group_total"
     )
+
+
+def _running_sum(
+    weight: ColumnOrName, group: Sequence[str], order: Sequence[ColumnOrName]
+) -> Column:
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(weight).over(so_far)

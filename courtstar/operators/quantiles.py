@@ -8,33 +8,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from courtstar.functions import literal, named, quoted
+from courtstar.functions import named
 from courtstar.operators.numbering import ONE_TASK_ROWS, with_running_total
 
 
-def quantile(fraction: float) -> str:
+def quantile(fraction: float) -> Column:
     """Aggregate for ``summarise_frequencies``: the value at position ``fraction * (n - 1)``.
 
     Positions count from 0 in ascending order and are interpolated linearly.
     """
-    position = f"{literal(float(fraction))} * (group_total - 1)"
-    below = f"min(value) FILTER (WHERE running_total > floor({position}))"
-    above = f"min(value) FILTER (WHERE running_total > ceil({position}))"
-    weight = f"max({position} - floor({position}))"
-    return f"if({below} = {above}, {below}, {below} * (1 - {weight}) + {above} * {weight})"
+    value, values_so_far = F.col("value"), F.col("running_total")
+    position = (F.col("group_total") - 1) * float(fraction)
+    below = F.min(F.when(values_so_far > F.floor(position), value))
+    above = F.min(F.when(values_so_far > F.ceil(position), value))
+    weight = F.max(position % 1)
+    return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
 
 
 def summarise_frequencies(
     frequencies: DataFrame,
     group: Sequence[str],
     one_task_rows: int = ONE_TASK_ROWS,
-    **figures: str,
+    **figures: Column,
 ) -> DataFrame:
     """One row of ``figures`` per group: any aggregates, including ``quantile``.
 
     ``frequencies`` has one row per group and non-null ``value``, with its ``count``.
     """
     ranked = with_running_total(frequencies, group, ["value"], "count", one_task_rows)
-    return ranked.groupBy(*map(quoted, group)).agg(*named(**figures))
+    return ranked.groupBy(*group).agg(*named(**figures))

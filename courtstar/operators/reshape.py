@@ -2,42 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from courtstar.functions import quoted
+from courtstar.functions import label_at
 
-_WINNER = {"side": "winner", "s": "w", "other": "loser"}
-_LOSER = {"side": "loser", "s": "l", "other": "winner"}
 
+def unpivot_pairs(rows: DataFrame, flag: str, pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Two rows for each row that describes two parties: ``flag`` 1 and ``flag`` 0.
 
-def by_side(matches: DataFrame, *shared: str, **per_side: str) -> DataFrame:
-    """Two rows per match: the winner's, with ``is_winner`` 1, and the loser's, with 0.
-
-    ``shared`` expressions go to both rows. In a ``per_side`` expression ``{side}`` stands for
-    winner or loser, ``{s}`` for w or l and ``{other}`` for the opposite side::
-
-        by_side(matches, "score", player_id="{side}_id", aces="{s}_ace")
-
-    The input is scanned once, and columns that a later step drops are never read.
+    Each new column in ``pairs`` takes the first of its two source columns where the flag is 1
+    and the second where it is 0. Unlike a union this scans the input once, and unlike
+    ``unpivot`` it lets Spark skip the pairs that a later step drops.
     """
-    own = [
-        f"if(is_winner = 1, {text.format(**_WINNER)}, {text.format(**_LOSER)}) AS {quoted(name)}"
-        for name, text in per_side.items()
-    ]
-    doubled = matches.selectExpr("*", "explode(array(1, 0)) AS is_winner")
-    return doubled.selectExpr(*shared, "is_winner", *own)
+    chosen = {
+        name: F.expr(f"if({flag} = 1, {first}, {second})") for name, (first, second) in pairs.items()
+    }
+    return rows.withColumn(flag, F.explode(F.lit([1, 0]))).withColumns(chosen)
 
 
-def stack_columns(rows: DataFrame, *keep: str, **values: str) -> DataFrame:
-    """One row per input row and non-null value: ``keep``, ``column_name`` and ``value``."""
-    wide = rows.selectExpr(*keep, *(f"{text} AS {quoted(name)}" for name, text in values.items()))
-    long = wide.unpivot(list(keep), list(map(quoted, values)), "column_name", "value")
-    return long.where("value IS NOT NULL")
+def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name``, ``value`` and ``count`` for columns of one kind of type, in one scan."""
+    return (
+        rows.select(F.posexplode(F.array(*columns)).alias("column_no", "value"))
+        .groupBy("column_no", "value")
+        .count()
+        .select(label_at("column_no", columns).alias("column_name"), "value", "count")
+    )
 
 
-def union_all(tables: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
-    """All rows of the tables, by column name. ``fill_missing`` makes absent columns null."""
-    return reduce(lambda left, right: left.unionByName(right, fill_missing), tables)
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the tables, by column name. A column that a table lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -7,9 +7,11 @@ come from an equi-join on pieces, and no pair within the distance is missed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from courtstar.functions import named
+from courtstar.operators.lookup import Lookup, look_up
 
 
 def nearest_spelling(texts: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
@@ -18,27 +20,34 @@ def nearest_spelling(texts: DataFrame, known: DataFrame, max_edits: int) -> Data
     ``known`` holds a ``text`` to compare with and the ``suggestion`` it stands for. Distance is
     Levenshtein's, in code points and at most ``max_edits``. Ties go to the lowest suggestion.
     """
-    pieces = f"explode(sequence(0, {max_edits})) AS piece_no"
-    drifts = f"explode(sequence(-{max_edits}, {max_edits}))"
-    start = f"(known_length * piece_no DIV {max_edits + 1})"
-    size = f"(known_length * (piece_no + 1) DIV {max_edits + 1} - {start})"
-
-    index = known.selectExpr(
-        "text AS known_text", "suggestion", "length(text) AS known_length", pieces
-    ).selectExpr("*", f"substr(known_text, {start} + 1, {size}) AS piece")
+    piece_numbers = F.explode(F.lit(list(range(max_edits + 1))))
+    drifts = F.explode(F.lit(list(range(-max_edits, max_edits + 1))))
+    growth, shift = F.col("growth"), F.col("shift")
+
+    def cut(piece_no: Column) -> Column:
+        return (F.col("known_length") * piece_no / (max_edits + 1)).cast("int")
+
+    start = cut(F.col("piece_no"))
+    size = cut(F.col("piece_no") + 1) - start
+
+    index = known.select(
+        "suggestion",
+        *named(known_text="text", known_length=F.length("text"), piece_no=piece_numbers),
+    ).withColumn("piece", F.substr("known_text", start + 1, size))
     probes = (
-        texts.selectExpr("text", f"{drifts} AS growth")
-        .selectExpr("*", "length(text) - growth AS known_length", f"{drifts} AS shift")
-        .where(f"abs(shift) + abs(growth - shift) <= {max_edits}")
-        .selectExpr("*", pieces)
-        .where(f"{start} + shift >= 0")
-        .selectExpr("*", f"substr(text, {start} + shift + 1, {size}) AS piece")
+        texts.select("text", drifts.alias("growth"))
+        .withColumn("shift", drifts)
+        .where(F.abs(shift) + F.abs(growth - shift) <= max_edits)
+        .withColumns({"known_length": F.length("text") - growth, "piece_no": piece_numbers})
+        .where(start + shift >= 0)
+        .withColumn("piece", F.substr("text", start + shift + 1, size))
     )
+    sharing_a_piece = Lookup(index, ["known_length", "piece_no", "piece"], "inner")
     return (
-        probes.join(index, ["known_length", "piece_no", "piece"])
-        .selectExpr("*", f"levenshtein(text, known_text, {max_edits}) AS distance")
+        look_up(probes, sharing_a_piece, spread_by=["text"])
+        .withColumn("distance", F.levenshtein("text", "known_text", max_edits))
         .where("distance >= 0")
         .groupBy("text")
-        .agg(*named(best="min(struct(distance, suggestion))"))
+        .agg(F.min(F.struct("distance", "suggestion")).alias("best"))
         .select("text", "best.suggestion", "best.distance")
     )

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtstar.functions import listed
 from courtstar.operators.numbering import number_rows
 
 _TICKET_BITS = 64
@@ -27,27 +26,27 @@ def mark_random_share(
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
-    ticket = f"xxhash64({seed}L, {listed(key)})"
+    ticket = F.xxhash64(F.lit(seed).cast("bigint"), *key)
 
     shift = _TICKET_BITS - _BITS_PER_PASS
-    ranges = _count_ranges(rows, ticket, shift)
+    ranges = _count_ranges(rows, F.shiftright(ticket, shift))
     wanted = round(Fraction(str(fraction)) * sum(count for _, count in ranges))
     while True:
         boundary, wanted = _find_boundary(ranges, wanted)
         if boundary is None:
             return rows.withColumn(flag, F.lit(True))
         if wanted == 0:
-            return rows.withColumn(flag, F.expr(f"shiftright({ticket}, {shift}) < {boundary}L"))
+            return rows.withColumn(flag, F.shiftright(ticket, shift) < boundary)
         if shift == 0:
             return _divide_tie(rows, ticket, boundary, wanted, flag)
-        undecided = rows.where(f"shiftright({ticket}, {shift}) = {boundary}L")
+        undecided = rows.where(F.shiftright(ticket, shift) == boundary)
         shift = max(shift - _BITS_PER_PASS, 0)
-        ranges = _count_ranges(undecided, ticket, shift)
+        ranges = _count_ranges(undecided, F.shiftright(ticket, shift))
 
 
-def _count_ranges(rows: DataFrame, ticket: str, shift: int) -> list[tuple[int, int]]:
+def _count_ranges(rows: DataFrame, leading_bits: Column) -> list[tuple[int, int]]:
     """Rows per leading bits of the ticket: at most 4,096 counts, in ticket order."""
-    return sorted(rows.groupBy(F.expr(f"shiftright({ticket}, {shift})")).count().collect())
+    return sorted(rows.groupBy(leading_bits).count().collect())
 
 
 def _find_boundary(ranges: Sequence[tuple[int, int]], wanted: int) -> tuple[int | None, int]:
@@ -59,8 +58,8 @@ def _find_boundary(ranges: Sequence[tuple[int, int]], wanted: int) -> tuple[int
     return None, 0
 
 
-def _divide_tie(rows: DataFrame, ticket: str, last: int, wanted: int, flag: str) -> DataFrame:
+def _divide_tie(rows: DataFrame, ticket: Column, last: int, wanted: int, flag: str) -> DataFrame:
     """Rows with one key share a ticket. If the cut falls among them, their content decides."""
-    clear = rows.where(f"{ticket} != {last}L").withColumn(flag, F.expr(f"{ticket} < {last}L"))
-    tied = number_rows(rows.where(f"{ticket} = {last}L"), "_turn", rows.columns)
-    return clear.unionByName(tied.withColumn(flag, F.expr(f"_turn <= {wanted}")).drop("_turn"))
+    clear = rows.where(ticket != last).withColumn(flag, ticket < last)
+    tied = number_rows(rows.where(ticket == last), "_turn", rows.columns)
+    return clear.unionByName(tied.withColumn(flag, F.col("_turn") <= wanted).drop("_turn"))

@@ -1,56 +1,83 @@
-"""Totals along a hierarchy or across all combinations of attributes."""
+"""Totals along a hierarchy.
+
+Spark's ``rollup`` copies every input row once per depth, and again for every distinct count.
+Here the rows are first reduced to the finest groups, and only those are copied.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import accumulate, combinations
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from courtstar.functions import first_label, named, summed
 
-from pyspark.sql import DataFrame
 
-from courtstar.functions import named, quoted
+def rollup_depth(levels: Sequence[str]) -> Column:
+    """For the ``agg`` of a rollup: how many of its levels the row is grouped by."""
+    return len(levels) - F.bit_count(F.grouping_id())
 
 
-def roll_up(rows: DataFrame, levels: Sequence[str | Sequence[str]], **measures: str) -> DataFrame:
-    """Aggregate at every ``depth`` of a hierarchy, from 0 (the grand total) to all ``levels``.
+def roll_up(
+    rows: DataFrame,
+    levels: Sequence[str],
+    sums: Mapping[str, Column],
+    ratios: Mapping[str, tuple[Column, Column]] | None = None,
+    distinct: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Aggregate at every ``depth``, from 0 (the grand total) to all ``levels``.
 
-    A level is one column or several. Columns below a row's depth are null, and ``depth`` tells
-    such a subtotal from a group whose attribute is null. See ``cube`` for the measures.
+    ``sums`` are aggregates that add up from group to group, such as counts and sums. ``ratios``
+    are pairs of them, divided at the end. ``distinct`` names id columns whose different values
+    are counted exactly. Columns below a row's depth are null, and ``depth`` tells such a
+    subtotal from a group whose value is null.
     """
-    steps = [[level] if isinstance(level, str) else list(level) for level in levels]
-    sets = list(accumulate(steps, initial=[]))
-    depth = " + ".join(f"(1 - grouping({quoted(step[0])}))" for step in steps)
-    return _aggregate_sets(rows, sets, sets[-1], {"depth": depth}, measures)
+    additive, quotients = dict(sums), {}
+    for name, (part, whole) in (ratios or {}).items():
+        additive |= {f"_{name}_part": part, f"_{name}_whole": whole}
+        quotients[name] = F.try_divide(f"_{name}_part", f"_{name}_whole")
+
+    if distinct:
+        totals = _with_distinct_counts(rows, levels, additive, distinct)
+    else:
+        finest = rows.groupBy(*levels).agg(*named(**additive))
+        totals = finest.rollup(*levels).agg(rollup_depth(levels).alias("depth"), *summed(*additive))
+    return totals.select("depth", *levels, *sums, *named(**quotients), *(distinct or ()))
 
 
-def cube(rows: DataFrame, columns: Sequence[str], **measures: str) -> DataFrame:
-    """Aggregate for every subset of ``columns``.
+def _with_distinct_counts(
+    rows: DataFrame, levels: Sequence[str], sums: Mapping[str, Column], distinct: Mapping[str, str]
+) -> DataFrame:
+    """Turn distinct counts into plain counts, which add up like the ``sums``.
 
-    ``totalled`` has one bit for each column that is left out, the last column's being 1. The
-    grand total is there even without rows. For that, a row of nulls is aggregated along, so
-    ``measures`` must skip nulls and count rows with ``count(_row)``.
+    Going through the finest groups of an id in order, the id is new at every depth from the
+    first level that differs from the group before. However frequent an id is, its window holds
+    no more rows than the report has.
     """
-    sizes = range(len(columns) + 1)
-    sets = [list(subset) for size in sizes for subset in combinations(columns, size)]
-    return _aggregate_sets(rows, sets, columns, {"totalled": "int(grouping_id())"}, measures)
+    in_order = Window.partitionBy("_kind", "_id").orderBy(*levels)
+    changes = {0: F.row_number().over(in_order) == 1}
+    for depth, level in enumerate(levels, start=1):
+        changes[depth] = ~F.equal_null(level, F.lag(level).over(in_order))
 
+    kind, new_from, ids = F.col("_kind"), F.col("_new_from"), F.col("_ids")
+
+    def ids_by_depth(kind_no: int) -> Column:
+        counted = ((kind == kind_no) & (new_from <= depth) for depth in changes)
+        return F.array(*(F.sum(F.when(counts, ids).otherwise(0)) for counts in counted))
 
-def _aggregate_sets(
-    rows: DataFrame,
-    sets: Sequence[Sequence[str]],
-    columns: Sequence[str],
-    marker: dict[str, str],
-    measures: dict[str, str],
-) -> DataFrame:
-    filler = rows.sparkSession.sql("SELECT int(NULL) AS _row")
     return (
-        rows.selectExpr("*", "1 AS _row")
-        .unionByName(filler, allowMissingColumns=True)
-        .groupingSets(sets, *columns)
-        .agg(*named(**marker, **measures, _real=f"count(_row) > 0 OR {_is_total(columns)}"))
-        .where("_real")
-        .select(*marker, *columns, *measures)
+        rows.select("*", F.posexplode(F.array(*distinct.values())).alias("_kind", "_id"))
+        .groupBy("_kind", "_id", *levels)
+        .agg(*named(**sums))
+        .withColumn("_new_from", first_label(changes))
+        .groupBy(*levels, "_kind", "_new_from")
+        .agg(F.count("_id").alias("_ids"), *summed(*sums))
+        .rollup(*levels)
+        .agg(
+            rollup_depth(levels).alias("depth"),
+            *(F.sum(F.when(kind == 0, F.col(name))).alias(name) for name in sums),
+            *(ids_by_depth(kind_no).alias(name) for kind_no, name in enumerate(distinct)),
+        )
+        .withColumns({name: F.get(name, "depth") for name in distinct})
     )
-
-
-def _is_total(columns: Sequence[str]) -> str:
-    return f"grouping_id() = {2 ** len(columns) - 1}"

@@ -7,25 +7,25 @@ shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-
-from courtstar.functions import listed, named, quoted
-
-
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
-    others = [name for name in rows.columns if name not in key]
-    survivor = f"{pick}(struct({listed(others)}), struct({listed(order)}))"
-    columns = [quoted(name) if name in key else f"_row.{quoted(name)}" for name in rows.columns]
-    return rows.groupBy(*map(quoted, key)).agg(*named(_row=survivor)).selectExpr(*columns)
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key the whole row that is lowest in ``order``, with nulls lowest."""
-    return _one_per_key(rows, key, order, "min_by")
+    return _one_per_key(rows, key, order, F.min_by)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key the whole row that is highest in ``order``, with nulls lowest."""
-    return _one_per_key(rows, key, order, "max_by")
+    return _one_per_key(rows, key, order, F.max_by)
+
+
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
+    others = [name for name in rows.columns if name not in key]
+    survivors = rows.groupBy(*key).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
+    return survivors.select(*(name if name in key else f"_row.{name}" for name in rows.columns))

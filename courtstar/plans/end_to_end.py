@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtstar.cleaning.lookups import Lookups
 from courtstar.functions import named
@@ -13,6 +14,7 @@ from courtstar.plans.relational_load import load_relational
 from courtstar.plans.star_load import load_star
 from courtstar.sources.scratch import write_parquet
 from courtstar.sources.stores import Warehouse
+from courtstar.star.appearances import is_win
 from courtstar.star.designs import Star
 from courtstar.star.extract import extract
 from courtstar.star.marts import read_star
@@ -46,18 +48,13 @@ def build_warehouse(
 
 def player_totals(star: Star) -> DataFrame:
     """Totals per player, which can be checked against the cleaned matches whatever the split."""
-    totals = (
-        star[FACT]
-        .groupBy("player_tk")
-        .agg(
-            *named(
-                appearances="count(*)",
-                wins="count_if(is_winner = 1)",
-                opponents="count(DISTINCT opponent_player_tk)",
-                tournaments="count(DISTINCT tournament_tk)",
-                aces="coalesce(sum(ace), 0)",
-                minutes="coalesce(sum(minutes), 0)",
-            )
-        )
-    )
-    return star["dim_player"].select("player_tk", "player_id").join(totals, "player_tk").drop("player_tk")
+    totals = {
+        "appearances": F.count("*"),
+        "wins": F.count_if(is_win()),
+        "opponents": F.count_distinct("opponent_player_tk"),
+        "tournaments": F.count_distinct("tournament_tk"),
+        "aces": F.zeroifnull(F.sum("ace")),
+        "minutes": F.zeroifnull(F.sum("minutes")),
+    }
+    per_player = star[FACT].groupBy("player_tk").agg(*named(**totals))
+    return per_player.join(star["dim_player"], "player_tk").select("player_id", *totals)

@@ -6,6 +6,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtstar.cleaning.lookups import Lookups
 from courtstar.cleaning.matches import clean
@@ -36,26 +37,26 @@ class Preprocessed:
     def summary(self, spark: SparkSession) -> DataFrame:
         """One row: the counts, and the rows and minutes that the folders really hold."""
         large, small = (
-            read_csv(spark, folder, CLEANED_MATCHES).selectExpr("minutes", f"{share} AS share")
+            read_csv(spark, folder, CLEANED_MATCHES).withColumn("share", F.lit(share))
             for share, folder in [(80, self.share_80), (20, self.share_20)]
         )
-        return large.union(small).selectExpr(
-            f"{self.raw_rows}L AS raw_rows",
-            f"{self.clean_rows}L AS clean_rows",
-            f"{self.duplicate_rows}L AS duplicate_rows",
-            "count_if(share = 80) AS rows_80",
-            "count_if(share = 20) AS rows_20",
-            "coalesce(sum(minutes), 0) AS total_minutes",
+        counts = ("raw_rows", "clean_rows", "duplicate_rows")
+        return large.union(small).agg(
+            *(F.lit(getattr(self, name)).cast("bigint").alias(name) for name in counts),
+            *(F.count_if(F.col("share") == share).alias(f"rows_{share}") for share in (80, 20)),
+            F.zeroifnull(F.sum("minutes")).alias("total_minutes"),
         )
 
 
 def with_share(matches: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     """Add ``share``: 20 for exactly a random fifth of the rows and 80 for the rest."""
-    marked = mark_random_share(matches, ["line_no"], FILE_FRACTION, seed, flag="_picked")
-    return marked.selectExpr("* EXCEPT (_picked)", "if(_picked, 20, 80) AS share")
+    marked = mark_random_share(matches, ["line_no"], FILE_FRACTION, seed, flag="share")
+    return marked.withColumn("share", F.when(F.col("share"), 20).otherwise(80))
 
 
-def preprocess(raw: DataFrame, lookups: Lookups, target: str, seed: int = SPLIT_SEED) -> Preprocessed:
+def preprocess(
+    raw: DataFrame, lookups: Lookups, target: str, seed: int = SPLIT_SEED
+) -> Preprocessed:
     """Clean ``raw`` and replace the folders ``share_80`` and ``share_20`` of ``target``.
 
     Duplicate matches are counted but stay, so that the shares add up to the cleaned rows.
@@ -71,7 +72,7 @@ def preprocess(raw: DataFrame, lookups: Lookups, target: str, seed: int = SPLIT_
 
     def write_share(share: int) -> str:
         folder = f"{target}/share_{share}"
-        write_csv(shared.where(f"share = {share}").drop("share"), folder)
+        write_csv(shared.where(F.col("share") == share).drop("share"), folder)
         return folder
 
     share_80, share_20, distinct_rows = run_together(

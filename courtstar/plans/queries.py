@@ -9,7 +9,7 @@ from courtstar.plans.end_to_end import build_warehouse, player_totals
 from courtstar.plans.preprocess import with_share
 from courtstar.plans.star_load import StarLoad
 from courtstar.sources.inputs import read_input
-from courtstar.sources.scratch import scratch_folder
+from courtstar.sources.scratch import output_path
 from courtstar.sources.stores import Warehouse
 from courtstar.star.designs import STRICT
 from courtstar.star.sources import Sources
@@ -25,16 +25,18 @@ def build_star_from_relational(
 ) -> DataFrame:
     """Refresh the strict star from the relational tables; rows and highest key per table."""
     sources = Sources.from_folder(spark, data_dir).with_file(None)
-    warehouse = Warehouse(spark, target or scratch_folder(spark, "star"))
+    warehouse = Warehouse(spark, output_path(spark, target, "star"))
     return StarLoad(sources, warehouse, STRICT).run().select("table_name", "row_count", "max_key")
 
 
-def warehouse_end_to_end(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def warehouse_end_to_end(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Run every stage from the raw matches on, and return the star's totals per player."""
     star = build_warehouse(
         read_input(spark, data_dir, "raw_matches"),
         Lookups.from_folder(spark, data_dir),
         read_input(spark, data_dir, "country_replies"),
-        target or scratch_folder(spark, "warehouse"),
+        output_path(spark, target, "warehouse"),
     )
     return player_totals(star)

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from courtstar.findings import report
 from courtstar.models import RELATIONAL
-from courtstar.operators.constraints import IntegrityError, audit_references, summarise_tables
+from courtstar.operators.constraints import (
+    IntegrityError,
+    audit_foreign_keys,
+    generations,
+    summarise_tables,
+)
 from courtstar.relational import tables
 from courtstar.schemas import BIGINT, STRING, struct
 from courtstar.session import run_together
@@ -26,30 +32,34 @@ def load_relational(
     """Normalise ``cleaned`` into ``target`` and return what ``validate_relational`` finds.
 
     Old tables are dropped children first and new ones written parents first, so a database that
-    enforces references accepts every step. Countries without a usable reply and tournaments
+    enforces foreign keys accepts every step. Countries without a usable reply and tournaments
     whose matches disagree are logged, and listed in the folder ``findings`` if one is given.
     """
-    spark = cleaned.sparkSession
-    country, match, stats, _ = run_together(
-        spark,
-        lambda: tables.countries(cleaned, replies),
-        lambda: tables.matches(cleaned),
-        lambda: tables.player_stats(cleaned),
-        lambda: report(tables.tournament_conflicts(cleaned), "conflicting_tournaments", findings),
-    )
-    report(tables.unanswered_countries(country, replies), "countries_without_reply", findings)
-    model = {
-        "country": country,
-        "tournament": tables.tournaments(cleaned, country),
-        "player": tables.players(cleaned, country),
-        "match": match,
-        "player_match_stats": stats,
+    builds = {
+        "country": lambda: tables.countries(cleaned, replies),
+        "tournament": lambda: tables.tournaments(cleaned, target.read("country")),
+        "player": lambda: tables.players(cleaned, target.read("country")),
+        "match": lambda: tables.matches(cleaned),
+        "player_match_stats": lambda: tables.player_stats(cleaned),
     }
+    spark = cleaned.sparkSession
+
+    def load(name: str) -> None:
+        log.info("%s: %d rows inserted", name, target.write(name, builds[name]()))
+
+    def load_all() -> None:
+        for names in generations(RELATIONAL):
+            run_together(spark, *(partial(load, name) for name in names))
 
     for name in reversed(list(RELATIONAL)):
         target.drop(name)
-    for name in RELATIONAL:
-        log.info("%s: %d rows inserted", name, target.write(name, model[name]))
+    unanswered = tables.unanswered_countries(tables.country_names(cleaned), replies)
+    run_together(
+        spark,
+        load_all,
+        lambda: report(unanswered, "countries_without_reply", findings),
+        lambda: report(tables.tournament_conflicts(cleaned), "conflicting_tournaments", findings),
+    )
     log.info("tables present: %s", ", ".join(target.tables()))
     return validate_relational(target)
 
@@ -58,7 +68,7 @@ def validate_relational(store: Store) -> DataFrame:
     """Rows, distinct ids and orphans of each stored table. Fails if a key is broken."""
     stored = {name: store.read(name) for name in RELATIONAL}
     counts = summarise_tables(stored, RELATIONAL).select("table_name", "row_count", "distinct_keys")
-    links = audit_references(stored, RELATIONAL).select("child_table", "orphan_rows")
+    links = audit_foreign_keys(stored, RELATIONAL).select("child_table", "orphan_rows")
     spark = counts.sparkSession
     table_counts, orphans = run_together(spark, counts.collect, links.collect)
 
@@ -68,5 +78,5 @@ def validate_relational(store: Store) -> DataFrame:
     ]
     broken = [name for name, rows, ids, orphaned in summary if rows != ids or orphaned]
     if broken:
-        raise IntegrityError(f"repeated ids or orphaned references in {', '.join(broken)}")
+        raise IntegrityError(f"repeated ids or orphaned rows in {', '.join(broken)}")
     return constant_rows(spark, summary, _SUMMARY)

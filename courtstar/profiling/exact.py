@@ -5,81 +5,66 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtstar.functions import (
-    compact_date,
-    count_true,
-    finite,
-    literal,
-    named,
-    nan_to_null,
-    quoted,
-)
+from courtstar.functions import compact_date, count_true, finite, label_at, named, nan_to_null
 from courtstar.operators.numbering import with_running_total
 from courtstar.operators.quantiles import quantile, summarise_frequencies
-from courtstar.operators.reshape import stack_columns, union_all
-from courtstar.schemas import WIDE_SERVE_COLUMNS
+from courtstar.operators.reshape import count_values, union_all
+from courtstar.schemas import STRING, WIDE_SERVE_COLUMNS
+from courtstar.sources.inputs import numbered_rows
 
-_VALUE_SLOTS = {"value_whole": "bigint", "value_number": "double", "value_text": "string"}
+# A value is held in the one of these columns that suits its type.
+_SLOTS = {"value_whole": "bigint", "value_number": "double", "value_text": "string"}
 
 
-def _slot_and_value(column: T.StructField) -> tuple[str, str]:
-    name = quoted(column.name)
-    if isinstance(column.dataType, T.IntegralType):
-        return "value_whole", f"bigint({name})"
-    if isinstance(column.dataType, T.FloatType | T.DoubleType):
-        return "value_number", nan_to_null(f"double({name})")
-    return "value_text", f"string({name})"
+def _slot(data_type: T.DataType) -> str:
+    if isinstance(data_type, T.IntegralType):
+        return "value_whole"
+    return "value_number" if isinstance(data_type, T.FloatType | T.DoubleType) else "value_text"
 
 
 def _frequencies(rows: DataFrame) -> DataFrame:
-    """The ``count`` of every value of every column, null included, by ``column_no``.
+    """The ``count`` of every value of every column by ``column_no``, and of its ``missing`` ones.
 
     Each kind of value is counted in its own type, which is far cheaper than printing numbers as
     text. The kinds share no column, so a columnar file is still read only once.
     """
-    entries = defaultdict(list)
-    for column_no, column in enumerate(rows.schema):
-        slot, value = _slot_and_value(column)
-        entries[slot].append(f"{column_no}, {value}")
+    positional = rows.toDF(*map(str, range(len(rows.columns))))
+    by_slot = defaultdict(list)
+    for column in positional.schema:
+        by_slot[_slot(column.dataType)].append(column)
 
     def count(slot: str) -> DataFrame:
-        stacked = f"stack({len(entries[slot])}, {', '.join(entries[slot])})"
-        slots = [
-            f"{'value' if name == slot else f'{kind}(NULL)'} AS {name}"
-            for name, kind in _VALUE_SLOTS.items()
-        ]
-        values = rows.selectExpr(f"{stacked} AS (column_no, value)")
-        return values.groupBy("column_no", "value").count().selectExpr("column_no", *slots, "count")
-
-    return union_all(map(count, entries))
-
+        columns = by_slot[slot]
+        printed = [c.name for c in columns if slot == "value_text" and c.dataType != STRING]
+        values = positional.withColumns({name: F.col(name).cast(STRING) for name in printed})
+        value = nan_to_null("value") if slot == "value_number" else F.col("value")
+        slots = {n: (value if n == slot else F.lit(None)).cast(kind) for n, kind in _SLOTS.items()}
+        return count_values(values, [column.name for column in columns]).select(
+            *named(column_no=F.col("column_name").cast("int"), missing=F.isnull(value), **slots),
+            "count",
+        )
 
-def _by_column_no(labels: Sequence[str]) -> str:
-    return f"array({', '.join(map(literal, labels))})[column_no]"
+    return union_all(map(count, by_slot))
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: position, type, rows, missing values and distinct values."""
-    every_column = rows.sparkSession.sql(
-        f"SELECT explode(sequence(0, {len(rows.columns) - 1})) AS column_no, 0L AS count"
-    )
-    missing = " AND ".join(f"{slot} IS NULL" for slot in _VALUE_SLOTS)
+    every_column = numbered_rows(rows.sparkSession, "column_no", len(rows.columns))
     return (
-        _frequencies(rows)
-        .unionByName(every_column, allowMissingColumns=True)
+        union_all([_frequencies(rows), every_column])
         .groupBy("column_no")
         .agg(
             *named(
-                column_name=_by_column_no(rows.columns),
-                position="column_no + 1",
-                data_type=_by_column_no([kind for _, kind in rows.dtypes]),
-                row_count="sum(count)",
-                null_count=f"sum(if({missing}, count, 0))",
-                distinct_count=f"count_if(NOT ({missing}))",
+                column_name=label_at("column_no", rows.columns),
+                position=F.col("column_no") + 1,
+                data_type=label_at("column_no", [kind for _, kind in rows.dtypes]),
+                row_count=F.zeroifnull(F.sum("count")),
+                null_count=F.sum(F.when(F.col("missing"), F.col("count")).otherwise(0)),
+                distinct_count=F.count_if(~F.col("missing")),
             )
         )
         .drop("column_no")
@@ -88,13 +73,13 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def value_counts(rows: DataFrame) -> DataFrame:
     """The whole frequency table of every column, numbered from the most frequent value."""
-    counted = _frequencies(rows).selectExpr("*", "-count AS rarity")
-    ranked = with_running_total(counted, ["column_no"], ["rarity", *_VALUE_SLOTS], weight="1")
+    counted = _frequencies(rows).where("NOT missing")
+    ranked = with_running_total(counted, ["column_no"], [F.desc("count"), *_SLOTS], F.lit(1))
     return ranked.select(
         *named(
-            column_name=_by_column_no(rows.columns),
+            column_name=label_at("column_no", rows.columns),
             position="running_total",
-            value_text="coalesce(value_text, string(value_whole))",
+            value_text=F.coalesce("value_text", F.col("value_whole").cast(STRING)),
             value_number="value_number",
             row_count="count",
         )
@@ -103,41 +88,42 @@ def value_counts(rows: DataFrame) -> DataFrame:
 
 def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Range, exact quartiles and mean of the finite values of each numeric column."""
-    values = stack_columns(rows, **{name: finite(f"double({quoted(name)})") for name in columns})
+    value, count = F.col("value"), F.col("count")
     figures = summarise_frequencies(
-        values.groupBy("column_name", "value").count(),
+        count_values(rows, columns).withColumn("value", finite(value.cast("double"))).dropna(),
         ["column_name"],
-        value_count="sum(count)",
-        min_value="min(value)",
+        value_count=F.sum(count),
+        min_value=F.min(value),
         q1=quantile(0.25),
         median=quantile(0.5),
         q3=quantile(0.75),
-        max_value="max(value)",
-        mean_value="sum(value * count) / sum(count)",
+        max_value=F.max(value),
+        mean_value=F.sum(value * count) / F.sum(count),
     )
-    names = ", ".join(map(literal, columns))
-    every_column = rows.sparkSession.sql(f"SELECT explode(array({names})) AS column_name")
-    # There is at most one row of figures per column.
-    return every_column.join(F.broadcast(figures), "column_name", "left").fillna({"value_count": 0})
+    every_column = numbered_rows(rows.sparkSession, "no", len(columns))
+    names = every_column.select(label_at("no", columns).alias("column_name"))
+    # The side that is broadcast has at most one row per column.
+    return names.join(F.broadcast(figures), "column_name", "left").fillna({"value_count": 0})
 
 
 def gaps_by_season(raw: DataFrame) -> DataFrame:
     """How many raw matches lack serve counts, minutes, a height or a rank, by season and level."""
 
-    def missing(column: str) -> str:
-        return f"{nan_to_null(column)} IS NULL"
+    def gaps(*columns: str) -> Column:
+        return count_true(F.isnull(nan_to_null(column)) for column in columns)
 
+    serve_gaps, serve_counts = F.col("serve_gaps"), len(WIDE_SERVE_COLUMNS)
     return (
-        raw.selectExpr("*", f"{count_true(map(missing, WIDE_SERVE_COLUMNS))} AS serve_gaps")
-        .groupBy(*named(season=f"year({compact_date('tourney_date')})"), "tourney_level")
+        raw.withColumn("serve_gaps", gaps(*WIDE_SERVE_COLUMNS))
+        .groupBy(F.year(compact_date("tourney_date")).alias("season"), "tourney_level")
         .agg(
             *named(
-                row_count="count(*)",
-                no_serve_stats=f"count_if(serve_gaps = {len(WIDE_SERVE_COLUMNS)})",
-                some_serve_stats=f"count_if(serve_gaps NOT IN (0, {len(WIDE_SERVE_COLUMNS)}))",
-                no_minutes="count_if(minutes IS NULL)",
-                no_height=f"count_if({missing('winner_ht')} OR {missing('loser_ht')})",
-                no_rank=f"count_if({missing('winner_rank')} OR {missing('loser_rank')})",
+                row_count=F.count("*"),
+                no_serve_stats=F.count_if(serve_gaps == serve_counts),
+                some_serve_stats=F.count_if(serve_gaps.between(1, serve_counts - 1)),
+                no_minutes=F.count_if(F.isnull("minutes")),
+                no_height=F.count_if(gaps("winner_ht", "loser_ht") > 0),
+                no_rank=F.count_if(gaps("winner_rank", "loser_rank") > 0),
             )
         )
     )

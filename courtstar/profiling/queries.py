@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtstar.profiling import exact, sketches
 from courtstar.sources.inputs import read_input
-from courtstar.sources.scratch import scratch_folder
+from courtstar.sources.scratch import output_path
 from courtstar.sources.stores import Warehouse
 
 
@@ -61,7 +61,7 @@ def approx_players_rollup(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store a player sketch per month in ``target`` and answer coarser periods from those."""
-    summaries = Warehouse(spark, target or scratch_folder(spark, "summaries"))
+    summaries = Warehouse(spark, output_path(spark, target, "summaries"))
     monthly = sketches.monthly_player_sketches(_delivered(spark, data_dir))
     summaries.write("monthly_players", monthly)
     return sketches.roll_up_players(summaries.read("monthly_players"))

@@ -5,11 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
-
-from courtstar.functions import compact_date, finite, literal, named, nan_to_null, quoted
-from courtstar.operators.reshape import by_side, stack_columns
-from courtstar.operators.subtotals import roll_up
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from courtstar.functions import (
+    compact_date,
+    date_parts,
+    finite,
+    label_at,
+    named,
+    nan_to_null,
+    stacked,
+)
+from courtstar.operators.reshape import union_all
+from courtstar.operators.subtotals import rollup_depth
+from courtstar.sources.inputs import numbered_rows
 
 # 2**14 HyperLogLog buckets: at most 16 KB per sketch and a standard error of 0.8%.
 _LOG_BUCKETS = 14
@@ -18,19 +28,31 @@ _QUANTILE_ACCURACY = 2_000
 # A frequent-items sketch that tracks k values miscounts by at most 3.5/k of the rows.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+_MONTH = ("year", "quarter", "month")
+
 
 def estimate_distinct(rows: DataFrame) -> DataFrame:
     """Per column: the exact number of values and an estimate of how many differ."""
 
-    def figures(name: str, kind: str) -> str:
-        value = nan_to_null(quoted(name)) if kind in ("float", "double") else quoted(name)
-        # Hashing first covers every type, and empty text, which the sketch would skip.
-        sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_LOG_BUCKETS})"
-        return f"{literal(name)}, count({value}), hll_sketch_estimate({sketch})"
+    def hashed(name: str, kind: str) -> Column:
+        """Hashing first covers every type, and empty text, which the sketch would skip."""
+        value = nan_to_null(name) if kind in ("float", "double") else name
+        return F.when(F.isnotnull(value), F.xxhash64(name))
 
-    entries = ", ".join(figures(name, kind) for name, kind in rows.dtypes)
-    return rows.selectExpr(
-        f"stack({len(rows.columns)}, {entries}) AS (column_name, value_count, distinct_estimate)"
+    positional = rows.toDF(*map(str, range(len(rows.columns))))
+    hashes = F.array(*(hashed(name, kind) for name, kind in positional.dtypes))
+    cells = positional.select(F.posexplode(hashes).alias("column_no", "hash"))
+    return (
+        union_all([cells, numbered_rows(rows.sparkSession, "column_no", len(rows.columns))])
+        .groupBy("column_no")
+        .agg(
+            *named(
+                column_name=label_at("column_no", rows.columns),
+                value_count=F.count("hash"),
+                distinct_estimate=F.hll_sketch_estimate(F.hll_sketch_agg("hash", _LOG_BUCKETS)),
+            )
+        )
+        .drop("column_no")
     )
 
 
@@ -38,22 +60,22 @@ def estimate_quantiles(
     rows: DataFrame, group: str, columns: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
     """Approximate percentiles of the finite values of each column, per ``group``."""
-    values = stack_columns(
-        rows, group, **{name: finite(f"double({quoted(name)})") for name in columns}
-    )
-    fractions = ", ".join(literal(percent / 100) for percent in percents)
-    estimates = f"percentile_approx(value, array({fractions}), {_QUANTILE_ACCURACY})"
-    return (
-        values.groupBy(group, "column_name")
-        .agg(*named(value_count="count(*)", estimates=estimates))
-        .selectExpr("*", "posexplode(estimates) AS (position, estimate)")
-        .selectExpr(
-            group,
-            "column_name",
-            f"array({', '.join(map(str, percents))})[position] AS percent",
-            "value_count",
-            "estimate",
+    fractions = [percent / 100 for percent in percents]
+
+    def figures(name: str) -> Column:
+        value = finite(F.col(name).cast("double"))
+        estimates = F.percentile_approx(value, fractions, _QUANTILE_ACCURACY)
+        return F.struct(
+            *named(column_name=F.lit(name), value_count=F.count(value), estimates=estimates)
         )
+
+    return (
+        rows.groupBy(group)
+        .agg(F.array(*map(figures, columns)).alias("figures"))
+        .select(group, F.inline("figures"))
+        .select("*", F.posexplode("estimates").alias("position", "estimate"))
+        .withColumn("percent", label_at("position", percents))
+        .select(group, "column_name", "percent", "value_count", "estimate")
     )
 
 
@@ -62,38 +84,39 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
 
     Counts are off by less than a fifth of ``share``, so cutting midway keeps both promises.
     """
-    tracked = ceil(_FREQUENT_ITEMS_ERROR / (share / 5))
+    wanted, tracked = F.lit(ceil(2 / share)), F.lit(ceil(_FREQUENT_ITEMS_ERROR / (share / 5)))
 
-    def candidates(name: str) -> str:
-        top = f"approx_top_k({quoted(name)}, {ceil(2 / share)}, {tracked})"
-        return f"{literal(name)}, cast({top} AS array<struct<item: string, count: bigint>>)"
+    def candidates(name: str) -> Column:
+        top = F.call_function("approx_top_k", name, wanted, tracked)
+        return top.cast("array<struct<value_text: string, count_estimate: bigint>>").alias(name)
 
+    by_column = stacked(["column_name", "candidates"], [(F.lit(name), name) for name in columns])
     return (
-        rows.selectExpr("count(*) AS total", f"map({', '.join(map(candidates, columns))}) AS top")
-        .selectExpr("total", "explode(top) AS (column_name, candidates)")
-        .selectExpr("total", "column_name", "inline(candidates) AS (value_text, count_estimate)")
-        .where(f"value_text IS NOT NULL AND count_estimate > total * {literal(0.75 * share)}")
-        .drop("total")
+        rows.agg(F.count("*").alias("_rows"), *map(candidates, columns))
+        .select("_rows", by_column)
+        .select("_rows", "column_name", F.inline("candidates"))
+        .where(F.isnotnull("value_text") & (F.col("count_estimate") > F.col("_rows") * share * 0.75))
+        .drop("_rows")
     )
 
 
 def monthly_player_sketches(raw: DataFrame) -> DataFrame:
     """One row per month: its matches and a mergeable sketch of the players in them."""
-    dated = raw.selectExpr("winner_id", "loser_id", f"{compact_date('tourney_date')} AS date")
+    winners, losers = (F.hll_sketch_agg(ids, _LOG_BUCKETS) for ids in ("winner_id", "loser_id"))
     return (
-        by_side(dated.where("date IS NOT NULL"), "date", player_id="{side}_id")
-        .groupBy(*named(year="year(date)", quarter="quarter(date)", month="month(date)"))
-        .agg(
-            *named(matches="sum(is_winner)", players=f"hll_sketch_agg(player_id, {_LOG_BUCKETS})")
-        )
+        raw.withColumn("date", compact_date("tourney_date"))
+        .where("date IS NOT NULL")
+        .withColumns(date_parts("date"))
+        .groupBy(*_MONTH)
+        .agg(*named(matches=F.count("*"), players=F.hll_union(winners, losers)))
     )
 
 
 def roll_up_players(monthly: DataFrame) -> DataFrame:
     """Matches and estimated players per year, quarter and month, from the monthly sketches."""
-    return roll_up(
-        monthly,
-        ["year", "quarter", "month"],
-        matches="coalesce(sum(matches), 0)",
-        players_estimate="coalesce(hll_sketch_estimate(hll_union_agg(players, true)), 0)",
-    )
+    figures = {
+        "matches": F.sum("matches"),
+        "players_estimate": F.hll_sketch_estimate(F.hll_union_agg("players")),
+    }
+    totals = monthly.rollup(*_MONTH).agg(*named(depth=rollup_depth(_MONTH), **figures))
+    return totals.select("depth", *_MONTH, *figures)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtstar.models import FACT, RAW_FILE, RELATIONAL
-from courtstar.operators.constraints import audit_references, column_violations
+from courtstar.operators.constraints import audit_foreign_keys, column_violations
 from courtstar.quality.raw import duplicate_groups, serve_contradictions
 from courtstar.quality.sources import grain_violations, key_violations, player_conflicts
 from courtstar.quality.star import fact_count_reconciliation, key_audit, split_members
@@ -37,8 +37,8 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and orphaned references for each foreign key of the relational source."""
-    tables = {name: read_input(spark, data_dir, source) for name, source in RELATIONAL_INPUTS.items()}
-    audit = audit_references(tables, RELATIONAL).drop("parent_rows", "unused_rows")
+    tables = {name: read_input(spark, data_dir, RELATIONAL_INPUTS[name]) for name in RELATIONAL}
+    audit = audit_foreign_keys(tables, RELATIONAL).drop("parent_rows", "unused_rows")
     return audit.replace(RELATIONAL_INPUTS, subset=["child_table", "parent_table"])
 
 

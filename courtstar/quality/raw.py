@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from courtstar.functions import named, nan_to_null
-from courtstar.operators.reshape import by_side
-from courtstar.schemas import SERVE_COUNTS, SERVE_MEASURES
+from courtstar.functions import named, nan_to_null, stacked
+from courtstar.schemas import SERVE_MEASURES
+from courtstar.sides import by_side
 
 # Serve counts of one player that cannot all be true.
 SERVE_CONTRADICTIONS = {
@@ -21,18 +22,15 @@ SERVE_CONTRADICTIONS = {
 
 def duplicate_groups(raw: DataFrame) -> DataFrame:
     """The groups of rows that are equal in everything but ``line_no``. NaN equals null."""
-    values = raw.selectExpr(
-        *(f"{nan_to_null(name)} AS {name}" if kind == "double" else name for name, kind in raw.dtypes)
-    )
+    figures = {
+        "first_line_no": F.min("line_no"),
+        "last_line_no": F.max("line_no"),
+        "surplus_rows": F.count("*") - 1,
+    }
     return (
-        values.groupBy(*(name for name in raw.columns if name != "line_no"))
-        .agg(
-            *named(
-                first_line_no="min(line_no)",
-                last_line_no="max(line_no)",
-                surplus_rows="count(*) - 1",
-            )
-        )
+        raw.withColumns({name: nan_to_null(name) for name, kind in raw.dtypes if kind == "double"})
+        .groupBy(*(name for name in raw.columns if name != "line_no"))
+        .agg(*named(**figures))
         .where("surplus_rows > 0")
         .select("first_line_no", "last_line_no", "tourney_id", "match_num", "surplus_rows")
     )
@@ -40,12 +38,12 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
 
 def serve_contradictions(raw: DataFrame) -> DataFrame:
     """One row per match, side and broken rule. A missing count breaks nothing."""
-    sides = by_side(
-        raw,
-        "line_no",
-        side="'{side}'",
-        **{name: nan_to_null("{s}_" + count) for count, name in SERVE_COUNTS.items()},
+    side = F.when(F.col("is_winner") == 1, "winner").otherwise("loser")
+    rules = [(F.lit(rule), F.expr(broken)) for rule, broken in SERVE_CONTRADICTIONS.items()]
+    return (
+        by_side(raw)
+        .withColumns({name: nan_to_null(name) for name in SERVE_MEASURES})
+        .select("line_no", side.alias("side"), stacked(["rule", "broken"], rules))
+        .where("broken")
+        .drop("broken")
     )
-    verdicts = ", ".join(f"'{rule}', {broken}" for rule, broken in SERVE_CONTRADICTIONS.items())
-    stacked = f"stack({len(SERVE_CONTRADICTIONS)}, {verdicts}) AS (rule, broken)"
-    return sides.selectExpr("line_no", "side", stacked).where("broken").drop("broken")

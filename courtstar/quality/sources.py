@@ -3,53 +3,54 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from courtstar.functions import fold, literal, named
+from courtstar.functions import first_label, fold, named, stacked
 from courtstar.operators.constraints import repeated_keys
 from courtstar.operators.lookup import Lookup, look_up
 from courtstar.operators.reshape import union_all
 from courtstar.relational.tables import PLAYER_COLUMNS, player_mentions, tournament_conflicts
-from courtstar.star.members import PLAYER_ATTRIBUTES
+from courtstar.star.members import conform_attributes
 from courtstar.star.sources import Sources
 
 
 def key_violations(sources: Sources) -> DataFrame:
     """Values that occur more often than a uniqueness ``rule`` of the warehouse allows."""
-    country_names = sources.table("country").selectExpr(f"{fold('name')} AS name")
+    countries = sources.table("country").withColumn("name", fold("name"))
     stats = sources.table("player_match_stats")
     rules = {
-        "country_name": repeated_keys(country_names, ["name"]),
+        "country_name": repeated_keys(countries, ["name"]),
         "db_match_number": repeated_keys(sources.table("match"), ["tournament_fk", "match_num"]),
         "stats_player": repeated_keys(stats, ["match_fk", "player_fk"]),
         "file_match_number": repeated_keys(sources.cleaned, ["tourney_id", "match_num"]),
         "file_tournament_id": tournament_conflicts(sources.cleaned),
     }
-    return union_all(found.selectExpr(f"{literal(rule)} AS rule", "*") for rule, found in rules.items())
+    return union_all(found.select(F.lit(rule).alias("rule"), "*") for rule, found in rules.items())
 
 
 def grain_violations(match: DataFrame, stats: DataFrame) -> DataFrame:
     """Matches without exactly one winner's and one loser's statistics row for their players."""
+    won, lost, player = F.col("is_winner") == 1, F.col("is_winner") == 0, F.col("player_fk")
     counts = {
-        "stats_rows": "count(*)",
-        "winner_rows": "count_if(is_winner = 1)",
-        "loser_rows": "count_if(is_winner = 0)",
+        "stats_rows": F.count("*"),
+        "winner_rows": F.count_if(won),
+        "loser_rows": F.count_if(lost),
     }
-    per_match = stats.groupBy(*named(id="match_fk")).agg(
-        *named(
-            **counts,
-            winner="max(player_fk) FILTER (WHERE is_winner = 1)",
-            loser="max(player_fk) FILTER (WHERE is_winner = 0)",
-        )
+    per_match = stats.groupBy(F.col("match_fk").alias("id")).agg(
+        *named(**counts, winner=F.max(F.when(won, player)), loser=F.max(F.when(lost, player)))
     )
-    problem = """CASE WHEN stats_rows = 0 THEN 'no_stats'
-                      WHEN stats_rows != 2 THEN 'row_count'
-                      WHEN winner_rows != 1 OR loser_rows != 1 THEN 'roles'
-                      WHEN (winner = winner_fk AND loser = loser_fk) IS NOT TRUE THEN 'players'
-                      WHEN winner_fk = loser_fk THEN 'self_match' END"""
+    problems = {
+        "no_stats": "stats_rows = 0",
+        "row_count": "stats_rows != 2",
+        "roles": "winner_rows != 1 OR loser_rows != 1",
+        "players": "(winner = winner_fk AND loser = loser_fk) IS NOT TRUE",
+        "self_match": "winner_fk = loser_fk",
+    }
+    problem = first_label({name: F.expr(applies) for name, applies in problems.items()})
     return (
         match.join(per_match, "id", "left")
         .fillna(0, list(counts))
-        .selectExpr("id AS match_id", f"{problem} AS problem", *counts)
+        .select(*named(match_id="id", problem=problem), *counts)
         .where("problem IS NOT NULL")
     )
 
@@ -57,30 +58,21 @@ def grain_violations(match: DataFrame, stats: DataFrame) -> DataFrame:
 def player_conflicts(sources: Sources) -> DataFrame:
     """Where the file disagrees with the relational row that wins in the player dimension."""
     compared = {
-        "name": PLAYER_ATTRIBUTES["name"],
-        "hand": PLAYER_ATTRIBUTES["hand"],
-        "height": "string(height)",
-        "country": PLAYER_ATTRIBUTES["country_name"],
+        "name": "name",
+        "hand": "hand",
+        "height": F.col("height").cast("string"),
+        "country": "country_name",
     }
-    stored = sources.with_country("player").select(
-        "id", *named(**{f"db_{attribute}": value for attribute, value in compared.items()})
-    )
+    description = F.struct(*named(**compared))
+    stored = conform_attributes(sources.with_country("player")).select("id", description.alias("db"))
     # A player has few different descriptions however often they play, so count those first.
-    descriptions = (
-        player_mentions(sources.cleaned)
-        .groupBy("id", *PLAYER_COLUMNS)
-        .count()
-        .select("id", "count", *named(**compared))
-    )
-    pairs = ", ".join(f"'{attribute}', {attribute}, db_{attribute}" for attribute in compared)
+    counted = player_mentions(sources.cleaned).groupBy("id", *PLAYER_COLUMNS).count()
+    delivered = conform_attributes(counted).select("id", "count", description.alias("file"))
+    pairs = [(F.lit(attribute), f"file.{attribute}", f"db.{attribute}") for attribute in compared]
     return (
-        look_up(descriptions, Lookup(stored, "id", "inner"))
-        .selectExpr(
-            "id AS player_id",
-            "count",
-            f"stack({len(compared)}, {pairs}) AS (attribute, file_value, db_value)",
-        )
-        .where("NOT file_value <=> db_value")
-        .groupBy("player_id", "attribute", "file_value", "db_value")
-        .agg(*named(appearances="sum(count)"))
+        look_up(delivered, Lookup(stored, "id", "inner"), spread_by=["file"])
+        .select("id", "count", stacked(["attribute", "file_value", "db_value"], pairs))
+        .where(~F.equal_null("file_value", "db_value"))
+        .groupBy(F.col("id").alias("player_id"), "attribute", "file_value", "db_value")
+        .agg(F.sum("count").alias("appearances"))
     )

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from courtstar.functions import named
+from courtstar.functions import named, stacked
 from courtstar.models import STAR
-from courtstar.operators.constraints import audit_references
-from courtstar.star.designs import Star, with_strict_verdict
+from courtstar.operators.constraints import audit_foreign_keys
+from courtstar.operators.reshape import union_all
+from courtstar.star.designs import Star, marked_for_strict
 from courtstar.star.sources import Sources
 
 # The steps from child to parent in the place and level hierarchies of a tournament.
@@ -21,7 +23,7 @@ HIERARCHY_STEPS = (
 
 def key_audit(star: Star) -> DataFrame:
     """For each dimension key of the fact table: failed lookups and unused dimension rows."""
-    return audit_references(star, STAR).select(
+    return audit_foreign_keys(star, STAR).select(
         *named(
             key_column="child_column",
             dimension_name="parent_table",
@@ -36,19 +38,20 @@ def key_audit(star: Star) -> DataFrame:
 
 def fact_count_reconciliation(sources: Sources) -> DataFrame:
     """Per tournament: facts against two per match, and the facts that a strict build loses."""
-    matches = sources.matches().selectExpr("tournament_fk AS tournament_id", "id", "line_no")
-    statistics = with_strict_verdict(sources).select("tournament_id", "kept")
+    matches = sources.matches().withColumnRenamed("tournament_fk", "tournament_id")
+    statistics = marked_for_strict(sources).select("tournament_id", "kept")
+    db_matches, file_matches, db_facts = F.count("id"), F.count("line_no"), F.count("kept")
     return (
-        matches.unionByName(statistics, allowMissingColumns=True)
+        union_all([matches, statistics])
         .groupBy("tournament_id")
         .agg(
             *named(
-                db_matches="count(id)",
-                file_matches="count(line_no)",
-                expected_rows="2 * (count(id) + count(line_no))",
-                fact_rows="2 * count(line_no) + count(kept)",
-                difference="count(kept) - 2 * count(id)",
-                strict_lost="count_if(NOT kept)",
+                db_matches=db_matches,
+                file_matches=file_matches,
+                expected_rows=2 * (db_matches + file_matches),
+                fact_rows=2 * file_matches + db_facts,
+                difference=db_facts - 2 * db_matches,
+                strict_lost=F.count_if(~F.col("kept")),
             )
         )
     )
@@ -56,22 +59,20 @@ def fact_count_reconciliation(sources: Sources) -> DataFrame:
 
 def split_members(tournaments: DataFrame) -> DataFrame:
     """Members of a hierarchy with several parents, whose totals a drill-down would split."""
-    steps = ", ".join(f"'{child}', '{parent}', {child}, {parent}" for child, parent in HIERARCHY_STEPS)
     member = ["child_column", "parent_column", "child_value"]
+    steps = [(F.lit(child), F.lit(parent), child, parent) for child, parent in HIERARCHY_STEPS]
     return (
-        tournaments.selectExpr(
-            f"stack({len(HIERARCHY_STEPS)}, {steps}) AS ({', '.join(member)}, parent)"
-        )
+        tournaments.select(stacked([*member, "parent"], steps))
         .dropna()
         .groupBy(*member, "parent")
         .count()
         .groupBy(*member)
         .agg(
             *named(
-                parent_count="count(*)",
-                tournament_count="sum(count)",
-                main_parent="min_by(parent, struct(-count, parent))",
-                main_count="max(count)",
+                parent_count=F.count("*"),
+                tournament_count=F.sum("count"),
+                main_parent=F.min_by("parent", F.struct(-F.col("count"), "parent")),
+                main_count=F.max("count"),
             )
         )
         .where("parent_count > 1")

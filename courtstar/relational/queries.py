@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtstar.findings import report
+from courtstar.operators.lookup import with_known_size
 from courtstar.relational import tables
 from courtstar.session import run_together
 from courtstar.sources.inputs import read_input
+from courtstar.sources.scratch import stage
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -20,7 +22,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def normalize_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country table. Reports the countries that have no usable reply."""
     cleaned, replies = _inputs(spark, data_dir)
-    country = tables.countries(cleaned, replies)
+    country = stage(tables.countries(cleaned, replies)).rows
     report(tables.unanswered_countries(country, replies), "countries_without_reply")
     return country
 
@@ -30,7 +32,7 @@ def normalize_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned, replies = _inputs(spark, data_dir)
     country, _ = run_together(
         spark,
-        lambda: tables.countries(cleaned, replies),
+        lambda: stage(tables.countries(cleaned, replies)).rows,
         lambda: report(tables.tournament_conflicts(cleaned), "conflicting_tournaments"),
     )
     return tables.tournaments(cleaned, country)
@@ -39,7 +41,7 @@ def normalize_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player table: winners and losers merged, one row per id."""
     cleaned, replies = _inputs(spark, data_dir)
-    return tables.players(cleaned, tables.countries(cleaned, replies))
+    return tables.players(cleaned, with_known_size(tables.countries(cleaned, replies)))
 
 
 def normalize_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtstar import schemas
 from courtstar.functions import named, to_code, to_int
@@ -10,13 +11,13 @@ from courtstar.functions.json_replies import first_hit, member
 from courtstar.operators.constraints import repeated_keys
 from courtstar.operators.lookup import Lookup, look_up
 from courtstar.operators.numbering import number_rows
-from courtstar.operators.reshape import by_side
 from courtstar.operators.survivors import first_per_key
+from courtstar.sides import by_side
 
 # What a country gets when the country service knows nothing about it.
 UNKNOWN_COUNTRY = {"population": 0, "region": "Unknown"}
 
-# Where the attributes of each entity stand in a cleaned match; see ``by_side`` for the braces.
+# Where the attributes of tournaments and matches stand in a cleaned file.
 TOURNAMENT_COLUMNS = {
     "name": "tourney_name",
     "surface": "surface",
@@ -26,12 +27,6 @@ TOURNAMENT_COLUMNS = {
     "city": "tourney_city",
     "country_name": "tourney_country",
 }
-PLAYER_COLUMNS = {
-    "name": "{side}_name",
-    "hand": "{side}_hand",
-    "height": to_int("{side}_ht"),
-    "country_name": "{side}_country",
-}
 MATCH_COLUMNS = {
     "tournament_fk": "tourney_id",
     "match_num": "match_num",
@@ -42,31 +37,35 @@ MATCH_COLUMNS = {
     "winner_fk": "winner_id",
     "loser_fk": "loser_id",
 }
-STATS_COLUMNS = {
-    "seed": to_code("{side}_seed"),
-    "entry": "{side}_entry",
-    "rank": to_int("{side}_rank"),
-    "rank_points": to_int("{side}_rank_points"),
-    **{name: to_int("{s}_" + count) for count, name in schemas.SERVE_COUNTS.items()},
-}
+PLAYER_COLUMNS = ("name", "hand", "height", "country_name")
+
+# The file holds these as doubles and the tables as whole numbers.
+_WHOLE_NUMBERS = ("height", "rank", "rank_points", *schemas.SERVE_MEASURES)
+
+
+def typed_sides(cleaned: DataFrame) -> DataFrame:
+    """Both sides of each cleaned match, in the types of the relational model."""
+    whole = {name: to_int(name) for name in _WHOLE_NUMBERS}
+    return by_side(cleaned).withColumns({"seed": to_code("seed"), **whole})
 
 
 def country_names(cleaned: DataFrame) -> DataFrame:
-    """Each country ``name`` with its ``first_use``: as host, then as winner's, then as loser's."""
-    columns = "array(tourney_country, winner_country, loser_country)"
-    first_lines = [f"min(line_no) FILTER (WHERE role = {role})" for role in range(3)]
+    """Each country ``name`` with its ``first_use``: as host, else as winner's, else as loser's."""
+    roles = ["tourney_country", "winner_country", "loser_country"]
+    first_lines = (F.min(F.when(F.col("role") == no, F.col("line_no"))) for no in range(len(roles)))
     return (
-        cleaned.selectExpr("line_no", f"posexplode({columns}) AS (role, name)")
+        cleaned.select("line_no", F.posexplode(F.array(*roles)).alias("role", "name"))
         .groupBy("name")
-        .agg(*named(first_use=f"struct(min(role) role, coalesce({', '.join(first_lines)}) line)"))
+        .agg(F.struct(F.min("role"), F.coalesce(*first_lines)).alias("first_use"))
     )
 
 
 def _with_reply(names: DataFrame, replies: DataFrame) -> DataFrame:
-    answers = replies.selectExpr("name", f"{first_hit('body')} AS hit").select(
-        "name",
-        *named(population=member("hit", "population", "int"), region=member("hit", "region", "string")),
-    )
+    facts = {
+        "population": member("hit", "population", "int"),
+        "region": member("hit", "region", "string"),
+    }
+    answers = replies.withColumn("hit", first_hit("body")).select("name", *named(**facts))
     return names.join(answers, "name", "left")
 
 
@@ -89,18 +88,19 @@ def tournament_mentions(cleaned: DataFrame) -> DataFrame:
 
 def player_mentions(cleaned: DataFrame) -> DataFrame:
     """What each match says about its two players; ``lost`` tells the sides apart."""
-    return by_side(cleaned, "line_no", "is_winner = 0 AS lost", id="{side}_id", **PLAYER_COLUMNS)
+    identity = named(id="player_id", lost=F.col("is_winner") == 0)
+    return typed_sides(cleaned).select("line_no", "is_winner", *identity, *PLAYER_COLUMNS)
 
 
 def _with_country_fk(rows: DataFrame, country: DataFrame) -> DataFrame:
-    ids = country.selectExpr("name AS country_name", "id AS country_fk")
-    return look_up(rows, Lookup(ids, "country_name"))
+    ids = country.select(*named(country_name="name", country_fk="id"))
+    return look_up(rows, Lookup(ids, "country_name"), spread_by=["id"])
 
 
 def tournaments(cleaned: DataFrame, country: DataFrame) -> DataFrame:
     """The tournament table. The first match of an edition describes it."""
     first = first_per_key(tournament_mentions(cleaned), ["id"], ["line_no"])
-    return _with_country_fk(first, country).select(schemas.TOURNAMENT.names)
+    return _with_country_fk(first, country).select(*schemas.TOURNAMENT.names)
 
 
 def tournament_conflicts(cleaned: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def tournament_conflicts(cleaned: DataFrame) -> DataFrame:
 def players(cleaned: DataFrame, country: DataFrame) -> DataFrame:
     """The player table. A player's first win describes them, or else their first loss."""
     first = first_per_key(player_mentions(cleaned), ["id"], ["lost", "line_no"])
-    return _with_country_fk(first, country).select(schemas.PLAYER.names)
+    return _with_country_fk(first, country).select(*schemas.PLAYER.names)
 
 
 def match_rows(cleaned: DataFrame) -> DataFrame:
@@ -126,16 +126,9 @@ def matches(cleaned: DataFrame) -> DataFrame:
 
 def player_stats(cleaned: DataFrame) -> DataFrame:
     """The statistics table. Match m gives the winner's row 2m - 1 and the loser's row 2m."""
-    own = ["id", "seed", "entry", "rank", "rank_points"]
-    needed = [f"{side}_{name}" for side in schemas.SIDES for name in own]
-    numbered = number_rows(
-        cleaned, "match_fk", ["line_no"], keep=[*needed, *schemas.WIDE_SERVE_COLUMNS]
-    )
-    sides = by_side(
-        numbered,
-        "2 * match_fk - is_winner AS id",
-        "match_fk",
-        player_fk="{side}_id",
-        **STATS_COLUMNS,
+    return (
+        typed_sides(number_rows(cleaned, "match_fk", ["line_no"]))
+        .withColumn("id", 2 * F.col("match_fk") - F.col("is_winner"))
+        .withColumnRenamed("player_id", "player_fk")
+        .select(*schemas.PLAYER_MATCH_STATS.names)
     )
-    return sides.select(schemas.PLAYER_MATCH_STATS.names)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from courtstar.functions import named
+from courtstar.functions import named, positive
 from courtstar.operators.quantiles import quantile, summarise_frequencies
+from courtstar.star.appearances import is_win
 from courtstar.star.marts import Mart
 
 HEIGHT_BAND_CM = 5
@@ -14,73 +16,71 @@ HEIGHT_BAND_CM = 5
 def country_results(mart: Mart) -> DataFrame:
     """Each country's results, per million inhabitants and ranked by wins within its region."""
     counts = {
-        "records": "count(*)",
-        "wins": "count_if(is_winner = 1)",
-        "players": "count(DISTINCT player_id)",
+        "records": F.count("*"),
+        "wins": F.count_if(is_win()),
+        "players": F.count_distinct("player_id"),
     }
     facts = mart.facts("country_name", "player_id", "is_winner")
-    results = facts.groupBy(*named(name="country_name")).agg(*named(**counts))
+    results = facts.groupBy(F.col("country_name").alias("name")).agg(*named(**counts))
     return (
         mart.members("dim_country")
         .select("name", "region", "population")
         .join(results, "name", "left")
         .fillna(0, list(counts))
-        .select(
-            "*",
-            *named(
-                win_rate="try_divide(wins, records)",
-                wins_per_million="if(population > 0, wins * 1e6 / population, NULL)",
-                region_rank="rank() OVER (PARTITION BY region ORDER BY wins DESC)",
-            ),
+        .withColumns(
+            {
+                "win_rate": F.try_divide("wins", "records"),
+                "wins_per_million": F.col("wins") * 1e6 / positive("population"),
+                "region_rank": F.rank().over(Window.partitionBy("region").orderBy(F.desc("wins"))),
+            }
         )
     )
 
 
 def home_and_visitors(mart: Mart) -> DataFrame:
     """For each host country, how its own players fare against those from abroad."""
+    at_home = F.col("country_name") == F.col("tournament_country_name")
+    won = is_win().cast("int")
     return (
         mart.facts("tournament_country_name", "country_name", "is_winner")
-        .selectExpr("*", "country_name = tournament_country_name AS at_home")
+        .where(at_home.isNotNull())
         .groupBy("tournament_country_name")
         .agg(
             *named(
-                home_records="count_if(at_home)",
-                visitor_records="count_if(NOT at_home)",
-                home_win_rate="avg(int(is_winner = 1)) FILTER (WHERE at_home)",
-                visitor_win_rate="avg(int(is_winner = 1)) FILTER (WHERE NOT at_home)",
+                home_records=F.count_if(at_home),
+                visitor_records=F.count_if(~at_home),
+                home_win_rate=F.avg(F.when(at_home, won)),
+                visitor_win_rate=F.avg(F.when(~at_home, won)),
             )
         )
-        .where("home_records + visitor_records > 0")
-        .selectExpr("*", "try_divide(home_win_rate, visitor_win_rate) AS advantage")
+        .withColumn("advantage", F.try_divide("home_win_rate", "visitor_win_rate"))
     )
 
 
 def serving_by_height(mart: Mart) -> DataFrame:
     """Ace rate, its exact median over the matches, and win rate per surface and height band."""
-    rates = (
+    height = F.col("player_height")
+    band_and_rate = named(
+        height_band=height - height % HEIGHT_BAND_CM, value=F.try_divide("ace", "service_points")
+    )
+    frequencies = (
         mart.facts("surface", "player_height", "ace", "service_points", "is_winner")
         .where("player_height > 0 AND service_points > 0 AND ace IS NOT NULL")
-        .groupBy(
-            "surface",
-            *named(
-                height_band=f"player_height - player_height % {HEIGHT_BAND_CM}",
-                value="ace / service_points",
-            ),
-        )
+        .groupBy("surface", *band_and_rate)
         .agg(
             *named(
-                count="count(*)",
-                aces="sum(ace)",
-                points="sum(service_points)",
-                wins="count_if(is_winner = 1)",
+                count=F.count("*"),
+                aces=F.sum("ace"),
+                points=F.sum("service_points"),
+                wins=F.count_if(is_win()),
             )
         )
     )
     return summarise_frequencies(
-        rates,
+        frequencies,
         ["surface", "height_band"],
-        records="sum(count)",
-        ace_rate="sum(aces) / sum(points)",
+        records=F.sum("count"),
+        ace_rate=F.sum("aces") / F.sum("points"),
         median_ace_rate=quantile(0.5),
-        win_rate="sum(wins) / sum(count)",
+        win_rate=F.sum("wins") / F.sum("count"),
     )

@@ -2,82 +2,111 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from courtstar.functions import named, paired_rate
-from courtstar.operators.subtotals import cube, roll_up
+from courtstar.functions import named, paired_sums, positive, summed
+from courtstar.operators.subtotals import roll_up
+from courtstar.star.appearances import is_win
 from courtstar.star.marts import Mart
 
 _PLACE = {f"tournament_{name}": name for name in ("region", "country_name", "city", "name")}
 
+# Each serve rate with its numerator and denominator.
+SERVE_RATES = {
+    "first_in_rate": ("first_in", "service_points"),
+    "first_won_rate": ("first_won", "first_in"),
+    "break_save_rate": ("break_points_saved", "break_points_faced"),
+}
+
+
+def _mean(value: Column | str) -> tuple[Column, Column]:
+    return F.sum(value), F.count(value)
+
 
 def by_date(mart: Mart) -> DataFrame:
     """Facts, players, aces, double faults and duration per year, quarter, month and day."""
     levels = ["year", "quarter", "month", "day"]
-    return roll_up(
+    totals = roll_up(
         mart.facts(*levels, "player_id", "ace", "double_fault", "minutes"),
         levels,
-        records="count(_row)",
-        players="count(DISTINCT player_id)",
-        aces="sum(ace)",
-        double_faults="sum(double_fault)",
-        avg_minutes="avg(minutes)",
+        sums={
+            "records": F.count("*"),
+            "aces": F.sum("ace"),
+            "double_faults": F.sum("double_fault"),
+        },
+        ratios={"avg_minutes": _mean("minutes")},
+        distinct={"players": "player_id"},
     )
+    figures = ["records", "players", "aces", "double_faults", "avg_minutes"]
+    return totals.select("depth", *levels, *figures)
 
 
 def by_place(mart: Mart) -> DataFrame:
     """Facts, editions, players, aces and duration per region, country, city and tournament."""
     levels = list(_PLACE.values())
     facts = mart.facts(*_PLACE, "tournament_id", "player_id", "ace", "minutes")
-    return roll_up(
+    totals = roll_up(
         facts.withColumnsRenamed(_PLACE),
         levels,
-        records="count(_row)",
-        tournaments="count(DISTINCT tournament_id)",
-        players="count(DISTINCT player_id)",
-        aces="sum(ace)",
-        avg_minutes="avg(minutes)",
+        sums={"records": F.count("*"), "aces": F.sum("ace")},
+        ratios={"avg_minutes": _mean("minutes")},
+        distinct={"tournaments": "tournament_id", "players": "player_id"},
     )
+    figures = ["records", "tournaments", "players", "aces", "avg_minutes"]
+    return totals.select("depth", *levels, *figures)
 
 
 def by_level(mart: Mart) -> DataFrame:
     """Field strength and serve quality per tournament level and name. Rank 0 means unranked."""
     levels = ["tournament_level", "tournament_name"]
-    rates = {
-        "first_in_rate": ("first_in", "service_points"),
-        "first_won_rate": ("first_won", "first_in"),
-        "break_save_rate": ("break_points_saved", "break_points_faced"),
-    }
-    counts = dict.fromkeys(count for pair in rates.values() for count in pair)
+    counts = dict.fromkeys(count for pair in SERVE_RATES.values() for count in pair)
+    rates = {name: paired_sums(*pair) for name, pair in SERVE_RATES.items()}
     return roll_up(
         mart.facts(*levels, "rank", *counts),
         levels,
-        records="count(_row)",
-        avg_rank="avg(if(rank > 0, rank, NULL))",
-        **{name: paired_rate(*pair) for name, pair in rates.items()},
+        sums={"records": F.count("*")},
+        ratios={"avg_rank": _mean(positive("rank")), **rates},
     )
 
 
 def by_round(mart: Mart) -> DataFrame:
     """Winners' and losers' aces and the longest duration per round and per single match."""
-    return roll_up(
-        mart.facts("round", "tournament_id", "match_num", "is_winner", "ace", "minutes"),
-        ["round", ("tournament_id", "match_num")],
-        records="count(_row)",
-        winner_aces="sum(if(is_winner = 1, ace, NULL))",
-        loser_aces="sum(if(is_winner = 0, ace, NULL))",
-        max_minutes="max(minutes)",
+    match = ["round", "tournament_id", "match_num"]
+    figures = {
+        "records": F.count("*"),
+        "winner_aces": F.sum(F.when(is_win(), F.col("ace"))),
+        "loser_aces": F.sum(F.when(F.col("is_winner") == 0, F.col("ace"))),
+        "max_minutes": F.max("minutes"),
+    }
+    return (
+        mart.facts(*match, "is_winner", "ace", "minutes")
+        .groupingSets([[], ["round"], match], *match)
+        .agg(*named(depth=2 - F.grouping("round") - F.grouping("match_num"), **figures))
+        .select("depth", *match, *figures)
     )
 
 
 def by_surface_and_hands(mart: Mart) -> DataFrame:
-    """Win rate and aces for every combination of surface, own hand and opponent's hand."""
+    """Win rate and aces for every combination of surface, own hand and opponent's hand.
+
+    ``totalled`` has a bit for each attribute that a row sums over: 4, 2 and 1 in that order.
+    """
     axes = ["surface", "player_hand", "opponent_hand"]
-    return cube(
-        mart.facts(*axes, "is_winner", "ace"),
-        axes,
-        records="count(_row)",
-        wins="count_if(is_winner = 1)",
-        win_rate="try_divide(count_if(is_winner = 1), count(_row))",
-        avg_aces="avg(ace)",
+    sums = {
+        "records": F.count("*"),
+        "wins": F.count_if(is_win()),
+        "aces": F.sum("ace"),
+        "with_aces": F.count("ace"),
+    }
+    ratios = named(
+        win_rate=F.try_divide("wins", "records"), avg_aces=F.try_divide("aces", "with_aces")
+    )
+    return (
+        mart.facts(*axes, "is_winner", "ace")
+        .groupBy(*axes)
+        .agg(*named(**sums))
+        .cube(*axes)
+        .agg(F.grouping_id().cast("int").alias("totalled"), *summed(*sums))
+        .select("totalled", *axes, "records", "wins", *ratios)
     )

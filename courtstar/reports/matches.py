@@ -2,33 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from courtstar.functions import named, to_int
+from courtstar.functions import first_label, named, positive, to_int
 from courtstar.operators.graphs import distances_from_roots
 from courtstar.operators.survivors import last_per_key
 from courtstar.star.sources import Sources
 
-IS_FINAL = "trim(round) <=> 'F'"
-
 # The smallest difference in rank of each class of mismatch.
 RANK_GAPS = (1, 10, 50, 100, 500)
 
 
+def is_final() -> Column:
+    """Whether the match is its tournament's final."""
+    return F.trim("round").eqNullSafe("F")
+
+
 def rivalries(matches: DataFrame) -> DataFrame:
     """The record of every pair of players who have met; ``player_a`` has the lower id."""
+    winner, loser = F.col("winner_fk"), F.col("loser_fk")
     return (
-        matches.where("winner_fk != loser_fk")
-        .groupBy(
-            *named(player_a="least(winner_fk, loser_fk)", player_b="greatest(winner_fk, loser_fk)")
-        )
+        matches.where(winner != loser)
+        .groupBy(*named(player_a=F.least(winner, loser), player_b=F.greatest(winner, loser)))
         .agg(
             *named(
-                meetings="count(*)",
-                a_wins="count_if(winner_fk < loser_fk)",
-                b_wins="count_if(winner_fk > loser_fk)",
-                finals=f"count_if({IS_FINAL})",
-                avg_minutes="avg(minutes) FILTER (WHERE minutes > 0)",
+                meetings=F.count("*"),
+                a_wins=F.count_if(winner < loser),
+                b_wins=F.count_if(winner > loser),
+                finals=F.count_if(is_final()),
+                avg_minutes=F.avg(positive("minutes")),
             )
         )
     )
@@ -40,48 +43,47 @@ def editions(matches: DataFrame) -> DataFrame:
     One version of each match counts: the file's last, or else the last relational one.
     """
     key = ["tournament_fk", "match_num"]
-    counted = last_per_key(matches.dropna(subset=key), key, ["line_no", "id"])
-    final = f"max_by(struct(winner_fk, loser_fk, score), if({IS_FINAL}, match_num, NULL))"
+    outcome = F.struct(*named(champion_id="winner_fk", runner_up_id="loser_fk", final_score="score"))
+    versions = matches.dropna(subset=key).select(
+        *(*key, "line_no", "id", "winner_fk", "loser_fk", "minutes"),
+        F.when(is_final(), F.struct("match_num", outcome.alias("outcome"))).alias("final"),
+    )
+    figures = {
+        "matches": F.count_if(F.col("side") == 0),
+        "entrants": F.count_distinct("entrant"),
+        "longest_minutes": F.max("minutes"),
+    }
     return (
-        counted.selectExpr("*", "posexplode(array(winner_fk, loser_fk)) AS (side, entrant)")
-        .groupBy(*named(tournament_id="tournament_fk"))
-        .agg(
-            *named(
-                matches="count_if(side = 0)",
-                entrants="count(DISTINCT entrant)",
-                longest_minutes="max(minutes)",
-                champion_id=f"{final}.winner_fk",
-                runner_up_id=f"{final}.loser_fk",
-                final_score=f"{final}.score",
-            )
-        )
+        last_per_key(versions, key, ["line_no", "id"])
+        .select("*", F.posexplode(F.array("winner_fk", "loser_fk")).alias("side", "entrant"))
+        .groupBy(F.col("tournament_fk").alias("tournament_id"))
+        .agg(*named(**figures, final=F.max("final")))
+        .select("tournament_id", *figures, "final.outcome.*")
     )
 
 
 def upsets(sources: Sources) -> DataFrame:
     """How often the worse-ranked player wins, per format and size of the gap in rank."""
-    ranks = (
+    ranks = {
+        f"{side}_rank": F.max(F.when(F.col("is_winner") == flag, F.col("rank")))
+        for side, flag in [("winner", 1), ("loser", 0)]
+    }
+    two_sided = (
         sources.table("player_match_stats")
-        .groupBy(*named(id="match_fk"))
-        .agg(
-            *named(
-                complete="count(*) = 2 AND any(is_winner = 1) AND any(is_winner = 0)",
-                winner_rank="max(rank) FILTER (WHERE is_winner = 1)",
-                loser_rank="max(rank) FILTER (WHERE is_winner = 0)",
-            )
-        )
-        .where("complete")
+        .groupBy(F.col("match_fk").alias("id"))
+        .agg(*named(sides=F.count("*"), **ranks))
+        .where("sides = 2")
     )
-    stored = sources.table("match").join(ranks, "id").select("best_of", "winner_rank", "loser_rank")
-    delivered = sources.cleaned.selectExpr("best_of", to_int("winner_rank"), to_int("loser_rank"))
-    gap = "abs(winner_rank - loser_rank)"
-    classes = " ".join(f"WHEN {gap} >= {least} THEN {least}" for least in reversed(RANK_GAPS))
+    stored = sources.table("match").join(two_sided, "id").select("best_of", *ranks)
+    delivered = sources.cleaned.select("best_of", *map(to_int, ranks))
+    lead = F.col("winner_rank") - F.col("loser_rank")
+    gap_from = first_label({gap: F.abs(lead) >= gap for gap in reversed(RANK_GAPS)})
     return (
         stored.union(delivered)
         .where("winner_rank > 0 AND loser_rank > 0 AND winner_rank != loser_rank")
-        .groupBy("best_of", *named(gap_from=f"CASE {classes} END"))
-        .agg(*named(matches="count(*)", upsets="count_if(winner_rank > loser_rank)"))
-        .selectExpr("*", "upsets / matches AS upset_rate")
+        .groupBy("best_of", gap_from.alias("gap_from"))
+        .agg(*named(matches=F.count("*"), upsets=F.count_if(lead > 0)))
+        .withColumn("upset_rate", F.try_divide("upsets", "matches"))
     )
 
 
@@ -90,7 +92,7 @@ def defeats_from_champion(matches: DataFrame) -> DataFrame:
 
     The distance is null where missing matches cut an entrant off, or there is no final.
     """
-    wins = matches.selectExpr(
-        "tournament_fk AS graph", "winner_fk AS source", "loser_fk AS target", f"{IS_FINAL} AS root"
+    wins = matches.select(
+        *named(graph="tournament_fk", source="winner_fk", target="loser_fk", root=is_final())
     )
     return distances_from_roots(wins.dropna()).toDF("tournament_id", "player_id", "distance")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from courtstar.functions import named, paired_rate
+from courtstar.functions import named, paired_sums, positive
+from courtstar.reports.matches import is_final
+from courtstar.star.appearances import is_win
 from courtstar.star.marts import Mart
 
 
@@ -16,14 +19,14 @@ def careers(mart: Mart) -> DataFrame:
     )
     return facts.groupBy("player_id").agg(
         *named(
-            matches="count(*)",
-            wins="count_if(is_winner = 1)",
-            titles="count(DISTINCT if(is_winner = 1 AND round = 'F', tournament_id, NULL))",
-            opponents="count(DISTINCT opponent_player_id)",
-            first_date="min(date)",
-            last_date="max(date)",
-            best_rank="min(rank) FILTER (WHERE rank > 0)",
-            ace_rate=paired_rate("ace", "service_points"),
+            matches=F.count("*"),
+            wins=F.count_if(is_win()),
+            titles=F.count_distinct(F.when(is_win() & is_final(), F.col("tournament_id"))),
+            opponents=F.count_distinct("opponent_player_id"),
+            first_date=F.min("date"),
+            last_date=F.max("date"),
+            best_rank=F.min(positive("rank")),
+            ace_rate=F.try_divide(*paired_sums("ace", "service_points")),
         )
     )
 
@@ -34,14 +37,15 @@ def leaders(mart: Mart, places: int = 10) -> DataFrame:
     Spark applies the limit on the place before it shuffles for the ranking, so a season's task
     receives each partition's leaders and not every player.
     """
-    top = (
+    by_wins = Window.partitionBy("year", "surface").orderBy(F.desc("wins"))
+    return (
         mart.facts("year", "surface", "player_id", "is_winner")
         .where("year IS NOT NULL AND surface IS NOT NULL")
         .groupBy("year", "surface", "player_id")
-        .agg(*named(matches="count(*)", wins="count_if(is_winner = 1)"))
+        .agg(*named(matches=F.count("*"), wins=F.count_if(is_win())))
         .where("wins > 0")
-        .selectExpr("*", "rank() OVER (PARTITION BY year, surface ORDER BY wins DESC) AS place")
-        .where(f"place <= {places}")
+        .withColumn("place", F.rank().over(by_wins))
+        .where(F.col("place") <= places)
+        .join(mart.members("dim_player"), "player_id")
+        .select("year", "surface", "player_id", "name", "matches", "wins", "place")
     )
-    named_top = top.join(mart.members("dim_player").select("player_id", "name"), "player_id")
-    return named_top.select("year", "surface", "player_id", "name", "matches", "wins", "place")

@@ -1,16 +1,18 @@
 """Reports that follow each player through time.
 
 A catch-all id can hold a large part of all facts, so no window runs over a player's facts as
-they are. They are first reduced to one row per day or year, or cut into slices.
+they are. They are first reduced to one row per day or year, or numbered across partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from courtstar.functions import named
-from courtstar.operators.numbering import in_slices
+from courtstar.operators.numbering import number_rows, position
 from courtstar.operators.survivors import last_per_key
+from courtstar.star.appearances import is_win
 from courtstar.star.marts import Mart
 
 FORM_DAYS = 364
@@ -21,58 +23,51 @@ def form(mart: Mart, days: int = FORM_DAYS) -> DataFrame:
     daily = (
         mart.facts("player_id", "date", "is_winner", "ace")
         .where("date IS NOT NULL")
-        .groupBy("player_id", *named(day="unix_date(date)"))
+        .groupBy("player_id", F.unix_date("date").alias("day"))
         .agg(
             *named(
-                matches="count(*)",
-                wins="count_if(is_winner = 1)",
-                aces="sum(ace)",
-                with_aces="count(ace)",
+                matches=F.count("*"),
+                wins=F.count_if(is_win()),
+                aces=F.sum("ace"),
+                with_aces=F.count("ace"),
             )
         )
     )
-    in_time = "PARTITION BY player_id ORDER BY day"
+    in_time = Window.partitionBy("player_id").orderBy("day")
 
-    def prior(total: str) -> str:
-        return f"sum({total}) OVER ({in_time} RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING)"
+    def prior(amount: str) -> Column:
+        return F.sum(amount).over(in_time.rangeBetween(-days, -1))
 
     return daily.select(
         "player_id",
         *named(
-            date="date_from_unix_date(day)",
-            prior_matches=f"coalesce({prior('matches')}, 0)",
-            prior_wins=f"coalesce({prior('wins')}, 0)",
-            prior_win_rate=f"try_divide({prior('wins')}, {prior('matches')})",
-            prior_avg_aces=f"try_divide({prior('aces')}, {prior('with_aces')})",
-            rest_days=f"day - lag(day) OVER ({in_time})",
+            date=F.date_from_unix_date("day"),
+            prior_matches=F.zeroifnull(prior("matches")),
+            prior_wins=F.zeroifnull(prior("wins")),
+            prior_win_rate=F.try_divide(prior("wins"), prior("matches")),
+            prior_avg_aces=F.try_divide(prior("aces"), prior("with_aces")),
+            rest_days=F.col("day") - F.lag("day").over(in_time),
         ),
     )
 
 
 def yearly_ranks(mart: Mart) -> DataFrame:
     """Each player's last known rank at the end of every year, carried through idle years."""
+    rank, played = F.col("rank"), F.col("played")
     ranked = (
-        mart.facts("player_id", "year", "date", "rank", "rank_points")
+        mart.facts("player_id", "date", "rank", "rank_points")
         .where("date IS NOT NULL AND rank > 0")
-        .selectExpr("*", "-rank AS standing")
+        .withColumns({"played": F.year("date"), "standing": -rank})
     )
-    closing = last_per_key(ranked, ["player_id", "year"], ["date", "standing", "rank_points"])
-    in_time = "OVER (PARTITION BY player_id ORDER BY year)"
+    in_time = Window.partitionBy("player_id").orderBy(played)
     return (
-        closing.selectExpr(
-            "*",
-            f"rank - lag(rank) {in_time} AS change",
-            f"coalesce(lead(year) {in_time} - 1, year) AS holds_until",
-        )
-        .selectExpr("*", "explode(sequence(year, holds_until)) AS shown_year")
-        .selectExpr(
-            "player_id",
-            "shown_year AS year",
-            "date AS as_of_date",
-            "rank",
-            "rank_points",
-            "if(shown_year = year, change, 0) AS rank_change",
-        )
+        last_per_key(ranked, ["player_id", "played"], ["date", "standing", "rank_points"])
+        .withColumn("change", rank - F.lag(rank).over(in_time))
+        .withColumn("holds_until", F.coalesce(F.lead(played).over(in_time) - 1, played))
+        .withColumn("year", F.explode(F.sequence(played, "holds_until")))
+        .withColumn("rank_change", F.when(F.col("year") == played, F.col("change")).otherwise(0))
+        .withColumnRenamed("date", "as_of_date")
+        .select("player_id", "year", "as_of_date", "rank", "rank_points", "rank_change")
     )
 
 
@@ -81,61 +76,28 @@ def streaks(mart: Mart) -> DataFrame:
 
     Facts of one match that contradict each other count as its wins, then its losses.
     """
-    order = ["date", "tournament_id", "match_num"]
-    per_match = (
-        mart.facts("player_id", *order, "is_winner")
+    order = ["player_id", "date", "tournament_id", "match_num"]
+    matches = (
+        mart.facts(*order, "is_winner")
         .where("date IS NOT NULL")
-        .groupBy("player_id", *order)
-        .agg(*named(wins="count_if(is_winner = 1)", losses="count_if(NOT is_winner <=> 1)"))
+        .groupBy(*order)
+        .agg(*named(wins=F.count_if(is_win()), lost=F.bool_or(~is_win())))
     )
-    runs = _joined_runs(in_slices(per_match, ["player_id", *order]), order)
-    longest = "max_by(struct(wins, first_win, last_win), struct(wins, -run))"
+    # A lost match is followed by a row without wins, which opens the next run. Every such row
+    # pushes all later ones back by one place, so the rows of a run are pushed back equally far.
+    entries = F.when(F.col("lost"), F.array("wins", F.lit(0))).otherwise(F.array("wins"))
+    day_of_win = F.when(F.col("wins") > 0, F.col("date"))
+    streak = F.struct(*named(longest_streak="wins", streak_from="first_win", streak_to="last_win"))
     return (
-        runs.groupBy("player_id")
-        .agg(*named(longest=longest, current="sum(if(run = all_losses, wins, 0))"))
-        .select(
-            "player_id",
-            *named(
-                longest_streak="longest.wins",
-                streak_from="longest.first_win",
-                streak_to="longest.last_win",
-                current_streak="current",
-            ),
-        )
-    )
-
-
-def _joined_runs(sliced: DataFrame, order: list[str]) -> DataFrame:
-    """The runs of wins that matter, each identified by the number of losses before it.
-
-    Only a slice's first and last run can continue in a neighbour, and of the others only the
-    longest can win. So at most three runs per slice go on to be joined up per player.
-    """
-    in_slice = f"PARTITION BY player_id, _slice ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    run = "struct(run, wins, first_win, last_win)"
-    candidates = f"min_by({run}, run), max_by({run}, run), max_by({run}, struct(wins, -run))"
-    slices = (
-        sliced.selectExpr("*", f"sum(losses) OVER ({in_slice}) - losses AS run")
-        .groupBy("player_id", "_slice", "run")
+        number_rows(matches, "turn", order)
+        .select("turn", "player_id", "date", F.explode(entries).alias("wins"))
+        .withColumn("run", position() - F.col("turn"))
+        .groupBy("player_id", "run")
+        .agg(*named(wins=F.sum("wins"), first_win=F.min(day_of_win), last_win=F.max(day_of_win)))
+        .groupBy("player_id")
         .agg(
-            *named(
-                wins="sum(wins)",
-                losses="sum(losses)",
-                first_win="min(date) FILTER (WHERE wins > 0)",
-                last_win="max(date) FILTER (WHERE wins > 0)",
-            )
-        )
-        .groupBy("player_id", "_slice")
-        .agg(*named(losses="sum(losses)", runs=f"array_distinct(array({candidates}))"))
-    )
-    return (
-        slices.selectExpr(
-            "player_id",
-            "runs",
-            "sum(losses) OVER (PARTITION BY player_id ORDER BY _slice) - losses AS losses_before",
-            "sum(losses) OVER (PARTITION BY player_id) AS all_losses",
+            F.max_by(streak, F.struct("wins", -F.col("run"))).alias("longest"),
+            F.max_by("wins", "run").alias("current_streak"),
         )
-        .selectExpr("player_id", "losses_before", "all_losses", "inline(runs)")
-        .groupBy("player_id", "all_losses", *named(run="losses_before + run"))
-        .agg(*named(wins="sum(wins)", first_win="min(first_win)", last_win="max(last_win)"))
+        .select("player_id", "longest.*", "current_streak")
     )

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Result = TypeVar("Result")
+# The jobs are correct in any session. These settings only make them faster.
+RECOMMENDED_SETTINGS = {
+    # Hash instead of sort where a join's smaller side turns out to fit a task's memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording call sites triples the time it takes to build a plan over fifty columns.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def get_session(app_name: str = "courtstar", log_level: str = "WARN") -> SparkSession:
     """The session of a command-line run. Master, memory and sizing come from spark-submit."""
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    spark = builder.config(map=RECOMMENDED_SETTINGS).getOrCreate()
     spark.sparkContext.setLogLevel(log_level)
     return spark
 
@@ -40,12 +42,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> Iterator[Result]:
-    """Submit independent Spark jobs at once and yield their results in the order given.
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark jobs at once and return their results in the order given.
 
     Small jobs then fill the cores that the tail of a large one leaves idle. The steps inherit
-    the caller's job group, and the first failure is raised when its result is due.
+    the caller's job group. If any fails, the first failure is raised once all have ended.
     """
     with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
-        for future in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
-            yield future.result()
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]

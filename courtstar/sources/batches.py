@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtstar.operators.survivors import last_per_key
@@ -32,26 +33,26 @@ class BatchTable:
         self._partition_by = partition_by
         self._journal = Journal(spark, f"{folder}/_batches")
 
-    def _path(self, batch_no: int) -> str:
-        return f"{self.folder}/{BATCH_NO}={batch_no}"
-
     def __contains__(self, batch_no: int) -> bool:
         return bool(self.notes(batch_no))
 
-    def batches(self) -> list[int]:
-        """The finished batches in ascending order."""
-        return sorted(map(int, self._journal.names()))
+    def batches(self, before: int | None = None) -> list[int]:
+        """The finished batches in ascending order, or those numbered below ``before``."""
+        finished = sorted(map(int, self._journal.names()))
+        return [batch_no for batch_no in finished if before is None or batch_no < before]
 
     def notes(self, batch_no: int) -> dict[str, Any]:
         """What was recorded with a batch, including its number of ``rows``."""
         return self._journal.get(str(batch_no))
 
     def row_count(self) -> int:
+        """The rows of all finished batches, taken from the journal."""
         return sum(self.notes(batch_no)["rows"] for batch_no in self.batches())
 
     def append(self, batch_no: int, rows: DataFrame, **notes: Any) -> int:
         """Add a batch unless that number is already loaded. Returns the rows added."""
         if batch_no in self:
+            log.info("%s: batch %d is already loaded", self.folder, batch_no)
             return 0
         added = write_parquet(rows, self._path(batch_no), partition_by=self._partition_by).row_count
         self._journal.record(str(batch_no), rows=added, schema=rows.schema.jsonValue(), **notes)
@@ -67,46 +68,42 @@ class BatchTable:
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*map(self._path, batches))
 
+    def _path(self, batch_no: int) -> str:
+        return f"{self.folder}/{BATCH_NO}={batch_no}"
+
 
 class KeyedTable:
     """A table with one current row per key, whose earlier versions stay readable.
 
-    An upsert stores only the changed rows, so it costs what the change costs, and readers take
-    the newest row of each key. After ``compact_after`` upserts in a row the next one stores the
-    whole table, which bounds the work of a reader.
+    An upsert stores only the changed rows, so it costs what the change costs. Readers reduce the
+    stored rows to one per key with ``combine``, which by default keeps the newest. After
+    ``compact_after`` upserts the next one stores the whole table, which bounds a reader's work.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], compact_after: int = 20
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        compact_after: int = 20,
     ):
-        self._log = BatchTable(spark, folder)
-        self._key = key
+        self._batches = BatchTable(spark, folder)
+        self._combine = combine or (lambda rows: last_per_key(rows, key, [BATCH_NO]))
         self._compact_after = compact_after
 
-    def __contains__(self, version: int) -> bool:
-        return version in self._log
-
     def versions(self) -> list[int]:
-        return self._log.batches()
-
-    def _needed_for(self, version: int | None) -> list[int]:
-        """The batches from the last whole copy up to ``version``."""
-        needed = [no for no in self.versions() if version is None or no <= version]
-        whole = (no for no in reversed(needed) if self._log.notes(no).get("whole"))
-        start = next(whole, None)
-        return needed if start is None else needed[needed.index(start) :]
-
-    def _stored(self, batches: Sequence[int]) -> DataFrame:
-        return self._log.read(batches).drop(*self._log.notes(batches[-1]).get("remarks", []))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self._key, [BATCH_NO]).drop(BATCH_NO)
+        return self._batches.batches()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version``, by default the latest."""
         needed = self._needed_for(version)
         rows = self._stored(needed)
-        return rows.drop(BATCH_NO) if len(needed) == 1 else self._newest(rows)
+        return (rows if len(needed) == 1 else self._combine(rows)).drop(BATCH_NO)
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that were stored as this version."""
+        return self._batches.read([version]).drop(BATCH_NO)
 
     def replace(self, rows: DataFrame, remarks: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as the next version and return them. On failure the table stays as it is.
@@ -115,15 +112,25 @@ class KeyedTable:
         not part of the table.
         """
         version = max(self.versions(), default=0) + 1
-        self._log.append(version, rows, whole=True, remarks=list(remarks))
-        return self._log.read([version]).drop(BATCH_NO)
+        self._batches.append(version, rows, whole=True, remarks=list(remarks))
+        return self.changes(version)
 
     def upsert(self, version: int, changes: DataFrame) -> None:
-        """Insert or overwrite the keys in ``changes``, unless that version is already stored."""
+        """Apply ``changes``, one row per key, unless that version is already stored."""
         needed = self._needed_for(None)
         if len(needed) <= self._compact_after:
-            self._log.append(version, changes)
+            self._batches.append(version, changes)
             return
-        latest = changes.selectExpr("*", f"{version} AS {BATCH_NO}")
-        merged = self._newest(latest.unionByName(self._stored(needed)))
-        self._log.append(version, merged, whole=True)
+        everything = changes.withColumn(BATCH_NO, F.lit(version)).unionByName(self._stored(needed))
+        self._batches.append(version, self._combine(everything).drop(BATCH_NO), whole=True)
+
+    def _needed_for(self, version: int | None) -> list[int]:
+        """The batches from the last whole copy up to ``version``."""
+        needed = [no for no in self.versions() if version is None or no <= version]
+        whole = (no for no in reversed(needed) if self._batches.notes(no).get("whole"))
+        start = next(whole, None)
+        return needed if start is None else needed[needed.index(start) :]
+
+    def _stored(self, batches: Sequence[int]) -> DataFrame:
+        rows = self._batches.read(batches)
+        return rows.drop(*self._batches.notes(batches[-1]).get("remarks", []))

@@ -7,9 +7,10 @@ text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from courtstar.functions import quoted
+from courtstar.functions import named
 from courtstar.operators.numbering import number_rows
 from courtstar.schemas import STRING
 
@@ -53,7 +54,7 @@ def read_csv(
     rows = reader.csv(path, layout, nullValue=_NULL_MARKER, mode="FAILFAST", enforceSchema=False)
     if missing:
         rows = _number_lines(rows)
-    return rows.select(*map(quoted, schema.names))
+    return rows.select(*schema.names)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
@@ -62,10 +63,9 @@ def read_csv_inferred(spark: SparkSession, path: str, *, multiline: bool = True)
 
 
 def _number_lines(rows: DataFrame) -> DataFrame:
-    placed = rows.selectExpr(
-        "*",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _block",
-        "monotonically_increasing_id() AS _row",
-    )
-    return number_rows(placed, LINE_NO, ["_file", "_block", "_row"], keep=rows.columns)
+    place = {
+        "_file": "_metadata.file_path",
+        "_block": "_metadata.file_block_start",
+        "_row": F.monotonically_increasing_id(),
+    }
+    return number_rows(rows.select("*", *named(**place)), LINE_NO, list(place), keep=rows.columns)

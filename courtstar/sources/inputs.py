@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,3 +45,8 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     """A few rows stated in code. Spark knows their size and needs no Python worker for them."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def numbered_rows(spark: SparkSession, name: str, count: int) -> DataFrame:
+    """The ints from 0 below ``count``: stand-ins that give even an empty group its result row."""
+    return spark.range(0, count, numPartitions=1).select(F.col("id").cast("int").alias(name))

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtstar.functions import named
@@ -42,11 +43,11 @@ class Written:
 
 
 def write_parquet(
-    rows: DataFrame, path: str, *, partition_by: Sequence[str] = (), **figures: str
+    rows: DataFrame, path: str, *, partition_by: Sequence[str] = (), **figures: Column
 ) -> Written:
     """Write ``rows`` and evaluate the aggregates ``figures`` in the same pass."""
     observation = Observation()
-    observed = rows.observe(observation, *named(row_count="count(*)", **figures))
+    observed = rows.observe(observation, *named(row_count=F.count("*"), **figures))
     observed.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return Written(rows.sparkSession, path, rows.schema, observation.get)
 
@@ -69,7 +70,12 @@ def scratch_folder(spark: SparkSession, label: str = "stage") -> str:
     return folder
 
 
-def stage(rows: DataFrame, *, partition_by: Sequence[str] = (), **figures: str) -> Written:
+def output_path(spark: SparkSession, target: str | None, name: str) -> str:
+    """Where a job stores its output ``name``: in the folder ``target``, or else in scratch space."""
+    return f"{target or scratch_folder(spark, 'output')}/{name}"
+
+
+def stage(rows: DataFrame, *, partition_by: Sequence[str] = (), **figures: Column) -> Written:
     """Compute ``rows`` once, into a scratch table."""
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     return write_parquet(rows, path, partition_by=partition_by, **figures)
@@ -85,6 +91,6 @@ class Relay:
         folder = scratch_folder(spark, "loop")
         self._paths = itertools.cycle([f"{folder}/even", f"{folder}/odd"])
 
-    def advance(self, state: DataFrame, **figures: str) -> Written:
+    def advance(self, state: DataFrame, **figures: Column) -> Written:
         """Store the next state. The state before the previous one becomes unreadable."""
         return write_parquet(state, next(self._paths), **figures)

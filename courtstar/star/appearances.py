@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from courtstar.functions import conform, named
 from courtstar.operators.lookup import Lookup, look_up
-from courtstar.operators.reshape import by_side
-from courtstar.relational.tables import STATS_COLUMNS
+from courtstar.relational.tables import typed_sides
 from courtstar.schemas import SERVE_MEASURES
 from courtstar.star.sources import Sources
 
 MATCH_INFO = ("score", "best_of", "round", "seed", "entry", "rank")
 MEASURES = (*SERVE_MEASURES, "rank_points", "minutes")
+# The id of the statistics row or the line of the file that an appearance comes from.
+SOURCE_ROW = "source_row"
 COLUMNS = (
+    SOURCE_ROW,
     "date",
     "player_id",
     "opponent_player_id",
@@ -24,69 +30,59 @@ COLUMNS = (
     *MEASURES,
 )
 
-# The other player of a statistics row that is joined to its match.
-OPPONENT = "if(player_fk = winner_fk, loser_fk, winner_fk)"
+
+def is_win() -> Column:
+    """Whether an appearance or fact is the winner's."""
+    return F.col("is_winner") == 1
+
+
+def opponent() -> Column:
+    """The other player of a statistics row that is joined to its match."""
+    winner = F.col("winner_fk")
+    return F.when(F.col("player_fk") == winner, F.col("loser_fk")).otherwise(winner)
 
 
 def trim_text(rows: DataFrame) -> DataFrame:
     """Strip the outer spaces of every text column."""
-    return rows.selectExpr(
-        *(f"trim({name}) AS {name}" if kind == "string" else name for name, kind in rows.dtypes)
-    )
+    return rows.withColumns({name: F.trim(name) for name, kind in rows.dtypes if kind == "string"})
 
 
-def joined_statistics(sources: Sources) -> DataFrame:
-    """The statistics rows whose match, tournament and player exist, with text as written."""
-    dates = sources.table("tournament").selectExpr("id AS tournament_fk", "start_date AS date")
-    match = look_up(
-        sources.table("match").withColumnRenamed("id", "match_fk"),
-        Lookup(dates, "tournament_fk", "inner"),
-    )
-    player = sources.with_country("player").selectExpr(
-        "id AS player_fk", "country_fk AS country_id", "country_name"
+def joined_statistics(sources: Sources, spell: Callable[[str], Column] = F.col) -> DataFrame:
+    """The statistics rows whose match, tournament and player exist, with text as written.
+
+    ``spell`` is applied to the country's name, once per player instead of once per row.
+    """
+    dates = sources.table("tournament").select(*named(tournament_fk="id", date="start_date"))
+    match = look_up(sources.table("match"), Lookup(dates, "tournament_fk", "inner"), spread_by=["id"])
+    player = sources.with_country("player").select(
+        *named(player_fk="id", country_id="country_fk", country_name=spell("country_name"))
     )
     joined = look_up(
         sources.table("player_match_stats"),
         Lookup(player, "player_fk", "inner"),
-        Lookup(match, "match_fk", "inner"),
+        Lookup(match.withColumnRenamed("id", "match_fk"), "match_fk", "inner"),
+        spread_by=["id"],
     )
-    derived = {
-        "stats_id": "id",
-        "player_id": "player_fk",
-        "opponent_player_id": OPPONENT,
-        "tournament_id": "tournament_fk",
-    }
-    columns = ["stats_id", *COLUMNS, "country_id"]
-    return joined.selectExpr(*(f"{derived.get(name, name)} AS {name}" for name in columns))
+    renamed = {"id": SOURCE_ROW, "player_fk": "player_id", "tournament_fk": "tournament_id"}
+    with_opponent = joined.withColumn("opponent_player_id", opponent())
+    return with_opponent.withColumnsRenamed(renamed).select(*COLUMNS, "country_id")
 
 
-def relational_appearances(sources: Sources) -> DataFrame:
-    """The appearances of the relational source, each with its ``stats_id``."""
-    return trim_text(joined_statistics(sources).drop("country_id"))
+def relational_appearances(sources: Sources, spell: Callable[[str], Column] = F.col) -> DataFrame:
+    """The appearances of the relational source."""
+    return trim_text(joined_statistics(sources, spell).drop("country_id"))
 
 
 def file_appearances(cleaned: DataFrame) -> DataFrame:
-    """The two appearances of each match in a cleaned file, with its ``line_no``."""
-    sides = by_side(
-        cleaned,
-        "line_no",
-        "tourney_date AS date",
-        "tourney_id AS tournament_id",
-        "score",
-        "best_of",
-        "round",
-        "match_num",
-        "minutes",
-        player_id="{side}_id",
-        opponent_player_id="{other}_id",
-        country_name="{side}_country",
-        **STATS_COLUMNS,
-    )
-    return trim_text(sides.selectExpr("line_no", *COLUMNS))
+    """The two appearances of each match in a cleaned file."""
+    renamed = {"line_no": SOURCE_ROW, "tourney_date": "date", "tourney_id": "tournament_id"}
+    return trim_text(typed_sides(cleaned).withColumnsRenamed(renamed).select(*COLUMNS))
 
 
-def all_appearances(sources: Sources) -> DataFrame:
-    """The appearances of both sources. Each has either a ``stats_id`` or a ``line_no``."""
-    return relational_appearances(sources).unionByName(
-        file_appearances(sources.cleaned), allowMissingColumns=True
+def conformed_appearances(sources: Sources) -> DataFrame:
+    """The appearances of both sources, told apart by ``from_file``, with conformed countries."""
+    stored = relational_appearances(sources, conform).withColumn("from_file", F.lit(False))
+    delivered = file_appearances(sources.cleaned).withColumns(
+        {"country_name": conform("country_name"), "from_file": F.lit(True)}
     )
+    return stored.unionByName(delivered)

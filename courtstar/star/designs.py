@@ -13,21 +13,28 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtstar.functions import conform
+from courtstar.functions import all_of, named
 from courtstar.models import FACT, STAR
 from courtstar.operators.lookup import Lookup, look_up
 from courtstar.operators.numbering import number_rows
 from courtstar.session import run_together
 from courtstar.sources.scratch import stage
 from courtstar.star import members
-from courtstar.star.appearances import MEASURES, all_appearances, joined_statistics
+from courtstar.star.appearances import (
+    MEASURES,
+    SOURCE_ROW,
+    conformed_appearances,
+    joined_statistics,
+)
 from courtstar.star.sources import Sources
 
 # The tables of a star by name.
 Star = Mapping[str, DataFrame]
+# For keys of the fact table: flat columns that the key brings, and their names in its dimension.
+Attributes = Mapping[str, Mapping[str, str]]
 
 FACT_KEY = STAR[FACT].key
-FOREIGN_KEYS = STAR[FACT].references
+FOREIGN_KEYS = STAR[FACT].foreign_keys
 MATCH_INFO_ORDER = ("round", "best_of", "score", "seed", "entry", "rank")
 
 # Where an appearance holds a dimension's natural key under another name.
@@ -61,41 +68,39 @@ class Design:
         dimension = self.dimensions[name]
         return number_rows(dimension.members(sources), STAR[name].key, dimension.natural_key)
 
-    def with_keys(self, appearances: DataFrame, dimensions: Star) -> DataFrame:
-        """Add the six surrogate keys to appearances."""
+    def prepare(self, sources: Sources) -> tuple[DataFrame, Star]:
+        """Compute the appearances and the five dimensions side by side, into scratch space."""
+
+        def staged(build: Callable[[Sources], DataFrame]) -> DataFrame:
+            return stage(build(sources)).rows
+
+        builds = [self.appearances, *(partial(self.dimension, name) for name in self.dimensions)]
+        appearances, *dimensions = run_together(sources.spark, *(partial(staged, b) for b in builds))
+        return appearances, dict(zip(self.dimensions, dimensions, strict=True))
+
+    def with_keys(
+        self, appearances: DataFrame, dimensions: Star, attributes: Attributes | None = None
+    ) -> DataFrame:
+        """Add the six surrogate keys to appearances, and any ``attributes`` that they lack."""
+        present = appearances.columns
 
         def lookup(foreign_key: str, name: str) -> Lookup:
             dimension = self.dimensions[name]
-            on = [_KEY_IN_APPEARANCE.get((foreign_key, key), key) for key in dimension.natural_key]
-            keys = dimensions[name].select(STAR[name].key, *dimension.natural_key)
+            on = {_KEY_IN_APPEARANCE.get((foreign_key, k), k): k for k in dimension.natural_key}
+            offered = attributes[foreign_key] if attributes else {}
+            lacking = {flat: column for flat, column in offered.items() if flat not in present}
+            table = dimensions[name].select(*named(**{foreign_key: STAR[name].key}, **on, **lacking))
             how = "left" if self.keeps_unmatched else "inner"
-            return Lookup(keys.toDF(foreign_key, *on), on, how, dimension.null_safe)
+            return Lookup(table, list(on), how, dimension.null_safe)
 
-        return look_up(appearances, *(lookup(*reference) for reference in FOREIGN_KEYS.items()))
+        lookups = (lookup(foreign_key, name) for foreign_key, name in FOREIGN_KEYS.items())
+        return look_up(appearances, *lookups, spread_by=[SOURCE_ROW])
 
     def fact(self, appearances: DataFrame, dimensions: Star, after: int = 0) -> DataFrame:
         """The fact rows of the appearances, numbered from ``after + 1``."""
         keyed = self.with_keys(appearances, dimensions)
         return number_rows(keyed, FACT_KEY, self.fact_order, after=after, keep=self.fact_columns)
 
-    def prepare(self, sources: Sources) -> tuple[DataFrame, Star]:
-        """Compute the appearances and the five dimensions side by side, each once."""
-        appearances, *dimensions = run_together(
-            sources.spark,
-            lambda: stage(self.appearances(sources)).rows,
-            *(partial(self.dimension, name, sources) for name in self.dimensions),
-        )
-        return appearances, dict(zip(self.dimensions, dimensions))
-
-    def build(self, sources: Sources) -> Star:
-        """All six tables, held in scratch space."""
-        appearances, dimensions = self.prepare(sources)
-        return {**dimensions, FACT: self.fact(appearances, dimensions)}
-
-
-def _conformed_appearances(sources: Sources) -> DataFrame:
-    return all_appearances(sources).withColumn("country_name", F.expr(conform("country_name")))
-
 
 _CONFORMED_FACT = (*FOREIGN_KEYS, "is_winner", "match_num", *MEASURES)
 _LEADING_ORDER = ("date_tk", "tournament_tk", "match_num", "player_tk")
@@ -108,11 +113,11 @@ CONFORMED = Design(
         "dim_date": Dimension(members.dates, ["date"]),
         "dim_match_info": Dimension(members.match_contexts, MATCH_INFO_ORDER, null_safe=True),
     },
-    appearances=_conformed_appearances,
+    appearances=conformed_appearances,
     keeps_unmatched=True,
     fact_columns=_CONFORMED_FACT,
-    # The source row ids change no number. They let a mass of equal facts span partitions.
-    fact_order=list(dict.fromkeys([*_LEADING_ORDER, *_CONFORMED_FACT, "stats_id", "line_no"])),
+    # The source row changes no number. It lets a mass of equal facts span partitions.
+    fact_order=list(dict.fromkeys([*_LEADING_ORDER, *_CONFORMED_FACT, SOURCE_ROW])),
 )
 
 
@@ -121,15 +126,15 @@ def _as_stored(table: str, attributes: Sequence[str]) -> Dimension:
 
     def rows(sources: Sources) -> DataFrame:
         stored = sources.table(table) if table == "country" else sources.with_country(table)
-        return stored.selectExpr(f"id AS {table}_id", *attributes)
+        return stored.select(F.col("id").alias(f"{table}_id"), *attributes)
 
     return Dimension(rows, [f"{table}_id"])
 
 
 STRICT = Design(
     dimensions={
-        "dim_player": _as_stored("player", list(members.PLAYER_ATTRIBUTES)),
-        "dim_tournament": _as_stored("tournament", list(members.TOURNAMENT_ATTRIBUTES)),
+        "dim_player": _as_stored("player", members.PLAYER_ATTRIBUTES),
+        "dim_tournament": _as_stored("tournament", members.TOURNAMENT_ATTRIBUTES),
         "dim_country": _as_stored("country", ["name", "population", "region"]),
         "dim_date": Dimension(lambda sources: members.dates(sources.with_file(None)), ["date"]),
         "dim_match_info": Dimension(
@@ -141,15 +146,18 @@ STRICT = Design(
     appearances=joined_statistics,
     keeps_unmatched=False,
     fact_columns=(*FOREIGN_KEYS, "match_num", *MEASURES),
-    fact_order=["stats_id"],
+    fact_order=[SOURCE_ROW],
 )
 
 
-def with_strict_verdict(sources: Sources) -> DataFrame:
+def marked_for_strict(sources: Sources) -> DataFrame:
     """The joined statistics, with ``kept`` telling whether ``STRICT`` makes a fact of them."""
-    known = sources.table("player").selectExpr("id AS opponent_player_id", "true AS has_opponent")
+    known = sources.table("player").select(*named(opponent_player_id="id", known_opponent="id"))
     rows = look_up(
-        joined_statistics(sources), Lookup(known, "opponent_player_id"), like=sources.key_stand_in()
+        joined_statistics(sources),
+        Lookup(known, "opponent_player_id"),
+        spread_by=[SOURCE_ROW],
+        like=sources.key_stand_in(),
     )
-    kept = "date IS NOT NULL AND country_name IS NOT NULL AND has_opponent IS NOT NULL"
-    return rows.selectExpr("* EXCEPT (has_opponent)", f"{kept} AS kept")
+    kept = all_of(map(F.isnotnull, ["date", "country_name", "known_opponent"]))
+    return rows.withColumn("kept", kept).drop("known_opponent")

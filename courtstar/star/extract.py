@@ -7,30 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtstar.functions import DATE_PARTS, named
+from courtstar.functions import date_parts, named
 from courtstar.models import FACT, STAR
 from courtstar.operators.lookup import Lookup, look_up
-from courtstar.star.appearances import MEASURES
-from courtstar.star.designs import FACT_KEY, FOREIGN_KEYS, Star, with_strict_verdict
+from courtstar.operators.numbering import number_rows, position
+from courtstar.star.appearances import MEASURES, SOURCE_ROW
+from courtstar.star.designs import (
+    CONFORMED,
+    FACT_KEY,
+    FOREIGN_KEYS,
+    Attributes,
+    Star,
+    marked_for_strict,
+)
 from courtstar.star.members import PLAYER_ATTRIBUTES
 from courtstar.star.sources import Sources
 
-# For each key of the fact table: the flat columns it brings, and their names in the dimension.
-ATTRIBUTES = {
-    "player_tk": {f"player_{name}": name for name in PLAYER_ATTRIBUTES},
-    "opponent_player_tk": {f"opponent_{name}": name for name in PLAYER_ATTRIBUTES},
-    "country_tk": {f"country_{name}": name for name in ("name", "population", "region")},
-    "tournament_tk": {
-        "tournament_name": "name",
-        "surface": "surface",
-        "draw_size": "draw_size",
-        **{f"tournament_{name}": name for name in ("level", "city", "country_name", "region")},
-    },
-    "date_tk": {"full_date": "date", **{name: name for name in ("day", "year", "quarter", "month")}},
-    "match_info_tk": {name: name for name in ("score", "round", "best_of", "seed", "entry", "rank")},
+
+def _flat(prefix: str, *names: str) -> dict[str, str]:
+    return {prefix + name: name for name in names}
+
+
+ATTRIBUTES: Attributes = {
+    "player_tk": _flat("player_", *PLAYER_ATTRIBUTES),
+    "opponent_player_tk": _flat("opponent_", *PLAYER_ATTRIBUTES),
+    "country_tk": _flat("country_", "name", "population", "region"),
+    "tournament_tk": _flat("tournament_", "name")
+    | _flat("", "surface", "draw_size")
+    | _flat("tournament_", "level", "city", "country_name", "region"),
+    "date_tk": _flat("full_", "date") | _flat("", "day", "year", "quarter", "month"),
+    "match_info_tk": _flat("", "score", "round", "best_of", "seed", "entry", "rank"),
 }
 # The natural keys, which reports need and the extract leaves out.
-NATURAL_KEYS = {
+NATURAL_KEYS: Attributes = {
     "player_tk": {"player_id": "player_id"},
     "opponent_player_tk": {"opponent_player_id": "player_id"},
     "country_tk": {"country_name": "name"},
@@ -39,19 +48,12 @@ NATURAL_KEYS = {
     "match_info_tk": {},
 }
 
-EXTRACT_COLUMNS = (
-    "record_id",
+_EXTRACT_VALUES = (
     *(column for columns in ATTRIBUTES.values() for column in columns),
     "is_winner",
     *MEASURES,
 )
-
-_PREVIEW_NAMES = {
-    "player_name": "player",
-    "opponent_name": "opponent",
-    "tournament_name": "tournament",
-    "country_name": "country",
-}
+_PREVIEW_NAMES = {f"{role}_name": role for role in ("player", "opponent", "tournament", "country")}
 _PREVIEW_VALUES = (
     *("year", "month", "round", "best_of", "match_num"),
     *("ace", "double_fault", "rank_points", "minutes"),
@@ -62,42 +64,53 @@ def flatten(star: Star, columns: Sequence[str]) -> DataFrame:
     """One row per fact with these flat columns. Only the dimensions they need are joined."""
     lookups = []
     for foreign_key, dimension in FOREIGN_KEYS.items():
-        offered = ATTRIBUTES[foreign_key] | NATURAL_KEYS[foreign_key]
-        wanted = {flat: name for flat, name in offered.items() if flat in columns}
-        if wanted:
+        offered = {**ATTRIBUTES[foreign_key], **NATURAL_KEYS[foreign_key]}
+        if wanted := {flat: name for flat, name in offered.items() if flat in columns}:
             table = star[dimension].select(*named(**{foreign_key: STAR[dimension].key}, **wanted))
             lookups.append(Lookup(table, foreign_key))
-    return look_up(star[FACT].withColumnRenamed(FACT_KEY, "record_id"), *lookups).select(*columns)
+    flat = look_up(star[FACT], *lookups, spread_by=[FACT_KEY])
+    return flat.withColumnRenamed(FACT_KEY, "record_id").select(*columns)
 
 
 def extract(star: Star) -> DataFrame:
     """The dashboard extract in ``record_id`` order. A strict star has no ``is_winner``."""
     lacking = {"is_winner"}.difference(star[FACT].columns)
-    return flatten(star, [name for name in EXTRACT_COLUMNS if name not in lacking]).sort("record_id")
+    values = [name for name in _EXTRACT_VALUES if name not in lacking]
+    return flatten(star, ["record_id", *values]).orderBy("record_id")
+
+
+def extract_from_sources(sources: Sources) -> DataFrame:
+    """The ``extract`` of the conformed star, without storing its fact table first.
+
+    Keys and attributes are fetched by the same joins, and the sort that numbers the records also
+    orders them. That halves the joins and sorts.
+    """
+    flat = CONFORMED.with_keys(*CONFORMED.prepare(sources), ATTRIBUTES)
+    return number_rows(flat, "record_id", CONFORMED.fact_order, keep=_EXTRACT_VALUES)
 
 
 def preview(star: Star, rows: int = 5) -> DataFrame:
     """The first facts of a loaded star in readable form."""
-    first = {**star, FACT: star[FACT].where(f"{FACT_KEY} <= {rows}")}
+    first = {**star, FACT: star[FACT].where(F.col(FACT_KEY) <= rows)}
     flat = flatten(first, ["record_id", *_PREVIEW_NAMES, *_PREVIEW_VALUES])
-    return flat.withColumnsRenamed({"record_id": FACT_KEY, **_PREVIEW_NAMES}).sort(FACT_KEY)
+    return flat.withColumnsRenamed({"record_id": FACT_KEY, **_PREVIEW_NAMES}).orderBy(FACT_KEY)
 
 
 def preview_strict(sources: Sources, rows: int = 5) -> DataFrame:
     """What ``preview`` must show for the strict star of ``sources``, found without building it."""
     first = (
-        with_strict_verdict(sources)
+        marked_for_strict(sources)
         .where("kept")
-        .orderBy("stats_id")
+        .orderBy(SOURCE_ROW)
         .limit(rows)
-        .select("*", *named(**{FACT_KEY: "bigint(row_number() OVER (ORDER BY stats_id))"}))
-        .select("*", *named(country="country_name", **DATE_PARTS))
+        .withColumns({FACT_KEY: position() + 1, **date_parts("date")})
+        .withColumnRenamed("country_name", "country")
     )
     for table, key, label in [
         ("player", "player_id", "player"),
         ("player", "opponent_player_id", "opponent"),
         ("tournament", "tournament_id", "tournament"),
     ]:
-        names = sources.table(table).selectExpr(f"id AS {key}", f"name AS {label}")
-        first = F.broadcast(first).join(names, key)
+        # The side that is broadcast has at most ``rows`` rows.
+        first = F.broadcast(first).join(sources.table(table).select("id", "name").toDF(key, label), key)
     return first.select(FACT_KEY, *_PREVIEW_NAMES.values(), *_PREVIEW_VALUES)

@@ -7,13 +7,15 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtstar.functions import DATE_PARTS, named
+from courtstar.functions import date_parts, named
 from courtstar.models import STAR
 from courtstar.operators.lookup import Lookup, look_up, with_known_size
 from courtstar.session import run_together
 from courtstar.sources.stores import Store
-from courtstar.star.designs import CONFORMED, FOREIGN_KEYS, Star
+from courtstar.star.appearances import SOURCE_ROW
+from courtstar.star.designs import CONFORMED, FOREIGN_KEYS, Attributes, Star
 from courtstar.star.extract import ATTRIBUTES, NATURAL_KEYS, flatten
 from courtstar.star.sources import Sources
 
@@ -62,29 +64,34 @@ class SourceMart:
         return cls(Sources.from_folder(spark, data_dir))
 
     def facts(self, *columns: str) -> DataFrame:
-        rows = CONFORMED.appearances(self.sources).select("*", *named(full_date="date", **DATE_PARTS))
+        calendar = {"full_date": F.col("date"), **date_parts("date")}
+        rows = CONFORMED.appearances(self.sources).withColumns(calendar)
         lacking = set(columns).difference(rows.columns)
-        roles = {
-            key: NATURAL_KEYS[key] | {flat: offered[flat] for flat in offered if flat in lacking}
+        wanted = {
+            key: {flat: name for flat, name in offered.items() if flat in lacking}
             for key, offered in ATTRIBUTES.items()
             if lacking.intersection(offered)
         }
+        if wanted:
+            stand_in = None if "country_tk" in wanted else self.sources.key_stand_in()
+            rows = look_up(rows, *self._lookups(wanted), spread_by=[SOURCE_ROW], like=stand_in)
+        return rows.select(*columns)
 
-        def narrowed(dimension: str) -> DataFrame:
-            wanted = (role for key, role in roles.items() if FOREIGN_KEYS[key] == dimension)
-            names = dict.fromkeys(name for role in wanted for name in role.values())
-            return with_known_size(self.members(dimension).select(*names))
+    def members(self, dimension: str) -> DataFrame:
+        return CONFORMED.dimensions[dimension].members(self.sources)
+
+    def _lookups(self, wanted: Attributes) -> list[Lookup]:
+        """One lookup per key. A dimension is computed once, even if it plays two roles."""
+        roles = {key: {**NATURAL_KEYS[key], **attributes} for key, attributes in wanted.items()}
+
+        def narrowed(dimension: str) -> tuple[str, DataFrame]:
+            its_roles = (role for key, role in roles.items() if FOREIGN_KEYS[key] == dimension)
+            names = dict.fromkeys(name for role in its_roles for name in role.values())
+            return dimension, with_known_size(self.members(dimension).select(*names))
 
-        needed = list(dict.fromkeys(FOREIGN_KEYS[key] for key in roles))
-        built = run_together(self.sources.spark, *(partial(narrowed, name) for name in needed))
-        tables = dict(zip(needed, built, strict=True))
-        lookups = [
+        needed = {FOREIGN_KEYS[key] for key in roles}
+        tables = dict(run_together(self.sources.spark, *(partial(narrowed, d) for d in needed)))
+        return [
             Lookup(tables[FOREIGN_KEYS[key]].select(*named(**role)), list(NATURAL_KEYS[key]))
             for key, role in roles.items()
         ]
-        by_id_only = roles and "country_tk" not in roles
-        stand_in = self.sources.key_stand_in() if by_id_only else None
-        return look_up(rows, *lookups, like=stand_in).select(*columns)
-
-    def members(self, dimension: str) -> DataFrame:
-        return CONFORMED.dimensions[dimension].members(self.sources)

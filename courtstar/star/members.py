@@ -7,69 +7,60 @@ Otherwise the file's first mention does, a player's wins counting before their l
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from courtstar.functions import DATE_PARTS, conform, named
+from courtstar.functions import conform, date_parts, named
 from courtstar.operators.lookup import Lookup, look_up
+from courtstar.operators.reshape import union_all
 from courtstar.operators.survivors import first_per_key
 from courtstar.relational.tables import country_names, player_mentions, tournament_mentions
 from courtstar.star.appearances import MATCH_INFO, file_appearances, trim_text
 from courtstar.star.sources import Sources
 
-# The attributes of the player and tournament dimensions and how each is conformed.
-PLAYER_ATTRIBUTES = {
-    "name": conform("name"),
-    "hand": "trim(hand)",
-    "height": "height",
-    "country_name": conform("country_name"),
-    "region": conform("region"),
-}
-TOURNAMENT_ATTRIBUTES = {
-    "name": conform("name"),
-    "surface": conform("surface"),
-    "draw_size": "draw_size",
-    "level": "trim(level)",
-    "city": conform("city"),
-    "country_name": conform("country_name"),
-    "region": conform("region"),
+PLAYER_ATTRIBUTES = ("name", "hand", "height", "country_name", "region")
+TOURNAMENT_ATTRIBUTES = ("name", "surface", "draw_size", "level", "city", "country_name", "region")
+
+# How the dimensions spell each text attribute. Codes keep their case.
+_SPELLINGS = {
+    **dict.fromkeys(["name", "surface", "city", "country_name", "region"], conform),
+    **dict.fromkeys(["hand", "level"], F.trim),
 }
 
 
+def conform_attributes(rows: DataFrame) -> DataFrame:
+    """Give the text attributes among the columns the spelling that the dimensions use."""
+    texts = (name for name in rows.columns if name in _SPELLINGS)
+    return rows.withColumns({name: _SPELLINGS[name](name) for name in texts})
+
+
 def _survivors(stored: DataFrame, mentions: DataFrame, order: list[str]) -> DataFrame:
-    """Stored rows lack the ``order`` columns, and nulls come first."""
-    return first_per_key(stored.unionByName(mentions, allowMissingColumns=True), ["id"], order)
+    """Stored rows win because they lack the ``order`` columns, and nulls come first."""
+    return conform_attributes(first_per_key(union_all([stored, mentions]), ["id"], order))
 
 
 def players(sources: Sources) -> DataFrame:
     """One row per player id."""
-    survivors = _survivors(
-        sources.with_country("player"), player_mentions(sources.cleaned), ["lost", "line_no"]
-    )
-    return survivors.select(*named(player_id="id", **PLAYER_ATTRIBUTES))
+    mentions = player_mentions(sources.cleaned)
+    survivors = _survivors(sources.with_country("player"), mentions, ["lost", "line_no"])
+    return survivors.select(F.col("id").alias("player_id"), *PLAYER_ATTRIBUTES)
 
 
 def tournaments(sources: Sources) -> DataFrame:
     """One row per tournament edition."""
-    survivors = _survivors(
-        sources.with_country("tournament"), tournament_mentions(sources.cleaned), ["line_no"]
-    )
-    return survivors.select(*named(tournament_id="id", **TOURNAMENT_ATTRIBUTES))
+    mentions = tournament_mentions(sources.cleaned)
+    survivors = _survivors(sources.with_country("tournament"), mentions, ["line_no"])
+    return survivors.select(F.col("id").alias("tournament_id"), *TOURNAMENT_ATTRIBUTES)
 
 
 def countries(sources: Sources) -> DataFrame:
     """One row per conformed name, described by the lowest relational id that has the name."""
-    names = country_names(sources.cleaned).select("name")
+    spellings = union_all([sources.table("country"), country_names(sources.cleaned)])
+    description = {name: F.min_by(name, "id") for name in ("population", "region")}
     return (
-        sources.table("country")
-        .unionByName(names, allowMissingColumns=True)
-        .groupBy(*named(name=conform("name")))
-        .agg(
-            *named(
-                country_id="min(id)",
-                population="min_by(population, id)",
-                region=conform("min_by(region, id)"),
-            )
-        )
-        .select("country_id", "name", "population", "region")
+        conform_attributes(spellings)
+        .groupBy("name")
+        .agg(*named(country_id=F.min("id"), **description))
+        .select("country_id", "name", *description)
     )
 
 
@@ -77,19 +68,18 @@ def dates(sources: Sources) -> DataFrame:
     """The dates on which a tournament starts. Days in between are not filled in."""
     return (
         sources.table("tournament")
-        .selectExpr("start_date AS date")
+        .select(F.col("start_date").alias("date"))
         .union(sources.cleaned.select("tourney_date"))
         .where("date IS NOT NULL")
         .distinct()
-        .select("date", *named(**DATE_PARTS))
+        .withColumns(date_parts("date"))
     )
 
 
 def stored_match_contexts(sources: Sources) -> DataFrame:
     """The match context of every statistics row that has a match, as written."""
-    match = sources.table("match").selectExpr("id AS match_fk", "score", "best_of", "round")
-    stats = sources.table("player_match_stats")
-    return look_up(stats, Lookup(match, "match_fk", "inner")).select(*MATCH_INFO)
+    match = Lookup(sources.table("match").withColumnRenamed("id", "match_fk"), "match_fk", "inner")
+    return look_up(sources.table("player_match_stats"), match, spread_by=["id"]).select(*MATCH_INFO)
 
 
 def file_match_contexts(cleaned: DataFrame) -> DataFrame:

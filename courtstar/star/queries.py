@@ -1,16 +1,21 @@
-"""Single tables of the star, from the two sources in a data folder."""
+"""Single tables of the star, from the two sources in a data folder.
+
+What they store goes to ``target``, or else to scratch space.
+"""
 
 from __future__ import annotations
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from courtstar.models import FACT
 from courtstar.sources.inputs import read_input
-from courtstar.sources.scratch import scratch_folder, write_parquet
-from courtstar.star.appearances import file_appearances, relational_appearances
+from courtstar.sources.scratch import output_path, write_parquet
+from courtstar.star.appearances import SOURCE_ROW, file_appearances, relational_appearances
 from courtstar.star.designs import CONFORMED, FOREIGN_KEYS, STRICT
-from courtstar.star.extract import extract, preview_strict
+from courtstar.star.extract import extract_from_sources, preview_strict
 from courtstar.star.sources import Sources
 
 log = logging.getLogger(__name__)
@@ -43,20 +48,23 @@ def dim_match_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_rows_relational(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows of the relational source, still with natural keys."""
-    return relational_appearances(Sources.from_folder(spark, data_dir))
+    rows = relational_appearances(Sources.from_folder(spark, data_dir))
+    return rows.withColumnRenamed(SOURCE_ROW, "stats_id")
 
 
 def fact_rows_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows of the cleaned file, still with natural keys."""
-    return file_appearances(read_input(spark, data_dir, "processed_matches"))
+    rows = file_appearances(read_input(spark, data_dir, "processed_matches"))
+    return rows.withColumnRenamed(SOURCE_ROW, "line_no")
 
 
-def fact_player_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table of both sources. Logs how many rows miss each dimension."""
+def fact_player_match(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the fact table of both sources, and log how many rows miss each dimension."""
     fact = CONFORMED.fact(*CONFORMED.prepare(Sources.from_folder(spark, data_dir)))
-    misses = fact.selectExpr(*(f"count_if({key} IS NULL) AS {key}" for key in FOREIGN_KEYS))
-    log.info("fact rows without a key: %s", misses.first().asDict())
-    return fact
+    misses = {f"without_{key}": F.count_if(F.isnull(key)) for key in FOREIGN_KEYS}
+    written = write_parquet(fact, output_path(spark, target, FACT), **misses)
+    log.info("%s: %s", FACT, written.figures)
+    return written.rows
 
 
 def fact_player_match_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +78,6 @@ def star_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bi_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the 44-column dashboard extract to ``target`` in record order and return it."""
-    flat = extract(CONFORMED.build(Sources.from_folder(spark, data_dir)))
-    return write_parquet(flat, f"{target or scratch_folder(spark, 'extract')}/extract").rows
+    """Write the 44-column dashboard extract in record order."""
+    flat = extract_from_sources(Sources.from_folder(spark, data_dir))
+    return write_parquet(flat, output_path(spark, target, "extract")).rows

@@ -6,9 +6,12 @@ from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from courtstar.functions import named, stacked
 from courtstar.operators.lookup import Lookup, look_up
-from courtstar.relational.tables import match_rows
+from courtstar.operators.reshape import union_all
+from courtstar.relational.tables import MATCH_COLUMNS, match_rows
 from courtstar.schemas import CLEANED_MATCHES
 from courtstar.sources.inputs import RELATIONAL_INPUTS, constant_rows, read_input
 
@@ -44,18 +47,30 @@ class Sources:
 
     def with_country(self, name: str) -> DataFrame:
         """The player or tournament table with ``country_name`` and ``region``, null if unknown."""
-        country = self.table("country").selectExpr(
-            "id AS country_fk", "name AS country_name", "region"
-        )
-        return look_up(self.table(name), Lookup(country, "country_fk"))
+        columns = named(country_fk="id", country_name="name")
+        country = Lookup(self.table("country").select(*columns, "region"), "country_fk")
+        return look_up(self.table(name), country, spread_by=["id"])
 
     def matches(self) -> DataFrame:
         """The matches of both sources. Relational ones have an ``id``, others a ``line_no``."""
-        return self.table("match").unionByName(match_rows(self.cleaned), allowMissingColumns=True)
+        return union_all([self.table("match"), match_rows(self.cleaned)])
+
+    def matches_by_season(self, only: int | None = None) -> DataFrame:
+        """The ``matches`` with their ``season``, null if unknown; or ``only`` those of one."""
+        years = self.table("tournament").select(
+            *named(tournament_fk="id", season=F.year("start_date"))
+        )
+        delivered = self.cleaned.select(
+            "line_no", *named(**MATCH_COLUMNS, season=F.year("tourney_date"))
+        )
+        stored = look_up(self.table("match"), Lookup(years, "tournament_fk"), spread_by=["id"])
+        matches = union_all([stored, delivered])
+        return matches if only is None else matches.where(F.col("season") == only)
 
     def key_stand_in(self) -> DataFrame:
         """Tournament and player ids about as frequent as in the facts, but read without a join."""
-        return self.matches().selectExpr(
-            "tournament_fk AS tournament_id",
-            "stack(2, winner_fk, loser_fk, loser_fk, winner_fk) AS (player_id, opponent_player_id)",
+        sides = [("winner_fk", "loser_fk"), ("loser_fk", "winner_fk")]
+        return self.matches().select(
+            F.col("tournament_fk").alias("tournament_id"),
+            stacked(["player_id", "opponent_player_id"], sides),
         )

@@ -1,4 +1,5 @@
 -- uses: country_spellings
-SELECT row_number() OVER (ORDER BY name) AS country_tk, id AS country_id, name, population, region
-FROM (SELECT * FROM country_spellings
-      QUALIFY row_number() OVER (PARTITION BY name ORDER BY id NULLS LAST) = 1)
+SELECT row_number() OVER (ORDER BY name) AS country_tk, min(id) AS country_id, name,
+       arg_min(population, id) AS population, arg_min(region, id) AS region
+FROM country_spellings
+GROUP BY name

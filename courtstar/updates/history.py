@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from courtstar.functions import compact_date, named
-from courtstar.operators.reshape import by_side
+from courtstar.sides import by_side
 
 
 def country_versions(raw: DataFrame) -> DataFrame:
@@ -14,23 +15,23 @@ def country_versions(raw: DataFrame) -> DataFrame:
     Matches are first reduced to the last line per player and date, so the windows see at most
     one row per calendar day, even for a catch-all id.
     """
-    dated = raw.selectExpr("*", f"{compact_date('tourney_date')} AS date")
-    daily = (
-        by_side(dated, "line_no", "date", player_id="{side}_id", ioc="{side}_ioc")
-        .dropna()
-        .groupBy("player_id", "date")
-        .agg(*named(ioc="upper(trim(max_by(ioc, struct(line_no, is_winner))))"))
-    )
-    in_time = "OVER (PARTITION BY player_id ORDER BY date)"
+    last_code = F.max_by("ioc", F.struct("line_no", "is_winner"))
+    in_time = Window.partitionBy("player_id").orderBy("date")
     return (
-        daily.selectExpr("*", f"lag(ioc) {in_time} AS previous")
-        .where("NOT ioc <=> previous")
-        .selectExpr(
+        by_side(raw.withColumn("date", compact_date("tourney_date")))
+        .dropna(subset=["player_id", "date", "ioc"])
+        .groupBy("player_id", "date")
+        .agg(F.upper(F.trim(last_code)).alias("ioc"))
+        .withColumn("previous", F.lag("ioc").over(in_time))
+        .where(~F.equal_null("ioc", "previous"))
+        .select(
             "player_id",
-            f"row_number() {in_time} AS version_no",
-            "ioc",
-            "date AS valid_from",
-            f"lead(date) {in_time} AS valid_to",
+            *named(
+                version_no=F.row_number().over(in_time),
+                ioc="ioc",
+                valid_from="date",
+                valid_to=F.lead("date").over(in_time),
+            ),
         )
-        .selectExpr("*", "valid_to IS NULL AS is_current")
+        .withColumn("is_current", F.isnull("valid_to"))
     )

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtstar.functions import named
-from courtstar.operators.lookup import Lookup, look_up
 from courtstar.operators.merge import merge
 from courtstar.operators.survivors import last_per_key
 from courtstar.relational.tables import MATCH_COLUMNS, match_rows
 from courtstar.schemas import BIGINT, INT, MATCH
 from courtstar.sources.batches import KeyedTable
+from courtstar.sources.files import SharedPath
 from courtstar.star.sources import Sources
 
 MATCH_KEY = ("tournament_fk", "match_num")
@@ -33,17 +34,6 @@ def merge_matches(table: KeyedTable, cleaned: DataFrame) -> DataFrame:
     return table.replace(merged, remarks=["action"])
 
 
-def matches_by_season(sources: Sources, season: int | None = None) -> DataFrame:
-    """The matches of both sources with their ``season``, null if unknown; or those of one."""
-    years = sources.table("tournament").selectExpr("id AS tournament_fk", "year(start_date) AS season")
-    delivered = sources.cleaned.select("line_no", *named(**MATCH_COLUMNS, season="year(tourney_date)"))
-    if season is not None:
-        years, delivered = years.where(f"season = {season}"), delivered.where(f"season = {season}")
-    how = "left" if season is None else "inner"
-    stored = look_up(sources.table("match"), Lookup(years, "tournament_fk", how))
-    return stored.unionByName(delivered, allowMissingColumns=True)
-
-
 class SeasonTable:
     """Matches in one folder per season. ``load_no`` tells which load wrote a row."""
 
@@ -53,28 +43,33 @@ class SeasonTable:
         self._spark = spark
         self._folder = folder
 
+    def is_loaded(self) -> bool:
+        return SharedPath(self._spark, f"{self._folder}/_SUCCESS").exists()
+
     def read(self) -> DataFrame:
         return self._spark.read.schema(self._SCHEMA).parquet(self._folder)
 
     def load(self, sources: Sources, load_no: int) -> None:
         """Replace the whole table."""
-        self._write(matches_by_season(sources), load_no, "static")
+        self._write(sources.matches_by_season(), load_no, "static")
 
     def reload_latest(self, sources: Sources, load_no: int) -> int | None:
         """Replace only the season of the file's latest match, and return that season."""
-        season = sources.cleaned.selectExpr("year(max(tourney_date))").first()[0]
+        season = sources.cleaned.select(F.year(F.max("tourney_date"))).first()[0]
         if season is not None:
-            self._write(matches_by_season(sources, season), load_no, "dynamic")
+            self._write(sources.matches_by_season(only=season), load_no, "dynamic")
         return season
 
     def seasons(self) -> DataFrame:
         """One row per stored season: its load, matches and minutes."""
         figures = named(
-            load_no="max(load_no)", matches="count(*)", total_minutes="coalesce(sum(minutes), 0)"
+            load_no=F.max("load_no"),
+            matches=F.count("*"),
+            total_minutes=F.zeroifnull(F.sum("minutes")),
         )
         return self.read().groupBy("season").agg(*figures)
 
     def _write(self, matches: DataFrame, load_no: int, scope: str) -> None:
-        rows = matches.selectExpr("*", f"{load_no} AS load_no").select(self._SCHEMA.names)
+        rows = matches.withColumn("load_no", F.lit(load_no)).select(*self._SCHEMA.names)
         writer = rows.write.option("partitionOverwriteMode", scope)
         writer.parquet(self._folder, mode="overwrite", partitionBy="season")

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtstar.sources.batches import BATCH_NO, BatchTable, KeyedTable
-from courtstar.sources.files import SharedPath
 from courtstar.sources.inputs import read_input
-from courtstar.sources.scratch import scratch_folder
+from courtstar.sources.scratch import output_path
 from courtstar.star import members
 from courtstar.star.appearances import trim_text
 from courtstar.star.designs import CONFORMED
@@ -21,13 +20,9 @@ from courtstar.updates.matches import SeasonTable, merge_matches
 from courtstar.updates.star import extend_match_info, update_players
 
 
-def _folder(spark: SparkSession, target: str | None, table: str) -> str:
-    return f"{target or scratch_folder(spark, 'tables')}/{table}"
-
-
 def upsert_matches(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the file into the match table; each row says whether it was inserted or updated."""
-    table = KeyedTable(spark, _folder(spark, target, "match"), ["id"])
+    table = KeyedTable(spark, output_path(spark, target, "match"), ["id"])
     if not table.versions():
         table.replace(read_input(spark, data_dir, "db_match"))
     return merge_matches(table, read_input(spark, data_dir, "processed_matches"))
@@ -36,7 +31,7 @@ def upsert_matches(spark: SparkSession, data_dir: str, target: str | None = None
 def upsert_dim_player(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Overwrite changed players and add new ones, without renumbering the dimension."""
     sources = Sources.from_folder(spark, data_dir)
-    dimension = KeyedTable(spark, _folder(spark, target, "dim_player"), ["player_tk"])
+    dimension = KeyedTable(spark, output_path(spark, target, "dim_player"), ["player_tk"])
     if not dimension.versions():
         dimension.replace(CONFORMED.dimension("dim_player", sources.with_file(None)))
     return update_players(dimension, sources.cleaned, members.countries(sources))
@@ -47,7 +42,7 @@ def extend_dim_match_info(
 ) -> DataFrame:
     """Append the file's unseen match contexts as the next load; stored keys stay valid."""
     sources = Sources.from_folder(spark, data_dir)
-    dimension = BatchTable(spark, _folder(spark, target, "dim_match_info"))
+    dimension = BatchTable(spark, output_path(spark, target, "dim_match_info"))
     if not dimension.batches():
         extend_match_info(dimension, 1, trim_text(members.stored_match_contexts(sources)))
     load_no = dimension.batches()[-1] + 1
@@ -60,9 +55,8 @@ def reload_latest_season(
 ) -> DataFrame:
     """Refresh the season of the file's latest match and list the stored seasons."""
     sources = Sources.from_folder(spark, data_dir)
-    folder = _folder(spark, target, "match_by_season")
-    table = SeasonTable(spark, folder)
-    if not SharedPath(spark, f"{folder}/_SUCCESS").exists():
+    table = SeasonTable(spark, output_path(spark, target, "match_by_season"))
+    if not table.is_loaded():
         table.load(sources.with_file(None), load_no=1)
     table.reload_latest(sources, load_no)
     return table.seasons()

@@ -6,9 +6,10 @@ WITH stored AS (
 ),
 delivered AS (
     SELECT player_id, c.region, struct_pack(name := p.name, hand, height, country_name) AS new
-    FROM player_records p LEFT JOIN dim_country c ON c.name = country_name
-    WHERE line_no IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY line_no DESC, is_winner DESC) = 1
+    FROM (SELECT * FROM player_records WHERE line_no IS NOT NULL
+          QUALIFY row_number() OVER (
+              PARTITION BY player_id ORDER BY line_no DESC, is_winner DESC) = 1) p
+    LEFT JOIN dim_country c ON c.name = country_name
 )
 SELECT player_tk, player_id, unnest(coalesce(new, old)),
        if(coalesce(new, old) IS DISTINCT FROM old, delivered.region, stored.region) AS region,

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from courtstar.functions import named
 from courtstar.operators.lookup import Lookup, look_up, with_known_size
 from courtstar.operators.merge import merge
 from courtstar.operators.numbering import number_rows
+from courtstar.operators.reshape import union_all
 from courtstar.operators.survivors import last_per_key
 from courtstar.relational.tables import PLAYER_COLUMNS, player_mentions
 from courtstar.sources.batches import BatchTable, KeyedTable
 from courtstar.star.appearances import MATCH_INFO
 from courtstar.star.designs import CONFORMED, MATCH_INFO_ORDER, Star
-from courtstar.star.members import PLAYER_ATTRIBUTES
-
-log = logging.getLogger(__name__)
+from courtstar.star.members import conform_attributes
 
 
 def update_players(dimension: KeyedTable, cleaned: DataFrame, countries: DataFrame) -> DataFrame:
@@ -26,16 +23,15 @@ def update_players(dimension: KeyedTable, cleaned: DataFrame, countries: DataFra
     ``countries`` is the country dimension, which supplies the region. Returns the new version of
     the dimension with each row's ``action``.
     """
-    latest = last_per_key(player_mentions(cleaned), ["id"], ["line_no", "is_winner"]).select(
-        *named(player_id="id", **{name: PLAYER_ATTRIBUTES[name] for name in PLAYER_COLUMNS})
-    )
-    regions = with_known_size(countries.selectExpr("name AS country_name", "region"))
+    latest = last_per_key(player_mentions(cleaned), ["id"], ["line_no", "is_winner"])
+    players = conform_attributes(latest).select(F.col("id").alias("player_id"), *PLAYER_COLUMNS)
+    regions = with_known_size(countries.select(F.col("name").alias("country_name"), "region"))
     merged = merge(
         dimension.read(),
-        look_up(latest, Lookup(regions, "country_name")),
+        look_up(players, Lookup(regions, "country_name"), spread_by=["player_id"]),
         key="player_tk",
         on=["player_id"],
-        compare=list(PLAYER_COLUMNS),
+        compare=PLAYER_COLUMNS,
         insert_order=["player_id"],
     )
     return dimension.replace(merged, remarks=["action"])
@@ -46,16 +42,16 @@ def extend_match_info(dimension: BatchTable, load_no: int, contexts: DataFrame)
 
     Grouping new and stored rows together removes repeats and known combinations in one shuffle.
     """
-    if load_no in dimension:
-        return 0
-    candidates = contexts.selectExpr(*MATCH_INFO, "false AS stored")
-    if dimension.batches():
-        candidates = candidates.union(dimension.read().selectExpr(*MATCH_INFO, "true"))
-    unseen = candidates.groupBy(*MATCH_INFO).agg(*named(stored="any(stored)")).where("NOT stored")
-    numbered = number_rows(
-        unseen, "match_info_tk", MATCH_INFO_ORDER, after=dimension.row_count(), keep=MATCH_INFO
+    key = "match_info_tk"
+    stored = [dimension.read()] if dimension.batches() else []
+    unseen = (
+        union_all([contexts.withColumn(key, F.lit(None).cast("bigint")), *stored])
+        .groupBy(*MATCH_INFO)
+        .agg(F.count(key).alias("stored"))
+        .where("stored = 0")
     )
-    return dimension.append(load_no, numbered)
+    added = number_rows(unseen, key, MATCH_INFO_ORDER, after=dimension.row_count(), keep=MATCH_INFO)
+    return dimension.append(load_no, added)
 
 
 def append_facts(fact: BatchTable, batch_no: int, appearances: DataFrame, dimensions: Star) -> int:
@@ -64,6 +60,5 @@ def append_facts(fact: BatchTable, batch_no: int, appearances: DataFrame, dimens
     ``appearances`` come from ``CONFORMED.appearances``. Returns the number of facts added.
     """
     if batch_no in fact:
-        log.info("batch %d is already loaded", batch_no)
         return 0
     return fact.append(batch_no, CONFORMED.fact(appearances, dimensions, after=fact.row_count()))
