@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+@dataclass(frozen=True)
+class InputTables:
+    """The relational source of a data folder, under the table names of the model."""
+
+    spark: SparkSession
+    data_dir: str
+
+    def read(self, name: str) -> DataFrame:
+        return read_input(self.spark, self.data_dir, RELATIONAL_INPUTS[name])
+
+
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows stated in code. Spark knows their size and needs no Python worker for them."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

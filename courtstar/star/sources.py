@@ -13,7 +13,7 @@ from courtstar.operators.lookup import Lookup, look_up
 from courtstar.operators.reshape import union_all
 from courtstar.relational.tables import MATCH_COLUMNS, match_rows
 from courtstar.schemas import CLEANED_MATCHES
-from courtstar.sources.inputs import RELATIONAL_INPUTS, constant_rows, read_input
+from courtstar.sources.inputs import InputTables, constant_rows, read_input
 
 
 class Sources:
@@ -35,11 +35,8 @@ class Sources:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Sources:
-        return cls(
-            spark,
-            lambda name: read_input(spark, data_dir, RELATIONAL_INPUTS[name]),
-            read_input(spark, data_dir, "processed_matches"),
-        )
+        cleaned = read_input(spark, data_dir, "processed_matches")
+        return cls(spark, InputTables(spark, data_dir).read, cleaned)
 
     def with_file(self, cleaned: DataFrame | None) -> Sources:
         """The same relational tables with another file, or with none."""
