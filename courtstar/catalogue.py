@@ -19,9 +19,12 @@ PACKAGES = (
 
 
 def queries_of(module: ModuleType) -> dict[str, Query]:
-    """The functions that a ``queries`` module defines."""
-    functions = (value for value in vars(module).values() if inspect.isfunction(value))
-    return {query.__name__: query for query in functions if query.__module__ == module.__name__}
+    """The public functions that a ``queries`` module defines."""
+    return {
+        name: query
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
+    }
 
 
 def library_queries() -> dict[str, Query]:

@@ -101,9 +101,9 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     Only well-formed lines with one field for each of ``names`` count.
     """
     line, field, form = F.col("line_text"), F.col("field"), F.col("form")
-    whole_form = first_label({kind: F.isnotnull(field.try_cast(kind)) for kind in ("int", "bigint")})
+    width = first_label({kind: F.isnotnull(field.try_cast(kind)) for kind in ("int", "bigint")})
     form_of_field = (
-        F.when(matches_whole(field, WHOLE_NUMBER), whole_form.otherwise("huge"))
+        F.when(matches_whole(field, WHOLE_NUMBER), width.otherwise("huge"))
         .when(matches_whole(field, DECIMAL_NUMBER), "decimal")
         .when(field != "", "text")
     )

@@ -66,7 +66,8 @@ def current_countries(codes: DataFrame) -> DataFrame:
 def lookup_problems(matches: DataFrame, lookups: Lookups) -> DataFrame:
     """Keys that the raw ``matches`` use and that are missing, repeated or incomplete."""
     used_as_key = {"tourney_name": PLACES, "winner_ioc": CODES, "loser_ioc": CODES}
-    uses = matches.select(stacked(_ENTRY, [(F.lit(name), key) for key, name in used_as_key.items()]))
+    keys = [(F.lit(lookup), column) for column, lookup in used_as_key.items()]
+    uses = matches.select(stacked(_ENTRY, keys))
     lookup_rows = F.count("incomplete")
     problem = first_label(
         {

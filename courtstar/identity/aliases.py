@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtstar.cleaning.lookups import current_countries
-from courtstar.functions import named
 from courtstar.identity.groups import link_ids
 from courtstar.operators.lookup import Lookup, look_up, with_known_size
 from courtstar.operators.reshape import union_all
@@ -105,9 +104,10 @@ def _correct_typos(records: DataFrame) -> DataFrame:
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
         .withColumn("form", without_letter(F.col("position")))
     )
-    nominees = forms.where("uses > 1").groupBy("form").agg(F.max(F.struct("uses", name)).alias("best"))
+    most_used = F.max(F.struct("uses", name)).alias("best")
+    nominees = stage(forms.where("uses > 1").groupBy("form").agg(most_used)).rows
     corrections = (
-        look_up(forms.where("uses = 1"), Lookup(stage(nominees).rows, "form", "inner"), spread_by=_LABEL)
+        look_up(forms.where("uses = 1"), Lookup(nominees, "form", "inner"), spread_by=_LABEL)
         .groupBy(*_LABEL)
         .agg(F.max("best")["name_key"].alias("corrected"))
     )

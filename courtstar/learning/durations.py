@@ -5,11 +5,17 @@ from __future__ import annotations
 import datetime
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtstar.functions import fold, named
-from courtstar.learning.features import TRAIN_BEFORE, feature_vector, with_period
+from courtstar.learning.features import (
+    TRAIN_BEFORE,
+    for_training,
+    weighted_sum,
+    with_features,
+    with_period,
+)
 
 PLAUSIBLE_MINUTES = (1, 400)
 PLAUSIBLE_SERVICE_POINTS = (1, 1000)
@@ -23,27 +29,18 @@ def predicted_durations(raw: DataFrame, train_before: datetime.date = TRAIN_BEFO
     """Fit minutes per point and surface to the earlier known durations; predict all others.
 
     ``kind`` is ``test`` where the real duration is known and ``fill`` where it is missing or
-    impossible. The fit solves the normal equations, which takes one pass over the matches.
+    impossible. The fit solves the normal equations and so needs no iterations.
     """
     won, lost = F.col("w_svpt"), F.col("l_svpt")
     counted = won.between(*PLAUSIBLE_SERVICE_POINTS) & lost.between(*PLAUSIBLE_SERVICE_POINTS)
     points = won + lost
-    by_surface = (F.when(F.col("surface") == name, points) for name in SURFACES_WITH_OWN_PACE)
-    matches = (
-        with_period(raw.where(counted), train_before)
-        .withColumn("surface", fold("surface"))
-        .withColumn("features", feature_vector([points, *by_surface]))
-    )
+    by_surface = (F.when(fold("surface") == name, points) for name in SURFACES_WITH_OWN_PACE)
+    matches = with_features(with_period(raw.where(counted), train_before), [points, *by_surface])
 
     is_known = F.col("minutes").between(*PLAUSIBLE_MINUTES).eqNullSafe(True)
     teaches = is_known & F.col("is_early")
-    training, scored, estimate = matches.where(teaches), matches.where(~teaches), F.col("prediction")
-    if training.isEmpty():
-        estimate = points * MINUTES_PER_POINT
-    else:
-        regression = LinearRegression(labelCol="minutes", solver="normal", regParam=1e-6)
-        scored = regression.fit(training).transform(scored)
-    return scored.select(
+    estimate = _fit(for_training(matches.where(teaches), "minutes"))
+    return matches.where(~teaches).select(
         "line_no",
         *named(
             kind=F.when(is_known, "test").otherwise("fill"),
@@ -51,3 +48,10 @@ def predicted_durations(raw: DataFrame, train_before: datetime.date = TRAIN_BEFO
             predicted_minutes=F.greatest(estimate, F.lit(PLAUSIBLE_MINUTES[0])),
         ),
     )
+
+
+def _fit(training: DataFrame) -> Column:
+    if training.isEmpty():
+        return weighted_sum([MINUTES_PER_POINT])
+    model = LinearRegression(solver="normal", regParam=1e-6).fit(training)
+    return model.intercept + weighted_sum(model.coefficients.toArray())

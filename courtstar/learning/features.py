@@ -1,4 +1,4 @@
-"""What the models share: feature vectors and the split of the raw matches in time."""
+"""What the models share: their features, and the split of the raw matches in time."""
 
 from __future__ import annotations
 
@@ -9,18 +9,30 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtstar.functions import compact_date, finite
+from courtstar.functions import compact_date, finite, total
 
 # Models learn from the matches before this day, so that later ones can test them.
 TRAIN_BEFORE = datetime.date(2020, 1, 1)
 
 
 def with_period(raw: DataFrame, train_before: datetime.date) -> DataFrame:
-    """The raw matches that have a real date, with ``is_early`` telling which may be learned from."""
+    """The raw matches that have a real date; ``is_early`` tells which may be learned from."""
     date = compact_date("tourney_date")
     return raw.where(date.isNotNull()).withColumn("is_early", date < train_before)
 
 
-def feature_vector(features: Iterable[Column]) -> Column:
-    """The features as an MLlib vector. Each must be built so that 0 stands for "unknown"."""
-    return array_to_vector(F.array(*(F.zeroifnull(finite(f.cast("double"))) for f in features)))
+def with_features(rows: DataFrame, features: Iterable[Column]) -> DataFrame:
+    """Add the array ``features``. Each must be built so that 0 can stand for "unknown"."""
+    known = (F.zeroifnull(finite(feature.cast("double"))) for feature in features)
+    return rows.withColumn("features", F.array(*known))
+
+
+def for_training(rows: DataFrame, label: str) -> DataFrame:
+    """Features and label in the form that MLlib's regressions read."""
+    vector = array_to_vector(F.col("features"))
+    return rows.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
+
+
+def weighted_sum(weights: Iterable[float]) -> Column:
+    """A linear model's score. Unlike ``transform``, this stays inside Spark's generated code."""
+    return total(F.get("features", no) * float(weight) for no, weight in enumerate(weights))

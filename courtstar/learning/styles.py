@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtstar.functions import label_at, named, summed
-from courtstar.learning.features import feature_vector
+from courtstar.learning.features import with_features
 from courtstar.session import run_together
 from courtstar.sources.scratch import stage
 from courtstar.star.marts import Mart
@@ -47,13 +47,15 @@ def with_style(rates: DataFrame, styles: int = STYLES) -> DataFrame:
     The rates are scaled to equal variance, so that each has the same say.
     """
     players = stage(rates, **{rate: F.stddev_pop(rate) for rate in RATES})
-    if players.row_count == 0:
+    scaled = (F.try_divide(rate, F.lit(players.figures[rate])) for rate in RATES)
+    points = with_features(players.rows, scaled)
+    # MLlib fails when it is asked for more clusters than there are different points.
+    clusters = players.rows.select(*RATES).distinct().limit(styles).count()
+    if clusters < 2:
         return players.rows.withColumn("style", F.lit(0))
 
-    scaled = (F.try_divide(rate, F.lit(players.figures[rate])) for rate in RATES)
-    points = players.rows.withColumn("features", feature_vector(scaled))
-    attempts = (KMeans(k=styles, seed=seed, tol=0.02) for seed in _SEEDS)
-    models = run_together(rates.sparkSession, *(partial(kmeans.fit, points) for kmeans in attempts))
+    fits = (partial(KMeans(k=clusters, seed=seed, tol=0.02).fit, points) for seed in _SEEDS)
+    models = run_together(rates.sparkSession, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
 
     centres = [tuple(centre) for centre in best.clusterCenters()]

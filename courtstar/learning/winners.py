@@ -5,12 +5,17 @@ from __future__ import annotations
 import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtstar.functions import finite, named, positive
-from courtstar.learning.features import TRAIN_BEFORE, feature_vector, with_period
+from courtstar.functions import finite, positive
+from courtstar.learning.features import (
+    TRAIN_BEFORE,
+    for_training,
+    weighted_sum,
+    with_features,
+    with_period,
+)
 
 # Heights outside this range are mistakes or given in metres.
 PLAUSIBLE_HEIGHT_CM = (140, 230)
@@ -39,17 +44,15 @@ def pairings(raw: DataFrame, train_before: datetime.date = TRAIN_BEFORE) -> Data
     """
     winner, loser = F.col("winner_id"), F.col("loser_id")
     sign = F.when(winner < loser, 1).otherwise(-1)
-    leads = (sign * (w - lost) for w, lost in zip(_standing("winner"), _standing("loser"), strict=True))
-    return with_period(raw.where(winner != loser), train_before).select(
-        "line_no",
-        "is_early",
-        *named(
-            player_a=F.least(winner, loser),
-            player_b=F.greatest(winner, loser),
-            a_won=winner < loser,
-            features=feature_vector(leads),
-        ),
+    standings = zip(_standing("winner"), _standing("loser"), strict=True)
+    matches = with_period(raw.where(winner != loser), train_before).withColumns(
+        {
+            "player_a": F.least(winner, loser),
+            "player_b": F.greatest(winner, loser),
+            "a_won": winner < loser,
+        }
     )
+    return with_features(matches, (sign * (won - lost) for won, lost in standings))
 
 
 def win_probabilities(raw: DataFrame, train_before: datetime.date = TRAIN_BEFORE) -> DataFrame:
@@ -58,11 +61,10 @@ def win_probabilities(raw: DataFrame, train_before: datetime.date = TRAIN_BEFORE
     Without any earlier match, every chance is even.
     """
     matches = pairings(raw, train_before)
-    training = matches.where("is_early").withColumn("label", F.col("a_won").cast("double"))
-    scored, chance = matches.where("NOT is_early"), F.lit(0.5)
-    if not training.isEmpty():
-        # Having the lower id is no advantage, so there is no intercept.
-        regression = LogisticRegression(fitIntercept=False, regParam=1e-3, tol=1e-4)
-        scored = regression.fit(training).transform(scored)
-        chance = vector_to_array(F.col("probability"))[1]
-    return scored.select("line_no", "player_a", "player_b", "a_won", chance.alias("a_probability"))
+    training = for_training(matches.where("is_early"), "a_won")
+    # Having the lower id is no advantage, so there is no intercept.
+    regression = LogisticRegression(fitIntercept=False, regParam=1e-3, tol=1e-4)
+    weights = [] if training.isEmpty() else regression.fit(training).coefficients.toArray()
+    chance = 1 / (1 + F.exp(-weighted_sum(weights)))
+    later = matches.where("NOT is_early")
+    return later.select("line_no", "player_a", "player_b", "a_won", chance.alias("a_probability"))

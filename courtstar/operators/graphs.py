@@ -53,7 +53,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     moved = F.col("low") != F.col("lowest")
     high = F.when(moved, F.col("low")).otherwise(F.col("high"))
-    return _with_lowest_neighbour(links, "high").select(*named(high=high, low="lowest", moved=moved))
+    rewired = named(high=high, low="lowest", moved=moved)
+    return _with_lowest_neighbour(links, "high").select(*rewired)
 
 
 def distances_from_roots(edges: DataFrame, in_row_edges: int = IN_ROW_EDGES) -> DataFrame:

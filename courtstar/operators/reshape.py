@@ -19,7 +19,8 @@ def unpivot_pairs(rows: DataFrame, flag: str, pairs: Mapping[str, tuple[str, str
     ``unpivot`` it lets Spark skip the pairs that a later step drops.
     """
     chosen = {
-        name: F.expr(f"if({flag} = 1, {first}, {second})") for name, (first, second) in pairs.items()
+        name: F.expr(f"if({flag} = 1, {first}, {second})")
+        for name, (first, second) in pairs.items()
     }
     return rows.withColumn(flag, F.explode(F.lit([1, 0]))).withColumns(chosen)
 

@@ -1,4 +1,4 @@
-"""Totals along a hierarchy.
+"""Totals along a hierarchy or across all combinations of attributes.
 
 Spark's ``rollup`` copies every input row once per depth, and again for every distinct count.
 Here the rows are first reduced to the finest groups, and only those are copied.
@@ -7,33 +7,66 @@ Here the rows are first reduced to the finest groups, and only those are copied.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtstar.functions import first_label, named, summed
+from courtstar.operators.reshape import union_all
+from courtstar.sources.inputs import numbered_rows
 
 
-def rollup_depth(levels: Sequence[str]) -> Column:
-    """For the ``agg`` of a rollup: how many of its levels the row is grouped by."""
-    return len(levels) - F.bit_count(F.grouping_id())
+def subtotals(rows: DataFrame, sets: Sequence[Sequence[str]], **figures: Column) -> DataFrame:
+    """``GROUP BY GROUPING SETS``, from the empty set to the last one, which has all columns.
+
+    As in standard SQL, and unlike in Spark, there is a grand total even without rows. A row of
+    nulls is aggregated along for that, so the ``figures`` must skip nulls.
+    """
+    columns = sets[-1]
+    is_grand_total = F.bit_count(F.grouping_id()) == len(columns)
+    return (
+        union_all([rows, numbered_rows(rows.sparkSession, "_filler", 1)])
+        .groupingSets([list(one) for one in sets], *columns)
+        .agg(*named(**figures, _wanted=is_grand_total | F.bool_or(F.isnull("_filler"))))
+        .where("_wanted")
+        .drop("_wanted")
+    )
+
+
+def by_depth(rows: DataFrame, levels: Sequence[str], **figures: Column) -> DataFrame:
+    """The ``subtotals`` at every ``depth``, from 0 (the grand total) to all ``levels``.
+
+    Columns below a row's depth are null, and ``depth`` tells such a subtotal from a group whose
+    value is null.
+    """
+    sets = [levels[:depth] for depth in range(len(levels) + 1)]
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    return subtotals(rows, sets, depth=depth, **figures).select("depth", *levels, *figures)
+
+
+def by_subset(rows: DataFrame, axes: Sequence[str], **figures: Column) -> DataFrame:
+    """The ``subtotals`` of every subset of ``axes``; ``totalled`` has a bit for each left out."""
+    sets = [subset for size in range(len(axes) + 1) for subset in combinations(axes, size)]
+    totalled = F.grouping_id().cast("int")
+    return subtotals(rows, sets, totalled=totalled, **figures).select("totalled", *axes, *figures)
 
 
 def roll_up(
     rows: DataFrame,
     levels: Sequence[str],
-    sums: Mapping[str, Column],
-    ratios: Mapping[str, tuple[Column, Column]] | None = None,
+    *,
     distinct: Mapping[str, str] | None = None,
+    sums: Mapping[str, str] | None = None,
+    ratios: Mapping[str, tuple[Column, Column]] | None = None,
 ) -> DataFrame:
-    """Aggregate at every ``depth``, from 0 (the grand total) to all ``levels``.
+    """The number of ``records`` and further figures ``by_depth``, for any number of rows.
 
-    ``sums`` are aggregates that add up from group to group, such as counts and sums. ``ratios``
-    are pairs of them, divided at the end. ``distinct`` names id columns whose different values
-    are counted exactly. Columns below a row's depth are null, and ``depth`` tells such a
-    subtotal from a group whose value is null.
+    ``distinct`` names id columns whose different values are counted exactly, and ``sums`` columns
+    to add up. ``ratios`` are pairs of sums or counts, which are divided at the end.
     """
-    additive, quotients = dict(sums), {}
+    additive = {"records": F.count("*"), **{name: F.sum(c) for name, c in (sums or {}).items()}}
+    quotients = {}
     for name, (part, whole) in (ratios or {}).items():
         additive |= {f"_{name}_part": part, f"_{name}_whole": whole}
         quotients[name] = F.try_divide(f"_{name}_part", f"_{name}_whole")
@@ -42,8 +75,9 @@ def roll_up(
         totals = _with_distinct_counts(rows, levels, additive, distinct)
     else:
         finest = rows.groupBy(*levels).agg(*named(**additive))
-        totals = finest.rollup(*levels).agg(rollup_depth(levels).alias("depth"), *summed(*additive))
-    return totals.select("depth", *levels, *sums, *named(**quotients), *(distinct or ()))
+        totals = by_depth(finest, levels, **{name: F.sum(name) for name in additive})
+    figures = ["records", *(distinct or ()), *(sums or ()), *named(**quotients)]
+    return totals.select("depth", *levels, *figures).fillna({"records": 0})
 
 
 def _with_distinct_counts(
@@ -59,25 +93,24 @@ def _with_distinct_counts(
     changes = {0: F.row_number().over(in_order) == 1}
     for depth, level in enumerate(levels, start=1):
         changes[depth] = ~F.equal_null(level, F.lag(level).over(in_order))
-
-    kind, new_from, ids = F.col("_kind"), F.col("_new_from"), F.col("_ids")
-
-    def ids_by_depth(kind_no: int) -> Column:
-        counted = ((kind == kind_no) & (new_from <= depth) for depth in changes)
-        return F.array(*(F.sum(F.when(counts, ids).otherwise(0)) for counts in counted))
-
-    return (
+    finest = (
         rows.select("*", F.posexplode(F.array(*distinct.values())).alias("_kind", "_id"))
         .groupBy("_kind", "_id", *levels)
         .agg(*named(**sums))
         .withColumn("_new_from", first_label(changes))
         .groupBy(*levels, "_kind", "_new_from")
         .agg(F.count("_id").alias("_ids"), *summed(*sums))
-        .rollup(*levels)
-        .agg(
-            rollup_depth(levels).alias("depth"),
-            *(F.sum(F.when(kind == 0, F.col(name))).alias(name) for name in sums),
-            *(ids_by_depth(kind_no).alias(name) for kind_no, name in enumerate(distinct)),
-        )
-        .withColumns({name: F.get(name, "depth") for name in distinct})
     )
+    kind, new_from, ids = F.col("_kind"), F.col("_new_from"), F.col("_ids")
+
+    def ids_by_depth(kind_no: int) -> Column:
+        counted = ((kind == kind_no) & (new_from <= depth) for depth in changes)
+        return F.array(*(F.sum(F.when(counts, ids).otherwise(0)) for counts in counted))
+
+    totals = by_depth(
+        finest,
+        levels,
+        **{name: F.sum(F.when(kind == 0, F.col(name))) for name in sums},
+        **{name: ids_by_depth(kind_no) for kind_no, name in enumerate(distinct)},
+    )
+    return totals.withColumns({name: F.get(name, "depth") for name in distinct})

@@ -18,7 +18,7 @@ from courtstar.functions import (
     stacked,
 )
 from courtstar.operators.reshape import union_all
-from courtstar.operators.subtotals import rollup_depth
+from courtstar.operators.subtotals import by_depth
 from courtstar.sources.inputs import numbered_rows
 
 # 2**14 HyperLogLog buckets: at most 16 KB per sketch and a standard error of 0.8%.
@@ -95,7 +95,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
         rows.agg(F.count("*").alias("_rows"), *map(candidates, columns))
         .select("_rows", by_column)
         .select("_rows", "column_name", F.inline("candidates"))
-        .where(F.isnotnull("value_text") & (F.col("count_estimate") > F.col("_rows") * share * 0.75))
+        .where("value_text IS NOT NULL")
+        .where(F.col("count_estimate") > F.col("_rows") * (0.75 * share))
         .drop("_rows")
     )
 
@@ -114,9 +115,6 @@ def monthly_player_sketches(raw: DataFrame) -> DataFrame:
 
 def roll_up_players(monthly: DataFrame) -> DataFrame:
     """Matches and estimated players per year, quarter and month, from the monthly sketches."""
-    figures = {
-        "matches": F.sum("matches"),
-        "players_estimate": F.hll_sketch_estimate(F.hll_union_agg("players")),
-    }
-    totals = monthly.rollup(*_MONTH).agg(*named(depth=rollup_depth(_MONTH), **figures))
-    return totals.select("depth", *_MONTH, *figures)
+    players = F.hll_sketch_estimate(F.hll_union_agg("players", allowDifferentLgConfigK=True))
+    matches = F.zeroifnull(F.sum("matches"))
+    return by_depth(monthly, _MONTH, matches=matches, players_estimate=players)

@@ -63,11 +63,11 @@ def player_conflicts(sources: Sources) -> DataFrame:
         "height": F.col("height").cast("string"),
         "country": "country_name",
     }
-    description = F.struct(*named(**compared))
-    stored = conform_attributes(sources.with_country("player")).select("id", description.alias("db"))
+    values = F.struct(*named(**compared))
+    stored = conform_attributes(sources.with_country("player")).select("id", values.alias("db"))
     # A player has few different descriptions however often they play, so count those first.
     counted = player_mentions(sources.cleaned).groupBy("id", *PLAYER_COLUMNS).count()
-    delivered = conform_attributes(counted).select("id", "count", description.alias("file"))
+    delivered = conform_attributes(counted).select("id", "count", values.alias("file"))
     pairs = [(F.lit(attribute), f"file.{attribute}", f"db.{attribute}") for attribute in compared]
     return (
         look_up(delivered, Lookup(stored, "id", "inner"), spread_by=["file"])

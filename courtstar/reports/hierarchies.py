@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtstar.functions import named, paired_sums, positive, summed
-from courtstar.operators.subtotals import roll_up
+from courtstar.functions import named, paired_sums, positive
+from courtstar.operators.subtotals import by_subset, roll_up, subtotals
 from courtstar.star.appearances import is_win
 from courtstar.star.marts import Mart
 
@@ -27,34 +27,25 @@ def _mean(value: Column | str) -> tuple[Column, Column]:
 def by_date(mart: Mart) -> DataFrame:
     """Facts, players, aces, double faults and duration per year, quarter, month and day."""
     levels = ["year", "quarter", "month", "day"]
-    totals = roll_up(
+    return roll_up(
         mart.facts(*levels, "player_id", "ace", "double_fault", "minutes"),
         levels,
-        sums={
-            "records": F.count("*"),
-            "aces": F.sum("ace"),
-            "double_faults": F.sum("double_fault"),
-        },
-        ratios={"avg_minutes": _mean("minutes")},
         distinct={"players": "player_id"},
+        sums={"aces": "ace", "double_faults": "double_fault"},
+        ratios={"avg_minutes": _mean("minutes")},
     )
-    figures = ["records", "players", "aces", "double_faults", "avg_minutes"]
-    return totals.select("depth", *levels, *figures)
 
 
 def by_place(mart: Mart) -> DataFrame:
     """Facts, editions, players, aces and duration per region, country, city and tournament."""
-    levels = list(_PLACE.values())
     facts = mart.facts(*_PLACE, "tournament_id", "player_id", "ace", "minutes")
-    totals = roll_up(
+    return roll_up(
         facts.withColumnsRenamed(_PLACE),
-        levels,
-        sums={"records": F.count("*"), "aces": F.sum("ace")},
-        ratios={"avg_minutes": _mean("minutes")},
+        list(_PLACE.values()),
         distinct={"tournaments": "tournament_id", "players": "player_id"},
+        sums={"aces": "ace"},
+        ratios={"avg_minutes": _mean("minutes")},
     )
-    figures = ["records", "tournaments", "players", "aces", "avg_minutes"]
-    return totals.select("depth", *levels, *figures)
 
 
 def by_level(mart: Mart) -> DataFrame:
@@ -62,51 +53,39 @@ def by_level(mart: Mart) -> DataFrame:
     levels = ["tournament_level", "tournament_name"]
     counts = dict.fromkeys(count for pair in SERVE_RATES.values() for count in pair)
     rates = {name: paired_sums(*pair) for name, pair in SERVE_RATES.items()}
-    return roll_up(
-        mart.facts(*levels, "rank", *counts),
-        levels,
-        sums={"records": F.count("*")},
-        ratios={"avg_rank": _mean(positive("rank")), **rates},
-    )
+    facts = mart.facts(*levels, "rank", *counts)
+    return roll_up(facts, levels, ratios={"avg_rank": _mean(positive("rank")), **rates})
 
 
 def by_round(mart: Mart) -> DataFrame:
     """Winners' and losers' aces and the longest duration per round and per single match."""
     match = ["round", "tournament_id", "match_num"]
     figures = {
-        "records": F.count("*"),
+        "records": F.count("is_winner"),
         "winner_aces": F.sum(F.when(is_win(), F.col("ace"))),
         "loser_aces": F.sum(F.when(F.col("is_winner") == 0, F.col("ace"))),
         "max_minutes": F.max("minutes"),
     }
-    return (
-        mart.facts(*match, "is_winner", "ace", "minutes")
-        .groupingSets([[], ["round"], match], *match)
-        .agg(*named(depth=2 - F.grouping("round") - F.grouping("match_num"), **figures))
-        .select("depth", *match, *figures)
-    )
+    facts = mart.facts(*match, "is_winner", "ace", "minutes")
+    depth = 2 - F.grouping("round") - F.grouping("match_num")
+    totals = subtotals(facts, [[], ["round"], match], depth=depth, **figures)
+    return totals.select("depth", *match, *figures)
 
 
 def by_surface_and_hands(mart: Mart) -> DataFrame:
     """Win rate and aces for every combination of surface, own hand and opponent's hand.
 
-    ``totalled`` has a bit for each attribute that a row sums over: 4, 2 and 1 in that order.
+    ``totalled`` adds up 4, 2 and 1 for the attributes, in that order, that a row sums over.
     """
     axes = ["surface", "player_hand", "opponent_hand"]
-    sums = {
-        "records": F.count("*"),
-        "wins": F.count_if(is_win()),
-        "aces": F.sum("ace"),
-        "with_aces": F.count("ace"),
-    }
-    ratios = named(
-        win_rate=F.try_divide("wins", "records"), avg_aces=F.try_divide("aces", "with_aces")
+    sums = named(
+        facts=F.count("*"), won=F.count_if(is_win()), aces=F.sum("ace"), with_aces=F.count("ace")
     )
-    return (
-        mart.facts(*axes, "is_winner", "ace")
-        .groupBy(*axes)
-        .agg(*named(**sums))
-        .cube(*axes)
-        .agg(F.grouping_id().cast("int").alias("totalled"), *summed(*sums))
-        .select("totalled", *axes, "records", "wins", *ratios)
+    return by_subset(
+        mart.facts(*axes, "is_winner", "ace").groupBy(*axes).agg(*sums),
+        axes,
+        records=F.zeroifnull(F.sum("facts")),
+        wins=F.zeroifnull(F.sum("won")),
+        win_rate=F.try_divide(F.sum("won"), F.sum("facts")),
+        avg_aces=F.try_divide(F.sum("aces"), F.sum("with_aces")),
     )

@@ -43,10 +43,10 @@ def editions(matches: DataFrame) -> DataFrame:
     One version of each match counts: the file's last, or else the last relational one.
     """
     key = ["tournament_fk", "match_num"]
-    outcome = F.struct(*named(champion_id="winner_fk", runner_up_id="loser_fk", final_score="score"))
+    outcome = {"champion_id": "winner_fk", "runner_up_id": "loser_fk", "final_score": "score"}
     versions = matches.dropna(subset=key).select(
         *(*key, "line_no", "id", "winner_fk", "loser_fk", "minutes"),
-        F.when(is_final(), F.struct("match_num", outcome.alias("outcome"))).alias("final"),
+        F.when(is_final(), F.struct("match_num", *named(**outcome))).alias("final"),
     )
     figures = {
         "matches": F.count_if(F.col("side") == 0),
@@ -58,7 +58,7 @@ def editions(matches: DataFrame) -> DataFrame:
         .select("*", F.posexplode(F.array("winner_fk", "loser_fk")).alias("side", "entrant"))
         .groupBy(F.col("tournament_fk").alias("tournament_id"))
         .agg(*named(**figures, final=F.max("final")))
-        .select("tournament_id", *figures, "final.outcome.*")
+        .select("tournament_id", *figures, *(f"final.{name}" for name in outcome))
     )
 
 

@@ -27,9 +27,9 @@ _DIALECT = {
 _NULL_MARKER = "\x00null\x00"
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace ``folder`` with CSV files, one per partition and each with a header."""
-    rows.write.options(**_DIALECT).csv(folder, mode="overwrite")
+def write_csv(rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
+    """Fill ``folder`` with CSV files, one per partition and each with a header."""
+    rows.write.options(**_DIALECT).csv(folder, mode=mode)
 
 
 def read_csv(

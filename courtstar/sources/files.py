@@ -54,10 +54,10 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
 
     def _file(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._folder}/{name}.json")
+        return SharedPath(self._spark, f"{self.folder}/{name}.json")
 
     def record(self, name: str, **facts: Any) -> None:
         self._file(name).write_text(json.dumps(facts))
@@ -69,5 +69,5 @@ class Journal:
         return json.loads(text) if text else {}
 
     def names(self) -> list[str]:
-        files = SharedPath(self._spark, self._folder).file_names()
+        files = SharedPath(self._spark, self.folder).file_names()
         return sorted(name.removesuffix(".json") for name in files if name.endswith(".json"))

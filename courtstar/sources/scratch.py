@@ -71,7 +71,7 @@ def scratch_folder(spark: SparkSession, label: str = "stage") -> str:
 
 
 def output_path(spark: SparkSession, target: str | None, name: str) -> str:
-    """Where a job stores its output ``name``: in the folder ``target``, or else in scratch space."""
+    """Where a job stores its output ``name``: in ``target``, or else in scratch space."""
     return f"{target or scratch_folder(spark, 'output')}/{name}"
 
 

@@ -13,13 +13,22 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def _files(*more_roots: Path) -> dict[str, Path]:
+    roots = (Path(__file__).parent, *more_roots)
+    return {file.stem: file for root in roots for file in root.glob("*/sql/*.sql")}
+
+
+def spec_names() -> set[str]:
+    """The names of all statements. One that defines a query has that query's name."""
+    return set(_files())
+
+
 def spec_sql(name: str, *more_roots: Path) -> str:
     """One self-contained SELECT over the input tables that computes ``name``.
 
     ``more_roots`` are other packages whose statements build on the ones in this library.
     """
-    roots = (Path(__file__).parent, *more_roots)
-    files = {file.stem: file for root in roots for file in root.glob("*/sql/*.sql")}
+    files = _files(*more_roots)
     steps: dict[str, str] = {}
 
     def add(step: str) -> None:

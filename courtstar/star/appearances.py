@@ -53,7 +53,9 @@ def joined_statistics(sources: Sources, spell: Callable[[str], Column] = F.col)
     ``spell`` is applied to the country's name, once per player instead of once per row.
     """
     dates = sources.table("tournament").select(*named(tournament_fk="id", date="start_date"))
-    match = look_up(sources.table("match"), Lookup(dates, "tournament_fk", "inner"), spread_by=["id"])
+    match = look_up(
+        sources.table("match"), Lookup(dates, "tournament_fk", "inner"), spread_by=["id"]
+    )
     player = sources.with_country("player").select(
         *named(player_fk="id", country_id="country_fk", country_name=spell("country_name"))
     )

@@ -71,11 +71,14 @@ class Design:
     def prepare(self, sources: Sources) -> tuple[DataFrame, Star]:
         """Compute the appearances and the five dimensions side by side, into scratch space."""
 
-        def staged(build: Callable[[Sources], DataFrame]) -> DataFrame:
-            return stage(build(sources)).rows
-
-        builds = [self.appearances, *(partial(self.dimension, name) for name in self.dimensions)]
-        appearances, *dimensions = run_together(sources.spark, *(partial(staged, b) for b in builds))
+        def staged(name: str) -> DataFrame:
+            return stage(self.dimension(name, sources)).rows
+
+        appearances, *dimensions = run_together(
+            sources.spark,
+            lambda: stage(self.appearances(sources)).rows,
+            *(partial(staged, name) for name in self.dimensions),
+        )
         return appearances, dict(zip(self.dimensions, dimensions, strict=True))
 
     def with_keys(
@@ -89,7 +92,8 @@ class Design:
             on = {_KEY_IN_APPEARANCE.get((foreign_key, k), k): k for k in dimension.natural_key}
             offered = attributes[foreign_key] if attributes else {}
             lacking = {flat: column for flat, column in offered.items() if flat not in present}
-            table = dimensions[name].select(*named(**{foreign_key: STAR[name].key}, **on, **lacking))
+            columns = {foreign_key: STAR[name].key, **on, **lacking}
+            table = dimensions[name].select(*named(**columns))
             how = "left" if self.keeps_unmatched else "inner"
             return Lookup(table, list(on), how, dimension.null_safe)
 

@@ -111,6 +111,7 @@ def preview_strict(sources: Sources, rows: int = 5) -> DataFrame:
         ("player", "opponent_player_id", "opponent"),
         ("tournament", "tournament_id", "tournament"),
     ]:
+        names = sources.table(table).select("id", "name").toDF(key, label)
         # The side that is broadcast has at most ``rows`` rows.
-        first = F.broadcast(first).join(sources.table(table).select("id", "name").toDF(key, label), key)
+        first = F.broadcast(first).join(names, key)
     return first.select(FACT_KEY, *_PREVIEW_NAMES.values(), *_PREVIEW_VALUES)

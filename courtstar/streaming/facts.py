@@ -36,8 +36,8 @@ class FactLoad(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         self._add_players(_KNOWN_PLAYERS, self._known)
         appearances = file_appearances(stream).withColumnRenamed(SOURCE_ROW, "line_no")
-        needed = appearances.select("line_no", "is_winner", "player_id", "opponent_player_id", *_VALUES)
-        return needed.writeStream.foreachBatch(self._load)
+        needed = ["line_no", "is_winner", "player_id", "opponent_player_id", *_VALUES]
+        return appearances.select(*needed).writeStream.foreachBatch(self._load)
 
     def result(self) -> DataFrame:
         """The facts with the ids that their keys stand for, and whether the player was new."""

@@ -34,13 +34,19 @@ class RunningTotals(StreamJob):
         """The aggregation, with one row per ``key``. It works on a static table too."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        changed_rows = self.totals(stream).writeStream.outputMode("update")
-        return changed_rows.foreachBatch(lambda rows, batch_no: self.table.upsert(batch_no, rows))
+        return self.totals(stream).writeStream.outputMode("update").foreachBatch(self._publish)
 
     def result(self) -> DataFrame:
         """The current totals."""
         return self.table.read()
 
+    def _publish(self, changed: DataFrame, batch_no: int) -> None:
+        if batch_no in self.table.versions():
+            # A replayed batch is stored already, but Spark saves its state only if it is computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(batch_no, changed)
+
 
 class WeeklyTotals(RunningTotals):
     """Matches, aces and mean duration per surface and week of play, from Monday to Sunday."""
@@ -53,7 +59,11 @@ class WeeklyTotals(RunningTotals):
             raw.withColumn("date", compact_date("tourney_date"))
             .where("date IS NOT NULL")
             .groupBy(*named(week_start=F.trunc("date", "week"), surface=fold("surface")))
-            .agg(*named(matches=F.count("*"), aces=F.sum(aces), avg_minutes=F.avg(positive("minutes"))))
+            .agg(
+                F.count("*").alias("matches"),
+                F.sum(aces).alias("aces"),
+                F.avg(positive("minutes")).alias("avg_minutes"),
+            )
         )
 
 
