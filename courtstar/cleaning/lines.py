@@ -8,15 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtstar.functions import any_of, first_label, label_at, matches_whole, named
+from courtstar.functions import first_label, label_at, matches_whole, named
 from courtstar.functions.csv_lines import (
     ANY_FIELD,
     DECIMAL_NUMBER,
     PLAIN_NUMBER,
+    UNFIT,
     WHOLE_NUMBER,
     field_of,
-    field_text,
     has_fields,
+    parse_fields,
     split_fields,
 )
 from courtstar.operators.reshape import union_all
@@ -51,37 +52,31 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``bad_value`` if a numeric field is no plain number of its type. Only lines that are not
     ``ok`` keep their ``line_text``.
     """
-    line, fields = F.col("line_text"), F.col("fields")
+    line = F.col("line_text")
     typed_layout = [_FIELD_PATTERNS[column.dataType] for column in DELIVERED_MATCH]
-    texts = F.when(has_fields(line, typed_layout), F.transform(split_fields(line), field_text))
-    match = F.struct(*(F.get(fields, no) for no in range(len(typed_layout))))
+    match = F.when(has_fields(line, typed_layout), parse_fields(line, DELIVERED_MATCH))
     status = first_label(
         {
             "skipped": _is_skipped(line),
-            "ok": fields.isNotNull() & ~_overflows(fields, "match"),
+            "ok": F.isnotnull("match") & ~_overflows("match"),
             "bad_value": has_fields(line, [ANY_FIELD] * len(typed_layout)),
         }
     ).otherwise("bad_shape")
     is_ok = F.col("status") == "ok"
     return (
-        lines.withColumn("fields", texts)
-        .withColumn("match", match.try_cast(DELIVERED_MATCH))
+        lines.withColumn("match", match)
         .withColumn("status", status)
         .withColumns({"line_text": F.when(~is_ok, line), "match": F.when(is_ok, F.col("match"))})
         .select(*lines.columns, "status", "match.*")
+        .drop(UNFIT)
     )
 
 
-def _overflows(fields: Column, match: str) -> Column:
-    """Whether a plain number was too large: an integer then casts to null, a double to infinity."""
-    lost_integers = (
-        F.isnull(f"{match}.{column.name}") & F.isnotnull(F.get(fields, no))
-        for no, column in enumerate(DELIVERED_MATCH)
-        if column.dataType in (INT, BIGINT)
-    )
+def _overflows(match: str) -> Column:
+    """Whether a plain number was too large: an integer then fails, and a double is infinite."""
     doubles = F.array(*(f"{match}.{c.name}" for c in DELIVERED_MATCH if c.dataType == DOUBLE))
-    infinite = F.arrays_overlap(doubles, F.lit([math.inf, -math.inf])).eqNullSafe(True)
-    return any_of([*lost_integers, infinite])
+    infinite = F.exists(doubles, lambda value: F.abs(value).eqNullSafe(math.inf))
+    return F.isnotnull(f"{match}.{UNFIT}") | infinite
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtstar.cleaning.lookups import Lookups
-from courtstar.functions import any_of, compact_date, first_label, matches_whole, nan_to_null
+from courtstar.functions import any_of, compact_date, first_label, matches_whole, named, nan_to_null
 from courtstar.operators.lookup import Lookup, look_up
 from courtstar.operators.quantiles import quantile, summarise_frequencies
 from courtstar.operators.reshape import count_values
@@ -99,4 +99,19 @@ def with_reason(raw: DataFrame, lookups: Lookups) -> DataFrame:
 
 def rejects(raw: DataFrame, lookups: Lookups) -> DataFrame:
     """The raw rows that ``clean`` drops, whole, each with its ``reason``."""
-    return with_reason(raw, lookups).where("reason IS NOT NULL")
+    # A plain filter would be pushed down with a copy of all the rules. Over fifty columns, that
+    # makes the generated code too large for the JVM to compile.
+    evaluated_once = with_reason(raw, lookups).withColumn("reason", F.explode(F.array("reason")))
+    return evaluated_once.where("reason IS NOT NULL")
+
+
+def losses(raw: DataFrame, lookups: Lookups) -> DataFrame:
+    """How many raw rows of each season end in each ``outcome``: kept, or a reason to drop them."""
+    season = F.year(compact_date("tourney_date"))
+    season_rows = F.sum("row_count").over(Window.partitionBy("season"))
+    return (
+        with_reason(raw, lookups)
+        .groupBy(*named(season=season, outcome=F.coalesce("reason", F.lit("kept"))))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("share", F.col("row_count") / season_rows)
+    )

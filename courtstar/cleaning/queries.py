@@ -41,6 +41,12 @@ def cleaning_rejects(spark: SparkSession, data_dir: str, target: str | None = No
     return quarantine.rows.select("line_no", "reason")
 
 
+def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each season that cleaning keeps or drops: how it biases trends over time."""
+    raw = read_input(spark, data_dir, "raw_matches")
+    return matches.losses(raw, Lookups.from_folder(spark, data_dir))
+
+
 def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maintenance list of the lookups: used keys that are missing, repeated or incomplete."""
     raw = read_input(spark, data_dir, "raw_matches")

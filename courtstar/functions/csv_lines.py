@@ -1,8 +1,8 @@
 """Strict CSV for lines held in a column.
 
 ``from_csv`` repairs stray quotes and pads short lines without saying so, which is the damage
-that a quarantine has to find. All patterns are possessive, so matching is linear in the length
-of a line.
+that a quarantine has to find. Lines are therefore matched against patterns first. All of these
+are possessive, so matching is linear in the length of a line.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courtstar.functions.text import matches_whole
 
@@ -18,6 +19,8 @@ WHOLE_NUMBER = r"-?[0-9]++"
 DECIMAL_NUMBER = rf"{WHOLE_NUMBER}\.[0-9]++"
 PLAIN_NUMBER = rf"{WHOLE_NUMBER}(?:\.[0-9]++)?+"
 
+UNFIT = "unfit"
+
 _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
 _BARE_CONTENT = r'[^",]*+'
 ANY_FIELD = rf'(?:"{_QUOTED_CONTENT}"|{_BARE_CONTENT})'
@@ -40,6 +43,10 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def field_text(field: Column) -> Column:
-    """The text of a field from ``split_fields``; null if it is empty."""
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+def parse_fields(line: Column, schema: StructType) -> Column:
+    """A well-formed line as a struct. Its extra field ``UNFIT`` is null if all values converted."""
+    # Outside quotes, Spark's parser would stop at a line break and drop a byte order mark.
+    quoted = F.concat(F.lit('"'), F.array_join(split_fields(line), '","'), F.lit('"'))
+    safe = F.when(line.rlike(r"[\r\n\uFEFF]"), quoted).otherwise(line)
+    options = {"escape": '"', "columnNameOfCorruptRecord": UNFIT}
+    return F.from_csv(safe, f"{schema.toDDL()}, {UNFIT} string", options)

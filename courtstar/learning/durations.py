@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from courtstar.functions import fold, named
 from courtstar.learning.features import (
     TRAIN_BEFORE,
-    for_training,
+    as_vector,
     weighted_sum,
     with_features,
     with_period,
 )
+from courtstar.sources.scratch import stage
 
 PLAUSIBLE_MINUTES = (1, 400)
 PLAUSIBLE_SERVICE_POINTS = (1, 1000)
@@ -29,17 +30,21 @@ def predicted_durations(raw: DataFrame, train_before: datetime.date = TRAIN_BEFO
     """Fit minutes per point and surface to the earlier known durations; predict all others.
 
     ``kind`` is ``test`` where the real duration is known and ``fill`` where it is missing or
-    impossible. The fit solves the normal equations and so needs no iterations.
+    impossible.
     """
     won, lost = F.col("w_svpt"), F.col("l_svpt")
     counted = won.between(*PLAUSIBLE_SERVICE_POINTS) & lost.between(*PLAUSIBLE_SERVICE_POINTS)
     points = won + lost
-    by_surface = (F.when(fold("surface") == name, points) for name in SURFACES_WITH_OWN_PACE)
-    matches = with_features(with_period(raw.where(counted), train_before), [points, *by_surface])
+    features = {
+        "points": points,
+        **{name: F.when(F.col("surface") == name, points) for name in SURFACES_WITH_OWN_PACE},
+    }
+    usable = with_period(raw.where(counted), train_before).withColumn("surface", fold("surface"))
+    matches = with_features(usable, features)
 
     is_known = F.col("minutes").between(*PLAUSIBLE_MINUTES).eqNullSafe(True)
     teaches = is_known & F.col("is_early")
-    estimate = _fit(for_training(matches.where(teaches), "minutes"))
+    estimate = _fit(matches.where(teaches), list(features))
     return matches.where(~teaches).select(
         "line_no",
         *named(
@@ -50,8 +55,14 @@ def predicted_durations(raw: DataFrame, train_before: datetime.date = TRAIN_BEFO
     )
 
 
-def _fit(training: DataFrame) -> Column:
-    if training.isEmpty():
-        return weighted_sum([MINUTES_PER_POINT])
-    model = LinearRegression(solver="normal", regParam=1e-6).fit(training)
-    return model.intercept + weighted_sum(model.coefficients.toArray())
+def _fit(matches: DataFrame, features: list[str]) -> Column:
+    """Least squares over the weighted mean of each set of equal features.
+
+    That gives the same line as a fit to the matches themselves, from a few thousand rows.
+    """
+    means = stage(matches.groupBy(*features).agg(*named(label=F.avg("minutes"), n=F.count("*"))))
+    if means.row_count == 0:
+        return F.col("points") * MINUTES_PER_POINT
+    regression = LinearRegression(weightCol="n", solver="normal", regParam=1e-6)
+    model = regression.fit(means.rows.select(as_vector(features), "label", "n"))
+    return model.intercept + weighted_sum(features, model.coefficients.toArray())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -21,18 +21,17 @@ def with_period(raw: DataFrame, train_before: datetime.date) -> DataFrame:
     return raw.where(date.isNotNull()).withColumn("is_early", date < train_before)
 
 
-def with_features(rows: DataFrame, features: Iterable[Column]) -> DataFrame:
-    """Add the array ``features``. Each must be built so that 0 can stand for "unknown"."""
-    known = (F.zeroifnull(finite(feature.cast("double"))) for feature in features)
-    return rows.withColumn("features", F.array(*known))
+def with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+    """Add the features as finite doubles. Each must be built so that 0 can stand for "unknown"."""
+    computed = rows.withColumns({name: value.cast("double") for name, value in features.items()})
+    return computed.withColumns({name: F.zeroifnull(finite(name)) for name in features})
 
 
-def for_training(rows: DataFrame, label: str) -> DataFrame:
-    """Features and label in the form that MLlib's regressions read."""
-    vector = array_to_vector(F.col("features"))
-    return rows.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
+def as_vector(features: Iterable[str]) -> Column:
+    """Feature columns as the vector ``features`` that MLlib reads."""
+    return array_to_vector(F.array(*features)).alias("features")
 
 
-def weighted_sum(weights: Iterable[float]) -> Column:
+def weighted_sum(features: Iterable[str], weights: Iterable[float]) -> Column:
     """A linear model's score. Unlike ``transform``, this stays inside Spark's generated code."""
-    return total(F.get("features", no) * float(weight) for no, weight in enumerate(weights))
+    return total(F.col(name) * float(by) for name, by in zip(features, weights, strict=True))

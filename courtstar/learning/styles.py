@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtstar.functions import label_at, named, summed
-from courtstar.learning.features import with_features
+from courtstar.learning.features import as_vector, with_features
 from courtstar.session import run_together
 from courtstar.sources.scratch import stage
 from courtstar.star.marts import Mart
@@ -47,8 +47,8 @@ def with_style(rates: DataFrame, styles: int = STYLES) -> DataFrame:
     The rates are scaled to equal variance, so that each has the same say.
     """
     players = stage(rates, **{rate: F.stddev_pop(rate) for rate in RATES})
-    scaled = (F.try_divide(rate, F.lit(players.figures[rate])) for rate in RATES)
-    points = with_features(players.rows, scaled)
+    scaled = {f"scaled_{rate}": F.try_divide(rate, F.lit(players.figures[rate])) for rate in RATES}
+    points = with_features(players.rows, scaled).select(*rates.columns, as_vector(scaled))
     # MLlib fails when it is asked for more clusters than there are different points.
     clusters = players.rows.select(*RATES).distinct().limit(styles).count()
     if clusters < 2:

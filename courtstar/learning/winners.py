@@ -8,63 +8,62 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtstar.functions import finite, positive
+from courtstar.functions import named, nan_to_null, positive
 from courtstar.learning.features import (
     TRAIN_BEFORE,
-    for_training,
+    as_vector,
     weighted_sum,
     with_features,
     with_period,
 )
+from courtstar.sources.scratch import stage
 
 # Heights outside this range are mistakes or given in metres.
 PLAUSIBLE_HEIGHT_CM = (140, 230)
 
 
-def _standing(side: str) -> list[Column]:
+def _standing(side: str) -> dict[str, Column]:
     """What is known about one player before the match."""
-    rank, seed = (positive(finite(f"{side}_{name}")) for name in ("rank", "seed"))
+    rank, seed = (positive(nan_to_null(f"{side}_{name}")) for name in ("rank", "seed"))
     height = F.col(f"{side}_ht")
-    return [
-        F.log(rank),
-        F.log1p(finite(f"{side}_rank_points")),
-        rank.isNull().cast("int"),
-        seed.isNull().cast("int"),
-        F.zeroifnull(1 / seed),
-        F.isnull(f"{side}_entry").cast("int"),
-        F.when(height.between(*PLAUSIBLE_HEIGHT_CM), height),
-    ]
+    return {
+        "log_rank": F.log(rank),
+        "log_points": F.log1p(f"{side}_rank_points"),
+        "unranked": rank.isNull().cast("int"),
+        "unseeded": seed.isNull().cast("int"),
+        "top_seeded": F.zeroifnull(1 / seed),
+        "height": F.when(height.between(*PLAUSIBLE_HEIGHT_CM), height),
+    }
 
 
-def pairings(raw: DataFrame, train_before: datetime.date = TRAIN_BEFORE) -> DataFrame:
-    """Each match as ``player_a``, the lower id, against ``player_b``.
+def win_probabilities(raw: DataFrame, train_before: datetime.date = TRAIN_BEFORE) -> DataFrame:
+    """Fit a logistic regression to the earlier matches and score the later ones.
 
-    The ``features`` are a's lead over b. Ordering the players by id keeps the outcome out of
-    them, which the winner and loser columns would give away.
+    A match is seen as ``player_a``, the lower id, against ``player_b``, and the features are a's
+    lead over b. Ordering the players by id keeps the outcome out of them, which the winner and
+    loser columns would give away. Without any earlier match, every chance is even.
     """
     winner, loser = F.col("winner_id"), F.col("loser_id")
-    sign = F.when(winner < loser, 1).otherwise(-1)
-    standings = zip(_standing("winner"), _standing("loser"), strict=True)
-    matches = with_period(raw.where(winner != loser), train_before).withColumns(
-        {
-            "player_a": F.least(winner, loser),
-            "player_b": F.greatest(winner, loser),
-            "a_won": winner < loser,
-        }
+    pairing = {
+        "player_a": F.least(winner, loser),
+        "player_b": F.greatest(winner, loser),
+        "a_won": winner < loser,
+    }
+    won, lost = _standing("winner"), _standing("loser")
+    sign = F.when(pairing["a_won"], 1).otherwise(-1)
+    leads = {name: sign * (won[name] - lost[name]) for name in won}
+    described = with_features(with_period(raw.where(winner != loser), train_before), leads)
+    matches = stage(
+        described.select("line_no", "is_early", *named(**pairing), *leads),
+        earlier=F.count_if("is_early"),
     )
-    return with_features(matches, (sign * (won - lost) for won, lost in standings))
 
-
-def win_probabilities(raw: DataFrame, train_before: datetime.date = TRAIN_BEFORE) -> DataFrame:
-    """Fit a logistic regression to the earlier matches and score the later ones.
-
-    Without any earlier match, every chance is even.
-    """
-    matches = pairings(raw, train_before)
-    training = for_training(matches.where("is_early"), "a_won")
-    # Having the lower id is no advantage, so there is no intercept.
-    regression = LogisticRegression(fitIntercept=False, regParam=1e-3, tol=1e-4)
-    weights = [] if training.isEmpty() else regression.fit(training).coefficients.toArray()
-    chance = 1 / (1 + F.exp(-weighted_sum(weights)))
-    later = matches.where("NOT is_early")
-    return later.select("line_no", "player_a", "player_b", "a_won", chance.alias("a_probability"))
+    chance = F.lit(0.5)
+    if matches.figures["earlier"]:
+        label = F.col("a_won").cast("double").alias("label")
+        training = matches.rows.where("is_early").select(as_vector(leads), label)
+        # Having the lower id is no advantage, so there is no intercept.
+        model = LogisticRegression(fitIntercept=False, regParam=1e-3, tol=1e-4).fit(training)
+        chance = 1 / (1 + F.exp(-weighted_sum(leads, model.coefficients.toArray())))
+    later = matches.rows.where("NOT is_early")
+    return later.select("line_no", *pairing, chance.alias("a_probability"))

@@ -71,6 +71,26 @@ def column_violations(rows: DataFrame, rules: TableRules) -> DataFrame:
     return suspects.select(rules.key, findings).where("broken").drop("broken")
 
 
+def broken_rules(tables: Mapping[str, DataFrame], model: Model) -> DataFrame:
+    """How many rows of each table a database with the model's column rules would refuse.
+
+    One row per ``table_name``, ``column_name`` and broken ``rule``: ``required``, ``too_long`` or
+    ``unique``. Of the rows that share a value which must be unique, all but one are refused.
+    """
+
+    def refusals(name: str) -> Iterator[DataFrame]:
+        rows, rules = tables[name], model[name]
+        yield column_violations(rows, rules).withColumn("refused", F.lit(1))
+        for column in (rules.key, *rules.unique):
+            surplus = F.col("occurrences") - 1
+            figures = named(column_name=F.lit(column), rule=F.lit("unique"), refused=surplus)
+            yield repeated_keys(rows, [column]).select(*figures)
+
+    found = (r.withColumn("table_name", F.lit(name)) for name in tables for r in refusals(name))
+    per_rule = union_all(found).groupBy("table_name", "column_name", "rule")
+    return per_rule.agg(F.sum("refused").alias("refused_rows"))
+
+
 def summarise_tables(tables: Mapping[str, DataFrame], model: Model) -> DataFrame:
     """One row of control figures per table. Only the figures that get selected are computed."""
 

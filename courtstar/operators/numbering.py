@@ -16,7 +16,7 @@ from courtstar.functions import ColumnOrName
 from courtstar.sources.scratch import stage
 
 # A table with no more rows than this is small enough for any one task to sort.
-ONE_TASK_ROWS = 500_000
+ONE_TASK_ROWS = 100_000
 
 
 def position() -> Column:
@@ -49,8 +49,8 @@ def number_rows(
 def with_running_total(
     rows: DataFrame,
     group: Sequence[str],
-    order: Sequence[ColumnOrName],
-    weight: ColumnOrName,
+    order: Sequence[str],
+    weight: str,
     one_task_rows: int = ONE_TASK_ROWS,
 ) -> DataFrame:
     """Add the sum of ``weight`` in the row's group: up to the row, and over the whole group.
@@ -86,8 +86,6 @@ def with_running_total(
     )
 
 
-def _running_sum(
-    weight: ColumnOrName, group: Sequence[str], order: Sequence[ColumnOrName]
-) -> Column:
+def _running_sum(weight: str, group: Sequence[str], order: Sequence[str]) -> Column:
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum(weight).over(so_far)

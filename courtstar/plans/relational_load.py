@@ -35,17 +35,14 @@ def load_relational(
     enforces foreign keys accepts every step. Countries without a usable reply and tournaments
     whose matches disagree are logged, and listed in the folder ``findings`` if one is given.
     """
-    builds = {
-        "country": lambda: tables.countries(cleaned, replies),
-        "tournament": lambda: tables.tournaments(cleaned, target.read("country")),
-        "player": lambda: tables.players(cleaned, target.read("country")),
-        "match": lambda: tables.matches(cleaned),
-        "player_match_stats": lambda: tables.player_stats(cleaned),
-    }
     spark = cleaned.sparkSession
 
     def load(name: str) -> None:
-        log.info("%s: %d rows inserted", name, target.write(name, builds[name]()))
+        if name == "country":
+            rows = tables.countries(cleaned, replies)
+        else:
+            rows = tables.dependent_table(name, cleaned, target.read("country"))
+        log.info("%s: %d rows inserted", name, target.write(name, rows))
 
     def load_all() -> None:
         for names in generations(RELATIONAL):

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtstar.functions import compact_date, count_true, finite, label_at, named, nan_to_null
-from courtstar.operators.numbering import with_running_total
+from courtstar.operators.numbering import number_rows
 from courtstar.operators.quantiles import quantile, summarise_frequencies
 from courtstar.operators.reshape import count_values, union_all
 from courtstar.schemas import STRING, WIDE_SERVE_COLUMNS
 from courtstar.sources.inputs import numbered_rows
+from courtstar.sources.scratch import stage
 
 # A value is held in the one of these columns that suits its type.
 _SLOTS = {"value_whole": "bigint", "value_number": "double", "value_text": "string"}
@@ -72,13 +74,18 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def value_counts(rows: DataFrame) -> DataFrame:
-    """The whole frequency table of every column, numbered from the most frequent value."""
-    counted = _frequencies(rows).where("NOT missing")
-    ranked = with_running_total(counted, ["column_no"], [F.desc("count"), *_SLOTS], F.lit(1))
-    return ranked.select(
+    """The whole frequency table of every column, numbered from the most frequent value.
+
+    An id column has as many values as the table has rows, too many for a window per column. All
+    values are numbered in one go instead, and those of the earlier columns are subtracted.
+    """
+    counted = stage(_frequencies(rows).where("NOT missing")).rows
+    sizes = dict(counted.groupBy("column_no").count().collect())
+    earlier = list(accumulate((sizes.get(no, 0) for no in range(len(rows.columns))), initial=0))
+    return number_rows(counted, "number", ["column_no", F.desc("count"), *_SLOTS]).select(
         *named(
             column_name=label_at("column_no", rows.columns),
-            position="running_total",
+            position=F.col("number") - label_at("column_no", earlier),
             value_text=F.coalesce("value_text", F.col("value_whole").cast(STRING)),
             value_number="value_number",
             row_count="count",

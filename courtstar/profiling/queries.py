@@ -14,6 +14,11 @@ def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "raw_matches").drop("line_no")
 
 
+def preview_raw_matches(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """The first lines of the raw file, for a first look at it."""
+    return read_input(spark, data_dir, "raw_matches").orderBy("line_no").limit(rows)
+
+
 def profile_raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape of the raw file: each column's type, missing values and distinct values."""
     return exact.profile_columns(_delivered(spark, data_dir))

@@ -19,7 +19,6 @@ from courtstar.functions import (
 )
 from courtstar.operators.reshape import union_all
 from courtstar.operators.subtotals import by_depth
-from courtstar.sources.inputs import numbered_rows
 
 # 2**14 HyperLogLog buckets: at most 16 KB per sketch and a standard error of 0.8%.
 _LOG_BUCKETS = 14
@@ -28,6 +27,9 @@ _QUANTILE_ACCURACY = 2_000
 # A frequent-items sketch that tracks k values miscounts by at most 3.5/k of the rows.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# A columnar file costs the same in several narrow scans, and their code compiles far sooner.
+_COLUMNS_PER_SCAN = 10
+
 _MONTH = ("year", "quarter", "month")
 
 
@@ -40,20 +42,18 @@ def estimate_distinct(rows: DataFrame) -> DataFrame:
         return F.when(F.isnotnull(value), F.xxhash64(name))
 
     positional = rows.toDF(*map(str, range(len(rows.columns))))
-    hashes = F.array(*(hashed(name, kind) for name, kind in positional.dtypes))
-    cells = positional.select(F.posexplode(hashes).alias("column_no", "hash"))
-    return (
-        union_all([cells, numbered_rows(rows.sparkSession, "column_no", len(rows.columns))])
-        .groupBy("column_no")
-        .agg(
-            *named(
-                column_name=label_at("column_no", rows.columns),
-                value_count=F.count("hash"),
-                distinct_estimate=F.hll_sketch_estimate(F.hll_sketch_agg("hash", _LOG_BUCKETS)),
-            )
-        )
-        .drop("column_no")
-    )
+
+    def sketch(columns: Sequence[tuple[str, str]]) -> DataFrame:
+        hashes = positional.select(*(hashed(name, kind).alias(name) for name, kind in columns))
+        figures = [
+            (F.lit(rows.columns[int(name)]), F.count(name), F.hll_sketch_agg(name, _LOG_BUCKETS))
+            for name in hashes.columns
+        ]
+        return hashes.select(stacked(["column_name", "value_count", "sketch"], figures))
+
+    starts = range(0, len(rows.columns), _COLUMNS_PER_SCAN)
+    sketches = union_all(sketch(positional.dtypes[no : no + _COLUMNS_PER_SCAN]) for no in starts)
+    return sketches.withColumn("distinct_estimate", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 
 def estimate_quantiles(

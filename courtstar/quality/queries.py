@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from courtstar.models import FACT, RAW_FILE, RELATIONAL
-from courtstar.operators.constraints import audit_foreign_keys, column_violations
-from courtstar.quality.raw import duplicate_groups, serve_contradictions
-from courtstar.quality.sources import grain_violations, key_violations, player_conflicts
+from courtstar.models import FACT, RAW_FILE, RELATIONAL, STAR
+from courtstar.operators.constraints import audit_foreign_keys, broken_rules, column_violations
+from courtstar.quality.raw import duplicate_groups, score_contradictions, serve_contradictions
+from courtstar.quality.sources import (
+    grain_violations,
+    key_violations,
+    player_conflicts,
+    surplus_matches,
+)
 from courtstar.quality.star import fact_count_reconciliation, key_audit, split_members
+from courtstar.relational.tables import countries, dependent_table
+from courtstar.session import run_together
 from courtstar.sources.inputs import RELATIONAL_INPUTS, read_input
+from courtstar.sources.scratch import stage
 from courtstar.star import members
 from courtstar.star.designs import CONFORMED
 from courtstar.star.sources import Sources
@@ -30,6 +40,11 @@ def check_serve_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve_contradictions(read_input(spark, data_dir, "raw_matches"))
 
 
+def check_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw matches whose score does not show their winner winning in the stated format."""
+    return score_contradictions(read_input(spark, data_dir, "raw_matches"))
+
+
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values of either source that break a uniqueness rule."""
     return key_violations(Sources.from_folder(spark, data_dir))
@@ -42,6 +57,18 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.replace(RELATIONAL_INPUTS, subset=["child_table", "parent_table"])
 
 
+def check_relational_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that a database would refuse when the cleaned file is normalised into it."""
+    cleaned = read_input(spark, data_dir, "processed_matches")
+    country = stage(countries(cleaned, read_input(spark, data_dir, "country_replies"))).rows
+
+    def staged(name: str) -> tuple[str, DataFrame]:
+        return name, stage(dependent_table(name, cleaned, country)).rows
+
+    others = (partial(staged, name) for name in RELATIONAL if name != "country")
+    return broken_rules(dict(run_together(spark, *others), country=country), RELATIONAL)
+
+
 def check_match_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relational matches whose statistics rows are not one for each of their two players."""
     return grain_violations(
@@ -60,6 +87,16 @@ def check_star_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_audit({**dimensions, FACT: CONFORMED.with_keys(appearances, dimensions)})
 
 
+def check_dimension_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension rows that a database with the star's length and key rules would refuse."""
+    return broken_rules(CONFORMED.all_dimensions(Sources.from_folder(spark, data_dir)), STAR)
+
+
+def double_counted_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tournament, the matches that the sources hold more than once and the star counts so."""
+    return surplus_matches(Sources.from_folder(spark, data_dir))
+
+
 def reconcile_fact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each tournament, whether its matches give two facts each."""
     return fact_count_reconciliation(Sources.from_folder(spark, data_dir))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtstar.functions import named, nan_to_null, stacked
+from courtstar.cleaning.scores import sets_of
+from courtstar.functions import first_label, named, nan_to_null, stacked
 from courtstar.schemas import SERVE_MEASURES
 from courtstar.sides import by_side
 
@@ -47,3 +48,27 @@ def serve_contradictions(raw: DataFrame) -> DataFrame:
         .where("broken")
         .drop("broken")
     )
+
+
+def score_contradictions(raw: DataFrame) -> DataFrame:
+    """Matches played to the end whose sets do not add up to a win, with the ``problem``.
+
+    It is ``unfinished_set``, or ``loser_ahead`` if the sides seem swapped, or else ``set_count``
+    if the winner has not exactly the sets that ``best_of`` asks for.
+    """
+    lead = F.col("winner_games") - F.col("loser_games")
+    sets_won, sets_lost = F.count_if(lead > 0), F.count_if(lead < 0)
+    problem = first_label(
+        {
+            "unfinished_set": ~F.bool_and("finished"),
+            "loser_ahead": sets_lost > sets_won,
+            "set_count": 2 * sets_won - 1 != F.col("best_of"),
+        }
+    )
+    return (
+        sets_of(raw, "line_no", "best_of")
+        .where("NOT stopped_early")
+        .groupBy("line_no", "best_of")
+        .agg(*named(sets_won=sets_won, sets_lost=sets_lost, problem=problem))
+        .where("problem IS NOT NULL")
+    )

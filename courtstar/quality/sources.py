@@ -76,3 +76,26 @@ def player_conflicts(sources: Sources) -> DataFrame:
         .groupBy(F.col("id").alias("player_id"), "attribute", "file_value", "db_value")
         .agg(F.sum("count").alias("appearances"))
     )
+
+
+def surplus_matches(sources: Sources) -> DataFrame:
+    """Tournaments with matches that are recorded several times, within a source or in both.
+
+    The star keeps every record, so ``surplus_rows`` is how far it overstates the matches.
+    """
+    stored, delivered = F.col("stored"), F.col("delivered")
+    return (
+        sources.matches()
+        .dropna(subset=["tournament_fk", "match_num"])
+        .groupBy(F.col("tournament_fk").alias("tournament_id"), "match_num")
+        .agg(*named(stored=F.count("id"), delivered=F.count("line_no")))
+        .groupBy("tournament_id")
+        .agg(
+            *named(
+                matches=F.count("*"),
+                in_both_sources=F.count_if((stored > 0) & (delivered > 0)),
+                surplus_rows=F.sum(stored + delivered - 1),
+            )
+        )
+        .where("surplus_rows > 0")
+    )

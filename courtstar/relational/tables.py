@@ -132,3 +132,11 @@ def player_stats(cleaned: DataFrame) -> DataFrame:
         .withColumnRenamed("player_id", "player_fk")
         .select(*schemas.PLAYER_MATCH_STATS.names)
     )
+
+
+def dependent_table(name: str, cleaned: DataFrame, country: DataFrame) -> DataFrame:
+    """Any table of the relational model other than ``country``, which must be built first."""
+    with_country = {"tournament": tournaments, "player": players}
+    if name in with_country:
+        return with_country[name](cleaned, country)
+    return {"match": matches, "player_match_stats": player_stats}[name](cleaned)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_SETTINGS = {
     # Hash instead of sort where a join's smaller side turns out to fit a task's memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a longer method, and fifty columns soon make one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording call sites triples the time it takes to build a plan over fifty columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

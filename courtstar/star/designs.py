@@ -68,18 +68,22 @@ class Design:
         dimension = self.dimensions[name]
         return number_rows(dimension.members(sources), STAR[name].key, dimension.natural_key)
 
-    def prepare(self, sources: Sources) -> tuple[DataFrame, Star]:
-        """Compute the appearances and the five dimensions side by side, into scratch space."""
+    def all_dimensions(self, sources: Sources) -> Star:
+        """Compute the five dimensions side by side, into scratch space."""
+
+        def staged(name: str) -> tuple[str, DataFrame]:
+            return name, stage(self.dimension(name, sources)).rows
 
-        def staged(name: str) -> DataFrame:
-            return stage(self.dimension(name, sources)).rows
+        return dict(run_together(sources.spark, *(partial(staged, n) for n in self.dimensions)))
 
-        appearances, *dimensions = run_together(
+    def prepare(self, sources: Sources) -> tuple[DataFrame, Star]:
+        """The appearances and the dimensions that ``fact`` needs, each computed once."""
+        appearances, dimensions = run_together(
             sources.spark,
             lambda: stage(self.appearances(sources)).rows,
-            *(partial(staged, name) for name in self.dimensions),
+            lambda: self.all_dimensions(sources),
         )
-        return appearances, dict(zip(self.dimensions, dimensions, strict=True))
+        return appearances, dimensions
 
     def with_keys(
         self, appearances: DataFrame, dimensions: Star, attributes: Attributes | None = None
@@ -90,7 +94,7 @@ class Design:
         def lookup(foreign_key: str, name: str) -> Lookup:
             dimension = self.dimensions[name]
             on = {_KEY_IN_APPEARANCE.get((foreign_key, k), k): k for k in dimension.natural_key}
-            offered = attributes[foreign_key] if attributes else {}
+            offered = (attributes or {}).get(foreign_key, {})
             lacking = {flat: column for flat, column in offered.items() if flat not in present}
             columns = {foreign_key: STAR[name].key, **on, **lacking}
             table = dimensions[name].select(*named(**columns))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtstar.functions import date_parts, named
 from courtstar.models import FACT, STAR
-from courtstar.operators.lookup import Lookup, look_up
+from courtstar.operators.lookup import Lookup, fits_broadcast, look_up
 from courtstar.operators.numbering import number_rows, position
 from courtstar.star.appearances import MEASURES, SOURCE_ROW
 from courtstar.star.designs import (
@@ -62,10 +62,11 @@ _PREVIEW_VALUES = (
 
 def flatten(star: Star, columns: Sequence[str]) -> DataFrame:
     """One row per fact with these flat columns. Only the dimensions they need are joined."""
+    lacking = set(columns).difference(star[FACT].columns)
     lookups = []
     for foreign_key, dimension in FOREIGN_KEYS.items():
         offered = {**ATTRIBUTES[foreign_key], **NATURAL_KEYS[foreign_key]}
-        if wanted := {flat: name for flat, name in offered.items() if flat in columns}:
+        if wanted := {flat: name for flat, name in offered.items() if flat in lacking}:
             table = star[dimension].select(*named(**{foreign_key: STAR[dimension].key}, **wanted))
             lookups.append(Lookup(table, foreign_key))
     flat = look_up(star[FACT], *lookups, spread_by=[FACT_KEY])
@@ -82,11 +83,19 @@ def extract(star: Star) -> DataFrame:
 def extract_from_sources(sources: Sources) -> DataFrame:
     """The ``extract`` of the conformed star, without storing its fact table first.
 
-    Keys and attributes are fetched by the same joins, and the sort that numbers the records also
-    orders them. That halves the joins and sorts.
+    The sort that numbers the records also orders them. A large dimension is joined only once,
+    for its key and its attributes together. The attributes of a small one are broadcast after
+    the sort, which keeps the order and spares the sort their width.
     """
-    flat = CONFORMED.with_keys(*CONFORMED.prepare(sources), ATTRIBUTES)
-    return number_rows(flat, "record_id", CONFORMED.fact_order, keep=_EXTRACT_VALUES)
+    appearances, dimensions = CONFORMED.prepare(sources)
+    early = {
+        key: attributes
+        for key, attributes in ATTRIBUTES.items()
+        if not fits_broadcast(dimensions[FOREIGN_KEYS[key]])
+    }
+    keyed = CONFORMED.with_keys(appearances, dimensions, early)
+    numbered = number_rows(keyed, FACT_KEY, CONFORMED.fact_order)
+    return flatten({**dimensions, FACT: numbered}, ["record_id", *_EXTRACT_VALUES])
 
 
 def preview(star: Star, rows: int = 5) -> DataFrame:

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtstar.operators.lookup import fits_broadcast
+
 
 def stored_for(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``history``, one per ``key``, whose key occurs in ``batch``.
+    """A part of ``history`` that includes every row whose ``key`` occurs in ``batch``.
 
     Ids mostly rise with time, so the batch's range of keys lets Parquet skip most old files.
-    What is left is filtered by the batch's keys, and is not shuffled if those are few.
+    A small batch also filters what is left by its keys, so that history is never shuffled.
     """
     lowest, highest = batch.select(F.min(key), F.max(key)).first()
     in_range = history.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    return in_range.join(batch.select(key).distinct(), key, "left_semi")
+    if not fits_broadcast(batch):
+        return in_range
+    return in_range.join(F.broadcast(batch.select(key)), key, "left_semi")

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from courtstar.cleaning.lookups import Lookups
 from courtstar.cleaning.matches import clean
-from courtstar.functions import summed
+from courtstar.functions import named
+from courtstar.operators.lookup import Lookup, look_up, with_known_size
 from courtstar.schemas import CLEANED_MATCHES, RAW_MATCHES
 from courtstar.sources.batches import KeyedTable
 from courtstar.streaming.jobs import StreamJob
@@ -43,9 +44,18 @@ class MatchCleaning(StreamJob):
 
 
 def _latest_versions(rows: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct(*RAW_MATCHES.names), "line_no").alias("latest")
-    per_match = rows.groupBy(*RAW_MATCH_KEY).agg(latest, *summed("deliveries"))
-    return per_match.select("latest.*", "deliveries")
+    """Drop the rows that a higher ``line_no``, which is unique, supersedes.
+
+    Few matches come twice. They are found from the key columns alone, so that the wide rows are
+    only filtered and not aggregated.
+    """
+    figures = named(versions=F.count("*"), last_line=F.max("line_no"), total=F.sum("deliveries"))
+    repeated = with_known_size(rows.groupBy(*RAW_MATCH_KEY).agg(*figures).where("versions > 1"))
+    return (
+        look_up(rows, Lookup(repeated, RAW_MATCH_KEY), spread_by=["line_no"])
+        .where("last_line IS NULL OR line_no = last_line")
+        .select(*RAW_MATCHES.names, F.coalesce("total", "deliveries").alias("deliveries"))
+    )
 
 
 class LatestMatches(StreamJob):
