@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from courtstar import schemas
 from courtstar.functions import first_label, fold, named, stacked
 from courtstar.operators.constraints import repeated_keys
+from courtstar.operators.lookup import with_known_size
 from courtstar.operators.reshape import union_all
 from courtstar.operators.spelling import nearest_spelling
 from courtstar.sources.csv_files import read_csv
@@ -86,7 +87,7 @@ def lookup_problems(matches: DataFrame, lookups: Lookups) -> DataFrame:
 
 def suggest_spellings(matches: DataFrame, places: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each tournament name that ``places`` lacks, the closest listed name, if one is near."""
-    unlisted = (
+    unlisted = with_known_size(
         matches.where("tourney_name IS NOT NULL")
         .groupBy("tourney_name")
         .agg(F.count("*").alias("row_count"))

@@ -12,7 +12,7 @@ from courtstar.operators.lookup import Lookup, look_up, with_known_size
 from courtstar.sources.scratch import Relay, stage
 
 # A graph with no more edges than this is searched inside one row.
-IN_ROW_EDGES = 2_048
+IN_ROW_EDGES = 8_192
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -89,6 +89,8 @@ def look_up(
     small, large = [], []
     for lookup in lookups:
         (small if fits_broadcast(lookup.table) else large).append(lookup)
+    # A key is often not needed once it is looked up, so the widest is shuffled least this way.
+    large.sort(key=lambda lookup: len(lookup.keys), reverse=True)
 
     hot_keys = _find_hot_keys(rows if like is None else like, [lookup.keys for lookup in large])
     for lookup, hot in zip(large, hot_keys, strict=True):
@@ -115,7 +117,7 @@ class RepeatedLookup:
     def __enter__(self) -> RepeatedLookup:
         return self
 
-    def __exit__(self, *exception: object) -> None:
+    def __exit__(self, *_: object) -> None:
         if self._placed is not None:
             self._placed.unpersist()
 

@@ -12,7 +12,7 @@ from courtstar.operators.constraints import IntegrityError
 from courtstar.plans.preprocess import SPLIT_SEED, preprocess, read_cleaned_file
 from courtstar.plans.relational_load import load_relational
 from courtstar.plans.star_load import load_star
-from courtstar.sources.scratch import write_parquet
+from courtstar.sources.scratch import scratch_scope, write_parquet
 from courtstar.sources.stores import Warehouse
 from courtstar.star.appearances import is_win
 from courtstar.star.designs import Star
@@ -33,8 +33,9 @@ def build_warehouse(
     warehouse = Warehouse(spark, f"{target}/star")
 
     shares = preprocess(raw, lookups, f"{target}/cleaned", seed)
-    large_share = read_cleaned_file(spark, shares.share_80)
-    load_relational(large_share, replies, relational, f"{target}/findings")
+    with scratch_scope():
+        large_share = read_cleaned_file(spark, shares.share_80)
+        load_relational(large_share, replies, relational, f"{target}/findings")
     loaded = load_star(spark, relational, shares.share_20, warehouse)
 
     facts = dict(loaded.select("table_name", "row_count").collect())[FACT]

@@ -15,7 +15,7 @@ from courtstar.operators.split import mark_random_share
 from courtstar.schemas import CLEANED_MATCHES, RAW_MATCHES
 from courtstar.session import run_together
 from courtstar.sources.csv_files import read_csv, write_csv
-from courtstar.sources.scratch import stage
+from courtstar.sources.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +54,7 @@ def with_share(matches: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return marked.withColumn("share", F.when(F.col("share"), 20).otherwise(80))
 
 
+@scratch_scope()
 def preprocess(
     raw: DataFrame, lookups: Lookups, target: str, seed: int = SPLIT_SEED
 ) -> Preprocessed:
@@ -86,6 +87,7 @@ def preprocess(
     return Preprocessed(raw_rows, cleaned.row_count, duplicates, share_80, share_20)
 
 
+@scratch_scope()
 def preprocess_files(
     spark: SparkSession, raw_csv: str, places_csv: str, codes_csv: str, target: str
 ) -> Preprocessed:

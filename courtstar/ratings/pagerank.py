@@ -25,21 +25,21 @@ def prestige(matches: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """
     results = stage(count_results(matches)).rows
     players = stage(records(results))
-    even_share = 1 / max(players.row_count, 1)
 
     score = F.col("score")
     passed_on = DAMPING * F.zeroifnull(F.sum(F.when(F.col("losses") > 0, score)))
     per_loss = named(loser_fk="player_id", share=F.try_divide(DAMPING * score, "losses"))
     inflow = named(player_id="winner_fk", score=F.col("share") * F.col("times"))
     totals = summed("wins", "losses", "score")
-    unscored = players.rows.withColumn("score", F.lit(0.0))
+
+    def spread_evenly(amount: float) -> DataFrame:
+        return players.rows.withColumn("score", F.lit(amount / max(players.row_count, 1)))
 
     relay = Relay(matches.sparkSession)
-    state = relay.advance(unscored.withColumn("score", score + even_share), passed_on=passed_on)
+    state = relay.advance(spread_evenly(1), passed_on=passed_on)
     with RepeatedLookup(results, "loser_fk") as losses:
         for _ in range(iterations):
             received = losses.join(state.rows.select(*per_loss)).select(*inflow)
-            spread = (1 - state.figures["passed_on"]) * even_share
-            scores = union_all([unscored, received]).groupBy("player_id").agg(*totals)
-            state = relay.advance(scores.withColumn("score", score + spread), passed_on=passed_on)
+            income = union_all([spread_evenly(1 - state.figures["passed_on"]), received])
+            state = relay.advance(income.groupBy("player_id").agg(*totals), passed_on=passed_on)
     return state.rows

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -48,8 +49,9 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs at once and return their results in the order given.
 
     Small jobs then fill the cores that the tail of a large one leaves idle. The steps inherit
-    the caller's job group. If any fails, the first failure is raised once all have ended.
+    the caller's job group and context. The first failure is raised once all steps have ended.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
     return [future.result() for future in futures]

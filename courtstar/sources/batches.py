@@ -32,6 +32,7 @@ class BatchTable:
         self.folder = folder
         self._partition_by = partition_by
         self._journal = Journal(spark, f"{folder}/_batches")
+        self._notes: dict[int, dict[str, Any]] = {}
 
     def __contains__(self, batch_no: int) -> bool:
         return bool(self.notes(batch_no))
@@ -42,8 +43,10 @@ class BatchTable:
         return [batch_no for batch_no in finished if before is None or batch_no < before]
 
     def notes(self, batch_no: int) -> dict[str, Any]:
-        """What was recorded with a batch, including its number of ``rows``."""
-        return self._journal.get(str(batch_no))
+        """What was recorded with a batch, including its number of ``rows``. It never changes."""
+        if not self._notes.get(batch_no):
+            self._notes[batch_no] = self._journal.get(str(batch_no))
+        return self._notes[batch_no]
 
     def row_count(self) -> int:
         """The rows of all finished batches, taken from the journal."""

@@ -19,13 +19,6 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the JVM ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
-
     def file_names(self) -> list[str]:
         """Names of the non-empty files in this folder."""
         entries = self._files.listStatus(self._path) if self.exists() else []
@@ -46,6 +39,21 @@ class SharedPath:
             stream.close()
 
 
+class TemporaryFolder(SharedPath):
+    """A folder that is made here, and so must be new. It is removed at the latest on exit."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+
 class Journal:
     """Named facts that must outlive a run, such as which tables are finished.
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 import itertools
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -19,10 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtstar.functions import named
-from courtstar.sources.files import SharedPath
+from courtstar.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("scratch_removals", default=None)
+
 
 @dataclass(frozen=True)
 class Written:
@@ -63,11 +67,25 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that are made within this block or function when it ends.
+
+    It is for work whose results are stored elsewhere. Nothing that reads those folders may
+    outlive it.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 def scratch_folder(spark: SparkSession, label: str = "stage") -> str:
-    """Make a new shared folder. It lasts until the application ends."""
-    folder = f"{_shared_root(spark).rstrip('/')}/courtstar-{label}-{uuid.uuid4().hex}"
-    SharedPath(spark, folder).make_temporary_folder()
-    return folder
+    """Make a new shared folder. It lasts until its ``scratch_scope`` or the application ends."""
+    path = f"{_shared_root(spark).rstrip('/')}/courtstar-{label}-{uuid.uuid4().hex}"
+    folder = TemporaryFolder(spark, path)
+    if removals := _removals.get():
+        removals.callback(folder.remove)
+    return path
 
 
 def output_path(spark: SparkSession, target: str | None, name: str) -> str:

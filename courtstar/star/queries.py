@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from courtstar.models import FACT
 from courtstar.sources.inputs import read_input
-from courtstar.sources.scratch import output_path, write_parquet
+from courtstar.sources.scratch import output_path, scratch_scope, write_parquet
 from courtstar.star.appearances import SOURCE_ROW, file_appearances, relational_appearances
 from courtstar.star.designs import CONFORMED, FOREIGN_KEYS, STRICT
 from courtstar.star.extract import extract_from_sources, preview_strict
@@ -60,9 +60,11 @@ def fact_rows_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_player_match(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the fact table of both sources, and log how many rows miss each dimension."""
-    fact = CONFORMED.fact(*CONFORMED.prepare(Sources.from_folder(spark, data_dir)))
+    path = output_path(spark, target, FACT)
     misses = {f"without_{key}": F.count_if(F.isnull(key)) for key in FOREIGN_KEYS}
-    written = write_parquet(fact, output_path(spark, target, FACT), **misses)
+    with scratch_scope():
+        fact = CONFORMED.fact(*CONFORMED.prepare(Sources.from_folder(spark, data_dir)))
+        written = write_parquet(fact, path, **misses)
     log.info("%s: %s", FACT, written.figures)
     return written.rows
 
@@ -79,5 +81,6 @@ def star_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bi_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the 44-column dashboard extract in record order."""
-    flat = extract_from_sources(Sources.from_folder(spark, data_dir))
-    return write_parquet(flat, output_path(spark, target, "extract")).rows
+    path = output_path(spark, target, "extract")
+    with scratch_scope():
+        return write_parquet(extract_from_sources(Sources.from_folder(spark, data_dir)), path).rows

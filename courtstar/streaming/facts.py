@@ -11,6 +11,7 @@ from courtstar.operators.lookup import Lookup, look_up
 from courtstar.operators.numbering import number_rows
 from courtstar.sources.batches import BATCH_NO, BatchTable
 from courtstar.star.appearances import SOURCE_ROW, file_appearances
+from courtstar.streaming.history import stored_for
 from courtstar.streaming.jobs import StreamJob
 
 _ROLES = ("player", "opponent_player")
@@ -52,11 +53,12 @@ class FactLoad(StreamJob):
         return described.select(*_KEYS, "player_id", "opponent_player_id", "new_player", *_VALUES)
 
     def _load(self, appearances: DataFrame, batch_no: int) -> None:
-        stored = self.dimension.read(self.dimension.batches(before=batch_no + 1))
+        earlier = self.dimension.read(self.dimension.batches(before=batch_no + 1))
+        stored = stored_for(earlier, appearances, "player_id")
         unknown = appearances.select("player_id").distinct().join(stored, "player_id", "left_anti")
         self._add_players(batch_no + 1, unknown)
 
-        players = self.dimension.read()
+        players = stored.unionByName(self.dimension.read([batch_no + 1]))
         lookups = (Lookup(_in_role(players, role), f"{role}_id") for role in _ROLES)
         keyed = look_up(appearances, *lookups, spread_by=["line_no"])
         self.facts.append(batch_no, keyed.select(*_KEYS, *_VALUES))

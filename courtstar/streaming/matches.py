@@ -14,6 +14,7 @@ from courtstar.functions import named
 from courtstar.operators.lookup import Lookup, look_up, with_known_size
 from courtstar.schemas import CLEANED_MATCHES, RAW_MATCHES
 from courtstar.sources.batches import KeyedTable
+from courtstar.sources.scratch import scratch_scope
 from courtstar.streaming.jobs import StreamJob
 
 RAW_MATCH_KEY = ["tourney_id", "match_num"]
@@ -73,5 +74,6 @@ class LatestMatches(StreamJob):
         """The current version of every match."""
         return self._table.read()
 
+    @scratch_scope()
     def _load(self, rows: DataFrame, batch_no: int) -> None:
         self._table.upsert(batch_no, _latest_versions(rows))

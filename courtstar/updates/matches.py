@@ -12,11 +12,13 @@ from courtstar.relational.tables import MATCH_COLUMNS, match_rows
 from courtstar.schemas import BIGINT, INT, MATCH
 from courtstar.sources.batches import KeyedTable
 from courtstar.sources.files import SharedPath
+from courtstar.sources.scratch import scratch_scope
 from courtstar.star.sources import Sources
 
 MATCH_KEY = ("tournament_fk", "match_num")
 
 
+@scratch_scope()
 def merge_matches(table: KeyedTable, cleaned: DataFrame) -> DataFrame:
     """Insert the file's new matches and apply its corrections, as the table's next version.
 

@@ -12,11 +12,13 @@ from courtstar.operators.reshape import union_all
 from courtstar.operators.survivors import last_per_key
 from courtstar.relational.tables import PLAYER_COLUMNS, player_mentions
 from courtstar.sources.batches import BatchTable, KeyedTable
+from courtstar.sources.scratch import scratch_scope
 from courtstar.star.appearances import MATCH_INFO
 from courtstar.star.designs import CONFORMED, MATCH_INFO_ORDER, Star
 from courtstar.star.members import conform_attributes
 
 
+@scratch_scope()
 def update_players(dimension: KeyedTable, cleaned: DataFrame, countries: DataFrame) -> DataFrame:
     """Overwrite players with their last description in the file and add the unknown ones.
 

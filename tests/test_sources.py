@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courtstar.session import run_together
 from courtstar.sources.batches import BatchTable, KeyedTable
 from courtstar.sources.csv_files import read_csv, read_csv_inferred, write_csv
-from courtstar.sources.scratch import scratch_folder, stage
+from courtstar.sources.scratch import scratch_folder, scratch_scope, stage
 from courtstar.sources.stores import CatalogWarehouse, Warehouse
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import AWKWARD_TEXT, failing, files_in, frame
@@ -53,6 +54,18 @@ def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert staged.figures == {"row_count": 5, "highest": 4}
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_within_it(spark):
+    def staged():
+        return Path(stage(spark.range(1)).path)
+
+    before = staged()
+    with pytest.raises(OSError, match="made to fail"), scratch_scope():
+        within = [staged(), *run_together(spark, staged)]
+        assert all(path.exists() for path in within)
+        raise OSError("made to fail")
+    assert [path.exists() for path in (before, *within, staged())] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
