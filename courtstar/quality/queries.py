@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtstar.models import FACT, RAW_FILE, RELATIONAL, STAR
 from courtstar.operators.constraints import audit_foreign_keys, broken_rules, column_violations
-from courtstar.quality.raw import duplicate_groups, score_contradictions, serve_contradictions
+from courtstar.quality.raw import duplicate_groups, irregular_scores, serve_contradictions
 from courtstar.quality.sources import (
     grain_violations,
     key_violations,
@@ -41,8 +41,8 @@ def check_serve_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw matches whose score does not show their winner winning in the stated format."""
-    return score_contradictions(read_input(spark, data_dir, "raw_matches"))
+    """Raw matches whose score shows no completed win, and which would distort means per match."""
+    return irregular_scores(read_input(spark, data_dir, "raw_matches"))
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:

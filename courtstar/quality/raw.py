@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtstar.cleaning.scores import sets_of
 from courtstar.functions import first_label, named, nan_to_null, stacked
+from courtstar.operators.reshape import union_all
 from courtstar.schemas import SERVE_MEASURES
 from courtstar.sides import by_side
 
@@ -50,25 +51,28 @@ def serve_contradictions(raw: DataFrame) -> DataFrame:
     )
 
 
-def score_contradictions(raw: DataFrame) -> DataFrame:
-    """Matches played to the end whose sets do not add up to a win, with the ``problem``.
+def irregular_scores(raw: DataFrame) -> DataFrame:
+    """Matches whose score does not show a completed win, with the first ``problem`` that applies.
 
-    It is ``unfinished_set``, or ``loser_ahead`` if the sides seem swapped, or else ``set_count``
-    if the winner has not exactly the sets that ``best_of`` asks for.
+    It is ``no_sets`` for a walkover or a missing score, ``stopped_early``, ``unfinished_set``,
+    ``loser_ahead`` if the sides seem swapped, or ``set_count`` if the winner has not exactly the
+    sets that ``best_of`` asks for.
     """
     lead = F.col("winner_games") - F.col("loser_games")
     sets_won, sets_lost = F.count_if(lead > 0), F.count_if(lead < 0)
     problem = first_label(
         {
+            "no_sets": F.count("set_no") == 0,
+            "stopped_early": F.bool_or("stopped_early"),
             "unfinished_set": ~F.bool_and("finished"),
             "loser_ahead": sets_lost > sets_won,
             "set_count": 2 * sets_won - 1 != F.col("best_of"),
         }
     )
+    match = ["line_no", "best_of"]
     return (
-        sets_of(raw, "line_no", "best_of")
-        .where("NOT stopped_early")
-        .groupBy("line_no", "best_of")
+        union_all([raw.select(*match), sets_of(raw, *match)])
+        .groupBy(*match)
         .agg(*named(sets_won=sets_won, sets_lost=sets_lost, problem=problem))
         .where("problem IS NOT NULL")
     )
