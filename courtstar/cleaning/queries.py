@@ -78,6 +78,6 @@ def parse_match_lines(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column types that the delivered lines call for, judged by all their values."""
+    """The column types that the delivered lines call for, going by all their values."""
     delivered = lines.records_once(read_input(spark, data_dir, "raw_match_lines"))
     return lines.infer_types(delivered, DELIVERED_MATCH.names)

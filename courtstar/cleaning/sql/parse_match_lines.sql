@@ -11,7 +11,7 @@ WITH misfits AS (
         WHEN 'int' THEN regexp_full_match(field, '-?[0-9]+') AND TRY_CAST(field AS INT) IS NOT NULL
         ELSE regexp_full_match(field, '-?[0-9]+') AND TRY_CAST(field AS BIGINT) IS NOT NULL END
 ),
-judged AS (
+classified AS (
     SELECT line_id,
            CASE WHEN fields IS NULL THEN 'bad_shape'
                 WHEN line_id IN (SELECT line_id FROM misfits) THEN 'bad_value'
@@ -36,4 +36,4 @@ SELECT line_id, status, f[1] AS tourney_id, f[2] AS tourney_name, f[3] AS surfac
        f[41]::DOUBLE AS l_ace, f[42]::DOUBLE AS l_df, f[43]::DOUBLE AS l_svpt,
        f[44]::DOUBLE AS l_1stin, f[45]::DOUBLE AS l_1stwon, f[46]::DOUBLE AS l_2ndwon,
        f[47]::DOUBLE AS l_svgms, f[48]::DOUBLE AS l_bpsaved, f[49]::DOUBLE AS l_bpfaced
-FROM (SELECT line_id, status, if(status = 'ok', fields, NULL) AS f FROM judged)
+FROM (SELECT line_id, status, if(status = 'ok', fields, NULL) AS f FROM classified)

@@ -15,9 +15,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from courtstar.catalogue import library_queries
+from courtstar.models import STAR
 from courtstar.plans.preprocess import preprocess_files, read_cleaned_file
 from courtstar.plans.relational_load import load_relational
 from courtstar.plans.star_load import load_star
+from courtstar.plans.transfer import on_cluster
 from courtstar.profiling.exact import profile_columns, value_counts
 from courtstar.schemas import COUNTRY_REPLIES
 from courtstar.session import get_session
@@ -73,7 +75,7 @@ def _load_star(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _extract(spark: SparkSession, args: Arguments) -> DataFrame:
     """Flatten a loaded star for a dashboard."""
-    return extract(read_star(open_store(spark, args.star)))
+    return extract(read_star(on_cluster(open_store(spark, args.star), STAR)))
 
 
 def _preview(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -140,6 +142,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.output is None:
         result.show(args.rows, truncate=40)
     elif args.format == "csv":
-        write_csv(result, args.output, mode="error")
+        write_csv(result, args.output)
     else:
         result.write.parquet(args.output)

@@ -15,13 +15,13 @@ log = logging.getLogger(__name__)
 def report(findings: DataFrame, name: str, folder: str | None = None) -> int:
     """Log how many findings there are, with an example, and return their number.
 
-    With a ``folder``, the whole list is also stored there as the Parquet table ``name``.
+    With a ``folder``, the whole list also replaces the Parquet table ``name`` in there.
     """
     one_example = F.min(F.to_json(F.struct(*findings.columns)))
     if folder is None:
         count, example = findings.select(F.count("*"), one_example).first()
     else:
-        written = write_parquet(findings, f"{folder}/{name}", example=one_example)
+        written = write_parquet(findings, f"{folder}/{name}", mode="overwrite", example=one_example)
         count, example = written.row_count, written.figures["example"]
     if count:
         log.warning("%s: %d, such as %s", name.replace("_", " "), count, example)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtstar.functions import any_of, label_at, named, stacked, total
+from courtstar.operators.lookup import fits_broadcast, with_known_size
 from courtstar.operators.reshape import union_all
 from courtstar.sources.inputs import numbered_rows
 
@@ -56,6 +57,19 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def possible_copies(rows: DataFrame, telling: Sequence[str]) -> DataFrame:
+    """The rows, or a part of them that includes every row which has a copy.
+
+    Copies agree in the few ``telling`` columns, which are cheap to group. If the values that
+    repeat there can be broadcast, all other rows are spared the shuffle of a full comparison.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*telling))
+    repeated = with_known_size(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    if not fits_broadcast(repeated):
+        return rows
+    return hashed.join(F.broadcast(repeated), "_hash", "left_semi").drop("_hash")
+
+
 def column_violations(rows: DataFrame, rules: TableRules) -> DataFrame:
     """One row per value that is missing though ``required``, or ``too_long``."""
     nothing = F.lit(None).cast("int")

@@ -9,15 +9,10 @@ from pyspark.sql import functions as F
 
 from courtstar.functions import all_of
 from courtstar.operators.lookup import Lookup, look_up
-from courtstar.operators.numbering import number_rows
+from courtstar.operators.numbering import highest_key, number_rows
 from courtstar.sources.scratch import stage
 
 
-def highest_key(table: DataFrame, key: str) -> int:
-    """The highest surrogate key in use; 0 if the table is empty."""
-    return table.select(F.max(key)).first()[0] or 0
-
-
 def merge(
     target: DataFrame,
     changes: DataFrame,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.internal import InternalFunction
 
 from courtstar.functions import ColumnOrName
+from courtstar.session import shuffle_partitions
 from courtstar.sources.scratch import stage
 
 # A table with no more rows than this is small enough for any one task to sort.
@@ -46,6 +47,21 @@ def number_rows(
     return rows.orderBy(*order).select(number, *(["*"] if keep is None else keep))
 
 
+def highest_key(table: DataFrame, key: str) -> int:
+    """The highest surrogate key in use; 0 if the table is empty."""
+    return table.select(F.max(key)).first()[0] or 0
+
+
+def into_key_ranges(rows: DataFrame, key: str, highest: int) -> DataFrame:
+    """Partition rows by ascending ranges of a ``key`` that runs from 1 to ``highest``.
+
+    ``orderBy`` would compute the rows an extra time, just to sample bounds that are known here.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    keys_per_partition = highest // partitions + 1
+    return rows.repartitionById(partitions, (F.col(key) / keys_per_partition).cast("int"))
+
+
 def with_running_total(
     rows: DataFrame,
     group: Sequence[str],

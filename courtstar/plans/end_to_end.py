@@ -23,7 +23,7 @@ from courtstar.star.marts import read_star
 def build_warehouse(
     raw: DataFrame, lookups: Lookups, replies: DataFrame, target: str, seed: int = SPLIT_SEED
 ) -> Star:
-    """Fill the folders ``cleaned``, ``relational``, ``star`` and ``extract`` of ``target``.
+    """Refresh the folders ``cleaned``, ``relational``, ``star`` and ``extract`` of ``target``.
 
     Four fifths of the cleaned matches pass through the relational model and one fifth stays a
     file. The star joins them again, and must hold exactly two facts for every cleaned match.
@@ -43,7 +43,7 @@ def build_warehouse(
         raise IntegrityError(f"{shares.clean_rows} cleaned matches gave {facts} facts")
 
     star = read_star(warehouse)
-    write_parquet(extract(star), f"{target}/extract")
+    write_parquet(extract(star), f"{target}/extract", mode="overwrite")
     return star
 
 

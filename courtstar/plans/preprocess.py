@@ -12,6 +12,7 @@ from courtstar.cleaning.lookups import Lookups
 from courtstar.cleaning.matches import clean
 from courtstar.findings import report
 from courtstar.operators.split import mark_random_share
+from courtstar.quality.raw import duplicate_groups
 from courtstar.schemas import CLEANED_MATCHES, RAW_MATCHES
 from courtstar.session import run_together
 from courtstar.sources.csv_files import read_csv, write_csv
@@ -73,16 +74,15 @@ def preprocess(
 
     def write_share(share: int) -> str:
         folder = f"{target}/share_{share}"
-        write_csv(shared.where(F.col("share") == share).drop("share"), folder)
+        write_csv(shared.where(F.col("share") == share).drop("share"), folder, mode="overwrite")
         return folder
 
-    share_80, share_20, distinct_rows = run_together(
+    share_80, share_20, duplicates = run_together(
         spark,
         lambda: write_share(80),
         lambda: write_share(20),
-        cleaned.rows.drop("line_no").distinct().count,
+        lambda: duplicate_groups(cleaned.rows).select(F.sum("surplus_rows")).first()[0] or 0,
     )
-    duplicates = cleaned.row_count - distinct_rows
     log.info("%d raw rows, %d cleaned, %d duplicates", raw_rows, cleaned.row_count, duplicates)
     return Preprocessed(raw_rows, cleaned.row_count, duplicates, share_80, share_20)
 

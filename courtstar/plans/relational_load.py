@@ -19,7 +19,7 @@ from courtstar.relational import tables
 from courtstar.schemas import BIGINT, STRING, struct
 from courtstar.session import run_together
 from courtstar.sources.inputs import constant_rows
-from courtstar.sources.stores import Store
+from courtstar.sources.stores import Store, Tables
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +61,7 @@ def load_relational(
     return validate_relational(target)
 
 
-def validate_relational(store: Store) -> DataFrame:
+def validate_relational(store: Tables) -> DataFrame:
     """Rows, distinct ids and orphans of each stored table. Fails if a key is broken."""
     stored = {name: store.read(name) for name in RELATIONAL}
     counts = summarise_tables(stored, RELATIONAL).select("table_name", "row_count", "distinct_keys")

@@ -51,7 +51,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null and orphaned references for each foreign key of the relational source."""
+    """Null and orphaned values of each foreign key of the relational source."""
     tables = {name: read_input(spark, data_dir, RELATIONAL_INPUTS[name]) for name in RELATIONAL}
     audit = audit_foreign_keys(tables, RELATIONAL).drop("parent_rows", "unused_rows")
     return audit.replace(RELATIONAL_INPUTS, subset=["child_table", "parent_table"])

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from courtstar.cleaning.scores import sets_of
 from courtstar.functions import first_label, named, nan_to_null, stacked
+from courtstar.operators.constraints import possible_copies
 from courtstar.operators.reshape import union_all
-from courtstar.schemas import SERVE_MEASURES
+from courtstar.schemas import FILE_MATCH_KEY, SERVE_MEASURES
 from courtstar.sides import by_side
 
 # Serve counts of one player that cannot all be true.
@@ -30,7 +31,8 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
         "surplus_rows": F.count("*") - 1,
     }
     return (
-        raw.withColumns({name: nan_to_null(name) for name, kind in raw.dtypes if kind == "double"})
+        possible_copies(raw, FILE_MATCH_KEY)
+        .withColumns({name: nan_to_null(name) for name, kind in raw.dtypes if kind == "double"})
         .groupBy(*(name for name in raw.columns if name != "line_no"))
         .agg(*named(**figures))
         .where("surplus_rows > 0")

@@ -12,6 +12,8 @@ DATE = T.DateType()
 TIMESTAMP = T.TimestampType()
 
 SIDES = ("winner", "loser")
+# What identifies a match in the raw and in the cleaned files.
+FILE_MATCH_KEY = ("tourney_id", "match_num")
 
 # The nine serve counts: suffix in the wide files (after w_ or l_) and name in the warehouse.
 SERVE_COUNTS = {

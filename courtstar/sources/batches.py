@@ -39,7 +39,7 @@ class BatchTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The finished batches in ascending order, or those numbered below ``before``."""
-        finished = sorted(map(int, self._journal.names()))
+        finished = sorted(no for no in map(int, self._journal.names()) if no in self)
         return [batch_no for batch_no in finished if before is None or batch_no < before]
 
     def notes(self, batch_no: int) -> dict[str, Any]:
@@ -57,7 +57,9 @@ class BatchTable:
         if batch_no in self:
             log.info("%s: batch %d is already loaded", self.folder, batch_no)
             return 0
-        added = write_parquet(rows, self._path(batch_no), partition_by=self._partition_by).row_count
+        added = write_parquet(
+            rows, self._path(batch_no), mode="overwrite", partition_by=self._partition_by
+        ).row_count
         self._journal.record(str(batch_no), rows=added, schema=rows.schema.jsonValue(), **notes)
         log.info("%s: batch %d added %d rows", self.folder, batch_no, added)
         return added

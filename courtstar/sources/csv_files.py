@@ -27,8 +27,8 @@ _DIALECT = {
 _NULL_MARKER = "\x00null\x00"
 
 
-def write_csv(rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    """Fill ``folder`` with CSV files, one per partition and each with a header."""
+def write_csv(rows: DataFrame, folder: str, mode: str = "error") -> None:
+    """Write CSV files with a header, one per partition, by default to a new ``folder``."""
     rows.write.options(**_DIALECT).csv(folder, mode=mode)
 
 

@@ -20,9 +20,9 @@ class SharedPath:
         return self._files.exists(self._path)
 
     def file_names(self) -> list[str]:
-        """Names of the non-empty files in this folder."""
+        """Names of the files in this folder."""
         entries = self._files.listStatus(self._path) if self.exists() else []
-        return [entry.getPath().getName() for entry in entries if entry.getLen() > 0]
+        return [entry.getPath().getName() for entry in entries]
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -57,7 +57,7 @@ class TemporaryFolder(SharedPath):
 class Journal:
     """Named facts that must outlive a run, such as which tables are finished.
 
-    Each is one small JSON file. A file left empty by a crash counts as not recorded.
+    Each is one small JSON file. A file that a crash cut short counts as not recorded.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -73,9 +73,12 @@ class Journal:
     def get(self, name: str) -> dict[str, Any]:
         """The facts last recorded under ``name``; empty if there are none."""
         file = self._file(name)
-        text = file.read_text() if file.exists() else ""
-        return json.loads(text) if text else {}
+        try:
+            return json.loads(file.read_text()) if file.exists() else {}
+        except json.JSONDecodeError:
+            return {}
 
     def names(self) -> list[str]:
+        """The names under which a record was begun."""
         files = SharedPath(self._spark, self.folder).file_names()
         return sorted(name.removesuffix(".json") for name in files if name.endswith(".json"))

@@ -47,12 +47,17 @@ class Written:
 
 
 def write_parquet(
-    rows: DataFrame, path: str, *, partition_by: Sequence[str] = (), **figures: Column
+    rows: DataFrame,
+    path: str,
+    *,
+    mode: str = "error",
+    partition_by: Sequence[str] = (),
+    **figures: Column,
 ) -> Written:
-    """Write ``rows`` and evaluate the aggregates ``figures`` in the same pass."""
+    """Write ``rows``, by default to a new folder, and aggregate ``figures`` in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *named(row_count=F.count("*"), **figures))
-    observed.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    observed.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
     return Written(rows.sparkSession, path, rows.schema, observation.get)
 
 
@@ -111,4 +116,4 @@ class Relay:
 
     def advance(self, state: DataFrame, **figures: Column) -> Written:
         """Store the next state. The state before the previous one becomes unreadable."""
-        return write_parquet(state, next(self._paths), **figures)
+        return write_parquet(state, next(self._paths), mode="overwrite", **figures)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from courtstar.functions import date_parts, named
 from courtstar.models import FACT, STAR
 from courtstar.operators.lookup import Lookup, fits_broadcast, look_up
-from courtstar.operators.numbering import number_rows, position
+from courtstar.operators.numbering import highest_key, into_key_ranges, number_rows, position
 from courtstar.star.appearances import MEASURES, SOURCE_ROW
 from courtstar.star.designs import (
     CONFORMED,
@@ -60,8 +61,8 @@ _PREVIEW_VALUES = (
 )
 
 
-def flatten(star: Star, columns: Sequence[str]) -> DataFrame:
-    """One row per fact with these flat columns. Only the dimensions they need are joined."""
+def _with_attributes(star: Star, columns: Iterable[str]) -> DataFrame:
+    """The fact table plus those flat columns that it lacks. No other dimension is joined."""
     lacking = set(columns).difference(star[FACT].columns)
     lookups = []
     for foreign_key, dimension in FOREIGN_KEYS.items():
@@ -69,31 +70,44 @@ def flatten(star: Star, columns: Sequence[str]) -> DataFrame:
         if wanted := {flat: name for flat, name in offered.items() if flat in lacking}:
             table = star[dimension].select(*named(**{foreign_key: STAR[dimension].key}, **wanted))
             lookups.append(Lookup(table, foreign_key))
-    flat = look_up(star[FACT], *lookups, spread_by=[FACT_KEY])
-    return flat.withColumnRenamed(FACT_KEY, "record_id").select(*columns)
+    return look_up(star[FACT], *lookups, spread_by=[FACT_KEY])
+
+
+def _of_large_dimensions(dimensions: Star) -> Attributes:
+    """The attributes that must be joined before the extract is ordered.
+
+    Those of small dimensions are broadcast afterwards, which moves no row and spares the
+    ordering shuffle their width.
+    """
+    return {
+        foreign_key: ATTRIBUTES[foreign_key]
+        for foreign_key, name in FOREIGN_KEYS.items()
+        if not fits_broadcast(dimensions[name])
+    }
+
+
+def flatten(star: Star, columns: Sequence[str]) -> DataFrame:
+    """One row per fact with these flat columns."""
+    return _with_attributes(star, columns).withColumnRenamed(FACT_KEY, "record_id").select(*columns)
 
 
 def extract(star: Star) -> DataFrame:
     """The dashboard extract in ``record_id`` order. A strict star has no ``is_winner``."""
     lacking = {"is_winner"}.difference(star[FACT].columns)
     values = [name for name in _EXTRACT_VALUES if name not in lacking]
-    return flatten(star, ["record_id", *values]).orderBy("record_id")
+    joined = _with_attributes(star, chain(*_of_large_dimensions(star).values()))
+    ranged = into_key_ranges(joined, FACT_KEY, highest_key(star[FACT], FACT_KEY))
+    return flatten({**star, FACT: ranged}, ["record_id", *values]).sortWithinPartitions("record_id")
 
 
 def extract_from_sources(sources: Sources) -> DataFrame:
     """The ``extract`` of the conformed star, without storing its fact table first.
 
-    The sort that numbers the records also orders them. A large dimension is joined only once,
-    for its key and its attributes together. The attributes of a small one are broadcast after
-    the sort, which keeps the order and spares the sort their width.
+    The sort that numbers the records also orders them, and a large dimension is joined only
+    once, for its key and its attributes together.
     """
     appearances, dimensions = CONFORMED.prepare(sources)
-    early = {
-        key: attributes
-        for key, attributes in ATTRIBUTES.items()
-        if not fits_broadcast(dimensions[FOREIGN_KEYS[key]])
-    }
-    keyed = CONFORMED.with_keys(appearances, dimensions, early)
+    keyed = CONFORMED.with_keys(appearances, dimensions, _of_large_dimensions(dimensions))
     numbered = number_rows(keyed, FACT_KEY, CONFORMED.fact_order)
     return flatten({**dimensions, FACT: numbered}, ["record_id", *_EXTRACT_VALUES])
 

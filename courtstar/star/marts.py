@@ -13,7 +13,7 @@ from courtstar.functions import date_parts, named
 from courtstar.models import STAR
 from courtstar.operators.lookup import Lookup, look_up, with_known_size
 from courtstar.session import run_together
-from courtstar.sources.stores import Store
+from courtstar.sources.stores import Tables
 from courtstar.star.appearances import SOURCE_ROW
 from courtstar.star.designs import CONFORMED, FOREIGN_KEYS, Attributes, Star
 from courtstar.star.extract import ATTRIBUTES, NATURAL_KEYS, flatten
@@ -30,7 +30,7 @@ class Mart(Protocol):
         """The rows of a dimension. They may lack the surrogate key."""
 
 
-def read_star(store: Store) -> Star:
+def read_star(store: Tables) -> Star:
     """The six tables of a loaded star."""
     return {name: store.read(name) for name in STAR}
 

@@ -12,13 +12,11 @@ from courtstar.cleaning.lookups import Lookups
 from courtstar.cleaning.matches import clean
 from courtstar.functions import named
 from courtstar.operators.lookup import Lookup, look_up, with_known_size
-from courtstar.schemas import CLEANED_MATCHES, RAW_MATCHES
+from courtstar.schemas import CLEANED_MATCHES, FILE_MATCH_KEY, RAW_MATCHES
 from courtstar.sources.batches import KeyedTable
 from courtstar.sources.scratch import scratch_scope
 from courtstar.streaming.jobs import StreamJob
 
-RAW_MATCH_KEY = ["tourney_id", "match_num"]
-
 
 class MatchCleaning(StreamJob):
     """Cleans raw matches by the rules of the batch job and appends them to a table.
@@ -51,9 +49,9 @@ def _latest_versions(rows: DataFrame) -> DataFrame:
     only filtered and not aggregated.
     """
     figures = named(versions=F.count("*"), last_line=F.max("line_no"), total=F.sum("deliveries"))
-    repeated = with_known_size(rows.groupBy(*RAW_MATCH_KEY).agg(*figures).where("versions > 1"))
+    repeated = with_known_size(rows.groupBy(*FILE_MATCH_KEY).agg(*figures).where("versions > 1"))
     return (
-        look_up(rows, Lookup(repeated, RAW_MATCH_KEY), spread_by=["line_no"])
+        look_up(rows, Lookup(repeated, FILE_MATCH_KEY), spread_by=["line_no"])
         .where("last_line IS NULL OR line_no = last_line")
         .select(*RAW_MATCHES.names, F.coalesce("total", "deliveries").alias("deliveries"))
     )
@@ -64,10 +62,10 @@ class LatestMatches(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = KeyedTable(spark, f"{folder}/matches", RAW_MATCH_KEY, _latest_versions)
+        self._table = KeyedTable(spark, f"{folder}/matches", FILE_MATCH_KEY, _latest_versions)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        keyed = stream.dropna(subset=RAW_MATCH_KEY).withColumn("deliveries", F.lit(1))
+        keyed = stream.dropna(subset=FILE_MATCH_KEY).withColumn("deliveries", F.lit(1))
         return keyed.writeStream.foreachBatch(self._load)
 
     def result(self) -> DataFrame:

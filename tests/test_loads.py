@@ -14,6 +14,7 @@ from courtstar.plans.star_load import StarLoad, load_star
 from courtstar.reports import comparisons, hierarchies
 from courtstar.sources.csv_files import write_csv
 from courtstar.sources.inputs import InputTables, read_input
+from courtstar.sources.scratch import write_parquet
 from courtstar.sources.stores import Warehouse
 from courtstar.specs import spec_sql
 from courtstar.star.designs import CONFORMED, STRICT, Dimension
@@ -98,8 +99,8 @@ def test_loaded_star_holds_the_defined_tables_with_the_facts_last(loaded, awkwar
     assert loaded.dropped[0] == loaded.written[-1] == FACT
 
 
-def test_extract_of_a_loaded_star(loaded, awkward_dir):
-    flat = extract(read_star(loaded)).toArrow()
+def test_extract_of_a_loaded_star(either_spark, loaded, awkward_dir):
+    flat = extract(read_star(Warehouse(either_spark, loaded.folder))).toArrow()
     assert_equals_sql(flat, spec_sql("bi_extract"), awkward_dir)
     assert flat["record_id"].to_pylist() == list(range(1, len(flat) + 1))
 
@@ -117,11 +118,17 @@ def test_reports_also_run_on_a_loaded_star(loaded, awkward_dir, report, name):
     assert_equals_sql(report(StarMart(read_star(loaded))).toArrow(), spec_sql(name), awkward_dir)
 
 
-def test_extract_files_are_in_record_order(spark_as_if_large, tiny_dir, tmp_path):
-    bi_extract(spark_as_if_large, tiny_dir, str(tmp_path))
-    ids = [record["record_id"] for record in read_files_in_order(tmp_path / "extract")]
-    assert len(files_in(tmp_path)) > 1
-    assert ids == list(range(1, len(ids) + 1))
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_extract_files_are_in_record_order(spark, loaded, tiny_dir, tmp_path, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    bi_extract(session, tiny_dir, str(tmp_path))
+    write_parquet(extract(read_star(Warehouse(session, loaded.folder))), f"{tmp_path}/of_star")
+    for folder in (tmp_path / "extract", tmp_path / "of_star"):
+        ids = [record["record_id"] for record in read_files_in_order(folder)]
+        assert len(files_in(folder)) > 1
+        assert ids == list(range(1, len(ids) + 1))
 
 
 def test_fact_build_reports_its_missed_lookups(spark, awkward_dir, caplog):

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from courtstar.session import run_together
 from courtstar.sources.batches import BatchTable, KeyedTable
 from courtstar.sources.csv_files import read_csv, read_csv_inferred, write_csv
-from courtstar.sources.scratch import scratch_folder, scratch_scope, stage
+from courtstar.sources.scratch import scratch_folder, scratch_scope, stage, write_parquet
 from courtstar.sources.stores import CatalogWarehouse, Warehouse
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import AWKWARD_TEXT, failing, files_in, frame
@@ -54,6 +54,14 @@ def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert staged.figures == {"row_count": 5, "highest": 4}
 
 
+@pytest.mark.parametrize("write", [write_csv, write_parquet])
+def test_writers_leave_an_existing_folder_alone_by_default(spark, tmp_path, write):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_scope_removes_only_the_scratch_tables_made_within_it(spark):
     def staged():
         return Path(stage(spark.range(1)).path)
@@ -106,6 +114,15 @@ def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
     assert files_in(tmp_path / "batch_no=1") == first_batch
 
 
+@pytest.mark.parametrize("remains", ["", '{"rows": 3, "sch'])
+def test_a_journal_entry_cut_short_by_a_crash_does_not_count(spark, tmp_path, remains):
+    (tmp_path / "_batches").mkdir()
+    (tmp_path / "_batches" / "1.json").write_text(remains)
+    table = BatchTable(spark, str(tmp_path))
+    assert table.batches() == []
+    assert table.append(1, spark.range(3)) == table.read().count() == 3
+
+
 def test_keyed_table_keeps_every_version_through_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
     states = [{}]

@@ -35,7 +35,9 @@ class Inbox:
         self.stream = watch_folder(spark, str(folder), INPUT_SCHEMAS[name])
 
     def deliver(self, number):
-        write_table(self.folder / f"{number}.parquet", self.name, self.rows[number::DELIVERIES])
+        unfinished = self.folder / "_unfinished"
+        write_table(unfinished, self.name, self.rows[number::DELIVERIES])
+        unfinished.rename(self.folder / f"{number}.parquet")
 
 
 @pytest.fixture
@@ -147,3 +149,17 @@ def test_statistics_find_their_match_whichever_comes_first(inbox, run_with_crash
     orphans = [(own, parent) for own, parent in links if parent not in minutes]
     assert orphans
     assert_same_rows(job.waiting().select("stats_id", "match_id"), orphans)
+
+
+def test_a_running_job_picks_up_new_files(spark, inbox, tmp_path):
+    raw = inbox("raw_matches")
+    job = WeeklyTotals(spark, str(tmp_path / "job"))
+    running = job.start(raw.stream, every="100 milliseconds")
+    try:
+        for number in range(DELIVERIES):
+            raw.deliver(number)
+            while number not in job.table.versions():
+                running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(job.result(), job.totals(raw.table))
