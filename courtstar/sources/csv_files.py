@@ -6,9 +6,9 @@ text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from courtstar.functions import named
 from courtstar.operators.numbering import number_rows
@@ -50,8 +50,11 @@ def read_csv(
     if missing not in ([], [LINE_NO]):
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
 
-    layout = StructType([declared.get(name, StructField(name, STRING)) for name in header])
+    whole = [c for c in schema if isinstance(c.dataType, IntegralType) and c.name not in missing]
+    as_read = declared | {column.name.lower(): StructField(column.name, STRING) for column in whole}
+    layout = StructType([as_read.get(name, StructField(name, STRING)) for name in header])
     rows = reader.csv(path, layout, nullValue=_NULL_MARKER, mode="FAILFAST", enforceSchema=False)
+    rows = rows.withColumns({column.name: _whole_number(column) for column in whole})
     if missing:
         rows = _number_lines(rows)
     return rows.select(*schema.names)
@@ -62,6 +65,15 @@ def read_csv_inferred(spark: SparkSession, path: str, *, multiline: bool = True)
     return spark.read.options(**_DIALECT).csv(path, inferSchema=True, multiLine=multiline)
 
 
+def _whole_number(column: StructField) -> Column:
+    """``126`` or ``126.0``, which is how pandas writes an integer column that has gaps."""
+    text = F.col(column.name)
+    digits = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    complaint = F.concat(F.lit(f"{column.name} must be a whole number, not "), text)
+    number = F.coalesce(digits.try_cast(column.dataType), F.raise_error(complaint))
+    return F.when(text != "", number)
+
+
 def _number_lines(rows: DataFrame) -> DataFrame:
     place = {
         "_file": "_metadata.file_path",

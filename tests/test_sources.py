@@ -41,11 +41,21 @@ def test_csv_columns_are_found_by_header_and_lines_get_numbers(spark, tmp_path,
 
 def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path):
     file = tmp_path / "matches.csv"
-    file.write_text("minutes\nninety\n")
+    file.write_text("minutes,height,best_of\nninety,tall,3.5\n")
     with pytest.raises(ValueError, match="lacks the columns score"):
         read_csv(spark, str(file), StructType.fromDDL("score string"))
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read_csv(spark, str(file), StructType.fromDDL("minutes int")).collect()
+        read_csv(spark, str(file), StructType.fromDDL("height double")).collect()
+    for name in ("minutes", "best_of"):
+        with pytest.raises(Exception, match=f"{name} must be a whole number"):
+            read_csv(spark, str(file), StructType.fromDDL(f"{name} int")).collect()
+
+
+def test_csv_integers_may_be_written_as_pandas_writes_them(spark, tmp_path):
+    file = tmp_path / "matches.csv"
+    file.write_text(f"id,minutes\n{2**62 + 1}.0,126.0\n-7,\n")
+    rows = read_csv(spark, str(file), StructType.fromDDL("id bigint, minutes int"))
+    assert rows_of(rows) == [(-7, None), (2**62 + 1, 126)]
 
 
 def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
