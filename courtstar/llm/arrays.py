@@ -71,10 +71,10 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class Memo:
     """Applies a costly function of words only to the words that it has not seen.
 
-    Beyond ``capacity`` it forgets the newest ones, since frequent words turn up early.
+    It remembers the first ``capacity`` words, since the frequent ones turn up early.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 400_000):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 800_000):
         self._compute = compute
         self._capacity = capacity
         self._words = pa.array([], pa.string())

@@ -6,12 +6,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtstar.functions import named
-from courtstar.llm.corpus import read_documents
+from courtstar.llm.bpe import BytePairCodec, round_trip
+from courtstar.llm.corpus import held_out, read_documents, read_labels, tokenizer_file
 from courtstar.llm.exact_dedup import find_exact_copies
+from courtstar.llm.language import identify_languages, train_language_model
 from courtstar.llm.license_templates import KEY_PHRASES
 from courtstar.llm.licenses import scan_licenses
+from courtstar.llm.line_dedup import dedup_lines
+from courtstar.llm.lm_scoring import score_texts, train_text_model
+from courtstar.llm.packing import packing_plan
 from courtstar.llm.quality import judge_quality
 from courtstar.llm.simhash import find_near_copies
+from courtstar.llm.token_ids import ID
+from courtstar.llm.toxicity import score_toxicity, train_toxicity_model
+from courtstar.operators.lookup import Lookup, look_up
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 2,048 tokens."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    return packing_plan(read_documents(spark, data_dir), tokenizer)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +53,51 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of what they decode to."""
+    codec = BytePairCodec.load(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+    return round_trip(read_documents(spark, data_dir), codec).select(
+        "doc_id",
+        (F.length("ids") / ID.itemsize).cast("long").alias("n_tokens"),
+        *named(ids_sha256=F.sha2("ids", 256), decoded_sha256=F.sha2("decoded", 256)),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose words are at least 80% those of an earlier line."""
+    cleaned = dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"), threshold=0.8)
+    return cleaned.documents
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of its identical texts: that with the largest id."""
     return find_exact_copies(read_documents(spark, data_dir), keep="largest").drop("text_hash")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by a model that has not seen the held-out fifth."""
+    docs = read_documents(spark, data_dir)
+    model = train_text_model(docs.where(~held_out(5)))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out(5).alias("held_out"),
+        *("n_tokens", "n_known"),
+        F.lit(model.vocabulary.train_tokens).cast("long").alias("train_tokens"),
+        *("base_score", "score", "perplexity"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, by a model that has not seen the held-out third."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", held_out(3).alias("held_out"))
+    labels = Lookup(read_labels(spark, data_dir).select("doc_id", "toxic"), "doc_id", "inner")
+    model = train_toxicity_model(look_up(docs.where("NOT held_out"), labels, spread_by=["text"]))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", "held_out", "score", predicted)
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of 3-word shingles, and its group when 2 bits may differ."""
     found = find_near_copies(read_documents(spark, data_dir), shingle_words=3, max_distance=2)
@@ -60,3 +114,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         *named(base_failed=base_failed, kept="kept", failed_rules=F.concat_ws(",", "failed_rules")),
         *("host", "host_failure_rate", "host_rejected"),
     )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by a network that has not seen the held-out third."""
+    docs = read_documents(spark, data_dir).withColumn("held_out", held_out(3))
+    model = train_language_model(docs.where("NOT held_out"))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")

@@ -68,7 +68,7 @@ def find_near_copies(
     """
     keyed = spread(docs).select(*row_key(id_column, text_column), *named(text=text_of(text_column)))
     of_block = partial(_fingerprints, shingle_words=shingle_words)
-    hashed = annotate(keyed, F.col("text").cast("binary"), "fingerprint long", lambda: of_block)
+    hashed = annotate(keyed, F.col("text").cast("binary"), "fingerprint long", of_block)
     prints = stage(hashed.drop("text").withColumn("row_no", F.monotonically_increasing_id())).rows
 
     claim = F.struct(F.isnull("doc_id").alias("lacks_id"), *ROW_KEY)

@@ -53,19 +53,17 @@ def blocks(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
             yield values[part]
 
 
-def annotate(
-    docs: DataFrame, source: Column, fields: str, start_task: Callable[[], BlockFunction]
-) -> DataFrame:
+def annotate(docs: DataFrame, source: Column, fields: str, of_block: BlockFunction) -> DataFrame:
     """Add the columns that ``fields`` declares, replacing any of the same name.
 
-    Each task calls ``start_task`` once and feeds its function the blocks of ``source``, a string
-    or binary column without nulls. No other column passes through Python.
+    ``of_block`` is given the blocks of ``source``, a string or binary column without nulls. No
+    other column passes through Python.
     """
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_schema(schema))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for columns in map(start_task(), blocks(batches)):
+        for columns in map(of_block, blocks(batches)):
             typed = [
                 column.cast(field.type)
                 if isinstance(column, pa.Array)
