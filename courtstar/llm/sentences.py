@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,10 +20,11 @@ _SPELLED_OUT = re.compile(r"(?<!\S)(?:\w ){3,}\w(?!\w)")
 
 # A cue is the beginning of words, of one of these lengths; the last stands for a whole word.
 _CUE_LENGTHS = (4, 5, 6, 7, 8, 64)
-# What a toxic text still counts for after each cue that explains it, and a clean text against one.
-_STILL_UNEXPLAINED = 0.7
-_CLEAN_PENALTY = 3.0
-_MIN_GAIN = 2.5
+# What a toxic text still counts for after each cue that explains it.
+_STILL_UNEXPLAINED = 0.85
+# How often a real cue is taken to stand in a clean text, and how many such cues there may be.
+_CLEAN_USE_CHANCE = 0.05
+_LIKELY_CUES = 10
 
 
 def plain_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -80,34 +82,38 @@ class Sentences:
     def suspicion(self) -> np.ndarray:
         """For each word, a first guess at whether it is what makes texts toxic.
 
-        Cues are picked greedily for the toxic texts that they explain, so that the other words of
-        those texts are not blamed as well. Their words get 1. All others get less than 0, and the
-        less the smaller their share of toxic texts is.
+        A cue's gain is the log odds that it marks toxic texts rather than falls into them by
+        chance, and must outweigh the number of words that had that chance. Cues are picked
+        greedily, and the texts that they explain then count less, so that the other words of those
+        texts are not blamed too. Cued words get 1, and all others their share of toxic texts less 1.
         """
         words, texts = distinct_pairs(self.words, self.text_of_sentence[self.sentences])
         toxic_uses = np.bincount(words, self.is_toxic_text[texts], len(self.vocabulary))
         suspicion = toxic_uses / (np.bincount(words, minlength=len(self.vocabulary)) + 1) - 1
 
-        worth = np.where(self.is_toxic_text, 1.0, -_CLEAN_PENALTY)
-        cues = list(self._cues(words, texts, worth))
+        by_chance = (toxic_uses.sum() + 1) / (len(words) + 2)
+        worth = np.where(self.is_toxic_text, -math.log(by_chance), math.log(_CLEAN_USE_CHANCE))
+        needed = math.log(2 + len(self.vocabulary) / _LIKELY_CUES)
+        cues = list(self._cues(words, texts, worth, needed))
         # Gains only fall, so a cue's gain is brought up to date when it comes to the top.
-        queue = [(-worth[holders].sum(), no) for no, (_, holders) in enumerate(cues)]
-        heapq.heapify(queue)
+        queue = [(-math.inf, no) for no in range(len(cues))]
         while queue:
             listed, no = heapq.heappop(queue)
-            members, holders = cues[no]
-            if (gain := worth[holders].sum()) == -listed:
+            members, holders, strengths = cues[no]
+            if (gain := worth[holders] @ strengths) == -listed:
                 suspicion[members] = 1
                 worth[holders[self.is_toxic_text[holders]]] *= _STILL_UNEXPLAINED
-            elif gain >= _MIN_GAIN and (suspicion[members] < 1).any():
+            elif gain >= needed and (suspicion[members] < 1).any():
                 heapq.heappush(queue, (-gain, no))
         return suspicion
 
     def label_by(self, suspicion: np.ndarray) -> np.ndarray:
-        """Whether each sentence is toxic: it is in a toxic text and has a cue or is all of it."""
-        cued = np.bincount(self.sentences, suspicion[self.words] > 0, len(self.text_of_sentence))
-        alone = np.bincount(self.text_of_sentence)[self.text_of_sentence] == 1
-        return self.is_toxic_text[self.text_of_sentence] & ((cued > 0) | alone)
+        """Whether each sentence is toxic: it has the most suspicious word of a toxic text."""
+        of_sentence = np.full(len(self.text_of_sentence), -np.inf)
+        np.maximum.at(of_sentence, self.sentences, suspicion[self.words])
+        of_text = np.where(self.is_toxic_text, -np.inf, np.inf)
+        np.maximum.at(of_text, self.text_of_sentence, of_sentence)
+        return of_sentence == of_text[self.text_of_sentence]
 
     def best_words(self, scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         """The word with the highest score in each ``chosen`` sentence that has a word."""
@@ -115,15 +121,18 @@ class Sentences:
         order = np.lexsort((-scores[words], sentences))
         return words[order][starts_run(sentences[order])]
 
-    def _cues(self, words: np.ndarray, texts: np.ndarray, worth: np.ndarray) -> Iterator[tuple]:
-        """The words and the texts of every beginning that is worth enough."""
+    def _cues(
+        self, words: np.ndarray, texts: np.ndarray, worth: np.ndarray, needed: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Of each beginning that gains enough: its words, its texts and its strength in each."""
         ended = pc.binary_join_element_wise(self.vocabulary, "", " ")
         for length in _CUE_LENGTHS:
-            cue_of = pc.utf8_slice_codeunits(ended, 0, length).dictionary_encode().indices.to_numpy()
-            cues, holders = distinct_pairs(cue_of[words], texts)
+            beginnings = pc.utf8_slice_codeunits(ended, 0, length).dictionary_encode()
+            cue_of = beginnings.indices.to_numpy().astype(np.int64)
+            pairs, forms = np.unique(cue_of[words] * len(worth) + texts, return_counts=True)
+            (cues, holders), strengths = np.divmod(pairs, len(worth)), 1 + np.log(forms)
             sorted_cues, members = distinct_pairs(cue_of, np.arange(len(cue_of)))
-            for cue in np.flatnonzero(np.bincount(cues, worth[holders]) >= _MIN_GAIN):
-                yield (
-                    members[slice(*np.searchsorted(sorted_cues, [cue, cue + 1]))].copy(),
-                    holders[slice(*np.searchsorted(cues, [cue, cue + 1]))].copy(),
-                )
+            for cue in np.flatnonzero(np.bincount(cues, worth[holders] * strengths) >= needed):
+                its_words = np.arange(*np.searchsorted(sorted_cues, [cue, cue + 1]))
+                its_texts = np.arange(*np.searchsorted(cues, [cue, cue + 1]))
+                yield members[its_words], holders[its_texts], strengths[its_texts]

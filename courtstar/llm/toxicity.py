@@ -29,7 +29,8 @@ from courtstar.llm.texts import annotate, blocks, spread, valid_text_of
 _EVIDENCE = 3
 _REFITS = 3
 _NEGATIVES_PER_FIT = 4_000
-_COST = 10.0
+# The cost of a margin error on a word, on a disguise of one, and on a word blamed without a cue.
+_COST, _DISGUISE_COST, _GUESS_COST = 10.0, 3.0, 0.1
 _LONGEST_LANDMARK = 40
 
 
@@ -84,8 +85,11 @@ def train_toxicity_model(
     label = F.when(F.col(label_column).cast("int").isin(0, 1), F.col(label_column).cast("boolean"))
     examples = labelled.select(*named(label=label, text=valid_text_of(text_column)))
     sample = sample_per_label(examples, sample_bytes_per_label, max_labels=2)
-    texts, is_toxic = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    return fit_toxicity(sample["text"].combine_chunks(), sample["label"].to_numpy(), landmarks, seed)
 
+
+def fit_toxicity(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) -> ToxicityModel:
+    """Fit the model to a sample that is already drawn."""
     machine = None
     if is_toxic.any():
         machine = _fit_machine(Sentences.of(texts, is_toxic), landmarks, np.random.default_rng(seed))
@@ -115,8 +119,8 @@ def _fit_machine(
 ) -> WordMachine | None:
     """Alternate between fitting and choosing the toxic sentences' words and the hard negatives."""
     vocabulary = sentences.vocabulary
-    margins = sentences.suspicion()
-    is_toxic = sentences.label_by(margins)
+    margins = suspicion = sentences.suspicion()
+    is_toxic = sentences.label_by(suspicion)
     clean_uses = np.bincount(sentences.words[~sentences.in_toxic_text], minlength=len(vocabulary))
     clean = np.flatnonzero(clean_uses)
     negatives, machine = rng.permutation(clean)[:_NEGATIVES_PER_FIT], None
@@ -133,11 +137,12 @@ def _fit_machine(
             return None
         landmarks = Landmarks(vocabulary.take(marks[is_short[marks]][:landmark_count]))
 
-        disguised = _with_insertions(vocabulary.take(common).to_pylist(), rng)
+        disguised = _with_insertions(vocabulary.take(common[suspicion[common] > 0]).to_pylist(), rng)
         words = pa.concat_arrays([vocabulary.take(negatives), vocabulary.take(witnesses), disguised])
         signs = np.where(np.arange(len(words)) < len(negatives), -1, 1)
-        weights = np.concatenate([clean_uses[negatives], uses, np.full(len(disguised), 0.1)])
-        machine = WordMachine.fit(landmarks, words, signs, _COST * np.sqrt(weights))
+        of_witnesses = np.where(suspicion[witnesses] > 0, _COST * uses**0.5, _GUESS_COST * uses)
+        costs = _COST * clean_uses[negatives] ** 0.5, of_witnesses, [_DISGUISE_COST] * len(disguised)
+        machine = WordMachine.fit(landmarks, words, signs, np.concatenate(costs))
         margins = machine.margins(vocabulary)
     return machine
 
