@@ -8,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# 2 ** 64 divided by the golden ratio, the usual multiplier for hashing.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive stretches of these lengths start, followed by where the last ends."""
@@ -29,6 +32,12 @@ def starts_run(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """A one-to-one scrambling of unsigned 64-bit values, to build hashes from."""
+    values = (values ^ values >> 32) * GOLDEN_RATIO
+    return values ^ values >> 29
+
+
 def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of two arrays of indices, in ascending order."""
     packed = np.sort(first.astype(np.int64) << 32 | second)

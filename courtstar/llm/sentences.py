@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from courtstar.llm.arrays import distinct_pairs, split_words, starts_run
+from courtstar.llm.arrays import distinct_pairs, mixed, split_words, starts_run
 from courtstar.llm.texts import blocks
 
 _SENTENCE_END = r"[.?!]\s|\n"
@@ -20,8 +20,8 @@ _SPELLED_OUT = re.compile(r"(?<!\S)(?:\w ){3,}\w(?!\w)")
 
 # A cue is the beginning of words, of one of these lengths; the last stands for a whole word.
 _CUE_LENGTHS = (4, 5, 6, 7, 8, 64)
-# What a toxic text still counts for after each cue that explains it.
-_STILL_UNEXPLAINED = 0.85
+# What a toxic text still counts for once some cue explains it.
+_EXPLAINED_SHARE = 0.5
 # How often a real cue is taken to stand in a clean text, and how many such cues there may be.
 _CLEAN_USE_CHANCE = 0.05
 _LIKELY_CUES = 10
@@ -93,6 +93,8 @@ class Sentences:
 
         by_chance = (toxic_uses.sum() + 1) / (len(words) + 2)
         worth = np.where(self.is_toxic_text, -math.log(by_chance), math.log(_CLEAN_USE_CHANCE))
+        worth /= self._family_sizes()
+        once_explained = np.where(self.is_toxic_text, _EXPLAINED_SHARE * worth, worth)
         needed = math.log(2 + len(self.vocabulary) / _LIKELY_CUES)
         cues = list(self._cues(words, texts, worth, needed))
         # Gains only fall, so a cue's gain is brought up to date when it comes to the top.
@@ -102,7 +104,7 @@ class Sentences:
             members, holders, strengths = cues[no]
             if (gain := worth[holders] @ strengths) == -listed:
                 suspicion[members] = 1
-                worth[holders[self.is_toxic_text[holders]]] *= _STILL_UNEXPLAINED
+                worth[holders] = once_explained[holders]
             elif gain >= needed and (suspicion[members] < 1).any():
                 heapq.heappush(queue, (-gain, no))
         return suspicion
@@ -121,6 +123,19 @@ class Sentences:
         order = np.lexsort((-scores[words], sentences))
         return words[order][starts_run(sentences[order])]
 
+    def _family_sizes(self) -> np.ndarray:
+        """For each text, how many share its lowest hash of three words. Near copies mostly do.
+
+        They are one piece of evidence, or every rare word in a much-copied text would be a cue.
+        """
+        hashes = np.zeros(len(self.words), np.uint64)
+        for shift in range(3):
+            hashes = mixed(hashes + np.roll(self.words, shift).astype(np.uint64) + 1)
+        lowest = np.full(len(self.is_toxic_text), np.iinfo(np.uint64).max)
+        np.minimum.at(lowest, self.text_of_sentence[self.sentences], hashes)
+        _, families, sizes = np.unique(lowest, return_inverse=True, return_counts=True)
+        return sizes[families]
+
     def _cues(
         self, words: np.ndarray, texts: np.ndarray, worth: np.ndarray, needed: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

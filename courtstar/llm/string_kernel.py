@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from courtstar.llm.arrays import ranges, starts_run, weighted_slices
+from courtstar.llm.arrays import GOLDEN_RATIO, ranges, starts_run, weighted_slices
 
 ORDER = 3
 MAX_SKIPS = 2
@@ -27,7 +27,6 @@ DECAY = 0.6
 DEGREE = 2
 
 _BYTES_AT_ONCE = 4_096
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 # One integer holds a word's number, the hash of a subsequence and its skips, to sort them at once.
 _HASH_BITS, _SKIP_BITS = 48, 2
 
@@ -62,7 +61,9 @@ class Landmarks:
             shape = part.stop - part.start, len(self.words)
             cells = np.repeat(rows * shape[1], counts) + self._owners[postings]
             products = np.repeat(weights, counts) * self._weights[postings]
-            yield np.bincount(cells, products, shape[0] * shape[1]).reshape(shape) ** DEGREE
+            values = np.bincount(cells, products, shape[0] * shape[1]).reshape(shape)
+            values **= DEGREE
+            yield values
 
     def project(self, words: pa.Array, matrix: np.ndarray) -> np.ndarray:
         """The kernel rows of ``words`` times ``matrix``."""
@@ -124,7 +125,7 @@ def _spectrum(words: pa.Array) -> _Spectrum:
         count = max(len(characters) - places[-1], 0)
         hashes = np.zeros(count, np.uint64)
         for place in (0, *places):
-            hashes = (hashes + characters[place : place + count]) * _MIXER
+            hashes = (hashes + characters[place : place + count]) * GOLDEN_RATIO
         keys = owners[:count] << _HASH_BITS | hashes >> (64 - _HASH_BITS)
         within_word = owners[:count] == owners[places[-1] :]
         occurrences.append((keys << _SKIP_BITS | places[-1] + 1 - ORDER)[within_word])

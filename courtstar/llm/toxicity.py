@@ -27,10 +27,12 @@ from courtstar.llm.texts import annotate, blocks, spread, valid_text_of
 
 # The highest word margins of a text that its probability is computed from.
 _EVIDENCE = 3
+# A lower margin is the noise of an unfamiliar word, and a higher one makes a word no more toxic.
+_TELLING_MARGINS = (-0.6, 0.4)
 _REFITS = 3
 _NEGATIVES_PER_FIT = 4_000
 # The cost of a margin error on a word, on a disguise of one, and on a word blamed without a cue.
-_COST, _DISGUISE_COST, _GUESS_COST = 10.0, 3.0, 0.1
+_COST, _DISGUISE_COST, _GUESS_COST = 10.0, 1.0, 0.1
 _LONGEST_LANDMARK = 40
 
 
@@ -42,18 +44,19 @@ class ToxicityModel:
     calibration: np.ndarray
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Per text a constant and its highest margins, shifted so that a clean word gives 0."""
+        """Per text a constant and its highest margins, on a scale from 0 for clean words to 2."""
         evidence = np.zeros((len(texts), 1 + _EVIDENCE))
         evidence[:, 0] = 1
         if self.machine:
             words, owners = plain_words(texts)
-            excess = self._margins(words.dictionary).to_numpy()[words.indices] + 1
-            suspects = np.flatnonzero(excess > 0)
-            suspects = suspects[np.lexsort((-excess[suspects], owners[suspects]))]
+            margins = self._margins(words.dictionary).to_numpy()[words.indices]
+            suspects = np.flatnonzero(margins > _TELLING_MARGINS[0])
+            suspects = suspects[np.lexsort((-margins[suspects], owners[suspects]))]
             rows = owners[suspects]
             ranks = np.arange(len(rows)) - np.searchsorted(rows, rows)
             top = ranks < _EVIDENCE
-            evidence[rows[top], 1 + ranks[top]] = np.minimum(excess[suspects[top]], 2)
+            scaled = np.interp(margins[suspects[top]], _TELLING_MARGINS, (0, 2))
+            evidence[rows[top], 1 + ranks[top]] = scaled
         return evidence
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
@@ -119,7 +122,7 @@ def _fit_machine(
 ) -> WordMachine | None:
     """Alternate between fitting and choosing the toxic sentences' words and the hard negatives."""
     vocabulary = sentences.vocabulary
-    margins = suspicion = sentences.suspicion()
+    suspicion = sentences.suspicion()
     is_toxic = sentences.label_by(suspicion)
     clean_uses = np.bincount(sentences.words[~sentences.in_toxic_text], minlength=len(vocabulary))
     clean = np.flatnonzero(clean_uses)
@@ -127,6 +130,7 @@ def _fit_machine(
     is_short = pc.utf8_length(vocabulary).to_numpy() <= _LONGEST_LANDMARK
 
     for _ in range(_REFITS):
+        margins = machine.margins(vocabulary) if machine else suspicion
         witnesses, uses = np.unique(sentences.best_words(margins, is_toxic), return_counts=True)
         hardest = clean[np.argsort(-margins[clean], kind="stable")]
         negatives = np.union1d(negatives, hardest[:_NEGATIVES_PER_FIT])
@@ -140,20 +144,19 @@ def _fit_machine(
         disguised = _with_insertions(vocabulary.take(common[suspicion[common] > 0]).to_pylist(), rng)
         words = pa.concat_arrays([vocabulary.take(negatives), vocabulary.take(witnesses), disguised])
         signs = np.where(np.arange(len(words)) < len(negatives), -1, 1)
-        of_witnesses = np.where(suspicion[witnesses] > 0, _COST * uses**0.5, _GUESS_COST * uses)
+        of_witnesses = np.where(suspicion[witnesses] > 0, _COST, _GUESS_COST) * uses**0.5
         costs = _COST * clean_uses[negatives] ** 0.5, of_witnesses, [_DISGUISE_COST] * len(disguised)
         machine = WordMachine.fit(landmarks, words, signs, np.concatenate(costs))
-        margins = machine.margins(vocabulary)
     return machine
 
 
 def _with_insertions(words: list[str], rng: np.random.Generator) -> pa.Array:
-    """Each word once with a doubled character and once with an inserted digit."""
-    disguised = []
-    for word in words:
-        doubled, inserted = rng.integers(len(word), size=2)
-        disguised.append(word[: doubled + 1] + word[doubled:])
-        disguised.append(f"{word[: inserted + 1]}{rng.integers(10)}{word[inserted + 1 :]}")
+    """Each word with a character slipped in at each place: a digit, or the one before it again."""
+    disguised = [
+        word[:at] + rng.choice([word[at - 1], str(rng.integers(10))]) + word[at:]
+        for word in words
+        for at in range(1, len(word) if len(word) <= _LONGEST_LANDMARK else 0)
+    ]
     return pa.array(disguised, pa.string())
 
 
