@@ -65,7 +65,7 @@ class Vocabulary:
     def masses(self) -> np.ndarray:
         """The smoothed count of each token number."""
         masses = self.counts + SMOOTHING
-        return np.append(masses, self.total_mass - masses.sum())
+        return np.append(masses, max(self.total_mass - masses.sum(), SMOOTHING))
 
     def tokenize(self, texts: pa.Array) -> Tokens:
         words, owners = _words_of(texts)
