@@ -8,7 +8,8 @@ tasks and the table's row for that key is copied to each of them.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +20,10 @@ from courtstar.session import broadcast_limit, input_bytes, shuffle_partitions
 from courtstar.sources.scratch import stage
 
 # Hot keys are looked for in a sample. That only steers where rows are joined, never which rows
-# are: a key that is overlooked, or is not among the hottest, takes the ordinary route.
+# are: a key that is overlooked takes the ordinary route.
 _PROBE_FRACTION = 0.02
 _MIN_SIGHTINGS = 5
-_MAX_HOT_KEYS = 1_000
-# A hot key is cut into this many pieces for each task that it could fill.
+# A hot key is cut into at least this many pieces for each task that it could fill.
 _PIECES_PER_TASK = 16
 
 
@@ -47,23 +47,28 @@ class Lookup:
 
 @dataclass(frozen=True)
 class _HotKeys:
-    """The values of a join key, known by their hashes, that need ``salts`` tasks each."""
+    """The frequent values of a join key: their hashes, by the number of salts that they need."""
 
     key_types: dict[str, str]
-    hashes: Sequence[int]
-    salts: int
+    hashes: Mapping[int, Sequence[int]]
 
-    def _if_hot(self, salt: Column | int) -> Column:
+    def _with_salt_count(self, rows: DataFrame) -> DataFrame:
         key = (F.col(name).try_cast(kind) for name, kind in self.key_types.items())
-        return F.when(F.xxhash64(*key).isin(*self.hashes), salt).otherwise(0)
+        # As text, thousands of hashes reach the JVM in one call. It keeps them in hash sets.
+        cases = " ".join(
+            f"WHEN _salt IN ({', '.join(f'{value}L' for value in values)}) THEN {salts}"
+            for salts, values in self.hashes.items()
+        )
+        hashed = rows.withColumn("_salt", F.xxhash64(*key))
+        return hashed.withColumn("_salt", F.expr(f"CASE {cases} ELSE 1 END"))
 
     def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """The salt comes from the row's content, so a retried task sends it the same way."""
-        return rows.withColumn("_salt", self._if_hot(F.pmod(F.hash(*spread_by), self.salts)))
+        return self._with_salt_count(rows).withColumn("_salt", F.pmod(F.hash(*spread_by), "_salt"))
 
     def copy(self, table: DataFrame) -> DataFrame:
-        salts = F.sequence(F.lit(0), self._if_hot(self.salts - 1))
-        return table.withColumn("_salt", F.explode(salts))
+        salts = F.sequence(F.lit(0), F.col("_salt") - 1)
+        return self._with_salt_count(table).withColumn("_salt", F.explode(salts))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -167,25 +172,27 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[_HotK
     """For each key, the values that exceed half of a task's fair share, if there are any."""
     if not keys or rows.isStreaming:
         return [None] * len(keys)
-    # The constant is on every row: its count is the size of the sample, and it comes first.
+    # The constant is on every row, so the highest count is the size of the sample.
     hashes = F.array(*(F.xxhash64(*key) for key in keys), F.lit(0))
     sightings = (
         rows.sample(_PROBE_FRACTION, seed=0)
         .select(F.posexplode(hashes).alias("key_no", "hash"))
         .groupBy("key_no", "hash")
         .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") >= _MIN_SIGHTINGS)
-        .orderBy("rows", "key_no", ascending=False)
-        .take(_MAX_HOT_KEYS + 1)
     )
-    fair_share = sightings[0].rows / shuffle_partitions(rows.sparkSession) if sightings else 0
-    types = dict(rows.dtypes)
-
-    def hot_values(key_no: int, key: Sequence[str]) -> _HotKeys | None:
-        hot = [seen for seen in sightings if seen.key_no == key_no and seen.rows > fair_share / 2]
-        if not hot:
-            return None
-        salts = math.ceil(_PIECES_PER_TASK * hot[0].rows / fair_share)
-        return _HotKeys({name: types[name] for name in key}, [seen.hash for seen in hot], salts)
+    fair_share = sightings.select(F.max("rows") / shuffle_partitions(rows.sparkSession)).scalar()
+    # Fewer than two values per partition can be this frequent, which bounds what is collected.
+    hot = (
+        sightings.where(F.col("rows") >= _MIN_SIGHTINGS)
+        .select("key_no", "hash", (F.col("rows") / fair_share).alias("tasks"))
+        .where("tasks > 0.5")
+    )
+    by_salts: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+    for key_no, value, tasks in hot.collect():
+        by_salts[key_no][2 ** math.ceil(math.log2(_PIECES_PER_TASK * tasks))].append(value)
 
-    return [hot_values(key_no, key) for key_no, key in enumerate(keys)]
+    types = dict(rows.dtypes)
+    return [
+        _HotKeys({name: types[name] for name in key}, by_salts[no]) if no in by_salts else None
+        for no, key in enumerate(keys)
+    ]

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from courtstar.operators import lookup
 from courtstar.operators.lookup import Lookup, RepeatedLookup, fits_broadcast, look_up
 from tests.compare import assert_same_rows, plan_of
 
@@ -33,6 +34,16 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark_as_if_large, hot_key):
     assert max(count for _, count in loads) < 0.35 * 20_000
 
 
+def test_thousands_of_hot_keys_are_each_split_by_their_own_rows(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "shuffle_partitions", lambda _: 4_000)
+    key = F.when(F.col("id") < 1_000_000, -1).otherwise(F.col("id") % 1_500)
+    [hot] = lookup._find_hot_keys(spark.range(10_000_000).withColumn("key", key), [["key"]])
+    salts = dict(hot.copy(spark.range(-1, 1_501).toDF("key")).groupBy("key").count().collect())
+    # A task's share is 2,500 rows: the giant key fills 400 tasks and the others 2.4 each.
+    assert (salts.pop(-1), salts.pop(1_500)) == (8_192, 1)
+    assert len(salts) == 1_500 and set(salts.values()) <= {32, 64}
+
+
 def test_hot_keys_are_found_across_integer_widths(spark_as_if_large):
     rows = skewed(spark_as_if_large, 7).withColumn("key", F.col("key").cast("int"))
     table = names(spark_as_if_large)
