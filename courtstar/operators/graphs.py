@@ -1,18 +1,15 @@
-"""Connected components and breadth-first distances."""
+"""Connected components and shortest distances."""
 
 from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtstar.functions import named, stacked
-from courtstar.operators.lookup import Lookup, look_up, with_known_size
-from courtstar.sources.scratch import Relay, stage
-
-# A graph with no more edges than this is searched inside one row.
-IN_ROW_EDGES = 8_192
+from courtstar.operators.lookup import Lookup, look_up
+from courtstar.sources.scratch import Relay
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -57,57 +54,59 @@ def _small_star(links: DataFrame) -> DataFrame:
     return _with_lowest_neighbour(links, "high").select(*rewired)
 
 
-def distances_from_roots(edges: DataFrame, in_row_edges: int = IN_ROW_EDGES) -> DataFrame:
+def distances_from_roots(edges: DataFrame) -> DataFrame:
     """For many directed graphs: ``graph``, ``node`` and its ``distance`` from the nearest root.
 
     ``edges`` has ``graph``, ``source``, ``target`` and ``root``, which marks the source as a
-    root. Nodes that no root reaches get a null distance. Graphs counted to be small are gathered
-    and searched after a single shuffle; the others are searched by joins, a level at a time.
+    root. Nodes that no root reaches get a null distance.
+
+    Each node keeps its ways in: so many ``steps`` from a ``source``, where a null source stands
+    for the roots. Every round relaxes all of them. A way whose source has only one other way in
+    is also extended back along that, which doubles its length. Chains thus take a logarithmic
+    number of rounds, as do the cycles along them, and the number of ways never grows.
     """
-    large = stage(edges.groupBy("graph").count().where(F.col("count") > in_row_edges))
-    if large.row_count == 0:
-        return _search_in_row(edges)
-
-    once = stage(edges.groupBy("graph", "source", "target").agg(F.bool_or("root").alias("root")))
-    in_small, in_large = (
-        look_up(once.rows, Lookup(large.rows, "graph", how), spread_by=["source", "target"])
-        for how in ("left_anti", "left_semi")
-    )
-    return _search_in_row(in_small).unionByName(_search_by_joins(stage(in_large).rows))
-
-
-def _search_in_row(edges: DataFrame) -> DataFrame:
-    def add_level(levels: Column, _: Column) -> Column:
-        frontier = F.element_at(levels, -1)
-        crossed = F.filter("edges", lambda edge: F.array_contains(frontier, edge["source"]))
-        unseen = F.array_except(crossed["target"], F.flatten(levels))
-        return F.when(F.size(frontier) == 0, levels).otherwise(F.array_append(levels, unseen))
-
-    roots = F.array_distinct(F.filter("edges", lambda edge: edge["root"])["source"])
-    unreached = F.array_except("nodes", F.flatten("levels"))
-    return (
-        edges.groupBy("graph")
-        .agg(F.collect_list(F.struct("source", "target", "root")).alias("edges"))
-        .withColumn("nodes", F.array_union("edges.source", "edges.target"))
-        .withColumn("levels", F.aggregate("nodes", F.array(roots), add_level))
-        .select("graph", F.posexplode(F.array_prepend("levels", unreached)).alias("no", "level"))
-        .select("graph", *named(node=F.explode("level"), distance=F.nullifzero("no") - 1))
+    relay, nothing = Relay(edges.sparkSession), F.lit(None)
+    ends = [
+        ("source", nothing, F.when(F.col("root"), 0)),
+        ("target", nothing, nothing),
+        ("target", "source", F.lit(1)),
+    ]
+    offers = edges.select("graph", stacked(["node", "source", "steps"], ends)).withColumns(
+        {"steps": F.col("steps").cast("bigint"), "known": F.lit(False)}
     )
-
-
-def _search_by_joins(edges: DataFrame) -> DataFrame:
-    relay = Relay(edges.sparkSession)
-    ends = [("source", F.when(F.col("root"), 0)), ("target", F.lit(None))]
-    offers = edges.select("graph", stacked(["node", "distance"], ends))
-    depth = 0
+    from_roots, shortest = F.isnull("source"), F.min("steps")
+    improved = ~shortest.eqNullSafe(F.min(F.when(F.col("known"), F.col("steps"))))
     while True:
-        on_frontier = F.col("distance") == depth
-        nearest = offers.groupBy("graph", "node").agg(F.min("distance").alias("distance"))
-        known = relay.advance(nearest, frontier=F.count_if(on_frontier))
-        if not known.figures["frontier"]:
-            return known.rows
-        frontier = known.rows.where(on_frontier).select("graph", F.col("node").alias("source"))
-        leaving = Lookup(with_known_size(frontier), ["graph", "source"], "left_semi")
-        depth += 1
-        reached = look_up(edges, leaving, spread_by=["target"]).select("graph", "target")
-        offers = known.rows.union(reached.withColumn("distance", F.lit(depth)))
+        # No shortest path returns to a node, or has more steps than a distance can hold.
+        useful = offers.where("source IS NULL OR source != node AND steps < 2147483647")
+        ways = relay.advance(
+            useful.groupBy("graph", "node", "source").agg(*named(steps=shortest, improved=improved)),
+            nearer=F.count_if(from_roots & F.col("improved")),
+        )
+        known = ways.rows.drop("improved").where(from_roots)
+        if not ways.figures["nearer"]:
+            return known.select("graph", "node", F.col("steps").cast("int").alias("distance"))
+        extended = _extend(ways.rows).withColumn("known", F.lit(False))
+        offers = extended.unionByName(known.withColumn("known", F.lit(True)))
+
+
+def _extend(ways: DataFrame) -> DataFrame:
+    """For each way between nodes: a way from the roots, and itself or its longer replacement."""
+    way_in = F.when(F.isnotnull("source"), F.struct("source", "steps"))
+    sources = ways.groupBy("graph", F.col("node").alias("via")).agg(
+        F.min(F.when(F.isnull("source"), F.col("steps"))).alias("distance"),
+        *named(ways_in=F.count("source"), first=F.min(way_in), last=F.max(way_in)),
+    )
+    between = ways.where("source IS NOT NULL").withColumnRenamed("source", "via")
+    joined = look_up(between, Lookup(sources, ["graph", "via"]), spread_by=["node"])
+
+    first_returns, last_returns = (F.equal_null(f"{end}.source", "node") for end in ("first", "last"))
+    is_bypassed = F.col("ways_in") - (first_returns | last_returns).cast("int") <= 1
+    back = (
+        F.when(~is_bypassed, F.struct(*named(source="via", steps=F.lit(0))))
+        .when(first_returns, F.col("last"))
+        .otherwise(F.col("first"))
+    )
+    steps = F.col("steps")
+    offers = [(back["source"], steps + back["steps"]), (F.lit(None), steps + F.col("distance"))]
+    return joined.select("graph", "node", stacked(["source", "steps"], offers))

@@ -1,11 +1,12 @@
 """Components and distances against searches in plain Python."""
 
 import random
+from collections import defaultdict, deque
 from itertools import pairwise
-
-import pytest
+from unittest.mock import create_autospec
 
 from courtstar.operators.graphs import connected_components, distances_from_roots
+from courtstar.sources.scratch import Relay
 from tests.compare import assert_same_rows
 from tests.tables import frame
 
@@ -26,25 +27,50 @@ def test_components_of_a_long_chain_a_hub_and_random_links(either_spark):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("in_row_edges", [0, 10, 1_000], ids=["joins", "mixed", "in_row"])
-def test_distances_equal_a_breadth_first_search(spark, in_row_edges):
-    chance = random.Random(4)
-    graphs = {
-        "chain": [(node, node + 1, node == 0) for node in range(6)],
-        "cycle": [(0, 1, True), (1, 2, False), (2, 0, False), (2, 2, False), (5, 0, False)],
-        "rootless": [(0, 1, False)],
-        "copies": [(0, 1, True)] * 30,
-        "random": [(chance.randrange(30), chance.randrange(30), no < 2) for no in range(60)],
-    }
+def assert_equals_breadth_first_search(spark, graphs):
     expected = []
     for name, edges in graphs.items():
+        targets = defaultdict(list)
+        for source, target, _ in edges:
+            targets[source].append(target)
         distances = {source: 0 for source, _, root in edges if root}
-        for depth in range(len(edges)):
-            reached = [target for source, target, _ in edges if distances.get(source) == depth]
-            distances = dict.fromkeys(reached, depth + 1) | distances
+        queue = deque(distances)
+        while queue:
+            node = queue.popleft()
+            unseen = [target for target in targets[node] if target not in distances]
+            distances |= dict.fromkeys(unseen, distances[node] + 1)
+            queue += unseen
         nodes = {node for *ends, _ in edges for node in ends}
         expected += [(name, node, distances.get(node)) for node in nodes]
 
     rows = ((name, *edge) for name, edges in graphs.items() for edge in edges)
     table = frame(spark, "graph string, source bigint, target bigint, root boolean", *rows)
-    assert_same_rows(distances_from_roots(table, in_row_edges), expected)
+    assert_same_rows(distances_from_roots(table), expected)
+
+
+def test_distances_equal_a_breadth_first_search(either_spark):
+    chance = random.Random(4)
+    graphs = {
+        "chain": [(node, node + 1, node == 0) for node in range(6)],
+        "cycle": [(0, 1, True), (1, 2, False), (2, 0, False), (2, 2, False), (5, 0, False)],
+        "rootless": [(0, 1, False)],
+        "copies": [(0, 1, True)] * 30,
+    }
+    for size in range(10, 70):
+        edges = [(chance.randrange(30), chance.randrange(30), no < 2) for no in range(size)]
+        graphs[f"random {size}"] = edges
+    assert_equals_breadth_first_search(either_spark, graphs)
+
+
+def test_long_chains_with_cycles_take_few_rounds(spark, monkeypatch):
+    nodes = random.Random(5).sample(range(10**9), 20_000)
+    chain = [(source, target, source == nodes[0]) for source, target in pairwise(nodes)]
+    graphs = {
+        "ring": [*chain, (nodes[-1], nodes[0], False)],
+        "small cycles": chain + [(nodes[at + 5], nodes[at], False) for at in range(1, 19_990, 10)],
+        "both ways": chain + [(target, source, False) for source, target, _ in chain],
+    }
+    advance = create_autospec(Relay.advance, side_effect=Relay.advance)
+    monkeypatch.setattr(Relay, "advance", advance)
+    assert_equals_breadth_first_search(spark, graphs)
+    assert advance.call_count <= 24
