@@ -2,26 +2,32 @@
 
 Records belong to one person if they share an id, which bridges changes of name and country, or
 if they share a name and a country, which bridges different ids. Names are compared without case,
-accents, spacing and punctuation, and one-off misspellings are corrected first.
+accents, spacing and punctuation, and rare misspellings are corrected first.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtstar.cleaning.lookups import current_countries
+from courtstar.functions import named, summed
 from courtstar.identity.groups import link_ids
 from courtstar.operators.lookup import Lookup, look_up, with_known_size
 from courtstar.operators.reshape import union_all
+from courtstar.schemas import FILE_MATCH_KEY
 from courtstar.sides import by_side
 from courtstar.sources.scratch import stage
 from courtstar.star.sources import Sources
 
-# In a shorter name, one other letter more likely means another person than a slip.
-MIN_LETTERS_FOR_TYPO = 8
+# A spelling used once is a slip of a similar one that is used twice. Each further use raises the
+# ratio that it takes by as much again, up to the last one, at which a habitual slip is recognised.
+_FIRST_RATIO, _LAST_RATIO = 2, 20
+# Short names are similar by chance, so each letter below this many doubles the ratio.
+_TELLING_LETTERS = 8
 
 _RECORD = ("source", "player_id", "name", "country_name")
 _LABEL = ("name_key", "country_key")
@@ -41,10 +47,15 @@ def comparison_key(text: str) -> Column:
 
 
 def player_records(raw: DataFrame, codes: DataFrame, sources: Sources) -> DataFrame:
-    """Each way in which a ``source`` describes a player, and in how many ``mentions``."""
+    """Each way in which a ``source`` describes a player, in how many ``mentions`` and ``matches``.
 
-    def counted(rows: DataFrame, origin: str) -> DataFrame:
-        return rows.groupBy("player_id", "name", origin).agg(F.count("*").alias("mentions"))
+    A match that is delivered again adds mentions, but no match.
+    """
+
+    def counted(rows: DataFrame, origin: str, match: Sequence[str] = FILE_MATCH_KEY) -> DataFrame:
+        record = ["player_id", "name", origin]
+        per_match = rows.groupBy(*record, *match).agg(F.count("*").alias("mentions"))
+        return per_match.groupBy(*record).agg(*summed("mentions"), *named(matches=F.count("*")))
 
     countries = Lookup(current_countries(codes).toDF("ioc", "country_name"), "ioc")
     coded = counted(by_side(raw), "ioc").withColumn("ioc", F.upper(F.trim("ioc")))
@@ -54,20 +65,22 @@ def player_records(raw: DataFrame, codes: DataFrame, sources: Sources) -> DataFr
     )
     stored = sources.with_country("player").withColumnRenamed("id", "player_id")
     by_source = {
-        "raw": placed.groupBy(*_RECORD[1:]).agg(F.sum("mentions").alias("mentions")),
+        "raw": placed.groupBy(*_RECORD[1:]).agg(*summed("mentions", "matches")),
         "cleaned": counted(by_side(sources.cleaned), "country_name"),
-        "relational": counted(stored, "country_name"),
+        "relational": counted(stored, "country_name", match=()),
     }
     return union_all(rows.withColumn("source", F.lit(name)) for name, rows in by_source.items())
 
 
-def resolve_aliases(records: DataFrame) -> DataFrame:
+def resolve_aliases(records: DataFrame, weight: str = "mentions") -> DataFrame:
     """Add ``person_id``, the person's lowest id, and ``person_name``, their most used name.
 
-    A record without an id joins the person who has its name and country, if there is one.
+    The column ``weight`` says how much a record's name is used. A record without an id joins the
+    person who has its name and country, if there is one.
     """
     keys = dict(zip(_LABEL, map(comparison_key, ["name", "country_name"]), strict=True))
-    labelled = stage(_correct_typos(stage(records.withColumns(keys)).rows)).rows
+    keyed = stage(records.withColumns({**keys, "uses": F.col(weight)})).rows
+    labelled = stage(_correct_typos(keyed)).rows
     identified = labelled.where("player_id IS NOT NULL")
     persons = with_known_size(link_ids(identified.select("player_id", *_LABEL)))
 
@@ -86,7 +99,7 @@ def resolve_aliases(records: DataFrame) -> DataFrame:
 
 
 def _correct_typos(records: DataFrame) -> DataFrame:
-    """Replace each ``name_key`` seen only once with a similar one of its country seen more often.
+    """Replace each ``name_key`` with a similar one of its country that is used far more often.
 
     Two names are similar if they become equal when at most one letter is left out of each, which
     covers a missing, extra, wrong or swapped letter. Each such shortened form nominates its most
@@ -98,16 +111,19 @@ def _correct_typos(records: DataFrame) -> DataFrame:
         return F.xxhash64("country_key", F.overlay(name, F.lit(""), position, F.lit(1)))
 
     forms = (
-        records.where(F.isnotnull("country_key") & (F.length(name) >= MIN_LETTERS_FOR_TYPO))
+        records.where(F.isnotnull("country_key") & (name != ""))
         .groupBy(*_LABEL)
-        .agg(F.sum("mentions").alias("uses"))
+        .agg(*summed("uses"))
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
         .withColumn("form", without_letter(F.col("position")))
     )
     most_used = F.max(F.struct("uses", name)).alias("best")
     nominees = stage(forms.where("uses > 1").groupBy("form").agg(most_used)).rows
+    ratio = F.least(_FIRST_RATIO * F.col("uses"), F.lit(_LAST_RATIO))
+    for_brevity = F.pow(2.0, F.greatest(_TELLING_LETTERS - F.length(name), F.lit(0)))
     corrections = (
-        look_up(forms.where("uses = 1"), Lookup(nominees, "form", "inner"), spread_by=_LABEL)
+        look_up(forms, Lookup(nominees, "form", "inner"), spread_by=_LABEL)
+        .where(F.col("best.uses") >= F.col("uses") * ratio * for_brevity)
         .groupBy(*_LABEL)
         .agg(F.max("best")["name_key"].alias("corrected"))
     )
@@ -120,7 +136,7 @@ def _main_names(resolved: DataFrame) -> DataFrame:
     return (
         resolved.where("name IS NOT NULL")
         .groupBy("person_id", "name")
-        .agg(F.sum("mentions").alias("uses"))
+        .agg(*summed("uses"))
         .groupBy("person_id")
         .agg(F.min_by("name", F.struct(-F.col("uses"), "name")).alias("person_name"))
     )

@@ -22,4 +22,4 @@ def resolve_player_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
         read_input(spark, data_dir, "ioc_countries"),
         Sources.from_folder(spark, data_dir),
     )
-    return resolve_aliases(records)
+    return resolve_aliases(records, weight="matches")

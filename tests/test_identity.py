@@ -7,7 +7,7 @@ from courtstar.identity.aliases import resolve_aliases
 from courtstar.identity.queries import resolve_player_aliases
 from courtstar.specs import spec_sql
 from tests.compare import rows_of, run_sql
-from tests.tables import frame, read_table
+from tests.tables import frame, read_table, write_tables
 
 RECORD = "source string, player_id bigint, name string, country_name string, mentions bigint"
 
@@ -47,6 +47,29 @@ def test_planted_typos_are_all_found_and_nobody_else_is_merged(spark):
     assert rows_of(resolved) == [(player, player - player % 2) for player in range(800)]
 
 
+def test_repeated_and_short_slips_are_found_but_namesakes_stay_apart(spark):
+    truth = {
+        (1, "Marko Varnoski", 500): 1,
+        (2, "Marko Vranoski", 2): 1,
+        (3, "Marko Varnosky", 20): 1,
+        (4, "Mirko Varnoski", 120): 4,
+        (5, "Jon Berg", 500): 5,
+        (6, "Jon Breg", 3): 5,
+        (7, "Jan Berg", 40): 7,
+    }
+    records = [("raw", player, name, "Norland", mentions) for player, name, mentions in truth]
+    resolved = resolve_aliases(frame(spark, RECORD, *records)).select("player_id", "person_id")
+    assert rows_of(resolved) == [(record[0], person) for record, person in truth.items()]
+
+
+def test_redelivered_rows_change_no_person(spark, tmp_path):
+    wins = [(1, "Marko Varnoski", match_num) for match_num in range(3)] + [(2, "Marko Vranoski", 3)] * 9
+    columns = "line_no", "tourney_id", "winner_ioc", "winner_id", "winner_name", "match_num"
+    raw = [dict(zip(columns, (no, "2020-1", "NOR", *win), strict=True)) for no, win in enumerate(wins)]
+    resolved = resolve_player_aliases(spark, write_tables(tmp_path, raw_matches=raw)).dropna()
+    assert rows_of(resolved.select("player_id", "mentions", "person_id")) == [(1, 3, 1), (2, 9, 1)]
+
+
 def test_every_mention_is_resolved_and_an_id_is_one_person(case):
     resolved = resolve_player_aliases(*case).collect()
     per_row = {"raw_matches": 2, "processed_matches": 2, "db_player": 1}
