@@ -9,20 +9,28 @@ from courtstar.functions.columns import ColumnOrName
 
 # How a JSON value must be written to count as each SQL type: "12" and 12.0 are not integers.
 _JSON_TYPES = {"int": "BIGINT", "string": "STRING"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def first_hit(body: ColumnOrName) -> Column:
-    """The first element of a JSON array as a variant; null if the body is anything else.
+    """The text of a JSON array's first element, if that is an object; otherwise null.
 
     Spark stops reading after the first complete value. The body is therefore parsed inside an
-    outer array with a marker behind it, which turns trailing text into a parse error.
+    outer array, followed by a marker that it cannot hold itself: its own digest. That exposes any
+    trailing text. Keys may repeat anywhere.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
-    complete = F.try_variant_get(wrapped, "$[1]", "string") == "end"
-    return F.when(complete, F.try_variant_get(wrapped, "$[0][0]", "variant"))
+    marker = F.sha2(body, 256)
+    outer = _elements(F.concat(F.lit("["), body, F.lit(',"'), marker, F.lit('"]')))
+    starts_with_object = F.regexp_like(body, F.lit(r"\A\s*\[\s*\{"))
+    return F.when(starts_with_object & (F.get(outer, 1) == marker), F.get(_elements(body), 0))
 
 
 def member(hit: ColumnOrName, key: str, sql_type: str) -> Column:
-    """A top-level member of a JSON object; null if it is absent or of another type."""
-    written_as = F.schema_of_variant(F.try_variant_get(hit, f"$.{key}", "variant"))
-    return F.when(written_as == _JSON_TYPES[sql_type], F.try_variant_get(hit, f"$.{key}", sql_type))
+    """The last top-level member of that name; null if there is none or it has another type."""
+    value = F.from_json(hit, f"`{key}` variant")[key]
+    is_typed = F.schema_of_variant(value) == _JSON_TYPES[sql_type]
+    return F.when(is_typed, F.try_variant_get(value, "$", sql_type))
+
+
+def _elements(array: ColumnOrName) -> Column:
+    return F.from_json(array, "array<string>", _STRICT)

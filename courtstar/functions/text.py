@@ -12,7 +12,8 @@ def conform(text: ColumnOrName) -> Column:
     """The warehouse spelling of a name: no outer spaces, each word capitalised.
 
     Both sides of a join on a name must go through this, or "Trinidad and Tobago" never finds
-    "Trinidad And Tobago".
+    "Trinidad And Tobago". A first letter takes its title case, which differs from its upper case
+    for a few letters: the digraph "ǆ" becomes "ǅ", as in a name, and not "Ǆ".
     """
     return F.initcap(F.trim(text))
 

@@ -34,6 +34,10 @@ def test_conform_capitalises_only_after_spaces(check):
     check(conform, "string", spellings)
 
 
+def test_conform_uses_title_case_where_that_differs_from_upper_case(check):
+    check(conform, "string", {"ǆuro": "ǅuro", "ǄURO": "ǅuro", "ßa": "Ssa", "ﬁn": "Fin", "ანა": "ანა"})
+
+
 def test_to_int_cuts_toward_zero_and_never_fails(check):
     limit = 2**31
     numbers = {185.7: 185, -1.9: -1, limit - 0.5: limit - 1, float(limit): None, math.nan: None}
@@ -69,3 +73,12 @@ def test_replies_give_only_typed_members_of_the_first_hit(check):
     ]
     bodies = usable | dict.fromkeys(unusable)
     check(lambda body: member(first_hit(body), "population", "int"), "string", bodies)
+
+
+def test_replies_may_repeat_keys_but_not_trail_text(check):
+    hit = '{"population": 5, "region": "A"'
+    usable = [f'[{hit}}}, {{"x": 1, "x": 2}}]', f'[{hit}, "capital": {{"x": 1, "x": 2}}}}]']
+    broken = [f'[{hit}}}],"end"', f'[{hit}}}],"end"]', f"[{hit}}}]]", f"[{hit}}}, 'x']", f"[{hit}}},]"]
+    for key, kind, value in [("population", "int", 5), ("region", "string", "A")]:
+        bodies = dict.fromkeys(usable, value) | dict.fromkeys(broken)
+        check(lambda body, key=key, kind=kind: member(first_hit(body), key, kind), "string", bodies)
