@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
-from courtstar.functions import named
 from courtstar.operators.numbering import number_rows
-from courtstar.schemas import STRING
+from courtstar.schemas import STRING, struct
+from courtstar.sources.csv_records import read_records
+from courtstar.sources.inputs import constant_rows
 
 LINE_NO = "line_no"
 
@@ -40,11 +41,11 @@ def read_csv(
     Columns are found by their header, in any order and case, and others are ignored. If the
     schema has a ``line_no`` and the file does not, the rows are numbered in file order.
 
-    A file whose values may hold line breaks is read by one task, so large inputs should come as
-    many files. Pass ``multiline=False`` to let Spark split files that have no such values.
+    Many tasks share a large file. Pass ``multiline=False`` for files in which no value holds a
+    line break but bare values may hold stray quotes.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline)
-    header = [name.lower() for name in reader.csv(path).columns]
+    records = read_records(spark, path, multiline=multiline)
+    header = [name.lower() for name in records.names]
     declared = {field.name.lower(): field for field in schema}
     missing = [name for name in declared if name not in header]
     if missing not in ([], [LINE_NO]):
@@ -52,17 +53,29 @@ def read_csv(
 
     whole = [c for c in schema if isinstance(c.dataType, IntegralType) and c.name not in missing]
     as_read = declared | {column.name.lower(): StructField(column.name, STRING) for column in whole}
-    layout = StructType([as_read.get(name, StructField(name, STRING)) for name in header])
-    rows = reader.csv(path, layout, nullValue=_NULL_MARKER, mode="FAILFAST", enforceSchema=False)
-    rows = rows.withColumns({column.name: _whole_number(column) for column in whole})
-    if missing:
-        rows = _number_lines(rows)
-    return rows.select(*schema.names)
+    unused = (StructField(f"_unused_{place}", STRING) for place in range(len(header)))
+    layout = StructType([as_read.get(name) or next(unused) for name in header])
+    options = {**_DIALECT, "nullValue": _NULL_MARKER, "mode": "FAILFAST"}
+    parsed = F.from_csv("text", layout.toDDL(), {key: str(value) for key, value in options.items()})
+
+    rows = number_rows(records.rows, LINE_NO, ["line"]) if missing else records.rows
+    return (
+        rows.select(*missing, parsed.alias("record"))
+        .select(*missing, "record.*")
+        .withColumns({column.name: _whole_number(column) for column in whole})
+        .select(*schema.names)
+    )
 
 
 def read_csv_inferred(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Read a file of unknown layout for exploration. Inferring its types takes an extra pass."""
-    return spark.read.options(**_DIALECT).csv(path, inferSchema=True, multiLine=multiline)
+    records = read_records(spark, path, multiline=multiline)
+    header = constant_rows(spark, [[records.header]], struct(text=STRING))
+    texts = header.union(records.rows.select("text"))
+    # Only Spark's JVM reader takes a table of text; the Python one would pass it through Python.
+    as_strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = spark.read.options(**_DIALECT, inferSchema=True)
+    return DataFrame(reader._jreader.csv(as_strings), spark)
 
 
 def _whole_number(column: StructField) -> Column:
@@ -72,12 +85,3 @@ def _whole_number(column: StructField) -> Column:
     complaint = F.concat(F.lit(f"{column.name} must be a whole number, not "), text)
     number = F.coalesce(digits.try_cast(column.dataType), F.raise_error(complaint))
     return F.when(text != "", number)
-
-
-def _number_lines(rows: DataFrame) -> DataFrame:
-    place = {
-        "_file": "_metadata.file_path",
-        "_block": "_metadata.file_block_start",
-        "_row": F.monotonically_increasing_id(),
-    }
-    return number_rows(rows.select("*", *named(**place)), LINE_NO, list(place), keep=rows.columns)
