@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from courtstar.sources.scratch import write_parquet
 log = logging.getLogger(__name__)
 
 BATCH_NO = "batch_no"
+ROLL_UP_BATCHES = 8
 
 
 class BatchTable:
@@ -77,12 +79,56 @@ class BatchTable:
         return f"{self.folder}/{BATCH_NO}={batch_no}"
 
 
+class RollUps:
+    """Condensed copies of runs of a table's batches, so that a long history is a few folders.
+
+    Every ``fan_in`` batches are condensed into one roll-up, every ``fan_in`` of those into a
+    larger one, and so on. A row is thus copied once per level, and a reader opens fewer than
+    ``fan_in`` folders per level. Each level reuses its folders, so superseded copies do not pile up.
+    """
+
+    def __init__(self, table: BatchTable, condense: Callable[[DataFrame], DataFrame], fan_in: int):
+        self._table = table
+        self._condense = condense
+        self._fan_in = fan_in
+        self._folder = f"{table.folder}/roll_ups"
+        self._journal = Journal(table.spark, f"{table.folder}/_roll_ups")
+
+    def read(self, batches: Sequence[int]) -> DataFrame:
+        """Consecutive batches. A roll-up's rows have the ``batch_no`` of its last batch."""
+        entries = ((name, self._journal.get(name)) for name in self._journal.names())
+        left, parts = set(batches), []
+        for name, entry in sorted(entries, key=lambda pair: -pair[1].get("batches", 0)):
+            if entry and {entry["first"], entry["last"]} <= left:
+                left = {no for no in left if not entry["first"] <= no <= entry["last"]}
+                reader = self._table.spark.read.schema(StructType.fromJson(entry["schema"]))
+                rows = reader.parquet(f"{self._folder}/{name}")
+                parts.append(rows.withColumn(BATCH_NO, F.lit(entry["last"])))
+        if left or not parts:
+            parts.append(self._table.read(sorted(left)))
+        return reduce(DataFrame.unionByName, parts)
+
+    def update(self, batches: Sequence[int]) -> None:
+        """Write the roll-up that the last of these batches completes, if there is one to write."""
+        size = 1
+        while batches and len(batches) % (size * self._fan_in) == 0:
+            size *= self._fan_in
+        name = f"{size}-{len(batches) // size % self._fan_in}"
+        if size == 1 or self._journal.get(name).get("last") == batches[-1]:
+            return
+        self._journal.record(name)
+        rows = self._condense(self.read(batches[-size:])).drop(BATCH_NO)
+        write_parquet(rows, f"{self._folder}/{name}", mode="overwrite")
+        run = {"first": batches[-size], "last": batches[-1], "batches": size}
+        self._journal.record(name, schema=rows.schema.jsonValue(), **run)
+
+
 class KeyedTable:
     """A table with one current row per key, whose earlier versions stay readable.
 
     An upsert stores only the changed rows, so it costs what the change costs. Readers reduce the
-    stored rows to one per key with ``combine``, which by default keeps the newest. After
-    ``compact_after`` upserts the next one stores the whole table, which bounds a reader's work.
+    stored rows to one per key with ``combine``, which by default keeps the newest. Apart from
+    the changes, every ``compact_after`` of them are rolled up, which bounds a reader's work.
     """
 
     def __init__(
@@ -91,20 +137,23 @@ class KeyedTable:
         folder: str,
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        compact_after: int = 20,
+        compact_after: int = ROLL_UP_BATCHES,
     ):
         self._batches = BatchTable(spark, folder)
         self._combine = combine or (lambda rows: last_per_key(rows, key, [BATCH_NO]))
-        self._compact_after = compact_after
+        self._roll_ups = RollUps(self._batches, self._combine, compact_after)
 
     def versions(self) -> list[int]:
         return self._batches.batches()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version``, by default the latest."""
-        needed = self._needed_for(version)
-        rows = self._stored(needed)
-        return (rows if len(needed) == 1 else self._combine(rows)).drop(BATCH_NO)
+        whole, upserts = self._needed_for(version)
+        parts = [self._batches.read([no]).drop(*self._batches.notes(no)["remarks"]) for no in whole]
+        if upserts or not whole:
+            parts.append(self._roll_ups.read(upserts))
+        rows = reduce(DataFrame.unionByName, parts)
+        return (rows if len(whole + upserts) == 1 else self._combine(rows)).drop(BATCH_NO)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were stored as this version."""
@@ -122,20 +171,11 @@ class KeyedTable:
 
     def upsert(self, version: int, changes: DataFrame) -> None:
         """Apply ``changes``, one row per key, unless that version is already stored."""
-        needed = self._needed_for(None)
-        if len(needed) <= self._compact_after:
-            self._batches.append(version, changes)
-            return
-        everything = changes.withColumn(BATCH_NO, F.lit(version)).unionByName(self._stored(needed))
-        self._batches.append(version, self._combine(everything).drop(BATCH_NO), whole=True)
+        self._batches.append(version, changes)
+        self._roll_ups.update(self._needed_for(None)[1])
 
-    def _needed_for(self, version: int | None) -> list[int]:
-        """The batches from the last whole copy up to ``version``."""
+    def _needed_for(self, version: int | None) -> tuple[list[int], list[int]]:
+        """The last whole copy up to ``version``, if there is one, and the upserts since."""
         needed = [no for no in self.versions() if version is None or no <= version]
-        whole = (no for no in reversed(needed) if self._batches.notes(no).get("whole"))
-        start = next(whole, None)
-        return needed if start is None else needed[needed.index(start) :]
-
-    def _stored(self, batches: Sequence[int]) -> DataFrame:
-        rows = self._batches.read(batches)
-        return rows.drop(*self._batches.notes(batches[-1]).get("remarks", []))
+        whole = [no for no in needed if self._batches.notes(no).get("whole")][-1:]
+        return whole, [no for no in needed if not whole or no > whole[0]]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from contextlib import suppress
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -19,6 +21,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def qualified(self) -> str:
+        """The path in a form that does not depend on the working directory."""
+        return self._files.makeQualified(self._path).toString()
+
     def file_names(self) -> list[str]:
         """Names of the files in this folder."""
         entries = self._files.listStatus(self._path) if self.exists() else []
@@ -57,28 +63,36 @@ class TemporaryFolder(SharedPath):
 class Journal:
     """Named facts that must outlive a run, such as which tables are finished.
 
-    Each is one small JSON file. A file that a crash cut short counts as not recorded.
+    Each is a small JSON file, or two that take turns once it is recorded again. A file that a
+    crash cut short does not count, so the facts before it still hold.
     """
 
+    _SUFFIXES = (".json", ".json2")
+
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self.folder = folder
 
-    def _file(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self.folder}/{name}.json")
-
     def record(self, name: str, **facts: Any) -> None:
-        self._file(name).write_text(json.dumps(facts))
+        revision = self._latest(name)[0] + 1
+        self._file(name, revision).write_text(json.dumps({**facts, "_revision": revision}))
 
     def get(self, name: str) -> dict[str, Any]:
         """The facts last recorded under ``name``; empty if there are none."""
-        file = self._file(name)
-        try:
-            return json.loads(file.read_text()) if file.exists() else {}
-        except json.JSONDecodeError:
-            return {}
+        return self._latest(name)[1]
 
     def names(self) -> list[str]:
         """The names under which a record was begun."""
         files = SharedPath(self._spark, self.folder).file_names()
         return sorted(name.removesuffix(".json") for name in files if name.endswith(".json"))
+
+    def _file(self, name: str, revision: int) -> SharedPath:
+        return SharedPath(self._spark, f"{self.folder}/{name}{self._SUFFIXES[revision % 2]}")
+
+    def _latest(self, name: str) -> tuple[int, dict[str, Any]]:
+        revisions: dict[int, dict[str, Any]] = {-1: {}}
+        for file in takewhile(SharedPath.exists, (self._file(name, turn) for turn in range(2))):
+            with suppress(json.JSONDecodeError):
+                facts = json.loads(file.read_text())
+                revisions[facts.pop("_revision", 0)] = facts
+        return max(revisions.items())

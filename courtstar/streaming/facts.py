@@ -10,8 +10,9 @@ from courtstar.functions import named
 from courtstar.operators.lookup import Lookup, look_up
 from courtstar.operators.numbering import number_rows
 from courtstar.sources.batches import BATCH_NO, BatchTable
+from courtstar.sources.scratch import scratch_scope, stage
 from courtstar.star.appearances import SOURCE_ROW, file_appearances
-from courtstar.streaming.history import stored_for
+from courtstar.streaming.history import History
 from courtstar.streaming.jobs import StreamJob
 
 _ROLES = ("player", "opponent_player")
@@ -31,7 +32,7 @@ class FactLoad(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, player: DataFrame):
         super().__init__(spark, folder)
         self._known = player.select(F.col("id").alias("player_id"))
-        self.dimension = BatchTable(spark, f"{folder}/dim_player")
+        self.dimension = History(spark, f"{folder}/dim_player", "player_id")
         self.facts = BatchTable(spark, f"{folder}/facts")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -52,20 +53,21 @@ class FactLoad(StreamJob):
         )
         return described.select(*_KEYS, "player_id", "opponent_player_id", "new_player", *_VALUES)
 
-    def _load(self, appearances: DataFrame, batch_no: int) -> None:
-        earlier = self.dimension.read(self.dimension.batches(before=batch_no + 1))
-        stored = stored_for(earlier, appearances, "player_id")
+    @scratch_scope()
+    def _load(self, delivered: DataFrame, batch_no: int) -> None:
+        appearances = stage(delivered).rows
+        stored = stage(self.dimension.stored_for(appearances, before=batch_no + 1)).rows
         unknown = appearances.select("player_id").distinct().join(stored, "player_id", "left_anti")
         self._add_players(batch_no + 1, unknown)
 
-        players = stored.unionByName(self.dimension.read([batch_no + 1]))
+        players = stored.unionByName(self.dimension.read([batch_no + 1]).drop(BATCH_NO))
         lookups = (Lookup(_in_role(players, role), f"{role}_id") for role in _ROLES)
         keyed = look_up(appearances, *lookups, spread_by=["line_no"])
         self.facts.append(batch_no, keyed.select(*_KEYS, *_VALUES))
 
     def _add_players(self, batch_no: int, ids: DataFrame) -> None:
         numbered = number_rows(ids, "player_tk", ["player_id"], after=self.dimension.row_count())
-        self.dimension.append(batch_no, numbered)
+        self.dimension.add(batch_no, numbered)
 
 
 def _in_role(players: DataFrame, role: str) -> DataFrame:

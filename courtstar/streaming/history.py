@@ -2,20 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtstar.functions import any_of
 from courtstar.operators.lookup import fits_broadcast
+from courtstar.sources.batches import BATCH_NO, ROLL_UP_BATCHES, BatchTable, RollUps
 
+_KEY_RANGES = 64
+# A gap of fewer keys than this lets Parquet skip no page.
+_NARROWEST_GAP = 1_000
 
-def stored_for(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """A part of ``history`` that includes every row whose ``key`` occurs in ``batch``.
 
-    Ids mostly rise with time, so the batch's range of keys lets Parquet skip most old files.
-    A small batch also filters what is left by its keys, so that history is never shuffled.
+class History(BatchTable):
+    """An append-only table that later batches look up by an integer ``key``.
+
+    Older batches are read from roll-ups that are sorted by that key. A lookup thus opens a few
+    folders however old the stream is, and reads only the pages that its keys fall in.
     """
+
+    def __init__(self, spark: SparkSession, folder: str, key: str):
+        super().__init__(spark, folder)
+        self._key = key
+        # The other columns let the rows of one frequent key span tasks.
+        self._roll_ups = RollUps(self, lambda rows: rows.sort(key, *rows.columns), ROLL_UP_BATCHES)
+
+    def add(self, batch_no: int, rows: DataFrame) -> None:
+        """Append a batch unless it is stored, and bring the roll-ups up to date."""
+        self.append(batch_no, rows)
+        self._roll_ups.update(self.batches())
+
+    def stored_for(self, batch: DataFrame, before: int | None = None) -> DataFrame:
+        """A part of the batches ``before`` one, with every row whose key occurs in ``batch``.
+
+        A small batch also filters by its very keys, so that history is never shuffled.
+        """
+        key = F.col(self._key)
+        wanted = (key.between(*bounds) for bounds in key_ranges(batch, self._key))
+        stored = self._roll_ups.read(self.batches(before)).drop(BATCH_NO)
+        in_range = stored.where(any_of([F.lit(False), *wanted]))
+        if not fits_broadcast(batch):
+            return in_range
+        return in_range.join(F.broadcast(batch.select(key)), self._key, "left_semi")
+
+
+def key_ranges(batch: DataFrame, key: str) -> list[tuple[int, int]]:
+    """A few tight ranges that hold all keys of a batch. One late row adds only its own key."""
     lowest, highest = batch.select(F.min(key), F.max(key)).first()
-    in_range = history.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    if not fits_broadcast(batch):
-        return in_range
-    return in_range.join(F.broadcast(batch.select(key)), key, "left_semi")
+    if lowest is None:
+        return []
+    if highest - lowest < _NARROWEST_GAP:
+        return [(lowest, highest)]
+    slot = F.shiftright(key, ((highest - lowest) // _KEY_RANGES).bit_length())
+    ranges: list[tuple[int, int]] = []
+    for _, low, high in sorted(batch.groupBy(slot).agg(F.min(key), F.max(key)).collect()):
+        if ranges and low - ranges[-1][1] < _NARROWEST_GAP:
+            low = ranges.pop()[0]
+        ranges.append((low, high))
+    return ranges

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from courtstar.cleaning.lines import STATUSES, bad_lines, good_rows, parse_lines
 from courtstar.functions import named, summed
 from courtstar.sources.batches import BatchTable, KeyedTable
-from courtstar.streaming.history import stored_for
+from courtstar.streaming.history import History
 from courtstar.streaming.jobs import StreamJob
 
 _COUNTS = ("line_count", *(f"{status}_lines" for status in STATUSES))
@@ -26,6 +26,7 @@ class LineIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._lines = BatchTable(spark, f"{folder}/lines", partition_by=["status"])
+        self._seen = History(spark, f"{folder}/seen", "line_id")
         self._tally = KeyedTable(spark, f"{folder}/tally", ["file_name"], _add_tallies)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -45,12 +46,13 @@ class LineIngest(StreamJob):
 
     def _load(self, delivered: DataFrame, batch_no: int) -> None:
         unseen = delivered.distinct()
-        if earlier := self._lines.batches(before=batch_no):
-            seen = stored_for(self._lines.read(earlier), delivered, "line_id")
+        if self._seen.batches(before=batch_no):
+            seen = self._seen.stored_for(delivered, before=batch_no)
             unseen = unseen.join(seen, "line_id", "left_anti")
         self._lines.append(batch_no, parse_lines(unseen))
+        stored = self._lines.read([batch_no])
+        self._seen.add(batch_no, stored.select("line_id"))
 
         by_status = {f"{s}_lines": F.count_if(F.col("status") == s) for s in STATUSES}
         figures = named(first_received=F.min("received_at"), line_count=F.count("*"), **by_status)
-        tally = self._lines.read([batch_no]).groupBy("file_name").agg(*figures)
-        self._tally.upsert(batch_no, tally)
+        self._tally.upsert(batch_no, stored.groupBy("file_name").agg(*figures))

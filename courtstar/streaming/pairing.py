@@ -1,8 +1,8 @@
 """Pairing match rows and statistics rows that arrive on separate streams.
 
 Either may wait for the other without limit. Spark's stream-stream join would then keep every
-row of both streams in its state for good, and all rows of a hot match in one task. A statistics
-row has only one match, so here it is kept just until that match has come.
+row of both streams in its state for good, and all rows of a hot match in one task. Here each
+row is stored once, and a batch looks up only the keys that it brings.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from courtstar.operators.lookup import Lookup, look_up
 from courtstar.operators.reshape import union_all
 from courtstar.sources.batches import BatchTable
 from courtstar.star.appearances import opponent
-from courtstar.streaming.history import stored_for
+from courtstar.streaming.history import History
 from courtstar.streaming.jobs import StreamJob
 
 _FROM_MATCH = ("tournament_fk", "winner_fk", "loser_fk", "minutes")
@@ -39,13 +39,13 @@ def arrivals(match: DataFrame, stats: DataFrame) -> DataFrame:
 class StatsPairing(StreamJob):
     """Appends each statistics row, with its match, as soon as both have arrived.
 
-    A batch stores its pairs and the rows that are still waiting in one write, so no failure can
-    leave a row in both or in neither.
+    A match arrives once, so a row that has to wait is paired in exactly one later batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._matches = BatchTable(spark, f"{folder}/matches")
+        self._matches = History(spark, f"{folder}/matches", "match_id")
+        self._early = History(spark, f"{folder}/early", "match_id")
         self._stats = BatchTable(spark, f"{folder}/statistics", partition_by=["state"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -61,19 +61,22 @@ class StatsPairing(StreamJob):
 
     def waiting(self) -> DataFrame:
         """The statistics rows whose match has not arrived."""
-        last_batch = self._stats.read(self._stats.batches()[-1:])
-        return last_batch.where("state = 'waiting'").select(*_STATS)
+        arrived = Lookup(self._matches.read().select("match_id"), "match_id", "left_anti")
+        return look_up(self._early.read(), arrived, spread_by=["stats_id"]).select(*_STATS)
 
     def _load(self, arrived: DataFrame, batch_no: int) -> None:
-        self._matches.append(batch_no, arrived.where("stats_id IS NULL").select(*_MATCH))
+        self._matches.add(batch_no, arrived.where("stats_id IS NULL").select(*_MATCH))
         new = arrived.where("stats_id IS NOT NULL").select(*_STATS)
-        attempts = [_pair(new, stored_for(self._matches.read(), new, "match_id"))]
-        if self._stats.batches():
-            attempts.append(_pair(self.waiting(), self._matches.read([batch_no])))
+        attempts = [_pair(new, self._matches.stored_for(new), "left")]
+        if self._early.batches(before=batch_no):
+            matches = self._matches.read([batch_no])
+            attempts.append(_pair(self._early.stored_for(matches, batch_no), matches, "inner"))
         self._stats.append(batch_no, union_all(attempts))
+        early = self._stats.read([batch_no]).where("state = 'early'")
+        self._early.add(batch_no, early.select(*_STATS))
 
 
-def _pair(stats: DataFrame, matches: DataFrame) -> DataFrame:
+def _pair(stats: DataFrame, matches: DataFrame, how: str) -> DataFrame:
     found = matches.select(*_MATCH, F.lit("paired").alias("state"))
-    joined = look_up(stats, Lookup(found, "match_id"), spread_by=["stats_id"])
-    return joined.fillna({"state": "waiting"})
+    joined = look_up(stats, Lookup(found, "match_id", how), spread_by=["stats_id"])
+    return joined.fillna({"state": "early"})

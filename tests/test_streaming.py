@@ -1,5 +1,6 @@
 """Streams end with the batch result despite shuffled arrival, crashes and restarts."""
 
+import os
 import random
 from collections import Counter
 
@@ -9,16 +10,18 @@ from pyspark.errors import StreamingQueryException
 from courtstar.cleaning.lines import bad_lines, good_rows, parse_lines, records_once
 from courtstar.cleaning.lookups import Lookups
 from courtstar.cleaning.matches import clean
+from courtstar.sources.batches import BatchTable
 from courtstar.sources.files import Journal
 from courtstar.sources.inputs import INPUT_SCHEMAS, read_input
 from courtstar.streaming.facts import FactLoad
+from courtstar.streaming.history import History, key_ranges
 from courtstar.streaming.jobs import watch_folder
 from courtstar.streaming.lines import LineIngest
 from courtstar.streaming.matches import LatestMatches, MatchCleaning
 from courtstar.streaming.pairing import StatsPairing, arrivals
 from courtstar.streaming.totals import PlayerTotals, WeeklyTotals
 from tests.compare import assert_same_rows, rows_of
-from tests.tables import read_table, write_table
+from tests.tables import frame, read_table, write_table
 
 DELIVERIES = 3
 
@@ -163,3 +166,33 @@ def test_a_running_job_picks_up_new_files(spark, inbox, tmp_path):
     finally:
         running.stop()
     assert_same_rows(job.result(), job.totals(raw.table))
+
+
+def test_a_batch_costs_no_more_when_the_stream_is_old(spark, tmp_path):
+    def watched(name, rows_of_batch):
+        (tmp_path / name).mkdir()
+        for no in range(30):
+            write_table(file := tmp_path / name / f"{no}.parquet", name, rows_of_batch(no))
+            os.utime(file, (1e9 + no, 1e9 + no))
+        return watch_folder(spark, str(tmp_path / name), INPUT_SCHEMAS[name], files_per_batch=1)
+
+    # Each batch brings a row whose match comes ten batches later, and one whose match never does.
+    match = watched("db_match", lambda no: [{"id": no}])
+    stats = watched(
+        "db_player_stats", lambda no: [{"id": no, "match_fk": no + 10}, {"id": ~no, "match_fk": -1}]
+    )
+    job = StatsPairing(spark, str(tmp_path / "job"))
+    job.catch_up(arrivals(match, stats))
+    assert_same_rows(job.result().select("stats_id", "match_id"), [(n, n + 10) for n in range(20)])
+    assert job.waiting().count() == 40
+
+    assert BatchTable(spark, f"{job.folder}/statistics").row_count() == 60 + 20
+    early = History(spark, f"{job.folder}/early", "match_id")
+    found = early.stored_for(frame(spark, "match_id bigint", (12,), (39,)))
+    assert (early.row_count(), found.count()) == (60, 2)
+    assert len({os.path.dirname(file) for file in found.inputFiles()}) == 30 // 8 + 30 % 8
+
+
+def test_a_late_key_does_not_widen_the_lookup(spark):
+    batch = frame(spark, "id bigint", (7,), (None,), *zip(range(10**6, 10**6 + 50_000, 10)))
+    assert key_ranges(batch, "id") == [(7, 7), (10**6, 10**6 + 49_990)]
