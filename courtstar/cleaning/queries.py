@@ -18,8 +18,8 @@ from courtstar.sources.scratch import output_path, write_parquet
 log = logging.getLogger(__name__)
 
 
-def clean_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned matches. Logs the size before and after, and lookup keys listed twice."""
+def clean_matches(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the cleaned matches. Logs the size before and after, and lookup keys listed twice."""
     raw = read_input(spark, data_dir, "raw_matches")
     lookups = Lookups.from_folder(spark, data_dir)
     cleaned, raw_rows, _ = run_together(
@@ -28,9 +28,10 @@ def clean_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         raw.count,
         lambda: report(lookups.repeated_keys(), "repeated_lookup_keys"),
     )
+    written = write_parquet(cleaned, output_path(spark, target, "cleaned_matches"))
     log.info("before cleaning: %d rows, %d columns", raw_rows, len(raw.columns))
-    log.info("after cleaning: %d rows, %d columns", cleaned.count(), len(cleaned.columns))
-    return cleaned
+    log.info("after cleaning: %d rows, %d columns", written.row_count, len(cleaned.columns))
+    return written.rows
 
 
 def cleaning_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtstar.catalogue import library_queries
 from courtstar.models import STAR
+from courtstar.plans.database_reload import reload_tables
+from courtstar.plans.export import export_new_facts
 from courtstar.plans.preprocess import preprocess_files, read_cleaned_file
 from courtstar.plans.relational_load import load_relational
 from courtstar.plans.star_load import load_star
 from courtstar.plans.transfer import on_cluster
 from courtstar.profiling.exact import profile_columns, value_counts
+from courtstar.quality.comparison import compare_stars
 from courtstar.schemas import COUNTRY_REPLIES
 from courtstar.session import get_session
 from courtstar.sources.csv_files import read_csv_inferred, write_csv
@@ -31,6 +34,8 @@ from courtstar.sources.stores import CatalogWarehouse, Store, Warehouse
 from courtstar.star.designs import CONFORMED, STRICT
 from courtstar.star.extract import extract, preview
 from courtstar.star.marts import read_star
+from courtstar.updates.increments import load_increment
+from courtstar.updates.persons import MERGED_PLAYERS, merge_players, merge_record
 
 Arguments = argparse.Namespace
 
@@ -42,7 +47,12 @@ def open_store(spark: SparkSession, location: str, catalog: str | None = None) -
     if location.startswith("jdbc:"):
         given = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
         return Database(spark, location, given)
-    return CatalogWarehouse(spark, location, catalog) if catalog else Warehouse(spark, location)
+    return open_folder(spark, location, catalog)
+
+
+def open_folder(spark: SparkSession, folder: str, catalog: str | None = None) -> Warehouse:
+    """The tables in a folder, for the jobs that cannot work on a database."""
+    return CatalogWarehouse(spark, folder, catalog) if catalog else Warehouse(spark, folder)
 
 
 def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -73,6 +83,37 @@ def _load_star(spark: SparkSession, args: Arguments) -> DataFrame:
     return load_star(spark, source, args.cleaned_csv, target, design, args.progress)
 
 
+def _load_increment(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add a new cleaned CSV to the star in a folder, exactly once."""
+    return load_increment(open_folder(spark, args.star, args.catalog), args.cleaned_csv)
+
+
+def _merge_players(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep one player row per person, given a Parquet table of player_id and person_id."""
+    star = open_folder(spark, args.star, args.catalog)
+    persons = spark.read.parquet(args.persons).select("player_id", "person_id")
+    merge_players(star, persons.dropna().distinct())
+    return merge_record(star).read(MERGED_PLAYERS)
+
+
+def _compare(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compare two loaded stars by content and write what differs."""
+    old, new = (on_cluster(open_store(spark, star), STAR) for star in (args.old, args.new))
+    return compare_stars(old, new, args.differences)
+
+
+def _reload_database(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy a loaded star into declared database tables and quarantine what they refuse."""
+    star, quarantine = open_folder(spark, args.star), open_folder(spark, args.quarantine)
+    return reload_tables(star, open_store(spark, args.jdbc_url), quarantine)
+
+
+def _export(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Append the facts that are new since the last export to a dashboard extract."""
+    exported = export_new_facts(on_cluster(open_store(spark, args.star), STAR), args.folder)
+    return exported.groupBy("export_no").count().orderBy("export_no")
+
+
 def _extract(spark: SparkSession, args: Arguments) -> DataFrame:
     """Flatten a loaded star for a dashboard."""
     return extract(read_star(on_cluster(open_store(spark, args.star), STAR)))
@@ -114,7 +155,13 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument("--cleaned-csv", help="the second source")
     sources.add_argument("--strict", action="store_true", help="drop facts that miss a dimension")
     star.add_argument("--progress", help="folder from which a failed load is resumed")
-    star.add_argument("--catalog", help="catalog database in which to list a folder's tables")
+    increment = command("load-increment", _load_increment, "star", "cleaned_csv")
+    merge = command("merge-players", _merge_players, "star", "persons")
+    for writer in (star, increment, merge):
+        writer.add_argument("--catalog", help="catalog database in which to list a folder's tables")
+    command("compare", _compare, "old", "new", "differences")
+    command("reload-database", _reload_database, "star", "jdbc_url", "quarantine")
+    command("export", _export, "star", "folder")
     command("extract", _extract, "star")
     command("preview", _preview, "star")
 

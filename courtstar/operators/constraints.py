@@ -106,26 +106,40 @@ def broken_rules(tables: Mapping[str, DataFrame], model: Model) -> DataFrame:
 
 
 def summarise_tables(tables: Mapping[str, DataFrame], model: Model) -> DataFrame:
-    """One row of control figures per table. Only the figures that get selected are computed."""
+    """One row of control figures per table. Only the figures that get selected are computed.
+
+    Keys are counted as the bits of one word per 64 values, so dense keys are hardly shuffled.
+    """
 
     def summary(name: str, rows: DataFrame) -> DataFrame:
-        key = model[name].key
+        key = F.col(model[name].key).cast("bigint")
         texts = [column for column, kind in rows.dtypes if kind == "string"]
-        return rows.select(
-            *named(
-                table_name=F.lit(name),
-                row_count=F.count("*"),
-                distinct_keys=F.count_distinct(key),
-                min_key=F.min(key),
-                max_key=F.max(key),
-                null_cells=F.count("*") * len(rows.columns) - total(map(F.count, rows.columns)),
-                text_length=F.zeroifnull(F.sum(F.length(F.concat_ws("", *texts)))),
-            )
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key.bitwiseAND(63).cast("int"))
+        counts = {"row_count": F.count("*"), "distinct_keys": F.bit_count(F.bit_or(bit))}
+        sums = {
+            "null_cells": F.count("*") * len(rows.columns) - total(map(F.count, rows.columns)),
+            "text_length": F.sum(F.length(F.concat_ws("", *texts))),
+            "key_sum": F.sum(key.cast("decimal(20)")),
+        }
+        added = {figure: F.zeroifnull(F.sum(figure)) for figure in counts | sums}
+        return (
+            rows.groupBy(F.shiftright(key, 6))
+            .agg(*named(**counts, **sums, min_key=F.min(key), max_key=F.max(key)))
+            .select(*named(**added, min_key=F.min("min_key"), max_key=F.max("max_key")))
+            .select(F.lit(name).alias("table_name"), *counts, "min_key", "max_key", *sums)
         )
 
     return union_all(summary(name, rows) for name, rows in tables.items())
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes with a table's content, but not with its order or partitioning."""
+    # Spark's hash passes over nulls, so where they stand is hashed as well.
+    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    row_count, hash_sum = rows.select(F.count("*"), F.sum(hashed.cast("decimal(20)"))).first()
+    return f"{row_count}-{int(hash_sum or 0) % 2**64:016x}"
+
+
 def audit_foreign_keys(tables: Mapping[str, DataFrame], model: Model) -> DataFrame:
     """One row per declared foreign key: null and orphaned child rows, and unused parent rows.
 

@@ -52,14 +52,14 @@ def highest_key(table: DataFrame, key: str) -> int:
     return table.select(F.max(key)).first()[0] or 0
 
 
-def into_key_ranges(rows: DataFrame, key: str, highest: int) -> DataFrame:
-    """Partition rows by ascending ranges of a ``key`` that runs from 1 to ``highest``.
+def into_key_ranges(rows: DataFrame, key: str, lowest: int, highest: int) -> DataFrame:
+    """Partition rows by ascending ranges of a ``key`` that runs from ``lowest`` to ``highest``.
 
     ``orderBy`` would compute the rows an extra time, just to sample bounds that are known here.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    keys_per_partition = highest // partitions + 1
-    return rows.repartitionById(partitions, (F.col(key) / keys_per_partition).cast("int"))
+    keys_each = (highest - lowest) // partitions + 1
+    return rows.repartitionById(partitions, ((F.col(key) - lowest) / keys_each).cast("int"))
 
 
 def with_running_total(

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from courtstar.cleaning.lookups import Lookups
 from courtstar.plans.end_to_end import build_warehouse, player_totals
 from courtstar.plans.preprocess import with_share
-from courtstar.plans.star_load import StarLoad
+from courtstar.plans.star_load import StarLoad, stored_star
 from courtstar.sources.inputs import read_input
 from courtstar.sources.scratch import output_path
 from courtstar.sources.stores import Warehouse
 from courtstar.star.designs import STRICT
+from courtstar.star.extract import preview
+from courtstar.star.marts import read_star
 from courtstar.star.sources import Sources
 
 
@@ -29,6 +31,15 @@ def build_star_from_relational(
     return StarLoad(sources, warehouse, STRICT).run().select("table_name", "row_count", "max_key")
 
 
+def star_preview(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The first five stored facts with names for keys, to check a load by eye.
+
+    If ``target`` holds no star yet, the strict one is loaded first.
+    """
+    sources = Sources.from_folder(spark, data_dir).with_file(None)
+    return preview(read_star(stored_star(sources, output_path(spark, target, "star"), STRICT)))
+
+
 def warehouse_end_to_end(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from courtstar.relational import tables
 from courtstar.schemas import BIGINT, STRING, struct
 from courtstar.session import run_together
 from courtstar.sources.inputs import constant_rows
+from courtstar.sources.scratch import scratch_scope, stage
 from courtstar.sources.stores import Store, Tables
 
 log = logging.getLogger(__name__)
@@ -26,37 +27,43 @@ log = logging.getLogger(__name__)
 _SUMMARY = struct(table_name=STRING, row_count=BIGINT, distinct_ids=BIGINT, orphan_rows=BIGINT)
 
 
+@scratch_scope()
 def load_relational(
     cleaned: DataFrame, replies: DataFrame, target: Store, findings: str | None = None
 ) -> DataFrame:
     """Normalise ``cleaned`` into ``target`` and return what ``validate_relational`` finds.
 
-    Old tables are dropped children first and new ones written parents first, so a database that
+    Old tables are emptied children first and new ones written parents first, so a database that
     enforces foreign keys accepts every step. Countries without a usable reply and tournaments
     whose matches disagree are logged, and listed in the folder ``findings`` if one is given.
     """
     spark = cleaned.sparkSession
 
-    def load(name: str) -> None:
-        if name == "country":
-            rows = tables.countries(cleaned, replies)
-        else:
-            rows = tables.dependent_table(name, cleaned, target.read("country"))
+    def write(name: str, rows: DataFrame) -> None:
         log.info("%s: %d rows inserted", name, target.write(name, rows))
 
-    def load_all() -> None:
-        for names in generations(RELATIONAL):
-            run_together(spark, *(partial(load, name) for name in names))
+    def load_countries() -> None:
+        names = stage(tables.country_names(cleaned)).rows
+        unanswered = tables.unanswered_countries(names, replies)
+        run_together(
+            spark,
+            lambda: write("country", tables.described_countries(names, replies)),
+            lambda: report(unanswered, "countries_without_reply", findings),
+        )
+
+    def load(name: str) -> None:
+        write(name, tables.dependent_table(name, numbered, target.read("country")))
 
     for name in reversed(list(RELATIONAL)):
-        target.drop(name)
-    unanswered = tables.unanswered_countries(tables.country_names(cleaned), replies)
-    run_together(
+        target.clear(name)
+    numbered, *_ = run_together(
         spark,
-        load_all,
-        lambda: report(unanswered, "countries_without_reply", findings),
+        lambda: stage(tables.numbered_matches(cleaned)).rows,
+        load_countries,
         lambda: report(tables.tournament_conflicts(cleaned), "conflicting_tournaments", findings),
     )
+    for names in generations(RELATIONAL):
+        run_together(spark, *(partial(load, name) for name in names if name != "country"))
     log.info("tables present: %s", ", ".join(target.tables()))
     return validate_relational(target)
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtstar.models import FACT, RAW_FILE, RELATIONAL, STAR
 from courtstar.operators.constraints import audit_foreign_keys, broken_rules, column_violations
+from courtstar.plans.star_load import stored_star
+from courtstar.quality.comparison import compare_stars
 from courtstar.quality.raw import duplicate_groups, irregular_scores, serve_contradictions
 from courtstar.quality.sources import (
     grain_violations,
@@ -16,12 +18,12 @@ from courtstar.quality.sources import (
     surplus_matches,
 )
 from courtstar.quality.star import fact_count_reconciliation, key_audit, split_members
-from courtstar.relational.tables import countries, dependent_table
+from courtstar.relational.tables import countries, dependent_table, numbered_matches
 from courtstar.session import run_together
 from courtstar.sources.inputs import RELATIONAL_INPUTS, read_input
-from courtstar.sources.scratch import stage
+from courtstar.sources.scratch import output_path, stage
 from courtstar.star import members
-from courtstar.star.designs import CONFORMED
+from courtstar.star.designs import CONFORMED, STRICT
 from courtstar.star.sources import Sources
 
 
@@ -61,9 +63,10 @@ def check_relational_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that a database would refuse when the cleaned file is normalised into it."""
     cleaned = read_input(spark, data_dir, "processed_matches")
     country = stage(countries(cleaned, read_input(spark, data_dir, "country_replies"))).rows
+    numbered = stage(numbered_matches(cleaned)).rows
 
     def staged(name: str) -> tuple[str, DataFrame]:
-        return name, stage(dependent_table(name, cleaned, country)).rows
+        return name, stage(dependent_table(name, numbered, country)).rows
 
     others = (partial(staged, name) for name in RELATIONAL if name != "country")
     return broken_rules(dict(run_together(spark, *others), country=country), RELATIONAL)
@@ -105,3 +108,19 @@ def reconcile_fact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_hierarchies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries, cities and tournament names that hang under more than one parent."""
     return split_members(members.tournaments(Sources.from_folder(spark, data_dir)))
+
+
+def compare_stored_stars(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """What the two-source star keeps, loses and adds against the strict one, per table.
+
+    They are ``comparison/old`` and ``comparison/new`` in ``target``, and are loaded if missing.
+    """
+    folder, sources = output_path(spark, target, "comparison"), Sources.from_folder(spark, data_dir)
+    old, new = run_together(
+        spark,
+        lambda: stored_star(sources.with_file(None), f"{folder}/old", STRICT),
+        lambda: stored_star(sources, f"{folder}/new"),
+    )
+    return compare_stars(old, new, f"{folder}/differences")

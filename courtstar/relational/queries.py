@@ -51,4 +51,5 @@ def normalize_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics table: a winner's and a loser's row for each match."""
-    return tables.player_stats(read_input(spark, data_dir, "processed_matches"))
+    cleaned = read_input(spark, data_dir, "processed_matches")
+    return tables.player_stats(tables.numbered_matches(cleaned))

@@ -71,7 +71,12 @@ def _with_reply(names: DataFrame, replies: DataFrame) -> DataFrame:
 
 def countries(cleaned: DataFrame, replies: DataFrame) -> DataFrame:
     """The country table: numbered by first use, with population and region from the replies."""
-    described = _with_reply(country_names(cleaned), replies).fillna(UNKNOWN_COUNTRY)
+    return described_countries(country_names(cleaned), replies)
+
+
+def described_countries(names: DataFrame, replies: DataFrame) -> DataFrame:
+    """The country table of these ``country_names``."""
+    described = _with_reply(names, replies).fillna(UNKNOWN_COUNTRY)
     return number_rows(described, "id", ["first_use"], keep=schemas.COUNTRY.names[1:])
 
 
@@ -124,19 +129,25 @@ def matches(cleaned: DataFrame) -> DataFrame:
     return number_rows(match_rows(cleaned), "id", ["line_no"], keep=list(MATCH_COLUMNS))
 
 
-def player_stats(cleaned: DataFrame) -> DataFrame:
-    """The statistics table. Match m gives the winner's row 2m - 1 and the loser's row 2m."""
+def numbered_matches(cleaned: DataFrame) -> DataFrame:
+    """The cleaned matches with ``match_fk``, the id that ``matches`` gives each."""
+    return number_rows(cleaned, "match_fk", ["line_no"])
+
+
+def player_stats(numbered: DataFrame) -> DataFrame:
+    """The statistics of ``numbered_matches``: match m gives rows 2m - 1 (winner) and 2m (loser)."""
     return (
-        typed_sides(number_rows(cleaned, "match_fk", ["line_no"]))
+        typed_sides(numbered)
         .withColumn("id", 2 * F.col("match_fk") - F.col("is_winner"))
         .withColumnRenamed("player_id", "player_fk")
         .select(*schemas.PLAYER_MATCH_STATS.names)
     )
 
 
-def dependent_table(name: str, cleaned: DataFrame, country: DataFrame) -> DataFrame:
-    """Any table of the relational model other than ``country``, which must be built first."""
-    with_country = {"tournament": tournaments, "player": players}
-    if name in with_country:
-        return with_country[name](cleaned, country)
-    return {"match": matches, "player_match_stats": player_stats}[name](cleaned)
+def dependent_table(name: str, numbered: DataFrame, country: DataFrame) -> DataFrame:
+    """Any table but ``country``, which must be built first, from the ``numbered_matches``."""
+    if name == "match":
+        return numbered.select(*named(id="match_fk", **MATCH_COLUMNS))
+    if name == "player_match_stats":
+        return player_stats(numbered)
+    return {"tournament": tournaments, "player": players}[name](numbered, country)

@@ -7,7 +7,7 @@ later steps read single columns and gives the planner its true size.
 from __future__ import annotations
 
 import itertools
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
@@ -24,6 +24,8 @@ from courtstar.functions import named
 from courtstar.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Only a local session may lack that setting. It then uses this folder, or else its warehouse.
+LOCAL_FOLDER_VARIABLE = "COURTSTAR_LOCAL_SCRATCH"
 
 _removals: ContextVar[ExitStack | None] = ContextVar("scratch_removals", default=None)
 
@@ -68,8 +70,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="courtstar-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 @contextmanager

@@ -57,6 +57,7 @@ class Dimension:
 class Design:
     """A star's dimensions, and how appearances become its facts."""
 
+    name: str
     dimensions: Mapping[str, Dimension]
     appearances: Callable[[Sources], DataFrame]
     keeps_unmatched: bool
@@ -106,14 +107,22 @@ class Design:
 
     def fact(self, appearances: DataFrame, dimensions: Star, after: int = 0) -> DataFrame:
         """The fact rows of the appearances, numbered from ``after + 1``."""
-        keyed = self.with_keys(appearances, dimensions)
-        return number_rows(keyed, FACT_KEY, self.fact_order, after=after, keep=self.fact_columns)
+        return self.numbered(self.with_keys(appearances, dimensions), self.fact_columns, after)
+
+    def numbered(self, keyed: DataFrame, keep: Sequence[str], after: int = 0) -> DataFrame:
+        """The fact key and the columns ``keep`` of appearances that have their surrogate keys.
+
+        They are written first, or the sample that a sort begins with would run the joins again.
+        """
+        staged = stage(keyed.select(*dict.fromkeys([*keep, *self.fact_order]))).rows
+        return number_rows(staged, FACT_KEY, self.fact_order, after=after, keep=keep)
 
 
 _CONFORMED_FACT = (*FOREIGN_KEYS, "is_winner", "match_num", *MEASURES)
 _LEADING_ORDER = ("date_tk", "tournament_tk", "match_num", "player_tk")
 
 CONFORMED = Design(
+    name="conformed",
     dimensions={
         "dim_player": Dimension(members.players, ["player_id"]),
         "dim_tournament": Dimension(members.tournaments, ["tournament_id"]),
@@ -140,6 +149,7 @@ def _as_stored(table: str, attributes: Sequence[str]) -> Dimension:
 
 
 STRICT = Design(
+    name="strict",
     dimensions={
         "dim_player": _as_stored("player", members.PLAYER_ATTRIBUTES),
         "dim_tournament": _as_stored("tournament", members.TOURNAMENT_ATTRIBUTES),

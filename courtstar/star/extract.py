@@ -8,19 +8,12 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtstar.functions import date_parts, named
+from courtstar.functions import named
 from courtstar.models import FACT, STAR
 from courtstar.operators.lookup import Lookup, fits_broadcast, look_up
-from courtstar.operators.numbering import highest_key, into_key_ranges, number_rows, position
-from courtstar.star.appearances import MEASURES, SOURCE_ROW
-from courtstar.star.designs import (
-    CONFORMED,
-    FACT_KEY,
-    FOREIGN_KEYS,
-    Attributes,
-    Star,
-    marked_for_strict,
-)
+from courtstar.operators.numbering import into_key_ranges
+from courtstar.star.appearances import MEASURES
+from courtstar.star.designs import CONFORMED, FACT_KEY, FOREIGN_KEYS, Attributes, Star
 from courtstar.star.members import PLAYER_ATTRIBUTES
 from courtstar.star.sources import Sources
 
@@ -91,12 +84,18 @@ def flatten(star: Star, columns: Sequence[str]) -> DataFrame:
     return _with_attributes(star, columns).withColumnRenamed(FACT_KEY, "record_id").select(*columns)
 
 
+def with_natural_keys(star: Star, *names: str) -> DataFrame:
+    """The fact table, followed by these natural keys as its own keys find them."""
+    return _with_attributes(star, names).select(*star[FACT].columns, *names)
+
+
 def extract(star: Star) -> DataFrame:
     """The dashboard extract in ``record_id`` order. A strict star has no ``is_winner``."""
     lacking = {"is_winner"}.difference(star[FACT].columns)
     values = [name for name in _EXTRACT_VALUES if name not in lacking]
     joined = _with_attributes(star, chain(*_of_large_dimensions(star).values()))
-    ranged = into_key_ranges(joined, FACT_KEY, highest_key(star[FACT], FACT_KEY))
+    lowest, highest = star[FACT].select(F.min(FACT_KEY), F.max(FACT_KEY)).first()
+    ranged = into_key_ranges(joined, FACT_KEY, lowest or 0, highest or 0)
     return flatten({**star, FACT: ranged}, ["record_id", *values]).sortWithinPartitions("record_id")
 
 
@@ -108,7 +107,8 @@ def extract_from_sources(sources: Sources) -> DataFrame:
     """
     appearances, dimensions = CONFORMED.prepare(sources)
     keyed = CONFORMED.with_keys(appearances, dimensions, _of_large_dimensions(dimensions))
-    numbered = number_rows(keyed, FACT_KEY, CONFORMED.fact_order)
+    needed = [name for name in keyed.columns if name in (*FOREIGN_KEYS, *_EXTRACT_VALUES)]
+    numbered = CONFORMED.numbered(keyed, needed)
     return flatten({**dimensions, FACT: numbered}, ["record_id", *_EXTRACT_VALUES])
 
 
@@ -117,24 +117,3 @@ def preview(star: Star, rows: int = 5) -> DataFrame:
     first = {**star, FACT: star[FACT].where(F.col(FACT_KEY) <= rows)}
     flat = flatten(first, ["record_id", *_PREVIEW_NAMES, *_PREVIEW_VALUES])
     return flat.withColumnsRenamed({"record_id": FACT_KEY, **_PREVIEW_NAMES}).orderBy(FACT_KEY)
-
-
-def preview_strict(sources: Sources, rows: int = 5) -> DataFrame:
-    """What ``preview`` must show for the strict star of ``sources``, found without building it."""
-    first = (
-        marked_for_strict(sources)
-        .where("kept")
-        .orderBy(SOURCE_ROW)
-        .limit(rows)
-        .withColumns({FACT_KEY: position() + 1, **date_parts("date")})
-        .withColumnRenamed("country_name", "country")
-    )
-    for table, key, label in [
-        ("player", "player_id", "player"),
-        ("player", "opponent_player_id", "opponent"),
-        ("tournament", "tournament_id", "tournament"),
-    ]:
-        names = sources.table(table).select("id", "name").toDF(key, label)
-        # The side that is broadcast has at most ``rows`` rows.
-        first = F.broadcast(first).join(names, key)
-    return first.select(FACT_KEY, *_PREVIEW_NAMES.values(), *_PREVIEW_VALUES)

@@ -15,7 +15,7 @@ from courtstar.sources.inputs import read_input
 from courtstar.sources.scratch import output_path, scratch_scope, write_parquet
 from courtstar.star.appearances import SOURCE_ROW, file_appearances, relational_appearances
 from courtstar.star.designs import CONFORMED, FOREIGN_KEYS, STRICT
-from courtstar.star.extract import extract_from_sources, preview_strict
+from courtstar.star.extract import extract_from_sources
 from courtstar.star.sources import Sources
 
 log = logging.getLogger(__name__)
@@ -74,11 +74,6 @@ def fact_player_match_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return STRICT.fact(*STRICT.prepare(Sources.from_folder(spark, data_dir)))
 
 
-def star_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five rows of the strict star with names for keys, to check a load by eye."""
-    return preview_strict(Sources.from_folder(spark, data_dir))
-
-
 def bi_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the 44-column dashboard extract in record order."""
     path = output_path(spark, target, "extract")

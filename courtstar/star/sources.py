@@ -13,7 +13,13 @@ from courtstar.operators.lookup import Lookup, look_up
 from courtstar.operators.reshape import union_all
 from courtstar.relational.tables import MATCH_COLUMNS, match_rows
 from courtstar.schemas import CLEANED_MATCHES
-from courtstar.sources.inputs import InputTables, constant_rows, read_input
+from courtstar.sources.inputs import (
+    INPUT_SCHEMAS,
+    RELATIONAL_INPUTS,
+    InputTables,
+    constant_rows,
+    read_input,
+)
 
 
 class Sources:
@@ -38,6 +44,16 @@ class Sources:
         cleaned = read_input(spark, data_dir, "processed_matches")
         return cls(spark, InputTables(spark, data_dir).read, cleaned)
 
+    @classmethod
+    def of_file(cls, cleaned: DataFrame) -> Sources:
+        """The file alone, beside empty relational tables."""
+        spark = cleaned.sparkSession
+
+        def empty(name: str) -> DataFrame:
+            return constant_rows(spark, [], INPUT_SCHEMAS[RELATIONAL_INPUTS[name]])
+
+        return cls(spark, empty, cleaned)
+
     def with_file(self, cleaned: DataFrame | None) -> Sources:
         """The same relational tables with another file, or with none."""
         return Sources(self.spark, self.table, cleaned)

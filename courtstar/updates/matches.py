@@ -11,7 +11,7 @@ from courtstar.operators.survivors import last_per_key
 from courtstar.relational.tables import MATCH_COLUMNS, match_rows
 from courtstar.schemas import BIGINT, INT, MATCH
 from courtstar.sources.batches import KeyedTable
-from courtstar.sources.files import SharedPath
+from courtstar.sources.files import Journal
 from courtstar.sources.scratch import scratch_scope
 from courtstar.star.sources import Sources
 
@@ -44,16 +44,19 @@ class SeasonTable:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._journal = Journal(spark, f"{folder}/_loads")
 
     def is_loaded(self) -> bool:
-        return SharedPath(self._spark, f"{self._folder}/_SUCCESS").exists()
+        return self._journal.get("whole").get("complete", False)
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(self._SCHEMA).parquet(self._folder)
 
     def load(self, sources: Sources, load_no: int) -> None:
         """Replace the whole table."""
+        self._journal.record("whole", complete=False)
         self._write(sources.matches_by_season(), load_no, "static")
+        self._journal.record("whole", complete=True)
 
     def reload_latest(self, sources: Sources, load_no: int) -> int | None:
         """Replace only the season of the file's latest match, and return that season."""

@@ -7,16 +7,23 @@ loaded from the relational source.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from courtstar.identity.groups import identity_groups
+from courtstar.plans.star_load import stored_star
+from courtstar.session import run_together
 from courtstar.sources.batches import BATCH_NO, BatchTable, KeyedTable
 from courtstar.sources.inputs import read_input
 from courtstar.sources.scratch import output_path
 from courtstar.star import members
 from courtstar.star.appearances import trim_text
-from courtstar.star.designs import CONFORMED
+from courtstar.star.designs import CONFORMED, FACT_KEY
+from courtstar.star.extract import with_natural_keys
+from courtstar.star.marts import read_star
 from courtstar.star.sources import Sources
 from courtstar.updates.history import country_versions
 from courtstar.updates.matches import SeasonTable, merge_matches
+from courtstar.updates.persons import REPOINTED_FACTS, merge_players, merge_record
 from courtstar.updates.star import extend_match_info, update_players
 
 
@@ -65,3 +72,17 @@ def reload_latest_season(
 def player_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each player represented a country, from the raw matches."""
     return country_versions(read_input(spark, data_dir, "raw_matches"))
+
+
+def merge_star_players(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Give each person of the raw file one row in the star; the facts, and which were repointed."""
+    folder = output_path(spark, target, "star")
+    star, persons = run_together(
+        spark,
+        lambda: stored_star(Sources.from_folder(spark, data_dir), folder),
+        lambda: identity_groups(read_input(spark, data_dir, "raw_matches")),
+    )
+    merge_players(star, persons)
+    facts = with_natural_keys(read_star(star), "player_id", "opponent_player_id")
+    changed = merge_record(star).read(REPOINTED_FACTS).withColumn("repointed", F.lit(True))
+    return facts.join(changed, FACT_KEY, "left").fillna({"repointed": False})

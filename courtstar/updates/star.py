@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from courtstar.functions import any_of, named
+from courtstar.operators.constraints import IntegrityError
 from courtstar.operators.lookup import Lookup, look_up, with_known_size
 from courtstar.operators.merge import merge
 from courtstar.operators.numbering import number_rows
@@ -14,9 +18,11 @@ from courtstar.relational.tables import PLAYER_COLUMNS, player_mentions
 from courtstar.sources.batches import BatchTable, KeyedTable
 from courtstar.sources.scratch import scratch_scope
 from courtstar.star.appearances import MATCH_INFO
-from courtstar.star.designs import CONFORMED, MATCH_INFO_ORDER, Star
+from courtstar.star.designs import CONFORMED, FOREIGN_KEYS, MATCH_INFO_ORDER, Star
 from courtstar.star.members import conform_attributes
 
+log = logging.getLogger(__name__)
+
 
 @scratch_scope()
 def update_players(dimension: KeyedTable, cleaned: DataFrame, countries: DataFrame) -> DataFrame:
@@ -56,6 +62,26 @@ def extend_match_info(dimension: BatchTable, load_no: int, contexts: DataFrame)
     return dimension.append(load_no, added)
 
 
+def checked_facts(appearances: DataFrame, dimensions: Star, after: int) -> DataFrame:
+    """The facts of ``CONFORMED.appearances``, numbered on, once their missed lookups are logged.
+
+    A cleaned file is complete in itself, so a miss among its rows means that the dimensions were
+    not extended. That is an error, since stored facts never get their keys later.
+    """
+    missed, observation = {key: F.isnull(key) for key in FOREIGN_KEYS}, Observation()
+    of_file = F.count_if(F.col("from_file") & any_of(missed.values()))
+    counts = named(of_file=of_file, **{key: F.count_if(miss) for key, miss in missed.items()})
+    keyed = CONFORMED.with_keys(appearances, dimensions).observe(observation, *counts)
+    facts = CONFORMED.numbered(keyed, CONFORMED.fact_columns, after)
+
+    if misses := {key: observation.get[key] for key in missed if observation.get[key]}:
+        log.warning("missed lookups: %s", misses)
+    if observation.get["of_file"]:
+        raise IntegrityError(f"the dimensions lack rows that the file needs: {misses}")
+    return facts
+
+
+@scratch_scope()
 def append_facts(fact: BatchTable, batch_no: int, appearances: DataFrame, dimensions: Star) -> int:
     """Append a batch of facts with the next keys, unless its number is already loaded.
 
@@ -63,4 +89,4 @@ def append_facts(fact: BatchTable, batch_no: int, appearances: DataFrame, dimens
     """
     if batch_no in fact:
         return 0
-    return fact.append(batch_no, CONFORMED.fact(appearances, dimensions, after=fact.row_count()))
+    return fact.append(batch_no, checked_facts(appearances, dimensions, after=fact.row_count()))

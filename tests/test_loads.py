@@ -9,8 +9,9 @@ from courtstar.cleaning.lookups import Lookups
 from courtstar.models import FACT, RELATIONAL, STAR
 from courtstar.operators.constraints import IntegrityError
 from courtstar.plans.preprocess import preprocess, read_cleaned_file
+from courtstar.plans.queries import star_preview
 from courtstar.plans.relational_load import load_relational, validate_relational
-from courtstar.plans.star_load import StarLoad, load_star
+from courtstar.plans.star_load import StaleProgress, StarLoad, load_star
 from courtstar.reports import comparisons, hierarchies
 from courtstar.sources.csv_files import write_csv
 from courtstar.sources.inputs import InputTables, read_input
@@ -156,6 +157,24 @@ def test_a_failed_load_resumes_without_touching_finished_tables(spark, tiny_dir,
     assert_star_is_right(target, tiny_dir)
 
 
+def test_progress_of_other_sources_or_another_design_is_refused(spark, tiny_dir, tmp_path):
+    sources, progress = Sources.from_folder(spark, tiny_dir), f"{tmp_path}/log"
+    target = WatchedWarehouse(spark, tmp_path / "star", fails_at="dim_player")
+    with pytest.raises(Exception, match="made to fail"):
+        StarLoad(sources, target, progress=progress).run(one_at_a_time=True)
+    corrected = sources.with_file(sources.cleaned.replace("F", "Final", "round"))
+    for inputs, design in [(corrected, CONFORMED), (sources, STRICT)]:
+        with pytest.raises(StaleProgress):
+            StarLoad(inputs, target, design, progress).run()
+
+
+def test_the_preview_reveals_a_damaged_dimension(spark, tiny_dir, tmp_path):
+    assert all(row.player for row in star_preview(spark, tiny_dir, str(tmp_path)).collect())
+    star = Warehouse(spark, f"{tmp_path}/star")
+    star.revise("dim_player", star.read("dim_player").limit(0))
+    assert [row.player for row in star_preview(spark, tiny_dir, str(tmp_path)).collect()] == [None] * 5
+
+
 def test_lookups_that_multiply_facts_fail_the_load(spark, tiny_dir, tmp_path):
     doubled = Dimension(lambda sources: dates(sources).union(dates(sources)), ["date"])
     design = dataclasses.replace(CONFORMED, dimensions=CONFORMED.dimensions | {"dim_date": doubled})

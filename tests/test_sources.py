@@ -1,6 +1,8 @@
 """Files, stores and batch tables: values survive, and failures neither hide nor leave traces."""
 
+import csv
 import math
+import random
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -12,6 +14,7 @@ from pyspark.sql.types import StructType
 from courtstar.session import run_together
 from courtstar.sources.batches import BatchTable, KeyedTable
 from courtstar.sources.csv_files import read_csv, read_csv_inferred, write_csv
+from courtstar.sources.files import Journal, SharedPath
 from courtstar.sources.scratch import scratch_folder, scratch_scope, stage, write_parquet
 from courtstar.sources.stores import CatalogWarehouse, Warehouse
 from tests.compare import assert_same_rows, rows_of
@@ -39,6 +42,34 @@ def test_csv_columns_are_found_by_header_and_lines_get_numbers(spark, tmp_path,
     assert dict(read_csv_inferred(spark, str(file)).dtypes)["w_1stIn"] == "double"
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_many_tasks_share_one_csv_file_whose_values_span_their_borders(spark, tmp_path, line_end):
+    chance = random.Random(8)
+    texts = [*filter(None, AWKWARD_TEXT), '"\n"\n\n""\r\n', "many\nlines\n" * 150, "lone\rreturn"]
+    records = [(chance.choice(texts), no, chance.choice(texts)) for no in range(150)]
+    with (tmp_path / "one.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("first", "no", "last"), *records])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1201")
+
+    schema = StructType.fromDDL("line_no bigint, first string, no int, last string")
+    numbered = read_csv(session, str(tmp_path), schema)
+    assert rows_of(numbered) == [(record[1] + 1, *record) for record in records]
+    parsed = read_csv(session, str(tmp_path), schema[1:])
+    assert parsed.select(F.spark_partition_id()).distinct().count() > 5
+
+
+def test_csv_with_an_unclosed_quote_or_mixed_headers_is_refused(spark, tmp_path):
+    schema = StructType.fromDDL("height string")
+    (tmp_path / "a.csv").write_text("height\n5'11\"\n")
+    with pytest.raises(ValueError, match="never closed"):
+        read_csv(spark, str(tmp_path), schema)
+    assert rows_of(read_csv(spark, str(tmp_path), schema, multiline=False)) == [("5'11\"",)]
+    (tmp_path / "b.csv").write_text("weight\n80\n")
+    with pytest.raises(ValueError, match="same header"):
+        read_csv(spark, str(tmp_path), schema, multiline=False)
+
+
 def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path):
     file = tmp_path / "matches.csv"
     file.write_text("minutes,height,best_of\nninety,tall,3.5\n")
@@ -91,6 +122,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(cluster)
 
 
+def test_a_local_session_uses_the_folder_that_its_caller_supplies(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("COURTSTAR_LOCAL_SCRATCH", str(tmp_path))
+    bare = Mock(_jvm=spark._jvm, _jsc=spark._jsc, **{"sparkContext.master": "local[2]"})
+    bare.conf.get.return_value = bare.sparkContext.getCheckpointDir.return_value = None
+    assert Path(scratch_folder(bare)).parent == tmp_path
+    bare.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_a_half_written_table_is_not_offered(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     assert warehouse.write("match", spark.range(3)) == 3
@@ -133,6 +172,15 @@ def test_a_journal_entry_cut_short_by_a_crash_does_not_count(spark, tmp_path, re
     assert table.append(1, spark.range(3)) == table.read().count() == 3
 
 
+def test_a_crash_while_recording_again_leaves_the_earlier_facts(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    for started in (1, 2, 3):
+        journal.record("attempts", started=started)
+    [newest] = [file for file in tmp_path.glob("attempts*") if ": 3" in file.read_text()]
+    SharedPath(spark, str(newest)).write_text('{"sta')
+    assert journal.get("attempts") == {"started": 2}
+
+
 def test_keyed_table_keeps_every_version_through_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
     states = [{}]
@@ -143,3 +191,30 @@ def test_keyed_table_keeps_every_version_through_compaction(spark, tmp_path):
     table.upsert(5, frame(spark, "key int, value int", (0, -1)))
     for version, state in enumerate(states[1:]):
         assert_same_rows(table.read(version), state.items())
+
+
+def test_every_version_stores_only_its_own_change(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for version in range(45):
+        table.upsert(version, spark.range(version, version + 1, numPartitions=1))
+    assert [rows_of(table.changes(version)) for version in range(45)] == [[(n,)] for n in range(45)]
+    assert rows_of(table.read()) == list(zip(range(45)))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 45 // 8 + 45 % 8
+
+
+def test_roll_ups_reuse_their_folders(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2)
+    for version in range(15):
+        table.upsert(version, spark.range(version, version + 1, numPartitions=1))
+    assert sorted(folder.name for folder in (tmp_path / "roll_ups").iterdir()) == ["2-1", "4-1", "8-1"]
+    assert table.read().count() == 15
+
+
+def test_catalog_views_follow_appends_and_revisions(spark, tmp_path):
+    warehouse = CatalogWarehouse(spark, str(tmp_path), "growing")
+    warehouse.write("match", spark.range(2))
+    assert [warehouse.append("match", 2, spark.range(2, 5)) for _ in range(2)] == [3, 3]
+    assert spark.table("growing.match").count() == 5
+    for left in (4, 3):
+        warehouse.revise("match", warehouse.read("match").where(F.col("id") < left))
+        assert rows_of(spark.table("growing.match")) == list(zip(range(left)))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from courtstar.operators.constraints import IntegrityError
 from courtstar.sources.batches import BatchTable, KeyedTable
 from courtstar.sources.inputs import read_input
 from courtstar.specs import spec_sql
@@ -44,6 +45,7 @@ def test_extending_the_junk_dimension_again_adds_nothing(spark, awkward_dir, tmp
 def test_reloading_a_season_rewrites_only_its_files(spark, tiny_dir, tmp_path):
     first = rows_of(queries.reload_latest_season(spark, tiny_dir, str(tmp_path)))
     files = files_in(tmp_path)
+    (tmp_path / "match_by_season" / "_SUCCESS").unlink()
     assert rows_of(queries.reload_latest_season(spark, tiny_dir, str(tmp_path))) == first
     rewritten = {file.parent.name for file, _ in files.items() ^ files_in(tmp_path).items()}
     assert rewritten == {f"season={season}" for season, load_no, *_ in first if load_no == 2}
@@ -61,3 +63,11 @@ def test_fact_batches_continue_the_keys_and_load_once(spark, tiny_dir, tmp_path)
     assert_same_rows(fact.read().select(FACT_KEY, "batch_no"), numbers)
     whole = run_sql(spec_sql("fact_player_match"), tiny_dir)
     assert_same_rows(fact.read().drop(FACT_KEY, "batch_no"), whole.drop_columns(FACT_KEY))
+
+
+def test_facts_of_a_file_that_the_dimensions_lack_are_refused(spark, tiny_dir, tmp_path, caplog):
+    sources, fact = Sources.from_folder(spark, tiny_dir), BatchTable(spark, str(tmp_path))
+    old_dimensions = CONFORMED.all_dimensions(sources.with_file(None))
+    with pytest.raises(IntegrityError, match="match_info_tk"):
+        append_facts(fact, 2, CONFORMED.appearances(sources).where("from_file"), old_dimensions)
+    assert fact.batches() == [] and "missed lookups" in caplog.text
