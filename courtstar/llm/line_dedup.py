@@ -82,7 +82,8 @@ def dedup_lines(
 
 
 def _has_token(line: Column) -> Column:
-    return line.rlike(r"[^\x20\x09-\x0D]")
+    """The first character mostly settles it, which spares the pattern a copy of the line."""
+    return (F.ascii(line) > 0x20) | line.rlike(r"[^\x20\x09-\x0D]")
 
 
 def _line_no(place: str) -> Column:

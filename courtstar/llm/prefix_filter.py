@@ -4,7 +4,8 @@ With all tokens in one order, rarest first, two sets that reach a Jaccard thresh
 in their prefixes, are of similar size, and have enough tokens left after the first that they share
 (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Their parity
 bitmaps also differ in no more bits than the sets do in tokens (Sandes et al., "Bitmap Filter",
-2017). None of these tests can reject a true match, and hash collisions only add candidates.
+2017). None of these tests can reject a true match. They see tokens as 53-bit keys, which are
+ample to tell apart the tokens of a line; a collision between lines only adds a candidate.
 """
 
 from __future__ import annotations
@@ -17,17 +18,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from courtstar.llm.arrays import distinct_pairs, ranges, split_words, weighted_slices
+from courtstar.llm.arrays import (
+    bytes_of,
+    distinct_pairs,
+    mixed,
+    ranges,
+    starts_run,
+    weighted_slices,
+)
 
 # Bitmap widths in 64-bit words. A pair is compared at the first that has a bit for each token of
 # its larger set, or else at the last.
 WIDTHS = (1, 2, 4, 8, 16, 32)
 
-# Every n-th line of a token is compared first, so that members of a large family of near copies
-# have their candidates before they meet most of the family.
+# A probe that faces such a crowd meets every n-th line of it first. The members of a large family
+# of near copies thus have their candidates before they meet most of the family.
+_CROWD = 64
 _WAVES = (4_096, 256, 16, 1)
-_PAIRS_AT_ONCE = 1 << 17
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_PAIRS_AT_ONCE = 1 << 15
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# A token's key is its frequency above its hash. The bits left over number the lines of one sort.
+_HASH_BITS, _KEY_BITS = 46, 53
 
 
 def entry_type(width: int) -> np.dtype:
@@ -36,25 +47,29 @@ def entry_type(width: int) -> np.dtype:
     return np.dtype([*line, ("rest", "<i4"), ("token", "<u4")])
 
 
-def hashed_tokens(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct tokens, and for each use of one its index and its line."""
-    words, owners = split_words(pc.ascii_lower(lines))
-    coded = words.dictionary_encode()
-    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes, coded.indices.to_numpy(), owners
+def hashed_tokens(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every token in turn, and the offsets at which each line's tokens begin."""
+    data, offsets = bytes_of(pc.binary_join_element_wise(pc.ascii_lower(lines), "", " "))
+    edges = np.flatnonzero(np.diff((data == 0x20) | (data - 0x09 < 5), prepend=True))
+    starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+    # Overlapping views read the eight bytes from any place as one number.
+    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+    hashes = mixed(eights[starts] & _FIRST_BYTES.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > 8)
+    tails = eights[starts[longer] + 8] & _FIRST_BYTES.take(lengths[longer] - 8, mode="clip")
+    hashes[longer] = mixed(hashes[longer] + tails)
+    longest = longer[lengths[longer] > 16]
+    text, extents = data.tobytes(), edges.reshape(-1, 2)[longest].tolist()
+    hashes[longest] = [xxh3_64_intdigest(text[start:end]) for start, end in extents]
+    return mixed(hashes + lengths.view(np.uint64)), np.searchsorted(starts, offsets)
 
 
 def prefix_entries(
     lines: pa.RecordBatch, frequencies: np.ndarray, threshold: Fraction
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per width, the entries of the lines' prefixes and the whole hashes of their tokens."""
-    hashes, uses, owners = hashed_tokens(lines["line"])
-    by_rarity = np.lexsort((hashes, frequencies[hashes % len(frequencies)]))
-    ranks = np.empty_like(by_rarity)
-    ranks[by_rarity] = np.arange(len(hashes))
-    owners, ranks = distinct_pairs(owners, ranks[uses])
-    tokens, sizes = hashes[by_rarity][ranks], np.bincount(owners, minlength=len(lines))
+    """Per width, the entries of the lines' prefixes and further hashes of their tokens."""
+    tokens, sizes = _rarest_first(lines["line"], frequencies)
     starts = np.cumsum(sizes) - sizes
     # A set that is the smaller one of a pair needs a larger overlap, and so a shorter prefix.
     as_larger = sizes - _ceil(sizes, threshold) + 1
@@ -79,7 +94,7 @@ def prefix_entries(
         lengths = np.where(sizes >= smallest, as_larger, as_smaller)[chosen]
         entries, prefix = per_line.repeat(lengths), tokens[ranges(starts[chosen], lengths)]
         entries["rest"], entries["token"] = entries["size"] - ranges(0, lengths), prefix
-        yield width, entries, prefix
+        yield width, entries, mixed(prefix)
 
 
 def earlier_candidates(
@@ -90,41 +105,62 @@ def earlier_candidates(
     Returns the two indices of at most ``limit`` pairs per probe, sorted by probe, and for each
     probe whether it has more.
     """
-    open_probes = np.argsort(_keys(probes["token"], probes["size"]))
     sizes, rests = (probes[name].astype(np.int64) for name in ("size", "rest"))
     # The length filter, and the positional filter on the probe's side.
     largest = np.minimum(_floor(sizes, 1 / threshold), _floor(rests, 1 + 1 / threshold) - sizes)
     lowest, highest = (_keys(probes["token"], size) for size in (_ceil(sizes, threshold), largest))
-
-    lots = (residents["doc"] ^ residents["place"]).view(np.uint64) * _MIXER >> 40
-    waves = np.argmax([lots % every == 0 for every in _WAVES], axis=0)
+    # The most differing bits that any size in that range would allow.
+    slack = _floor(sizes + largest, (1 - threshold) / (1 + threshold))
+    slack = np.minimum(slack, 64 * WIDTHS[-1]).astype(np.int16)
+    keys = _keys(residents["token"], residents["size"])
     found, pairs = np.zeros(len(probes), np.int64), [(np.zeros(0, np.int64),) * 2]
-    for wave in range(len(_WAVES)):
-        pool = np.flatnonzero(waves == wave)
-        keys = _keys(residents["token"][pool], residents["size"][pool])
-        pool, keys = pool[np.argsort(keys)], np.sort(keys)
-        bitmaps = residents["bitmap"][pool].T.copy()
-        open_probes = open_probes[found[open_probes] <= limit]
-        firsts = np.searchsorted(keys, lowest[open_probes])
-        counts = np.maximum(np.searchsorted(keys, highest[open_probes], "right") - firsts, 0)
-
-        for part in weighted_slices(counts, _PAIRS_AT_ONCE):
-            own, met = open_probes[part], ranges(firsts[part], counts[part])
+
+    def compare(seekers: np.ndarray, pool: np.ndarray, at_most: float = np.inf) -> np.ndarray:
+        """Returns the seekers that were passed over, as the pool holds too many for them."""
+        firsts = np.searchsorted(keys[pool], lowest[seekers])
+        counts = np.searchsorted(keys[pool], highest[seekers], "right") - firsts
+        bitmaps = residents["bitmap"].T.take(pool, axis=1)
+        due = np.flatnonzero((counts > 0) & (counts <= at_most))
+        for part in (due[each] for each in weighted_slices(counts[due], _PAIRS_AT_ONCE)):
+            own, times = seekers[part], counts[part]
+            met = ranges(firsts[part], times)
             distances = np.zeros(len(met), np.int16)
             for ours, theirs in zip(probes["bitmap"][own].T, bitmaps, strict=True):
-                distances += np.bitwise_count(ours.repeat(counts[part]) ^ theirs[met])
-            # The bitmap filter first, against the most that any size in range would allow.
-            allowed = _floor(sizes[own] + largest[own], (1 - threshold) / (1 + threshold))
-            near = np.flatnonzero(distances <= allowed.repeat(counts[part]))
-            own, met = own[np.searchsorted(np.cumsum(counts[part]), near, "right")], pool[met[near]]
-            passed = _may_match(probes[own], residents[met], distances[near], threshold)
+                distances += np.bitwise_count(ours.repeat(times) ^ theirs.take(met))
+            near = np.flatnonzero(distances <= slack[own].repeat(times))
+            own = own.repeat(times)
+            # Each probe takes the closest bitmaps first, as those are the likeliest to be verified.
+            near = near[np.argsort(own[near] << 16 | distances[near], kind="stable")]
+            own, met = own[near], pool[met[near]]
+            passed = _may_match(probes.take(own), residents.take(met), distances[near], threshold)
             own, met = own[passed], met[passed]
             wanted = found[own] + np.arange(len(own)) - np.searchsorted(own, own) < limit
             np.add.at(found, own, 1)
             pairs.append((own[wanted], met[wanted]))
+        return seekers[counts > at_most]
+
+    everyone = np.argsort(keys)
+    in_crowds = compare(everyone if probes is residents else np.argsort(lowest), everyone, _CROWD)
+    lots = mixed(mixed(residents["doc"].astype(np.uint64)) + residents["place"].astype(np.uint64))
+    for every in _WAVES if len(in_crowds) else ():
+        is_due = lots[everyone] & every - 1 == 0
+        compare(in_crowds[found[in_crowds] <= limit], everyone[is_due])
+        everyone = everyone[~is_due]
     return *distinct_pairs(*map(np.concatenate, zip(*pairs, strict=True))), found > limit
 
 
+def _rarest_first(lines: pa.Array, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of each line's distinct tokens in order, and how many each line has."""
+    hashes, offsets = hashed_tokens(lines)
+    keys = frequencies.take(hashes.view(np.int64) & len(frequencies) - 1).astype(np.uint64)
+    keys = keys << _HASH_BITS | hashes >> 64 - _HASH_BITS
+    keys |= (np.arange(len(lines), dtype=np.uint64) << _KEY_BITS).repeat(np.diff(offsets))
+    for part in np.split(keys, offsets[:: 1 << 64 - _KEY_BITS]):
+        part.sort()
+    distinct = np.flatnonzero(starts_run(keys))
+    return keys[distinct] & (1 << _KEY_BITS) - 1, np.diff(np.searchsorted(distinct, offsets))
+
+
 def _may_match(
     later: np.ndarray, earlier: np.ndarray, distances: np.ndarray, threshold: Fraction
 ) -> np.ndarray:

@@ -88,19 +88,19 @@ def earlier_matches(
 
 
 def _frequencies(lines: DataFrame, counters: int) -> np.ndarray:
-    """How often the tokens with each hash occur in all lines, on a logarithmic scale of bytes.
+    """How often the tokens with each hash occur in all lines, on a logarithmic scale to 127.
 
     Any one order of the tokens gives exact results, so tokens may share a counter.
     """
 
     def count(task_blocks: Iterator[pa.Array]) -> np.ndarray:
-        counts = np.zeros(counters)
-        for hashes, uses, _ in map(hashed_tokens, task_blocks):
-            np.add.at(counts, (hashes % counters).view(np.int64), np.bincount(uses).astype(float))
+        counts = np.zeros(counters, np.uint32)
+        for hashes, _ in map(hashed_tokens, task_blocks):
+            np.add.at(counts, hashes.view(np.int64) & counters - 1, np.uint32(1))
         return counts
 
     totals = sum_over_tasks(lines.select("line"), count, counters)
-    return np.ceil(4 * np.log2(1 + totals)).astype(np.uint8)
+    return np.minimum(np.ceil(3 * np.log2(1 + totals)), 127).astype(np.uint8)
 
 
 def _entries(
