@@ -76,11 +76,12 @@ def distances_from_roots(edges: DataFrame) -> DataFrame:
     )
     from_roots, shortest = F.isnull("source"), F.min("steps")
     improved = ~shortest.eqNullSafe(F.min(F.when(F.col("known"), F.col("steps"))))
+    best = named(steps=shortest, improved=improved)
     while True:
         # No shortest path returns to a node, or has more steps than a distance can hold.
         useful = offers.where("source IS NULL OR source != node AND steps < 2147483647")
         ways = relay.advance(
-            useful.groupBy("graph", "node", "source").agg(*named(steps=shortest, improved=improved)),
+            useful.groupBy("graph", "node", "source").agg(*best),
             nearer=F.count_if(from_roots & F.col("improved")),
         )
         known = ways.rows.drop("improved").where(from_roots)
@@ -100,7 +101,8 @@ def _extend(ways: DataFrame) -> DataFrame:
     between = ways.where("source IS NOT NULL").withColumnRenamed("source", "via")
     joined = look_up(between, Lookup(sources, ["graph", "via"]), spread_by=["node"])
 
-    first_returns, last_returns = (F.equal_null(f"{end}.source", "node") for end in ("first", "last"))
+    first_returns = F.equal_null("first.source", "node")
+    last_returns = F.equal_null("last.source", "node")
     is_bypassed = F.col("ways_in") - (first_returns | last_returns).cast("int") <= 1
     back = (
         F.when(~is_bypassed, F.struct(*named(source="via", steps=F.lit(0))))

@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtstar.functions import all_of
@@ -175,7 +175,7 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[_HotK
     # The constant is on every row, so the highest count is the size of the sample.
     hashes = F.array(*(F.xxhash64(*key) for key in keys), F.lit(0))
     sightings = (
-        rows.sample(_PROBE_FRACTION, seed=0)
+        rows.sample(fraction=_PROBE_FRACTION, seed=0)
         .select(F.posexplode(hashes).alias("key_no", "hash"))
         .groupBy("key_no", "hash")
         .agg(F.count("*").alias("rows"))

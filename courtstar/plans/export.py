@@ -31,7 +31,8 @@ def export_new_facts(store: Tables, folder: str) -> DataFrame:
     last_key = exports.notes(last_run).get("last_key", 0)
     new = {**star, FACT: star[FACT].where(F.col(FACT_KEY) > last_key)}
 
-    keys = summarise_tables(star, STAR).select("table_name", "row_count", "distinct_keys", "max_key")
+    needed = "table_name", "row_count", "distinct_keys", "max_key"
+    keys = summarise_tables(star, STAR).select(*needed)
     orphans = audit_foreign_keys(new, STAR).where("orphan_rows > 0")
     figures, exported, _ = run_together(
         spark,
@@ -42,7 +43,7 @@ def export_new_facts(store: Tables, folder: str) -> DataFrame:
     if broken := [name for name, table in figures.items() if table.row_count > table.distinct_keys]:
         raise IntegrityError(f"surrogate keys repeat in {', '.join(broken)}")
     if exported != exports.row_count():
-        raise IntegrityError(f"{exports.row_count()} facts were exported, but {exported} are stored")
+        raise IntegrityError(f"{exports.row_count()} facts were exported, but {exported} are left")
 
     highest = figures[FACT].max_key or 0
     exports.append(last_run + 1, extract(new), last_key=highest)

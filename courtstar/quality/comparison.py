@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtstar.functions import named
 from courtstar.models import FACT, STAR
+from courtstar.operators.reshape import union_all
 from courtstar.schemas import BIGINT, STRING, struct
 from courtstar.session import run_together
 from courtstar.sources.inputs import constant_rows
@@ -26,6 +27,7 @@ FACT_CONTENT = (
 )
 
 _COUNTS = ("old_rows", "new_rows", "kept_rows", "removed_rows", "added_rows")
+_SUMMARY = struct(table_name=STRING, **dict.fromkeys(_COUNTS, BIGINT))
 
 
 def compare_stars(old: Tables, new: Tables, differences: str) -> DataFrame:
@@ -38,7 +40,9 @@ def compare_stars(old: Tables, new: Tables, differences: str) -> DataFrame:
 
     def compare(name: str) -> tuple:
         before, after = (_contents(star, name) for star in stars)
-        signed = before.withColumn("change", F.lit(-1)).unionByName(after.withColumn("change", F.lit(1)))
+        signed = union_all(
+            [before.withColumn("change", F.lit(-1)), after.withColumn("change", F.lit(1))]
+        )
         change, zero = F.sum("change"), F.lit(0)
         excess = named(removed_rows=F.greatest(-change, zero), added_rows=F.greatest(change, zero))
         changed = signed.groupBy(*before.columns).agg(*excess).where("removed_rows != added_rows")
@@ -51,7 +55,7 @@ def compare_stars(old: Tables, new: Tables, differences: str) -> DataFrame:
 
     spark = stars[0][FACT].sparkSession
     summary = run_together(spark, *(partial(compare, name) for name in STAR))
-    return constant_rows(spark, summary, struct(table_name=STRING, **dict.fromkeys(_COUNTS, BIGINT)))
+    return constant_rows(spark, summary, _SUMMARY)
 
 
 def _contents(star: Star, name: str) -> DataFrame:

@@ -84,7 +84,7 @@ class RollUps:
 
     Every ``fan_in`` batches are condensed into one roll-up, every ``fan_in`` of those into a
     larger one, and so on. A row is thus copied once per level, and a reader opens fewer than
-    ``fan_in`` folders per level. Each level reuses its folders, so superseded copies do not pile up.
+    ``fan_in`` folders per level. Each level reuses its folders, so old copies do not pile up.
     """
 
     def __init__(self, table: BatchTable, condense: Callable[[DataFrame], DataFrame], fan_in: int):

@@ -54,8 +54,9 @@ def key_ranges(batch: DataFrame, key: str) -> list[tuple[int, int]]:
     if highest - lowest < _NARROWEST_GAP:
         return [(lowest, highest)]
     slot = F.shiftright(key, ((highest - lowest) // _KEY_RANGES).bit_length())
+    slots = batch.dropna(subset=key).groupBy(slot).agg(F.min(key), F.max(key))
     ranges: list[tuple[int, int]] = []
-    for _, low, high in sorted(batch.groupBy(slot).agg(F.min(key), F.max(key)).collect()):
+    for _, low, high in sorted(slots.collect()):
         if ranges and low - ranges[-1][1] < _NARROWEST_GAP:
             low = ranges.pop()[0]
         ranges.append((low, high))

@@ -35,7 +35,8 @@ def test_conform_capitalises_only_after_spaces(check):
 
 
 def test_conform_uses_title_case_where_that_differs_from_upper_case(check):
-    check(conform, "string", {"ǆuro": "ǅuro", "ǄURO": "ǅuro", "ßa": "Ssa", "ﬁn": "Fin", "ანა": "ანა"})
+    spellings = {"ǆuro": "ǅuro", "ǄURO": "ǅuro", "ßa": "Ssa", "ﬁn": "Fin", "ანა": "ანა"}
+    check(conform, "string", spellings)
 
 
 def test_to_int_cuts_toward_zero_and_never_fails(check):
@@ -78,7 +79,7 @@ def test_replies_give_only_typed_members_of_the_first_hit(check):
 def test_replies_may_repeat_keys_but_not_trail_text(check):
     hit = '{"population": 5, "region": "A"'
     usable = [f'[{hit}}}, {{"x": 1, "x": 2}}]', f'[{hit}, "capital": {{"x": 1, "x": 2}}}}]']
-    broken = [f'[{hit}}}],"end"', f'[{hit}}}],"end"]', f"[{hit}}}]]", f"[{hit}}}, 'x']", f"[{hit}}},]"]
+    broken = [f"[{hit}}}{rest}" for rest in ('],"end"', '],"end"]', "]]", ", 'x']", ",]")]
     for key, kind, value in [("population", "int", 5), ("region", "string", "A")]:
         bodies = dict.fromkeys(usable, value) | dict.fromkeys(broken)
         check(lambda body, key=key, kind=kind: member(first_hit(body), key, kind), "string", bodies)

@@ -63,9 +63,10 @@ def test_repeated_and_short_slips_are_found_but_namesakes_stay_apart(spark):
 
 
 def test_redelivered_rows_change_no_person(spark, tmp_path):
-    wins = [(1, "Marko Varnoski", match_num) for match_num in range(3)] + [(2, "Marko Vranoski", 3)] * 9
+    wins = [(1, "Marko Varnoski", no) for no in range(3)] + [(2, "Marko Vranoski", 3)] * 9
     columns = "line_no", "tourney_id", "winner_ioc", "winner_id", "winner_name", "match_num"
-    raw = [dict(zip(columns, (no, "2020-1", "NOR", *win), strict=True)) for no, win in enumerate(wins)]
+    rows = ((no, "2020-1", "NOR", *win) for no, win in enumerate(wins))
+    raw = [dict(zip(columns, row, strict=True)) for row in rows]
     resolved = resolve_player_aliases(spark, write_tables(tmp_path, raw_matches=raw)).dropna()
     assert rows_of(resolved.select("player_id", "mentions", "person_id")) == [(1, 3, 1), (2, 9, 1)]
 

@@ -172,7 +172,8 @@ def test_the_preview_reveals_a_damaged_dimension(spark, tiny_dir, tmp_path):
     assert all(row.player for row in star_preview(spark, tiny_dir, str(tmp_path)).collect())
     star = Warehouse(spark, f"{tmp_path}/star")
     star.revise("dim_player", star.read("dim_player").limit(0))
-    assert [row.player for row in star_preview(spark, tiny_dir, str(tmp_path)).collect()] == [None] * 5
+    damaged = star_preview(spark, tiny_dir, str(tmp_path))
+    assert [row.player for row in damaged.collect()] == [None] * 5
 
 
 def test_lookups_that_multiply_facts_fail_the_load(spark, tiny_dir, tmp_path):

@@ -206,7 +206,7 @@ def test_roll_ups_reuse_their_folders(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2)
     for version in range(15):
         table.upsert(version, spark.range(version, version + 1, numPartitions=1))
-    assert sorted(folder.name for folder in (tmp_path / "roll_ups").iterdir()) == ["2-1", "4-1", "8-1"]
+    assert {folder.name for folder in (tmp_path / "roll_ups").iterdir()} == {"2-1", "4-1", "8-1"}
     assert table.read().count() == 15
 
 

@@ -95,7 +95,8 @@ def test_cleaning_losses(run):
         *(("2020-x", "A", 2020_01_06), ("2020-1", "A", 2020_01_06), ("2021-1", "A", 2021_02_30)),
     )
     in_2020 = [(2020, "team_tie", 2, 0.5), (2020, "bad_id", 1, 0.25), (2020, "no_place", 1, 0.25)]
-    assert_same_rows(run("cleaning_losses", raw_matches=raw), [*in_2020, (None, "bad_date", 1, 1.0)])
+    found = run("cleaning_losses", raw_matches=raw)
+    assert_same_rows(found, [*in_2020, (None, "bad_date", 1, 1.0)])
 
 
 def test_irregular_scores(run):
@@ -140,7 +141,8 @@ def test_leaders_who_tie_for_the_last_place_all_stay(run):
 
 def test_of_two_equal_streaks_the_earlier_counts(run):
     results = enumerate([(1, 2), (1, 2), (2, 1), (1, 2), (1, 2), (2, 1), (1, 2)], start=1)
-    matches = cleaned("tourney_date winner_id loser_id", *((date(2020, m, 1), *r) for m, r in results))
+    monthly = ((date(2020, month, 1), *players) for month, players in results)
+    matches = cleaned("tourney_date winner_id loser_id", *monthly)
     first = (1, 2, date(2020, 1, 1), date(2020, 2, 1), 1)
     second = (2, 1, date(2020, 3, 1), date(2020, 3, 1), 0)
     assert_same_rows(run("win_streaks", processed_matches=matches), [first, second])
@@ -158,4 +160,5 @@ def test_the_last_version_of_the_highest_final_names_the_champion(run):
     finals = (7, "F", 1, 2), (7, " F", 3, 2), (6, "F", 4, 5)
     matches = cleaned("match_num round winner_id loser_id", *finals)
     found = run("tournament_summary", processed_matches=matches)
-    assert_same_rows(found.select("matches", "entrants", "champion_id", "runner_up_id"), [(2, 4, 3, 2)])
+    outcome = found.select("matches", "entrants", "champion_id", "runner_up_id")
+    assert_same_rows(outcome, [(2, 4, 3, 2)])
