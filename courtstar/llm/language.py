@@ -127,7 +127,9 @@ def identify_languages(
     return annotate(spread(docs), _lettered_bytes(text_column), fields, model.pool)
 
 
-def language_spans(docs: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:
+def language_spans(
+    docs: DataFrame, model: LanguageModel, *, text_column: str = "text"
+) -> DataFrame:
     """Add ``spans`` of ``start``, ``length`` (in bytes) and ``lang``, to take mixed texts apart.
 
     A text that ``identify_languages`` calls ``und`` has none.

@@ -51,9 +51,9 @@ def pack_pieces(
     they have one of these two names. A length that is null or not within 1 to ``capacity`` is an
     error. An empty table gives no rows. Exchanges stop once all is certified or one gains nothing.
     """
-    length = F.col("length").cast("long")
+    length, item = F.col("length").cast("long"), F.monotonically_increasing_id()
     numbered = stage(
-        pieces.select(*named(row=F.struct("*"), length=length, item=F.monotonically_increasing_id())),
+        pieces.select(*named(row=F.struct("*"), length=length, item=item)),
         fitting=F.count_if(length.between(1, capacity)),
     )
     if numbered.figures["fitting"] != numbered.row_count:
@@ -81,8 +81,9 @@ def pack_pieces(
 
     history = reduce(DataFrame.union, rounds)
     places = history.where("settled").union(unsettled).select("item", "sequence_id", "offset")
+    joined = numbered.rows.join(places, "item")
     return Packing(
-        unwrap(numbered.rows.join(places, "item"), "row", sequence_id="sequence_id", offset="offset"),
+        unwrap(joined, "row", sequence_id="sequence_id", offset="offset"),
         history.groupBy("round", "partition").agg(
             *named(sequences=F.count_if(opens), lower_bound=F.max("lower_bound"))
         ),
@@ -111,7 +112,8 @@ def _exchange(placed: DataFrame, partitions: int, round_no: int, capacity: int)
     """Deal whole sequences out anew and repack each partition."""
     partition = F.pmod(F.xxhash64("sequence_id", F.lit(round_no)), partitions)
     dealt = placed.select("item", "length", "sequence_id", "offset", partition.alias("partition"))
-    repacked = dealt.groupBy("partition").applyInArrow(lambda rows: _repack(rows, capacity), _PLACED)
+    groups = dealt.groupBy("partition")
+    repacked = groups.applyInArrow(lambda pieces: _repack(pieces, capacity), _PLACED)
     return repacked.withColumn("round", F.lit(round_no))
 
 

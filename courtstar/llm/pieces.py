@@ -55,7 +55,7 @@ def cut_pieces(
         return F.transform(F.sequence(F.lit(0), ((total - 1) / capacity).cast("int")), piece)
 
     texts = spread(docs).select(*named(doc_id=id_column, text=valid_text_of(text_column)))
-    encoded = annotate(texts, F.col("text"), "ids binary", lambda block: [shared.value.encode(block)])
+    encoded = annotate(texts, F.col("text"), "ids binary", lambda part: [shared.value.encode(part)])
     ended = F.concat("ids", F.lit(np.array(end_id, ID).tobytes()))
     pieces = let(ended, lambda ids: pieces_of(ids, (F.length(ids) / ID.itemsize).cast("int")))
     return encoded.select("doc_id", F.inline(pieces))

@@ -88,7 +88,7 @@ def judge_quality(
     ``documents`` has the columns ``carry``, the measures, ``failed_rules``, ``host``,
     ``host_failure_rate`` (shrunk), ``host_rejected`` and ``kept``: no rule is broken and the host
     is not rejected. These replace carried columns of the same name. ``hosts`` also counts the
-    failures of each rule. ``host_column`` holds a URL or a host name; case and ``www.`` are ignored.
+    failures of each rule. ``host_column`` holds a URL or a host, whatever its case or ``www.``.
 
     A null text is an empty one, and too short. Long texts are measured whole. A row without a
     host is judged by its text alone. Repeated rows each count, a value exactly at a limit passes,

@@ -22,7 +22,9 @@ from courtstar.llm.toxicity import score_toxicity, train_toxicity_model
 from courtstar.operators.lookup import Lookup, look_up
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2,048 tokens."""
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     return packing_plan(read_documents(spark, data_dir), tokenizer)

@@ -85,7 +85,7 @@ class Sentences:
         A cue's gain is the log odds that it marks toxic texts rather than falls into them by
         chance, and must outweigh the number of words that had that chance. Cues are picked
         greedily, and the texts that they explain then count less, so that the other words of those
-        texts are not blamed too. Cued words get 1, and all others their share of toxic texts less 1.
+        texts are not blamed too. Cued words get 1, and others their share of toxic texts less 1.
         """
         words, texts = distinct_pairs(self.words, self.text_of_sentence[self.sentences])
         toxic_uses = np.bincount(words, self.is_toxic_text[texts], len(self.vocabulary))

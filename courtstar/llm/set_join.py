@@ -68,7 +68,7 @@ def earlier_matches(
         return _entries(some, frequencies, threshold, math.ceil(entry_count / bucket_entries))
 
     fraction = min(1.0, _SIGHTINGS_PER_BUCKET / bucket_entries)
-    sampled = entries_of(rows.sample(fraction, seed=0))
+    sampled = entries_of(rows.sample(fraction=fraction, seed=0))
     dealt = _into_chunks(entries_of(rows), sampled, fraction * bucket_entries)
     both_roles = dealt.withColumns({"resident": F.lit(True), "probe": F.lit(True)})
     findings = first_findings = _search(both_roles, threshold, reach=1)
@@ -162,7 +162,8 @@ def _search(entries: DataFrame, threshold: Fraction, reach: int) -> DataFrame:
         parts = (chunk.filter(pc.field("width") == width) for width in widths)
         return pa.concat_tables(_findings(part, threshold, reach) for part in parts)
 
-    return stage_and_release(entries.groupBy("bucket", "chunk").applyInArrow(search, _FINDINGS)).rows
+    chunks = entries.groupBy("bucket", "chunk")
+    return stage_and_release(chunks.applyInArrow(search, _FINDINGS)).rows
 
 
 def _findings(chunk: pa.Table, threshold: Fraction, reach: int) -> pa.Table:
@@ -174,7 +175,8 @@ def _findings(chunk: pa.Table, threshold: Fraction, reach: int) -> pa.Table:
 
     probes = entries_as("probe")
     residents = probes if reach == 1 else entries_as("resident")
-    own, met, unfinished = earlier_candidates(probes, residents, threshold, _FIRST_CANDIDATES * reach)
+    limit = _FIRST_CANDIDATES * reach
+    own, met, unfinished = earlier_candidates(probes, residents, threshold, limit)
     unfinished |= address["chunks"].as_py() > reach
     needed = np.isin(probes["token"], probes["token"][unfinished]) if reach == 1 else unfinished
     rows = np.unique(np.concatenate([own, np.flatnonzero(needed), *[met] * (reach == 1)]))

@@ -88,14 +88,16 @@ def train_toxicity_model(
     label = F.when(F.col(label_column).cast("int").isin(0, 1), F.col(label_column).cast("boolean"))
     examples = labelled.select(*named(label=label, text=valid_text_of(text_column)))
     sample = sample_per_label(examples, sample_bytes_per_label, max_labels=2)
-    return fit_toxicity(sample["text"].combine_chunks(), sample["label"].to_numpy(), landmarks, seed)
+    texts, is_toxic = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    return fit_toxicity(texts, is_toxic, landmarks, seed)
 
 
 def fit_toxicity(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) -> ToxicityModel:
     """Fit the model to a sample that is already drawn."""
     machine = None
     if is_toxic.any():
-        machine = _fit_machine(Sentences.of(texts, is_toxic), landmarks, np.random.default_rng(seed))
+        sentences = Sentences.of(texts, is_toxic)
+        machine = _fit_machine(sentences, landmarks, np.random.default_rng(seed))
     uncalibrated = ToxicityModel(machine, np.zeros(1 + _EVIDENCE))
     if not len(texts):
         return uncalibrated
@@ -103,7 +105,9 @@ def fit_toxicity(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: in
     return ToxicityModel(machine, _fit_logistic(evidence, is_toxic))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, *, text_column: str = "text"
+) -> DataFrame:
     """Add ``score``, the probability that the text is toxic, replacing a column of that name.
 
     Only the text is read, and every word of it; other columns and repeated rows do not matter.
@@ -141,11 +145,13 @@ def _fit_machine(
             return None
         landmarks = Landmarks(vocabulary.take(marks[is_short[marks]][:landmark_count]))
 
-        disguised = _with_insertions(vocabulary.take(common[suspicion[common] > 0]).to_pylist(), rng)
-        words = pa.concat_arrays([vocabulary.take(negatives), vocabulary.take(witnesses), disguised])
+        cued = vocabulary.take(common[suspicion[common] > 0])
+        disguised = _with_insertions(cued.to_pylist(), rng)
+        words = pa.concat_arrays([vocabulary.take(np.append(negatives, witnesses)), disguised])
         signs = np.where(np.arange(len(words)) < len(negatives), -1, 1)
         of_witnesses = np.where(suspicion[witnesses] > 0, _COST, _GUESS_COST) * uses**0.5
-        costs = _COST * clean_uses[negatives] ** 0.5, of_witnesses, [_DISGUISE_COST] * len(disguised)
+        of_negatives = _COST * clean_uses[negatives] ** 0.5
+        costs = of_negatives, of_witnesses, np.full(len(disguised), _DISGUISE_COST)
         machine = WordMachine.fit(landmarks, words, signs, np.concatenate(costs))
     return machine
 

@@ -28,7 +28,7 @@ def sum_over_tasks(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = of_task(blocks(batch.column(0) for batch in batches)).astype(np.float32, copy=False)
+        vector = np.asarray(of_task(blocks(batch.column(0) for batch in batches)), np.float32)
         for number, start in enumerate(range(0, length, _SLICE_LENGTH)):
             if (part := vector[start : start + _SLICE_LENGTH]).any():
                 yield _slice(number, part)

@@ -33,7 +33,8 @@ CLASHING_NAMES = (
 def prose(chance: random.Random, words: int, language: str = "aa") -> str:
     """Random words of an invented language."""
     syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def words_of(text: str | None) -> list[str]:
@@ -50,7 +51,8 @@ def odd_rows() -> list[tuple]:
     rows = [(no, text, "aa", "odd") for no, text in enumerate(ODD_TEXTS)]
     rows += [(100 + no, prose(chance, 40, lang), lang, "fine") for no, lang in enumerate(SYLLABLES)]
     copied, long_text = prose(chance, 30), "\n".join(prose(chance, 2_000) for _ in range(20))
-    rows += [(None, copied, None, None), (2**63 - 1, copied, "aa", None), (-(2**63), copied, "aa", "")]
+    rows += [(None, copied, None, None), (2**63 - 1, copied, "aa", None)]
+    rows += [(-(2**63), copied, "aa", "")]
     rows += [(None, prose(chance, 30), "aa", "fine"), (None, None, None, None)]
     rows += [(200, prose(chance, 30), "aa", "fine") for _ in range(2)]
     return [*rows, *[(201, prose(chance, 30), "aa", "fine")] * 3, (202, long_text, "aa", "fine")]

@@ -22,7 +22,9 @@ TRICKY = "ab sSt'ld1٣!\n\t\r\x0b\x1c\x85\xa0   　é€あ😀"
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: np.array(encoding.encode_ordinary(text or ""), "<u4").tobytes()
 
 
@@ -48,7 +50,8 @@ def test_any_order_of_merges_and_a_tiny_state_table(merged, text):
     ranks = {bytes([byte]): byte for byte in range(256)}
     ranks |= {token.encode(): rank for rank, token in enumerate(merged, start=256)}
     transducer = MergeTransducer(ranks, max_states=4)
-    assert np.array(transducer.encode(text.encode()), "<u4").tobytes() == library_encoder(ranks)(text)
+    ids = np.array(transducer.encode(text.encode()), "<u4")
+    assert ids.tobytes() == library_encoder(ranks)(text)
     assert transducer.state_count <= 4
 
 

@@ -17,7 +17,7 @@ def plain_words(text):
 
 def test_every_place_of_a_phrase_is_found(either_spark):
     chance = random.Random(8)
-    parts = ["CC", "by", "cc-BY", "All rights", "reserved.", "general\npublic", "LICENSE", "é", "ccé"]
+    parts = "CC|by|cc-BY|All rights|reserved.|general\npublic|LICENSE|é|ccé".split("|")
     rows = odd_rows() + [(no, " ".join(chance.choices(parts, k=30))) for no in range(300, 400)]
     rows += [(400, "ALL RİGHTS RESERVED, cc\xa0by"), (401, "cc by " * 3_000)]
     templates = [*KEY_PHRASES, Template("overlapping", "cc by cc by")]

@@ -68,7 +68,7 @@ def test_licence_lines_get_their_labels(spark, sample_dir):
     }
     texts = dict(texts_in(sample_dir))
     for row in queries.license_scan(spark, sample_dir).collect():
-        [labels] = [found for line, found in lines.items() if line in texts[row.doc_id]] or [("", "")]
+        labels = next((lines[line] for line in lines if line in texts[row.doc_id]), ("", ""))
         assert (row.base_labels, row.labels, row.score) == (*labels, float(bool(labels[1])))
         assert (row.n_base > 0) == (row.first_word is not None) == bool(row.base_labels)
 
@@ -84,7 +84,8 @@ def test_the_model_beats_its_counts_on_held_out_documents(spark, sample_dir):
     training = [text for doc_id, text in rows if not is_held_out(doc_id, 5)]
     found = [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in scores]
     assert_same_rows(found, plain_base_scores(training, rows))
-    assert {row.train_tokens for row in scores} == {sum(r.n_tokens for r in scores if not r.held_out)}
+    train_tokens = sum(row.n_tokens for row in scores if not row.held_out)
+    assert {row.train_tokens for row in scores} == {train_tokens}
     gains = [row.score > row.base_score for row in scores if row.held_out]
     assert sum(gains) > 0.9 * len(gains)
 

@@ -59,7 +59,8 @@ def test_the_kernel_and_its_nystrom_features():
 
 def test_held_out_insults_are_caught_even_in_disguise(spark, model):
     chance = random.Random(25)
-    disguised = ["I.D.I.O.T!!", "s t u p i d", "mo-ron", "idiiot", "stuupid", "wort7hless", "pathxetic"]
+    disguised = ["I.D.I.O.T!!", "s t u p i d", "mo-ron"]
+    disguised += ["idiiot", "stuupid", "wort7hless", "pathxetic"]
     cases = {sentence(chance, word): True for word in (*INSULTS, *disguised)}
     cases |= {sentence(chance, word): False for word in HARMLESS * 10}
     long_text = prose(chance, 50_000)
