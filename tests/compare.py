@@ -52,11 +52,11 @@ def assert_same_rows(actual: Result, expected: Result) -> None:
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, data_dir: str, *more_tables: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_SCHEMAS:
+        for name in (*INPUT_SCHEMAS, *more_tables):
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return database.sql(statement).to_arrow_table()
 
