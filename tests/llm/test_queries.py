@@ -4,16 +4,16 @@ import hashlib
 import zlib
 from collections import Counter
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from courtstar.catalogue import queries_of
 from courtstar.llm import queries
+from courtstar.llm.__main__ import main
 from courtstar.llm.bpe import BytePairCodec
 from courtstar.llm.corpus import tokenizer_file
 from courtstar.specs import spec_sql
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.test_bpe import library_encoder
 from tests.llm.test_lm_scoring import plain_base_scores
 from tests.llm.test_packing import count_valid_sequences, plain_pieces
@@ -31,9 +31,7 @@ def is_held_out(doc_id, folds):
 
 @pytest.mark.parametrize("name", ["exact_copies", "quality_verdicts"])
 def test_a_report_equals_its_sql(spark, sample_dir, name):
-    with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
-        expected = database.sql(spec_sql(name)).to_arrow_table()
+    expected = run_sql(spec_sql(name), sample_dir, "documents")
     found = getattr(queries, name)(spark, sample_dir).toArrow()
     assert [(c.name, c.type) for c in found.schema] == [(c.name, c.type) for c in expected.schema]
     assert_same_rows(found, expected)
@@ -73,8 +71,9 @@ def test_licence_lines_get_their_labels(spark, sample_dir):
         assert (row.n_base > 0) == (row.first_word is not None) == bool(row.base_labels)
 
 
-def test_fingerprints_are_reported_in_hex(spark, tiny_dir):
-    found = queries.near_copies(spark, tiny_dir).select("doc_id", "fingerprint")
+def test_the_command_writes_fingerprints_in_hex(spark, tiny_dir, tmp_path):
+    main(["near_copies", tiny_dir, f"{tmp_path}/report"])
+    found = spark.read.parquet(f"{tmp_path}/report").select("doc_id", "fingerprint")
     prints = [(no, f"{plain_fingerprint(text) % 2**64:016x}") for no, text in texts_in(tiny_dir)]
     assert_same_rows(found, prints)
 
