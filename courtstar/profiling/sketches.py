@@ -30,9 +30,16 @@ _FREQUENT_ITEMS_ERROR = 3.5
 # A columnar file costs the same in several narrow scans, and their code compiles far sooner.
 _COLUMNS_PER_SCAN = 10
 
+# Sketches are first merged for this many tasks each, so no task receives those of all.
+_TASKS_PER_TEAM = 1_000
+
 _MONTH = ("year", "quarter", "month")
 
 
+def _team() -> Column:
+    return (F.spark_partition_id() / _TASKS_PER_TEAM).cast("int")
+
+
 def estimate_distinct(rows: DataFrame) -> DataFrame:
     """Per column: the exact number of values and an estimate of how many differ."""
 
@@ -45,11 +52,13 @@ def estimate_distinct(rows: DataFrame) -> DataFrame:
 
     def sketch(columns: Sequence[tuple[str, str]]) -> DataFrame:
         hashes = positional.select(*(hashed(name, kind).alias(name) for name, kind in columns))
-        figures = [
-            (F.lit(rows.columns[int(name)]), F.count(name), F.hll_sketch_agg(name, _LOG_BUCKETS))
-            for name in hashes.columns
-        ]
-        return hashes.select(stacked(["column_name", "value_count", "sketch"], figures))
+        per_team = hashes.groupBy(_team()).agg(
+            *(F.count(name).alias(f"count_{name}") for name in hashes.columns),
+            *(F.hll_sketch_agg(name, _LOG_BUCKETS).alias(name) for name in hashes.columns),
+        )
+        counts = {name: F.zeroifnull(F.sum(f"count_{name}")) for name in hashes.columns}
+        figures = [(F.lit(rows.columns[int(no)]), counts[no], F.hll_union_agg(no)) for no in counts]
+        return per_team.select(stacked(["column_name", "value_count", "sketch"], figures))
 
     starts = range(0, len(rows.columns), _COLUMNS_PER_SCAN)
     sketches = union_all(sketch(positional.dtypes[no : no + _COLUMNS_PER_SCAN]) for no in starts)
@@ -86,13 +95,21 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     """
     wanted, tracked = F.lit(ceil(2 / share)), F.lit(ceil(_FREQUENT_ITEMS_ERROR / (share / 5)))
 
+    def sketch(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", name, tracked).alias(name)
+
     def candidates(name: str) -> Column:
-        top = F.call_function("approx_top_k", name, wanted, tracked)
+        merged = F.call_function("approx_top_k_combine", name, tracked)
+        top = F.call_function("approx_top_k_estimate", merged, wanted)
         return top.cast("array<struct<value_text: string, count_estimate: bigint>>").alias(name)
 
     by_column = stacked(["column_name", "candidates"], [(F.lit(name), name) for name in columns])
     return (
-        rows.agg(F.count("*").alias("_rows"), *map(candidates, columns))
+        rows.groupBy(_team())
+        .agg(F.count("*").alias("_rows"), *map(sketch, columns))
+        # Grouping by a constant gives no row for an empty table, which has no sketch to merge.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("_rows").alias("_rows"), *map(candidates, columns))
         .select("_rows", by_column)
         .select("_rows", "column_name", F.inline("candidates"))
         .where("value_text IS NOT NULL")
