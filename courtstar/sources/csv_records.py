@@ -10,15 +10,15 @@ from __future__ import annotations
 
 import csv
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtstar.functions import named
 from courtstar.operators.lookup import Lookup, look_up
-from courtstar.operators.numbering import number_rows
 from courtstar.schemas import BIGINT, STRING, struct
+from courtstar.session import run_together
 from courtstar.sources.inputs import constant_rows
 from courtstar.sources.scratch import stage
 
@@ -51,40 +51,46 @@ def read_records(spark: SparkSession, path: str, *, multiline: bool = True) -> R
     ).rows
     # One row per input split, of which Spark's own plan holds a list as well.
     figures = named(first=F.min("row"), lines=F.count("*"), odd=F.count_if("odd"))
-    splits = sorted(lines.groupBy("file", "start").agg(*figures).collect())
-
-    odd_lines = [0, *accumulate(split.odd for split in splits)]
-    before_files = (odd for odd, split in zip(odd_lines, splits, strict=False) if not split.start)
-    if any(odd % 2 for odd in [*before_files, odd_lines[-1]]):
-        raise ValueError(f"a quote in {path} is never closed")
-    numbered = _in_file_order(lines, splits)
-    headers = [text for (text,) in numbered.where("is_header").select("text").distinct().take(2)]
+    openings = lines.where("start = 0").groupBy("file").agg(F.min_by("text", "row").alias("text"))
+    splits, headers = run_together(
+        spark,
+        lambda: sorted(lines.groupBy("file", "start").agg(*figures).collect()),
+        lambda: [row.text for row in openings.select("text").distinct().take(2)],
+    )
     if len(headers) != 1:
         raise ValueError(f"the files of {path} must have one and the same header")
+    for file, its_splits in groupby(splits, key=lambda split: split.file):
+        if sum(split.odd for split in its_splits) % 2:
+            raise ValueError(f"a quote in {file} is never closed")
 
-    rows = numbered.where("NOT is_header")
-    rows = _rejoined(rows) if odd_lines[-1] else rows.select("line", "text")
+    rows = _in_file_order(lines, splits).where("start > 0 OR row > first")
+    rows = _rejoined(rows) if any(split.odd for split in splits) else rows.select("line", "text")
     if headers[0].endswith("\r"):
         rows = rows.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
     return Records(headers[0].removesuffix("\r"), rows.where("text != ''"))
 
 
 def _in_file_order(lines: DataFrame, splits: list[Row]) -> DataFrame:
+    """Add each ``line`` number, and how many odd lines come before its split."""
     before = accumulate((split.lines for split in splits), initial=0)
+    odd_before = accumulate((split.odd for split in splits), initial=0)
     places = constant_rows(
         lines.sparkSession,
-        [(*split[:3], earlier) for split, earlier in zip(splits, before, strict=False)],
-        struct(file=STRING, start=BIGINT, first=BIGINT, before=BIGINT),
-    )
-    within_split = F.col("row") - F.col("first")
-    return lines.join(F.broadcast(places), ["file", "start"]).withColumns(
-        {"line": F.col("before") + within_split, "is_header": F.col("start") + within_split == 0}
+        [(*split[:3], *counts) for split, *counts in zip(splits, before, odd_before, strict=False)],
+        struct(file=STRING, start=BIGINT, first=BIGINT, before=BIGINT, odd_before=BIGINT),
     )
+    placed = lines.join(F.broadcast(places), ["file", "start"])
+    return placed.withColumn("line", F.col("before") + F.col("row") - F.col("first"))
 
 
 def _rejoined(lines: DataFrame) -> DataFrame:
-    odd = number_rows(lines.where("odd").select("line"), "no", ["line"], after=-1)
-    spans = odd.groupBy(F.shiftright("no", 1)).agg(*named(record=F.min("line"), last=F.max("line")))
+    within_split = F.row_number().over(Window.partitionBy("before").orderBy("line"))
+    spans = (
+        lines.where("odd")
+        .withColumn("pair", F.shiftright(F.col("odd_before") + within_split - 1, 1))
+        .groupBy("pair")
+        .agg(*named(record=F.min("line"), last=F.max("line")))
+    )
     parts = stage(spans.select("record", F.explode(F.sequence("record", "last")).alias("line")))
 
     marked = look_up(lines.select("line", "text"), Lookup(parts.rows, "line"), spread_by=["line"])
