@@ -198,7 +198,7 @@ def _train_round(texts: DataFrame, vocabulary: Vocabulary, maxent: MaxEnt) -> Ma
 
     def changes_by(task_blocks: Iterator[pa.Array]) -> np.ndarray:
         words, start = shared.value
-        own = replace(start, weights=start.weights.copy(), used=start.used.copy())
+        own = start.copy()
         for tokens in map(words.tokenize, task_blocks):
             own.learn(tokens.numbers, tokens.places)
         uses = own.used - start.used

@@ -9,21 +9,22 @@ the unigram model.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 
-from courtstar.llm.arrays import offsets_of, ranges, starts_run
+from courtstar.llm.arrays import GOLDEN_RATIO, mixed, offsets_of, ranges
 
 FAN_OUT = 16
 
 # Each feature as the distances of its words before the token: bigram, trigram and two skips.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
-_TOKENS_PER_BATCH = 2_048
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_TOKENS_PER_BATCH = 4_096
+_RUNNING_SUMS = np.tri(FAN_OUT, dtype=np.float32)
 # A row that has been used n times learns at the rate _GAIN / (_INERTIA + n).
 _GAIN, _INERTIA = 3.0, 20.0
 
@@ -41,22 +42,19 @@ class Classes:
 
     @classmethod
     def by_frequency(cls, masses: np.ndarray) -> Classes:
-        """Cut the tokens, in their order, into classes of about equal mass, and those again.
+        """Nest the tokens as deep as Huffman's code does, so a text costs the fewest softmaxes.
 
-        Frequent tokens are soon alone in their class and so cost few softmaxes.
+        Within that, neighbours in the given order share their classes.
         """
-        tokens, groups = np.arange(len(masses)), np.zeros(len(masses), np.int64)
-        levels, class_count = [], 0
-        while len(tokens):
-            is_first, mass = starts_run(groups), masses[tokens]
-            classes, before = np.cumsum(is_first) - 1, np.cumsum(mass) - mass
-            middle = before - before[is_first][classes] + mass / 2
-            members = (FAN_OUT * middle / np.bincount(classes, mass)[classes]).astype(np.int64)
-            choices = (class_count + classes) * FAN_OUT + np.minimum(members, FAN_OUT - 1)
-            levels.append((tokens, choices))
-            class_count += classes[-1] + 1
-            is_shared = np.bincount(choices)[choices] > 1
-            tokens, groups = tokens[is_shared], choices[is_shared]
+        depths = _huffman_depths(masses)
+        # Going up, a class is known by its first token.
+        leaders, levels, class_count = np.arange(len(masses)), [], 0
+        for depth in range(depths.max(), 0, -1):
+            tokens = np.flatnonzero(depths >= depth)
+            members, places = np.unique(leaders[tokens], return_inverse=True)
+            levels.append((tokens, class_count * FAN_OUT + places))
+            leaders[tokens] = members[places - places % FAN_OUT]
+            class_count += len(members[::FAN_OUT])
 
         tokens, choices = map(np.concatenate, zip(*levels, strict=True))
         shares = np.bincount(choices, masses[tokens], class_count * FAN_OUT).reshape(-1, FAN_OUT)
@@ -91,38 +89,49 @@ class MaxEnt:
         weights, used = np.zeros((rows, FAN_OUT), np.float32), np.zeros(rows, np.float32)
         return cls(classes, features, weights, used)
 
+    def copy(self) -> MaxEnt:
+        """A model to train further without changing this one.
+
+        ``astype`` also replaces the dtype of an unpickled array, with which ``add.at`` crawls.
+        """
+        weights, used = self.weights.astype(np.float32), self.used.astype(np.float32)
+        return replace(self, weights=weights, used=used)
+
     def log_probabilities(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The natural log probability of each token, given its place in its text."""
         parts = []
         for batch in self._batches(tokens, places):
-            scores, _, totals = self._softmax(batch)
-            logs = scores.ravel()[batch.chosen] - np.log(totals)
+            scores = self._scores(batch)
+            logs = scores.take(batch.chosen) - np.log(np.exp(scores) @ _RUNNING_SUMS[-1])
             parts.append(np.add.reduceat(logs, batch.firsts, dtype=np.float64))
         return np.concatenate(parts)
 
     def learn(self, tokens: np.ndarray, places: np.ndarray) -> None:
-        """Take gradient steps on the log-likelihood of these tokens, changing this model."""
-        # Adding pairs of floats as complex numbers halves the scattered updates.
-        pairs, lanes = self.weights.view(np.complex64).ravel(), np.arange(FAN_OUT // 2)
+        """Take stochastic gradient steps on the log-likelihood of these tokens, in place.
+
+        The gradient of a softmax is the observed member less the expected one. Drawing a member
+        from the softmax estimates that without bias, and changes two weights of a row, not all.
+        """
+        rng, cells = np.random.default_rng(tokens.sum()), self.weights.ravel()
         for batch in self._batches(tokens, places):
-            _, slopes, totals = self._softmax(batch)
-            slopes /= -totals[:, None]
-            slopes.ravel()[batch.chosen] += 1
+            so_far = _RUNNING_SUMS @ np.exp(self._scores(batch)).T
+            draws = so_far[-1] * (1 - rng.random(len(batch.chosen), np.float32))
+            expected = (so_far < draws).view(np.uint8).sum(axis=0, dtype=np.uint8)
+            observed = batch.chosen & FAN_OUT - 1
             for rows in batch.rows:
                 np.add.at(self.used, rows, np.float32(1))
-                steps = slopes * (_GAIN / (_INERTIA + self.used[rows]))[:, None]
-                cells = (rows * len(lanes))[:, None] + lanes
-                np.add.at(pairs, cells.ravel(), steps.view(np.complex64).ravel())
+                rates, firsts = _GAIN / (_INERTIA + self.used.take(rows)), rows * FAN_OUT
+                np.add.at(cells, firsts + observed, rates)
+                np.subtract.at(cells, firsts + expected, rates)
 
-    def _softmax(self, batch: _Batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The scores of the members for each choice, their exponentials and the sums of those."""
+    def _scores(self, batch: _Batch) -> np.ndarray:
+        """For each choice, the logarithms of its members' odds."""
         scores = self.weights.take(batch.rows[0], axis=0)
         for rows in batch.rows[1:]:
             scores += self.weights.take(rows, axis=0)
         np.clip(scores, -30, 30, out=scores)
         scores += self.classes.log_shares.take(batch.classes, axis=0)
-        odds = np.exp(scores)
-        return scores, odds, odds @ np.ones(FAN_OUT, np.float32)
+        return scores
 
     def _batches(self, tokens: np.ndarray, places: np.ndarray) -> Iterator[_Batch]:
         contexts = np.stack([_context_hashes(tokens, places, each) for each in self.features])
@@ -132,18 +141,36 @@ class MaxEnt:
             part = slice(start, start + _TOKENS_PER_BATCH)
             begins = self.classes.starts[tokens[part]]
             depths = self.classes.starts[tokens[part] + 1] - begins
-            classes, members = np.divmod(self.classes.choices[ranges(begins, depths)], FAN_OUT)
-            hashes = (contexts[:, part].repeat(depths, axis=1) ^ classes.astype(np.uint64)) * _MIXER
+            choices = self.classes.choices.take(ranges(begins, depths))
+            classes = choices // FAN_OUT
+            hashes = contexts[:, part].repeat(depths, axis=1) ^ classes.astype(np.uint64)
+            hashes *= GOLDEN_RATIO
             rows = (hashes >> (65 - rows_each.bit_length())).view(np.int64) + first_rows
-            chosen = FAN_OUT * np.arange(len(classes)) + members
+            chosen = choices + FAN_OUT * (np.arange(len(classes)) - classes)
             yield _Batch(offsets_of(depths)[:-1], classes, chosen, rows)
 
 
+def _huffman_depths(masses: np.ndarray) -> np.ndarray:
+    queue = sorted(zip(masses.tolist(), range(len(masses)), strict=True))
+    parents = [0] * len(masses)
+    while len(queue) > 1:
+        # Only the first class may have room to spare.
+        members = [heapq.heappop(queue) for _ in range((len(queue) - 2) % (FAN_OUT - 1) + 2)]
+        for _, node in members:
+            parents[node] = len(parents)
+        heapq.heappush(queue, (sum(mass for mass, _ in members), len(parents)))
+        parents.append(0)
+    depths = [0] * len(parents)
+    for node in reversed(range(len(parents) - 1)):
+        depths[node] = depths[parents[node]] + 1
+    return np.array(depths[: len(masses)])
+
+
 def _context_hashes(tokens: np.ndarray, places: np.ndarray, distances: Sequence[int]) -> np.ndarray:
     """A hash of the tokens at these distances. Zero stands for the time before a text begins."""
-    hashes = np.zeros(len(tokens), np.uint64)
+    hashes = np.ones(len(tokens), np.uint64)
     for distance in distances:
-        earlier = np.where(places >= distance, np.roll(tokens, distance) + 1, 0)
-        hashes = (hashes + earlier.astype(np.uint64) + 1) * _MIXER
-        hashes ^= hashes >> 29
+        earlier = np.roll(tokens, distance).view(np.uint64) + 1
+        earlier[places < distance] = 0
+        hashes = mixed(hashes + earlier)
     return hashes
