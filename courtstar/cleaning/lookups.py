@@ -15,6 +15,7 @@ from courtstar.operators.reshape import union_all
 from courtstar.operators.spelling import nearest_spelling
 from courtstar.sources.csv_files import read_csv
 from courtstar.sources.inputs import read_input
+from courtstar.sources.scratch import stage
 
 PLACES = "tourney_places"
 CODES = "ioc_countries"
@@ -35,8 +36,8 @@ class Lookups:
     @classmethod
     def from_csv(cls, spark: SparkSession, places_path: str, codes_path: str) -> Lookups:
         return cls(
-            read_csv(spark, places_path, schemas.TOURNEY_PLACES),
-            read_csv(spark, codes_path, schemas.IOC_COUNTRIES),
+            stage(read_csv(spark, places_path, schemas.TOURNEY_PLACES)).rows,
+            stage(read_csv(spark, codes_path, schemas.IOC_COUNTRIES)).rows,
         )
 
     def complete_places(self) -> DataFrame:

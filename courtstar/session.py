@@ -16,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM never compiles a longer method, and fifty columns soon make one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load generates far more than the default 100 classes, and uses many of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With this on, the compiler asks the session for every class name that it tries.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording call sites triples the time it takes to build a plan over fifty columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

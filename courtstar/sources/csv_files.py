@@ -59,9 +59,9 @@ def read_csv(
     parsed = F.from_csv("text", layout.toDDL(), {key: str(value) for key, value in options.items()})
 
     rows = number_rows(records.rows, LINE_NO, ["line"]) if missing else records.rows
+    # No filter is pushed below a generator, where it would parse headers and parts of records.
     return (
-        rows.select(*missing, parsed.alias("record"))
-        .select(*missing, "record.*")
+        rows.select(*missing, F.inline(F.array(parsed)))
         .withColumns({column.name: _whole_number(column) for column in whole})
         .select(*schema.names)
     )

@@ -57,6 +57,7 @@ def test_many_tasks_share_one_csv_file_whose_values_span_their_borders(spark, tm
     assert rows_of(numbered) == [(record[1] + 1, *record) for record in records]
     parsed = read_csv(session, str(tmp_path), schema[1:])
     assert parsed.select(F.spark_partition_id()).distinct().count() > 5
+    assert parsed.where("last != ''").count() == len(records)
 
 
 def test_csv_with_an_unclosed_quote_or_mixed_headers_is_refused(spark, tmp_path):
