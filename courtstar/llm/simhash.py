@@ -31,6 +31,7 @@ from courtstar.sources.scratch import stage
 HASH_SEED = 42
 
 _SHARED_BLOCKS = 3
+_VOTES_AT_ONCE = 1 << 15
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -42,7 +43,10 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     windows = zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))), strict=False)
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, windows), repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 
