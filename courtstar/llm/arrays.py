@@ -80,12 +80,12 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class Memo:
     """Applies a costly function of words only to the words that it has not seen.
 
-    It remembers the first ``capacity`` words, since the frequent ones turn up early.
+    It stops remembering at ``capacity_bytes``, since the frequent words turn up early.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 800_000):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity_bytes: int = 28 << 20):
         self._compute = compute
-        self._capacity = capacity
+        self._capacity_bytes = capacity_bytes
         self._words = pa.array([], pa.string())
         self._values = compute(self._words)
 
@@ -100,6 +100,6 @@ class Memo:
         unseen = coded.dictionary.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(unseen))
         values = pa.concat_arrays([self._values, self._compute(unseen)])
-        if len(self._words) < self._capacity:
+        if self._words.nbytes + self._values.nbytes < self._capacity_bytes:
             self._words, self._values = pa.concat_arrays([self._words, unseen]), values
         return values.take(slots).take(coded.indices)

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from courtstar.llm.arrays import distinct_pairs, mixed, split_words, starts_run
 from courtstar.llm.texts import blocks
 
+_LONGEST_WORD = 100
+_OVERLONG = rf"[^\s\v]{{{_LONGEST_WORD}}}"
 _SENTENCE_END = r"[.?!]\s|\n"
 _SPELLED_OUT = re.compile(r"(?<!\S)(?:\w ){3,}\w(?!\w)")
 
@@ -30,9 +32,12 @@ _LIKELY_CUES = 10
 def plain_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words in lower case and without punctuation, and the text that each is from.
 
-    ``I.D.I.O.T!`` and ``i d i o t`` both give ``idiot``.
+    ``I.D.I.O.T!`` and ``i d i o t`` both give ``idiot``. An endless run of characters counts as
+    several words, which bounds the memory that the kernel needs.
     """
     words, owners = split_words(texts)
+    if pc.binary_length(words).to_numpy().max(initial=0) > _LONGEST_WORD:
+        words, owners = split_words(pc.replace_substring_regex(texts, _OVERLONG, r"\0 "))
     is_single = pc.utf8_length(words).to_numpy() == 1
     spelling = np.unique(owners[2:][is_single[:-2] & is_single[1:-1] & is_single[2:]])
     joined = [

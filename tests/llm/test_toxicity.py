@@ -74,6 +74,11 @@ def test_odd_rows_are_not_toxic(spark, model):
     assert len(scores) == len(odd_rows()) and all(0 <= score < 0.3 for score in scores)
 
 
+def test_a_text_without_spaces_is_read_to_its_end(model):
+    clean, toxic = model.probabilities(pa.array(["日本" * 500_000, "ab" * 500_000 + "idiot"]))
+    assert clean < 0.3 < 0.7 <= toxic
+
+
 @pytest.mark.parametrize(
     "rows",
     [[], [("fine words", 0)], [("idiot", 1)], [("...", 1), ("?", 0)], [("same", 0), ("same", 1)]],
