@@ -1,0 +1,29 @@
+"""Making this library importable in the executors' Python workers."""
+
+from __future__ import annotations
+
+import threading
+from pathlib import Path
+from zipfile import ZipFile
+
+from pyspark import SparkFiles
+from pyspark.sql import SparkSession
+
+_PACKAGE = Path(__file__).parents[1]
+_shipping = threading.Lock()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the library's modules to the executors, once per application, as ``--py-files`` would.
+
+    Nothing needs sending if the library was itself imported from such an archive.
+    """
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{_PACKAGE.name}.zip")
+    with _shipping:
+        if archive.exists() or not _PACKAGE.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with ZipFile(archive, "w") as zipped:
+            for module in _PACKAGE.rglob("*.py"):
+                zipped.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+        spark.sparkContext.addPyFile(str(archive))
