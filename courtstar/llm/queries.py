@@ -16,10 +16,10 @@ from courtstar.llm.line_dedup import dedup_lines
 from courtstar.llm.lm_scoring import score_texts, train_text_model
 from courtstar.llm.packing import packing_plan
 from courtstar.llm.quality import judge_quality
+from courtstar.llm.sampling import with_sampled_labels
 from courtstar.llm.simhash import find_near_copies
 from courtstar.llm.token_ids import ID
 from courtstar.llm.toxicity import score_toxicity, train_toxicity_model
-from courtstar.operators.lookup import Lookup, look_up
 
 
 def packed_pieces(
@@ -94,8 +94,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, by a model that has not seen the held-out third."""
     docs = read_documents(spark, data_dir).select("doc_id", "text", held_out(3).alias("held_out"))
-    labels = Lookup(read_labels(spark, data_dir).select("doc_id", "toxic"), "doc_id", "inner")
-    model = train_toxicity_model(look_up(docs.where("NOT held_out"), labels, spread_by=["text"]))
+    labels = read_labels(spark, data_dir).where(~held_out(3))
+    model = train_toxicity_model(with_sampled_labels(docs, labels, "toxic"))
     predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
     return score_toxicity(docs, model).select("doc_id", "held_out", "score", predicted)
 

@@ -1,12 +1,12 @@
-"""A bounded, repeatable sample of labelled texts to fit a classifier on."""
+"""Bounded, repeatable samples of labelled rows to fit a classifier on."""
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Copies of a text count in a label's size but enter the sample once, so more than enough is drawn.
+# Copies count in a label's size but enter the sample once, so more than enough is drawn.
 _OVERDRAW = 2
 
 
@@ -18,19 +18,35 @@ def sample_per_label(examples: DataFrame, bytes_per_label: int, max_labels: int)
     text that would take over a quarter of its label's share.
     """
     size = F.octet_length("text")
-    usable = examples.where(F.isnotnull("label") & size.between(1, bytes_per_label // 4))
-    sizes = usable.groupBy("label").agg(F.sum(size).alias("total"))
-    largest = F.broadcast(sizes.orderBy(F.desc("total"), "label").limit(max_labels))
+    usable = examples.where(size.between(1, bytes_per_label // 4))
+    drawn = _draw(usable, "text", size, bytes_per_label, max_labels).toArrow()
+    order = [("label", "ascending"), ("so_far", "ascending")]
+    return drawn.sort_by(order).select(["label", "text"])
+
 
-    draw = F.xxhash64("text") / 2.0**64 + 0.5
-    in_order = Window.partitionBy("label").orderBy("draw", "text")
-    drawn = (
-        usable.join(largest, "label")
-        .where(draw * F.col("total") <= _OVERDRAW * bytes_per_label)
-        .select("label", "text", draw.alias("draw"))
+def with_sampled_labels(
+    docs: DataFrame, labels: DataFrame, name: str, *, rows_per_label: int = 5_000
+) -> DataFrame:
+    """Documents with their label ``name``: at most ``rows_per_label`` ids for each of 0 and 1.
+
+    The ids are drawn before the join, so that they can be broadcast and no text is shuffled.
+    """
+    known = labels.select("doc_id", F.col(name).alias("label")).where("label IN (0, 1)")
+    drawn = _draw(known, "doc_id", F.lit(1), rows_per_label, max_labels=2)
+    chosen = F.broadcast(drawn.select("doc_id", F.col("label").alias(name)))
+    return docs.drop(name).join(chosen, "doc_id")
+
+
+def _draw(rows: DataFrame, value: str, size: Column, budget: int, max_labels: int) -> DataFrame:
+    """Per ``label``, the distinct values with the lowest hashes whose sizes fit the budget."""
+    sizes = rows.where("label IS NOT NULL").groupBy("label").agg(F.sum(size).alias("total"))
+    largest = F.broadcast(sizes.orderBy(F.desc("total"), "label").limit(max_labels))
+    lot = F.xxhash64(value) / 2.0**64 + 0.5
+    return (
+        rows.join(largest, "label")
+        .where(lot * F.col("total") <= _OVERDRAW * budget)
+        .select("label", value)
         .distinct()
-        .withColumn("so_far", F.sum(size).over(in_order))
-        .where(F.col("so_far") <= bytes_per_label)
+        .withColumn("so_far", F.sum(size).over(Window.partitionBy("label").orderBy(lot, value)))
+        .where(F.col("so_far") <= budget)
     )
-    order = [("label", "ascending"), ("so_far", "ascending")]
-    return drawn.toArrow().sort_by(order).select(["label", "text"])

@@ -12,8 +12,8 @@ from courtstar.llm.language import (
     language_spans,
     train_language_model,
 )
-from courtstar.llm.sampling import sample_per_label
-from tests.compare import assert_same_rows
+from courtstar.llm.sampling import sample_per_label, with_sampled_labels
+from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose
 from tests.tables import frame
 
@@ -100,3 +100,11 @@ def test_the_sample_is_bounded_per_label_and_repeatable(spark):
     sample = sample_per_label(examples, bytes_per_label=1_000, max_labels=2)
     assert sample["label"].to_pylist() == ["big"] * 100 + ["small"]
     assert sample == sample_per_label(examples.repartition(5), 1_000, 2)
+
+
+def test_labels_are_drawn_before_they_meet_the_texts(spark_as_if_large):
+    docs = spark_as_if_large.range(3_000).selectExpr("id AS doc_id", "'old' AS toxic")
+    labels = docs.selectExpr("doc_id", "if(doc_id < 5, 1, if(doc_id > 9, 0, NULL)) AS toxic")
+    sampled = with_sampled_labels(docs, labels, "toxic", rows_per_label=50)
+    assert_same_rows(sampled.groupBy("toxic").count(), [(0, 50), (1, 5)])
+    assert "SortMergeJoin" not in plan_of(sampled)
