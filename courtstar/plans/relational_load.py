@@ -9,12 +9,7 @@ from pyspark.sql import DataFrame
 
 from courtstar.findings import report
 from courtstar.models import RELATIONAL
-from courtstar.operators.constraints import (
-    IntegrityError,
-    audit_foreign_keys,
-    generations,
-    summarise_tables,
-)
+from courtstar.operators.constraints import IntegrityError, audit_foreign_keys, summarise_tables
 from courtstar.relational import tables
 from courtstar.schemas import BIGINT, STRING, struct
 from courtstar.session import run_together
@@ -42,28 +37,29 @@ def load_relational(
     def write(name: str, rows: DataFrame) -> None:
         log.info("%s: %d rows inserted", name, target.write(name, rows))
 
-    def load_countries() -> None:
+    def load(name: str, matches: DataFrame) -> None:
+        write(name, tables.dependent_table(name, matches, target.read("country")))
+
+    def load_parents() -> None:
         names = stage(tables.country_names(cleaned)).rows
+        write("country", tables.described_countries(names, replies))
         unanswered = tables.unanswered_countries(names, replies)
         run_together(
             spark,
-            lambda: write("country", tables.described_countries(names, replies)),
+            *(partial(load, name, cleaned) for name in ("tournament", "player")),
             lambda: report(unanswered, "countries_without_reply", findings),
         )
 
-    def load(name: str) -> None:
-        write(name, tables.dependent_table(name, numbered, target.read("country")))
-
     for name in reversed(list(RELATIONAL)):
         target.clear(name)
     numbered, *_ = run_together(
         spark,
         lambda: stage(tables.numbered_matches(cleaned)).rows,
-        load_countries,
+        load_parents,
         lambda: report(tables.tournament_conflicts(cleaned), "conflicting_tournaments", findings),
     )
-    for names in generations(RELATIONAL):
-        run_together(spark, *(partial(load, name) for name in names if name != "country"))
+    for name in ("match", "player_match_stats"):
+        load(name, numbered)
     log.info("tables present: %s", ", ".join(target.tables()))
     return validate_relational(target)
 
