@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from courtstar.functions import named
 from courtstar.llm.arrays import binaries, bytes_of, starts_run
 from courtstar.llm.removal import kept_documents, row_key
-from courtstar.llm.shipping import ship_library
 from courtstar.llm.texts import text_of
+from courtstar.llm.workers import prepare_workers
 from courtstar.operators.lookup import Lookup, look_up
 from courtstar.sources.scratch import stage
 
@@ -147,7 +147,7 @@ def _merge_tree(prints: DataFrame, leaves: int, fan_in: int) -> DataFrame:
 
         return merge
 
-    ship_library(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
     runs = prints.mapInArrow(sort_leaves, _RUNS)
     for round_no in range(1, len(ways)):
         runs = runs.groupBy("node", "part").applyInArrow(merge_for(round_no), _RUNS)

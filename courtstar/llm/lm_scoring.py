@@ -27,9 +27,9 @@ from courtstar.functions import named
 from courtstar.llm.arrays import offsets_of, ranges, split_words
 from courtstar.llm.maxent import FEATURES, Classes, MaxEnt
 from courtstar.llm.scratch import stage_and_release
-from courtstar.llm.shipping import ship_library
 from courtstar.llm.texts import annotate, blocks, spread, valid_text_of
 from courtstar.llm.vectors import sum_over_tasks
+from courtstar.llm.workers import prepare_workers
 from courtstar.operators.lookup import Lookup, look_up
 from courtstar.sources.scratch import stage
 
@@ -162,7 +162,7 @@ def _count_words(texts: DataFrame, vocabulary_size: int) -> tuple[Vocabulary, Da
             # No word is empty, so that stands for the end mark.
             yield pa.record_batch({"word": [""], "count": [len(block)]})
 
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     per_block = texts.mapInArrow(count, "word string, count long")
     counts = stage_and_release(
         per_block.groupBy("word").agg(F.sum("count").alias("count")),

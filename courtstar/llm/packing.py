@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from courtstar.functions import named
 from courtstar.llm.bin_packing import best_fit_decreasing, lower_bound
 from courtstar.llm.pieces import cut_pieces
-from courtstar.llm.shipping import ship_library
 from courtstar.llm.texts import unwrap
+from courtstar.llm.workers import prepare_workers
 from courtstar.sources.scratch import stage
 
 _PLACED = (
@@ -111,7 +111,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 def _exchange(placed: DataFrame, partitions: int, round_no: int, capacity: int) -> DataFrame:
     """Deal whole sequences out anew and repack each partition."""
-    ship_library(placed.sparkSession)
+    prepare_workers(placed.sparkSession)
     partition = F.pmod(F.xxhash64("sequence_id", F.lit(round_no)), partitions)
     dealt = placed.select("item", "length", "sequence_id", "offset", partition.alias("partition"))
     groups = dealt.groupBy("partition")

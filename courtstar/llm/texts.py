@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from courtstar.functions import named
 from courtstar.llm.arrays import weighted_slices
-from courtstar.llm.shipping import ship_library
+from courtstar.llm.workers import prepare_workers
 from courtstar.session import input_bytes
 
 # Python works on about this much text at a time, which bounds a worker's memory.
@@ -60,7 +60,7 @@ def annotate(docs: DataFrame, source: Column, fields: str, of_block: BlockFuncti
     ``of_block`` is given the blocks of ``source``, a string or binary column without nulls. No
     other column passes through Python.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_schema(schema))
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from courtstar.llm.arrays import binaries
 from courtstar.llm.scratch import stage_and_release
-from courtstar.llm.shipping import ship_library
 from courtstar.llm.texts import blocks
+from courtstar.llm.workers import prepare_workers
 
 _SLICE_LENGTH = 16_384
 _TASKS_PER_TEAM = 512
@@ -34,7 +34,7 @@ def sum_over_tasks(
             if (part := vector[start : start + _SLICE_LENGTH]).any():
                 yield _slice(number, part)
 
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     team = (F.spark_partition_id() / _TASKS_PER_TEAM).cast("int")
     slices = texts.mapInArrow(cut, _SLICES).withColumn("team", team)
     by_team = slices.groupBy("slice", "team").applyInArrow(_add, _SLICES)

@@ -1,4 +1,4 @@
-"""Making this library importable in the executors' Python workers."""
+"""What the executors' Python workers need before an operator runs in them."""
 
 from __future__ import annotations
 
@@ -10,10 +10,21 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 _PACKAGE = Path(__file__).parents[1]
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6_000_000
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the workers this library, and small Arrow batches unless the session names a size.
+
+    Spark's own size is ten times as much, and a task holds several copies of a batch off the heap.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send the library's modules to the executors, once per application, as ``--py-files`` would.
 
     Nothing needs sending if the library was itself imported from such an archive.
