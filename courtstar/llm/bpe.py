@@ -11,23 +11,21 @@ empty text, long texts are encoded whole, and an empty table gives no rows.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtstar.llm.split_pattern import split_pattern
 from courtstar.llm.texts import annotate, spread, valid_text_of
 from courtstar.llm.token_ids import ID, ID_LISTS, word_by_word
 from courtstar.llm.transducer import MergeTransducer, Utf8Stream
 
-# The pieces within which bytes may merge, as the public byte-level vocabularies define them.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _IDS_PER_STEP = 4_096
 
 
@@ -36,10 +34,11 @@ class BytePairCodec:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self.ranks = ranks
+        self.pattern = split_pattern()
 
-    def __reduce__(self) -> tuple:
-        """Only the ranks travel; each process builds its own tables."""
-        return type(self), (self.ranks,)
+    def __getstate__(self) -> dict:
+        """Only the ranks and the pattern travel; each process builds its own tables."""
+        return {"ranks": self.ranks, "pattern": self.pattern}
 
     @classmethod
     def load(cls, path: str) -> BytePairCodec:
@@ -50,7 +49,7 @@ class BytePairCodec:
     @cached_property
     def encode(self) -> Callable[[pa.Array], pa.Array]:
         """The function from a block of texts to their ids."""
-        transducer, pieces_of = MergeTransducer(self.ranks), regex.compile(SPLIT_PATTERN).findall
+        transducer, pieces_of = MergeTransducer(self.ranks), re.compile(self.pattern).findall
 
         def ids_of(word: str) -> list[int]:
             return [rank for piece in pieces_of(word) for rank in transducer.encode(piece.encode())]

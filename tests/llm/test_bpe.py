@@ -9,7 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from courtstar.llm.bpe import SPLIT_PATTERN, BytePairCodec, decode, encode, round_trip
+from courtstar.llm.bpe import BytePairCodec, decode, encode, round_trip
 from courtstar.llm.corpus import tokenizer_file
 from courtstar.llm.transducer import MergeTransducer, Utf8Stream
 from tests.compare import assert_same_rows
@@ -18,6 +18,8 @@ from tests.tables import frame
 
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=300)
 
+# The split pattern of the public byte-level vocabularies.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TRICKY = "ab sSt'ld1٣!\n\t\r\x0b\x1c\x85\xa0   　é€あ😀"
 
 
@@ -44,6 +46,18 @@ def test_random_texts_get_the_ids_of_the_library(codec):
     assert codec.decode(ids) == texts
 
 
+def test_every_character_is_classed_as_the_library_does():
+    # Any byte merges with the mark before it, so the ids show whether the two are in one piece.
+    tokens = [bytes([byte]) for byte in range(256)]
+    tokens += [bytes([mark, byte]) for mark in b"a1!" for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    codes = [*range(0xD800), *range(0xE000, 0x40000), 0xE0001, 0x10FFFF]
+    marked = ["a{0}\n1{0}\n!{0}\n".format(chr(code)) for code in codes]
+    texts = ["".join(marked[start : start + 256]) for start in range(0, len(marked), 256)]
+    ids, ids_of = BytePairCodec(ranks).encode(pa.array(texts)).to_pylist(), library_encoder(ranks)
+    assert [text[1] for text, found in zip(texts, ids, strict=True) if found != ids_of(text)] == []
+
+
 @repeatable
 @given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True), st.text("abc", max_size=40))
 def test_any_order_of_merges_and_a_tiny_state_table(merged, text):
