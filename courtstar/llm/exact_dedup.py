@@ -1,10 +1,11 @@
 """Exact copies, found by a tree-merge of sorted digest runs.
 
-Every input partition sorts the digests of its texts into runs. In each round of the tree,
-``fan_in`` neighbouring partitions exchange their runs so that each receives one part of their
-digest range, and merge them. The partitions covered by a node multiply while its range shrinks by
-the same factor, so no node holds much more than one partition's digests, not even at the root. A
-text enters a run once however often it is copied, which takes care of large groups.
+Every input partition sorts the digests of its texts into runs. The rounds are those of a binomial
+tree: in round r, the partitions whose numbers differ only in bit r exchange runs so that each
+receives one half of their digest range, and merge all that they receive. The partitions covered by
+a node double while its range halves, so no node holds much more than one partition's digests, not
+even at the root. A text enters a run once however often it is copied, which takes care of large
+groups.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from courtstar.functions import named
 from courtstar.llm.arrays import binaries, bytes_of, starts_run
 from courtstar.llm.removal import kept_documents, row_key
+from courtstar.llm.scratch import stage_and_release
 from courtstar.llm.texts import text_of
 from courtstar.llm.workers import prepare_workers
 from courtstar.operators.lookup import Lookup, look_up
@@ -39,6 +41,9 @@ ENTRY = np.dtype(
 )
 _SIGN_BIT = np.uint64(1 << 63)
 _RUNS = "node long, part long, entries binary"
+# A lost executor costs at most this many rounds of the tree.
+_ROUNDS_PER_TABLE = 4
+_ENTRIES_PER_VALUE = 64
 
 
 class DigestCollision(RuntimeError):
@@ -49,7 +54,7 @@ def find_exact_copies(
     docs: DataFrame,
     *,
     keep: str = "smallest",
-    fan_in: int = 16,
+    fan_in: int = 2,
     compare_texts: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -58,7 +63,8 @@ def find_exact_copies(
 
     Of identical texts the row with the ``"smallest"`` or ``"largest"`` id is kept. Every merge
     verifies equal digests by SHA-256 and length. With ``compare_texts`` a second pass also holds
-    the texts of each group against each other, byte for byte.
+    the texts of each group against each other, byte for byte. A larger ``fan_in`` lets that many
+    partitions meet in a round, which gives the same result in fewer shuffles.
 
     A null text equals the empty one, and texts count whole at any length. A null id stays only
     if its group has no other. Of rows that tie in id and text exactly one is kept. An empty table
@@ -151,10 +157,20 @@ def _merge_tree(prints: DataFrame, leaves: int, fan_in: int) -> DataFrame:
     runs = prints.mapInArrow(sort_leaves, _RUNS)
     for round_no in range(1, len(ways)):
         runs = runs.groupBy("node", "part").applyInArrow(merge_for(round_no), _RUNS)
+        if round_no % _ROUNDS_PER_TABLE == 0:
+            runs = _written(runs)
     schema = "text_hash long, sha256 binary, rank long, kept_row_no long, copies long"
     return runs.groupBy("node", "part").applyInArrow(_copied_texts, schema)
 
 
+def _written(runs: DataFrame) -> DataFrame:
+    """The runs in short stretches, as Parquet readers and writers hold thousands of values."""
+    size = _ENTRIES_PER_VALUE * ENTRY.itemsize
+    starts = F.sequence(F.lit(1), F.length("entries"), F.lit(size))
+    stretches = F.transform(starts, lambda start: F.substring("entries", start, size))
+    return stage_and_release(runs.withColumn("entries", F.explode(stretches))).rows
+
+
 def _entries_of(prints: pa.RecordBatch) -> np.ndarray:
     entries = np.ones(len(prints), ENTRY)
     entries["digest"] = prints["text_hash"].to_numpy().view(np.uint64)

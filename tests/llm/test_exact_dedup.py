@@ -40,6 +40,14 @@ def test_copies_meet_across_the_rounds_of_an_uneven_tree(spark_as_if_large, fan_
     assert_same_rows(found, expected_groups(rows, max))
 
 
+def test_a_deep_tree_goes_on_from_its_written_runs(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_ENTRIES_PER_VALUE", 7)
+    chance = random.Random(3)
+    rows = [(no, str(chance.randrange(1_500))) for no in range(3_000)]
+    found = find_exact_copies(documents(spark, rows).repartition(37)).drop("text_hash")
+    assert_same_rows(found, expected_groups(rows, min))
+
+
 def test_a_merge_keeps_texts_apart_whose_digests_collide():
     one, other = b"a" * 32, b"b" * 32
     runs = [(7, one, 3, 0, 5, 0, 2), (7, other, 3, 0, 1, 1, 1), (7, one, 3, 0, 4, 2, 3)]
