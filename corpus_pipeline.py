@@ -8,6 +8,9 @@ columns pass through whatever they are called, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courtstar.llm.corpus import held_out, read_documents, tokenizer_file
@@ -15,7 +18,9 @@ from courtstar.llm.exact_dedup import drop_exact_copies
 from courtstar.llm.language import drop_unidentified, train_language_model
 from courtstar.llm.packing import packing_plan
 from courtstar.llm.quality import drop_low_quality
+from courtstar.llm.resumable import run_stages
 from courtstar.llm.simhash import drop_near_copies
+from courtstar.session import get_session
 from courtstar.sources.scratch import Relay, scratch_scope
 
 
@@ -60,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope():
             docs = relay.advance(stage(spark, docs, sf_dir)).rows
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Keep every stage's result in a folder. After a failure, repeat the command to go on."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet")
+    parser.add_argument("target", help="the folder that gets one table per stage")
+    args = parser.parse_args(argv)
+    run_stages(get_session(), STAGES, args.data_dir, args.target)
+
+
+if __name__ == "__main__":
+    main()
