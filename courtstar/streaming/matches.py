@@ -12,8 +12,8 @@ from courtstar.cleaning.lookups import Lookups
 from courtstar.cleaning.matches import clean
 from courtstar.functions import named
 from courtstar.operators.lookup import Lookup, look_up, with_known_size
-from courtstar.schemas import CLEANED_MATCHES, FILE_MATCH_KEY, RAW_MATCHES
-from courtstar.sources.batches import KeyedTable
+from courtstar.schemas import FILE_MATCH_KEY, RAW_MATCHES
+from courtstar.sources.batches import BATCH_NO, BatchTable, KeyedTable
 from courtstar.sources.scratch import scratch_scope
 from courtstar.streaming.jobs import StreamJob
 
@@ -22,7 +22,8 @@ class MatchCleaning(StreamJob):
     """Cleans raw matches by the rules of the batch job and appends them to a table.
 
     A stream's own median is not known yet, so missing heights take the given ``heights``,
-    usually the ``median_heights`` of the last cleaned file.
+    usually the ``median_heights`` of the last cleaned file. Each batch is cleaned as a table of
+    its own, so its hot keys are split if the lookups are too large to broadcast.
     """
 
     def __init__(
@@ -31,15 +32,17 @@ class MatchCleaning(StreamJob):
         super().__init__(spark, folder)
         self._lookups = lookups
         self._heights = heights
-        self._table = f"{folder}/cleaned"
+        self._table = BatchTable(spark, f"{folder}/cleaned")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        cleaned = clean(stream, self._lookups, self._heights)
-        return cleaned.writeStream.format("parquet").option("path", self._table)
+        return stream.writeStream.foreachBatch(self._load)
 
     def result(self) -> DataFrame:
         """All cleaned rows."""
-        return self.spark.read.schema(CLEANED_MATCHES).parquet(self._table)
+        return self._table.read().drop(BATCH_NO)
+
+    def _load(self, rows: DataFrame, batch_no: int) -> None:
+        self._table.append(batch_no, clean(rows, self._lookups, self._heights))
 
 
 def _latest_versions(rows: DataFrame) -> DataFrame:

@@ -94,6 +94,21 @@ def test_lines_are_stored_once_however_often_they_come(inbox, run_with_crashes):
     assert_same_rows(job.result().select("file_name", "line_count"), per_file.items())
 
 
+def test_streamed_cleaning_splits_the_hot_keys_of_a_batch(spark_as_if_large, tiny_dir, tmp_path):
+    spark = spark_as_if_large
+    rules = Lookups.from_folder(spark, tiny_dir), {"winner_ht": 185.5, "loser_ht": 183.0}
+    raw = Inbox(spark, tiny_dir, "raw_matches", tmp_path / "inbox")
+    sound = clean(raw.table, *rules).groupBy("line_no").count().where("count = 1").first().line_no
+    [match] = (row for row in raw.rows if row["line_no"] == sound)
+    raw.rows = [match | {"line_no": no} for no in range(DELIVERIES * 2_000)]
+    raw.deliver(0)
+    job = MatchCleaning(spark, str(tmp_path / "job"), *rules)
+    job.catch_up(raw.stream)
+    files = job.result().selectExpr("input_file_name() AS file").groupBy("file").count()
+    loads = [count for _, count in files.collect()]
+    assert sum(loads) == 2_000 and max(loads) < 1_000
+
+
 def test_streamed_cleaning_equals_batch_cleaning(spark, awkward_dir, inbox, run_with_crashes):
     raw = inbox("raw_matches")
     rules = Lookups.from_folder(spark, awkward_dir), {"winner_ht": 185.5, "loser_ht": 183.0}
