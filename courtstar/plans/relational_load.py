@@ -54,7 +54,7 @@ def load_relational(
         target.clear(name)
     numbered, *_ = run_together(
         spark,
-        lambda: stage(tables.numbered_matches(cleaned)).rows,
+        lambda: stage(tables.numbered_matches(cleaned.drop(*tables.DESCRIPTIONS))).rows,
         load_parents,
         lambda: report(tables.tournament_conflicts(cleaned), "conflicting_tournaments", findings),
     )

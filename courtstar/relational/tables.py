@@ -38,6 +38,11 @@ MATCH_COLUMNS = {
     "loser_fk": "loser_id",
 }
 PLAYER_COLUMNS = ("name", "hand", "height", "country_name")
+# The columns of a cleaned file that only describe tournaments and players.
+DESCRIPTIONS = (
+    *TOURNAMENT_COLUMNS.values(),
+    *(f"{side}_{name}" for side in schemas.SIDES for name in ("name", "hand", "ht", "country")),
+)
 
 # The file holds these as doubles and the tables as whole numbers.
 _WHOLE_NUMBERS = ("height", "rank", "rank_points", *schemas.SERVE_MEASURES)
@@ -45,8 +50,9 @@ _WHOLE_NUMBERS = ("height", "rank", "rank_points", *schemas.SERVE_MEASURES)
 
 def typed_sides(cleaned: DataFrame) -> DataFrame:
     """Both sides of each cleaned match, in the types of the relational model."""
-    whole = {name: to_int(name) for name in _WHOLE_NUMBERS}
-    return by_side(cleaned).withColumns({"seed": to_code("seed"), **whole})
+    sides = by_side(cleaned)
+    whole = {name: to_int(name) for name in sides.columns if name in _WHOLE_NUMBERS}
+    return sides.withColumns({"seed": to_code("seed"), **whole})
 
 
 def country_names(cleaned: DataFrame) -> DataFrame:
