@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load generates far more than the default 100 classes, and uses many of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Equal code then shares one compiled class, wherever in a plan it stands.
+    "spark.sql.codegen.useIdInClassName": "false",
     # With this on, the compiler asks the session for every class name that it tries.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording call sites triples the time it takes to build a plan over fifty columns.
