@@ -16,10 +16,11 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from courtstar.functions import named
-from courtstar.llm.arrays import bytes_of, offsets_of, weighted_slices
+from courtstar.llm.arrays import binaries, bytes_of, offsets_of, weighted_slices
 from courtstar.llm.texts import annotate, let, spread, valid_text_of
-from courtstar.llm.token_ids import ID, ID_LISTS, pack_ids, word_by_word
+from courtstar.llm.token_ids import ID, ID_LISTS, pack_ids, safe_cuts, word_by_word
 
+_WORDS_PER_PHRASE = 32
 _BYTES_PER_CALL = 2_048
 
 
@@ -84,18 +85,25 @@ class _Encoder:
 
 
 def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
-    """Encodes many words per call. The bytes of the tokens then tell where each word ends."""
+    """Encodes many words per call. The bytes of the tokens then tell where each word ends.
+
+    The tokenizer has a fixed cost per string, so words are joined into phrases where that is safe.
+    """
     token_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
     for token, token_id in tokenizer.get_vocab().items():
         token_bytes[token_id] = len(token)
 
+    def ids_of(phrases: list[str]) -> list[int]:
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        return tokenizer.encode_batch_fast([phrases], **options)[0].ids
+
     def encode_words(words: pa.Array) -> pa.Array:
-        word_offsets, listed = bytes_of(words)[1], words.to_pylist()
-        calls = (
-            tokenizer.encode(listed[part], is_pretokenized=True, add_special_tokens=False).ids
-            for part in weighted_slices(np.diff(word_offsets), _BYTES_PER_CALL)
-        )
-        ids = np.fromiter(chain.from_iterable(calls), np.uint32)
+        data, word_offsets = bytes_of(words)
+        apart = ~safe_cuts(data)[word_offsets]
+        apart[::_WORDS_PER_PHRASE] = apart[-1] = True
+        phrases = binaries(data, word_offsets[apart]).view(pa.string()).to_pylist()
+        calls = weighted_slices(np.diff(word_offsets[apart]), _BYTES_PER_CALL)
+        ids = np.fromiter(chain.from_iterable(ids_of(phrases[part]) for part in calls), np.uint32)
         bounds = np.searchsorted(offsets_of(token_bytes[ids]), word_offsets)
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 

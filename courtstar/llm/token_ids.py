@@ -23,21 +23,30 @@ def pack_ids(id_lists: pa.Array, bounds: np.ndarray | slice = slice(None)) -> pa
     return binaries(ids, id_lists.offsets.to_numpy()[bounds].astype(np.int64))
 
 
+def safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 bytes, the end included, whether a cut there is known to be safe.
+
+    The split pattern of byte-level BPE never matches from a visible character into the white
+    space after it, so the two sides get the same ids apart as together.
+    """
+    is_cut = np.append((data == 0x20) | (data == 0x0A), True)
+    # Beyond ASCII, white space is two bytes led by C2 or three led by E1, E2 or E3.
+    is_cut[1:] &= data > 0x20
+    is_cut[2:] &= data[:-1] != 0xC2
+    is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    return is_cut
+
+
 def word_by_word(encode_words: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
     """Make an encoder of texts from one that gives the ``ID_LISTS`` of words.
 
-    The split pattern of byte-level BPE never matches from a visible character into the white
-    space after it. Texts can thus be cut there, and each distinct word needs encoding only once.
+    Words lie between ``safe_cuts``, so each distinct one needs encoding only once.
     """
     memo = Memo(encode_words)
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         data, offsets = bytes_of(texts)
-        is_cut = np.append((data == 0x20) | (data == 0x0A), True)
-        # Beyond ASCII, white space is two bytes led by C2 or three led by E1, E2 or E3.
-        is_cut[1:] &= data > 0x20
-        is_cut[2:] &= data[:-1] != 0xC2
-        is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+        is_cut = safe_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).view(pa.string())
