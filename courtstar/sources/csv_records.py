@@ -20,7 +20,7 @@ from courtstar.operators.lookup import Lookup, look_up
 from courtstar.schemas import BIGINT, STRING, struct
 from courtstar.session import run_together
 from courtstar.sources.inputs import constant_rows
-from courtstar.sources.scratch import stage
+from courtstar.sources.scratch import stage, stage_bulk
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ def read_records(spark: SparkSession, path: str, *, multiline: bool = True) -> R
     Without ``multiline`` each line is a record, and quotes need not come in pairs.
     """
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = stage(
+    lines = stage_bulk(
         spark.read.text(path, lineSep="\n").select(
             *named(text="value", odd=(quotes % 2 == 1) & F.lit(multiline)),
             *named(file="_metadata.file_path", start="_metadata.file_block_start"),
