@@ -10,12 +10,13 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtstar.functions import all_of
+from courtstar.operators.numbering import key_range
 from courtstar.operators.packing import Packing
 from courtstar.session import broadcast_limit, input_bytes, shuffle_partitions
 from courtstar.sources.scratch import stage
@@ -26,6 +27,8 @@ _PROBE_FRACTION = 0.02
 _MIN_SIGHTINGS = 5
 # A hot key is cut into at least this many pieces for each task that it could fill.
 _PIECES_PER_TASK = 16
+# A task of an ordered lookup sorts this many rows, and holds what they look up in memory.
+_ROWS_PER_RANGE = 200_000
 
 
 @dataclass(frozen=True)
@@ -125,6 +128,36 @@ def look_up(
     return rows
 
 
+def look_up_in_order(rows: DataFrame, key: str, *lookups: Lookup) -> DataFrame:
+    """Join stored ``rows`` to every table, in ascending order of their unique integer ``key``.
+
+    The rows are shuffled once, packed, into ranges of that key. Each range is then sent the rows
+    that it needs of every large table, so no shuffle carries what a join has added. However
+    frequent a value is, a range asks for it once.
+    """
+    figures = rows.select(F.count("*"), F.min(key), F.max(key)).first()
+    count, lowest, highest = (figure or 0 for figure in figures)
+    if not count:
+        # Spark then reads none of the tables.
+        rows = rows.limit(0)
+    ranges = max(shuffle_partitions(rows.sparkSession), math.ceil(count / _ROWS_PER_RANGE))
+    # Wide gaps between keys can crowd one range, whose joins must then be able to spill.
+    method = "shuffle_hash" if highest - lowest < 2 * ranges * _ROWS_PER_RANGE else "merge"
+    ranged = rows.withColumn("_range", key_range(key, lowest, highest, ranges))
+    packing = Packing.of(rows, rows.columns)
+
+    joined = packing.unpack(packing.pack(ranged).repartitionById(ranges, "_range"))
+    for lookup in lookups:
+        if lookup.is_small:
+            joined = _join(joined, F.broadcast(lookup.table), lookup.keys, lookup)
+            continue
+        keys = [*lookup.keys, "_range"]
+        asked = ranged.select(*keys).distinct()
+        found = _join(asked, lookup.table.hint("merge"), lookup.keys, replace(lookup, how="inner"))
+        joined = _join(joined, found.repartitionById(ranges, "_range").hint(method), keys, lookup)
+    return joined.drop("_range").sortWithinPartitions(key)
+
+
 class RepeatedLookup:
     """Rows that a loop joins to new tables in every step. Use it in a ``with`` block.
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.internal import InternalFunction
 
 from courtstar.functions import ColumnOrName
-from courtstar.session import shuffle_partitions
 from courtstar.sources.scratch import stage
 
 # A table with no more rows than this is small enough for any one task to sort.
@@ -52,14 +51,13 @@ def highest_key(table: DataFrame, key: str) -> int:
     return table.select(F.max(key)).first()[0] or 0
 
 
-def into_key_ranges(rows: DataFrame, key: str, lowest: int, highest: int) -> DataFrame:
-    """Partition rows by ascending ranges of a ``key`` that runs from ``lowest`` to ``highest``.
+def key_range(key: str, lowest: int, highest: int, ranges: int) -> Column:
+    """Which of so many ascending ``ranges`` from ``lowest`` to ``highest`` holds a ``key``.
 
     ``orderBy`` would compute the rows an extra time, just to sample bounds that are known here.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    keys_each = (highest - lowest) // partitions + 1
-    return rows.repartitionById(partitions, ((F.col(key) - lowest) / keys_each).cast("int"))
+    keys_each = (highest - lowest) // ranges + 1
+    return F.zeroifnull(((F.col(key) - lowest) / keys_each).cast("int"))
 
 
 def with_running_total(

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtstar.functions import named
 from courtstar.models import FACT, STAR
-from courtstar.operators.lookup import Lookup, fits_broadcast, look_up
-from courtstar.operators.numbering import into_key_ranges
+from courtstar.operators.lookup import Lookup, fits_broadcast, look_up, look_up_in_order
 from courtstar.star.appearances import MEASURES
-from courtstar.star.designs import CONFORMED, FACT_KEY, FOREIGN_KEYS, Attributes, Star
+from courtstar.star.designs import CONFORMED, EXPANSION, FACT_KEY, FOREIGN_KEYS, Attributes, Star
 from courtstar.star.members import PLAYER_ATTRIBUTES
 from courtstar.star.sources import Sources
 
@@ -54,16 +52,20 @@ _PREVIEW_VALUES = (
 )
 
 
-def _with_attributes(star: Star, columns: Iterable[str]) -> DataFrame:
-    """The fact table plus those flat columns that it lacks. No other dimension is joined."""
+def _lookups(star: Star, columns: Iterable[str]) -> list[Lookup]:
+    """The lookups of those flat columns that the fact table lacks. No other dimension is joined."""
     lacking = set(columns).difference(star[FACT].columns)
     lookups = []
     for foreign_key, dimension in FOREIGN_KEYS.items():
         offered = {**ATTRIBUTES[foreign_key], **NATURAL_KEYS[foreign_key]}
         if wanted := {flat: name for flat, name in offered.items() if flat in lacking}:
             table = star[dimension].select(*named(**{foreign_key: STAR[dimension].key}, **wanted))
-            lookups.append(Lookup(table, foreign_key))
-    return look_up(star[FACT], *lookups, spread_by=[FACT_KEY])
+            lookups.append(Lookup(table, foreign_key, expansion=EXPANSION[dimension]))
+    return lookups
+
+
+def _with_attributes(star: Star, columns: Iterable[str]) -> DataFrame:
+    return look_up(star[FACT], *_lookups(star, columns), spread_by=[FACT_KEY])
 
 
 def _of_large_dimensions(dimensions: Star) -> Attributes:
@@ -93,10 +95,8 @@ def extract(star: Star) -> DataFrame:
     """The dashboard extract in ``record_id`` order. A strict star has no ``is_winner``."""
     lacking = {"is_winner"}.difference(star[FACT].columns)
     values = [name for name in _EXTRACT_VALUES if name not in lacking]
-    joined = _with_attributes(star, chain(*_of_large_dimensions(star).values()))
-    lowest, highest = star[FACT].select(F.min(FACT_KEY), F.max(FACT_KEY)).first()
-    ranged = into_key_ranges(joined, FACT_KEY, lowest or 0, highest or 0)
-    return flatten({**star, FACT: ranged}, ["record_id", *values]).sortWithinPartitions("record_id")
+    flat = look_up_in_order(star[FACT], FACT_KEY, *_lookups(star, values))
+    return flat.select(F.col(FACT_KEY).alias("record_id"), *values)
 
 
 def extract_from_sources(sources: Sources) -> DataFrame:

@@ -6,10 +6,14 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from courtstar.models import FACT
+from courtstar.operators import lookup
 from courtstar.operators.packing import Packing
 from courtstar.plans.star_load import stored_star
 from courtstar.star.appearances import MEASURES
 from courtstar.star.designs import CONFORMED
+from courtstar.star.extract import extract
+from courtstar.star.marts import read_star
 from courtstar.star.sources import Sources
 from tests.compare import assert_same_rows, shuffled_columns
 from tests.tables import frame
@@ -39,6 +43,12 @@ def assert_measures_are_packed(shuffles):
     assert shuffles and not set().union(*shuffles).intersection(MEASURES)
 
 
+def assert_attributes_travel_alone(shuffles):
+    telling = {"player_name", "opponent_name", "tournament_name", "score", "ace"}
+    named = [columns for columns in shuffles if columns & {"player_name", "opponent_name"}]
+    assert named and all(len(columns & telling) == 1 for columns in named)
+
+
 def test_packing_keeps_every_value_and_the_order(spark):
     records = [
         (small, wide, text, far, day, None)
@@ -64,3 +74,23 @@ def test_facts_get_their_keys_and_numbers_with_packed_measures(spark, spark_as_i
     # The match table, which brings the minutes, is the side that is looked up.
     assert_measures_are_packed([columns for columns in shuffles if "winner_fk" not in columns])
     assert_same_rows(fact, CONFORMED.fact(*CONFORMED.prepare(Sources.from_folder(spark, tiny_dir))))
+
+
+def test_an_extract_shuffles_no_fact_with_its_attributes(warehouse):
+    flat = extract(read_star(warehouse))
+    assert_attributes_travel_alone(shuffled_columns(flat))
+    assert flat.count() == warehouse.read(FACT).count()
+
+
+@pytest.mark.parametrize("last_id", [999, 10**12])
+def test_an_ordered_lookup_equals_a_sorted_join(either_spark, monkeypatch, last_id):
+    monkeypatch.setattr(lookup, "_ROWS_PER_RANGE", 100)
+    rows = either_spark.range(999, -1, -1).selectExpr(
+        f"CASE id WHEN 0 THEN NULL WHEN 999 THEN {last_id} ELSE id END AS id",
+        "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 50 END AS key",
+    )
+    table = either_spark.range(40).selectExpr("id AS key", "concat('n', id) AS name")
+    found = lookup.look_up_in_order(rows, "id", lookup.Lookup(table, "key"))
+    expected = rows.join(table, "key", "left").orderBy("id")
+    assert found.select(expected.columns).collect() == expected.collect()
+    assert found.rdd.getNumPartitions() == 10
