@@ -94,19 +94,13 @@ class Design:
         )
         return appearances, dimensions
 
-    def with_keys(
-        self, appearances: DataFrame, dimensions: Star, attributes: Attributes | None = None
-    ) -> DataFrame:
-        """Add the six surrogate keys to appearances, and any ``attributes`` that they lack."""
-        present = appearances.columns
+    def with_keys(self, appearances: DataFrame, dimensions: Star) -> DataFrame:
+        """Add the six surrogate keys to appearances."""
 
         def lookup(foreign_key: str, name: str) -> Lookup:
             dimension = self.dimensions[name]
             on = {_KEY_IN_APPEARANCE.get((foreign_key, k), k): k for k in dimension.natural_key}
-            offered = (attributes or {}).get(foreign_key, {})
-            lacking = {flat: column for flat, column in offered.items() if flat not in present}
-            columns = {foreign_key: STAR[name].key, **on, **lacking}
-            table = dimensions[name].select(*named(**columns))
+            table = dimensions[name].select(*named(**{foreign_key: STAR[name].key}, **on))
             how = "left" if self.keeps_unmatched else "inner"
             return Lookup(table, list(on), how, dimension.null_safe, EXPANSION[name])
 

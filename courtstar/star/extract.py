@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from courtstar.functions import named
 from courtstar.models import FACT, STAR
-from courtstar.operators.lookup import Lookup, fits_broadcast, look_up, look_up_in_order
+from courtstar.operators.lookup import Lookup, look_up, look_up_in_order
+from courtstar.sources.scratch import stage_bulk
 from courtstar.star.appearances import MEASURES
 from courtstar.star.designs import CONFORMED, EXPANSION, FACT_KEY, FOREIGN_KEYS, Attributes, Star
 from courtstar.star.members import PLAYER_ATTRIBUTES
@@ -68,19 +69,6 @@ def _with_attributes(star: Star, columns: Iterable[str]) -> DataFrame:
     return look_up(star[FACT], *_lookups(star, columns), spread_by=[FACT_KEY])
 
 
-def _of_large_dimensions(dimensions: Star) -> Attributes:
-    """The attributes that must be joined before the extract is ordered.
-
-    Those of small dimensions are broadcast afterwards, which moves no row and spares the
-    ordering shuffle their width.
-    """
-    return {
-        foreign_key: ATTRIBUTES[foreign_key]
-        for foreign_key, name in FOREIGN_KEYS.items()
-        if not fits_broadcast(dimensions[name])
-    }
-
-
 def flatten(star: Star, columns: Sequence[str]) -> DataFrame:
     """One row per fact with these flat columns."""
     return _with_attributes(star, columns).withColumnRenamed(FACT_KEY, "record_id").select(*columns)
@@ -100,16 +88,16 @@ def extract(star: Star) -> DataFrame:
 
 
 def extract_from_sources(sources: Sources) -> DataFrame:
-    """The ``extract`` of the conformed star, without storing its fact table first.
+    """The ``extract`` of the conformed star, built in scratch space.
 
-    The sort that numbers the records also orders them, and a large dimension is joined only
-    once, for its key and its attributes together.
+    If all dimensions can be broadcast, the sort that numbers the records also orders them.
+    Otherwise the bare facts are written first, which costs less than sorting their attributes.
     """
     appearances, dimensions = CONFORMED.prepare(sources)
-    keyed = CONFORMED.with_keys(appearances, dimensions, _of_large_dimensions(dimensions))
-    needed = [name for name in keyed.columns if name in (*FOREIGN_KEYS, *_EXTRACT_VALUES)]
-    numbered = CONFORMED.numbered(keyed, needed)
-    return flatten({**dimensions, FACT: numbered}, ["record_id", *_EXTRACT_VALUES])
+    star = {**dimensions, FACT: CONFORMED.fact(appearances, dimensions)}
+    if all(lookup.is_small for lookup in _lookups(star, _EXTRACT_VALUES)):
+        return flatten(star, ["record_id", *_EXTRACT_VALUES])
+    return extract({**star, FACT: stage_bulk(star[FACT]).rows})
 
 
 def preview(star: Star, rows: int = 5) -> DataFrame:

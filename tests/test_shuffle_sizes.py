@@ -14,6 +14,7 @@ from courtstar.star.appearances import MEASURES
 from courtstar.star.designs import CONFORMED
 from courtstar.star.extract import extract
 from courtstar.star.marts import read_star
+from courtstar.star.queries import bi_extract
 from courtstar.star.sources import Sources
 from tests.compare import assert_same_rows, shuffled_columns
 from tests.tables import frame
@@ -94,3 +95,10 @@ def test_an_ordered_lookup_equals_a_sorted_join(either_spark, monkeypatch, last_
     expected = rows.join(table, "key", "left").orderBy("id")
     assert found.select(expected.columns).collect() == expected.collect()
     assert found.rdd.getNumPartitions() == 10
+
+
+def test_an_extract_from_the_sources_shuffles_no_fact_with_its_attributes(warehouse, tiny_dir):
+    with written(shuffled_columns) as jobs:
+        flat = bi_extract(warehouse.spark, tiny_dir)
+    assert_attributes_travel_alone(sum(jobs, []))
+    assert_same_rows(flat, extract(read_star(warehouse)))
