@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtstar.functions import named
 from courtstar.models import FACT, STAR
+from courtstar.operators.packing import Packing
 from courtstar.operators.reshape import union_all
 from courtstar.schemas import BIGINT, STRING, struct
 from courtstar.session import run_together
@@ -20,11 +21,9 @@ from courtstar.star.designs import Star
 from courtstar.star.extract import flatten
 from courtstar.star.marts import read_star
 
-# A strict star has no is_winner, so that is left out.
-FACT_CONTENT = (
-    *("date", "player_id", "opponent_player_id", "tournament_id", "country_name"),
-    *(*MATCH_INFO, "match_num", *MEASURES),
-)
+# The content of a fact. A strict star has no is_winner, so that is left out.
+_FOUND = ("date", "player_id", "opponent_player_id", "tournament_id", "country_name", *MATCH_INFO)
+_OWN = ("match_num", *MEASURES)
 
 _COUNTS = ("old_rows", "new_rows", "kept_rows", "removed_rows", "added_rows")
 _SUMMARY = struct(table_name=STRING, **dict.fromkeys(_COUNTS, BIGINT))
@@ -37,15 +36,19 @@ def compare_stars(old: Tables, new: Tables, differences: str) -> DataFrame:
     its ``removed_rows`` and ``added_rows`` to a new subfolder of ``differences``.
     """
     stars = read_star(old), read_star(new)
+    # With one packing for both stars, equal numbers stay equal while they are packed.
+    packing = Packing.of(union_all(star[FACT].select(*_OWN) for star in stars), _OWN)
 
     def compare(name: str) -> tuple:
-        before, after = (_contents(star, name) for star in stars)
+        before, after = (_contents(star, name, packing) for star in stars)
         signed = union_all(
             [before.withColumn("change", F.lit(-1)), after.withColumn("change", F.lit(1))]
         )
         change, zero = F.sum("change"), F.lit(0)
         excess = named(removed_rows=F.greatest(-change, zero), added_rows=F.greatest(change, zero))
         changed = signed.groupBy(*before.columns).agg(*excess).where("removed_rows != added_rows")
+        if name == FACT:
+            changed = packing.unpack(changed).select(*_FOUND, *_OWN, "removed_rows", "added_rows")
         totals = {count: F.zeroifnull(F.sum(count)) for count in ("removed_rows", "added_rows")}
         written = write_parquet(changed, f"{differences}/{name}", **totals)
 
@@ -58,5 +61,7 @@ def compare_stars(old: Tables, new: Tables, differences: str) -> DataFrame:
     return constant_rows(spark, summary, _SUMMARY)
 
 
-def _contents(star: Star, name: str) -> DataFrame:
-    return flatten(star, FACT_CONTENT) if name == FACT else star[name].drop(STAR[name].key)
+def _contents(star: Star, name: str, packing: Packing) -> DataFrame:
+    if name != FACT:
+        return star[name].drop(STAR[name].key)
+    return flatten({**star, FACT: packing.pack(star[FACT])}, [*_FOUND, *packing.columns])

@@ -116,8 +116,8 @@ class Design:
 
         They are written first, or the sample that a sort begins with would run the joins again.
         """
-        staged = stage_bulk(keyed.select(*dict.fromkeys([*keep, *self.fact_order]))).rows
-        packing = Packing.of(staged, self.fact_order)
+        staged = stage_bulk(keyed.select(*dict.fromkeys([*self.fact_order, *keep]))).rows
+        packing = Packing.of(staged, staged.columns)
         numbered = number_rows(packing.pack(staged), FACT_KEY, packing.columns, after=after)
         return packing.unpack(numbered).select(FACT_KEY, *keep)
 

@@ -2,6 +2,7 @@
 
 import datetime
 from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,11 +11,12 @@ from courtstar.models import FACT
 from courtstar.operators import lookup
 from courtstar.operators.packing import Packing
 from courtstar.plans.star_load import stored_star
+from courtstar.quality.comparison import compare_stars
 from courtstar.star.appearances import MEASURES
-from courtstar.star.designs import CONFORMED
+from courtstar.star.designs import CONFORMED, FACT_KEY
 from courtstar.star.extract import extract
 from courtstar.star.marts import read_star
-from courtstar.star.queries import bi_extract
+from courtstar.star.queries import bi_extract, fact_player_match_strict
 from courtstar.star.sources import Sources
 from tests.compare import assert_same_rows, shuffled_columns
 from tests.tables import frame
@@ -102,3 +104,17 @@ def test_an_extract_from_the_sources_shuffles_no_fact_with_its_attributes(wareho
         flat = bi_extract(warehouse.spark, tiny_dir)
     assert_attributes_travel_alone(sum(jobs, []))
     assert_same_rows(flat, extract(read_star(warehouse)))
+
+
+def test_a_comparison_shuffles_packed_measures_and_writes_plain_ones(warehouse, tmp_path):
+    star = read_star(warehouse)
+    shorter = SimpleNamespace(read={**star, FACT: star[FACT].where(f"{FACT_KEY} > 1")}.get)
+    with written(shuffled_columns) as jobs:
+        compare_stars(warehouse, shorter, str(tmp_path))
+    assert_measures_are_packed(sum(jobs, []))
+    removed = warehouse.spark.read.parquet(f"{tmp_path}/{FACT}").select(*MEASURES)
+    assert_same_rows(removed, star[FACT].where(f"{FACT_KEY} = 1").select(*MEASURES))
+
+
+def test_strict_facts_are_sorted_with_packed_measures(spark, tiny_dir):
+    assert_measures_are_packed(shuffled_columns(fact_player_match_strict(spark, tiny_dir)))
