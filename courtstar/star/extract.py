@@ -65,8 +65,8 @@ def _lookups(star: Star, columns: Iterable[str]) -> list[Lookup]:
     return lookups
 
 
-def _with_attributes(star: Star, columns: Iterable[str]) -> DataFrame:
-    return look_up(star[FACT], *_lookups(star, columns), spread_by=[FACT_KEY])
+def _with_attributes(star: Star, columns: Iterable[str], packed: bool = False) -> DataFrame:
+    return look_up(star[FACT], *_lookups(star, columns), spread_by=[FACT_KEY], packed=packed)
 
 
 def flatten(star: Star, columns: Sequence[str]) -> DataFrame:
@@ -76,7 +76,7 @@ def flatten(star: Star, columns: Sequence[str]) -> DataFrame:
 
 def with_natural_keys(star: Star, *names: str) -> DataFrame:
     """The fact table, followed by these natural keys as its own keys find them."""
-    return _with_attributes(star, names).select(*star[FACT].columns, *names)
+    return _with_attributes(star, names, packed=True).select(*star[FACT].columns, *names)
 
 
 def extract(star: Star) -> DataFrame:

@@ -20,7 +20,7 @@ from courtstar.sources.files import Journal
 from courtstar.sources.inputs import constant_rows
 from courtstar.sources.scratch import scratch_scope
 from courtstar.sources.stores import Warehouse
-from courtstar.star.designs import CONFORMED, FACT_KEY
+from courtstar.star.designs import CONFORMED, EXPANSION, FACT_KEY
 from courtstar.star.marts import read_star
 from courtstar.star.sources import Sources
 from courtstar.updates.star import checked_facts
@@ -89,7 +89,8 @@ class Increments:
     def _extend(self, name: str, load_no: int, sources: Sources) -> int:
         dimension, key, stored = CONFORMED.dimensions[name], STAR[name].key, self._star.read(name)
         natural_key = dimension.natural_key
-        known = Lookup(stored.select(*natural_key), natural_key, "left_anti", dimension.null_safe)
+        members = stored.select(*natural_key)
+        known = Lookup(members, natural_key, "left_anti", dimension.null_safe, EXPANSION[name])
         unseen = look_up(dimension.members(sources), known, spread_by=natural_key)
         numbered = number_rows(unseen, key, natural_key, after=highest_key(stored, key))
         return self._star.append(name, load_no, numbered)

@@ -14,7 +14,7 @@ from courtstar.plans.star_load import stored_star
 from courtstar.quality.comparison import compare_stars
 from courtstar.star.appearances import MEASURES
 from courtstar.star.designs import CONFORMED, FACT_KEY
-from courtstar.star.extract import extract
+from courtstar.star.extract import extract, with_natural_keys
 from courtstar.star.marts import read_star
 from courtstar.star.queries import bi_extract, fact_player_match_strict
 from courtstar.star.sources import Sources
@@ -118,3 +118,10 @@ def test_a_comparison_shuffles_packed_measures_and_writes_plain_ones(warehouse,
 
 def test_strict_facts_are_sorted_with_packed_measures(spark, tiny_dir):
     assert_measures_are_packed(shuffled_columns(fact_player_match_strict(spark, tiny_dir)))
+
+
+def test_stored_facts_find_their_natural_keys_with_packed_measures(warehouse):
+    star = read_star(warehouse)
+    found = with_natural_keys(star, "player_id", "opponent_player_id", "tournament_id")
+    assert_measures_are_packed(shuffled_columns(found))
+    assert_same_rows(found.select(star[FACT].columns), star[FACT])
