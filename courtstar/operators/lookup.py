@@ -161,9 +161,10 @@ def look_up_in_order(rows: DataFrame, key: str, *lookups: Lookup) -> DataFrame:
 class RepeatedLookup:
     """Rows that a loop joins to new tables in every step. Use it in a ``with`` block.
 
-    When the tables are too large to broadcast, hot keys are found once, and the rows stay cached
-    in the partitions of the first join instead of being shuffled again. ``rows`` should be a
-    written table without repeats, from which Spark rebuilds any lost partition.
+    The broadcast limit holds for the tables of all steps together. Beyond it, hot keys are found
+    once, and the rows stay cached in the partitions of the first join instead of being shuffled
+    again. ``rows`` should be a written table without repeats, from which Spark rebuilds any lost
+    partition.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
@@ -171,6 +172,7 @@ class RepeatedLookup:
         self._keys = keys
         self._hot_keys: list[_HotKeys | None] = []
         self._placed: DataFrame | None = None
+        self._joined_bytes = 0
 
     def __enter__(self) -> RepeatedLookup:
         return self
@@ -182,8 +184,11 @@ class RepeatedLookup:
     def join(self, *tables: DataFrame) -> DataFrame:
         """The inner join with one table per key."""
         lookups = [Lookup(t, key, "inner") for t, key in zip(tables, self._keys, strict=True)]
-        if all(map(fits_broadcast, tables)):
+        self._joined_bytes += sum(map(input_bytes, tables))
+        if self._joined_bytes <= broadcast_limit(self._rows.sparkSession):
             return look_up(self._rows, *lookups, spread_by=self._rows.columns)
+        # Spark sees one step at a time, and would go on broadcasting.
+        lookups = [replace(lookup, table=lookup.table.hint("merge")) for lookup in lookups]
         if self._placed is None:
             self._place()
         (first, first_hot), *others = zip(lookups, self._hot_keys, strict=True)

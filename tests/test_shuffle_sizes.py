@@ -12,13 +12,14 @@ from courtstar.operators import lookup
 from courtstar.operators.packing import Packing
 from courtstar.plans.star_load import stored_star
 from courtstar.quality.comparison import compare_stars
+from courtstar.ratings.pagerank import prestige
 from courtstar.star.appearances import MEASURES
 from courtstar.star.designs import CONFORMED, FACT_KEY
 from courtstar.star.extract import extract, with_natural_keys
 from courtstar.star.marts import read_star
 from courtstar.star.queries import bi_extract, fact_player_match_strict
 from courtstar.star.sources import Sources
-from tests.compare import assert_same_rows, shuffled_columns
+from tests.compare import assert_same_rows, plan_of, shuffled_columns
 from tests.tables import frame
 
 
@@ -125,3 +126,16 @@ def test_stored_facts_find_their_natural_keys_with_packed_measures(warehouse):
     found = with_natural_keys(star, "player_id", "opponent_player_id", "tournament_id")
     assert_measures_are_packed(shuffled_columns(found))
     assert_same_rows(found.select(star[FACT].columns), star[FACT])
+
+
+def test_a_loop_stops_broadcasting_once_its_steps_add_up_to_the_limit(spark):
+    def scores(session):
+        matches = session.range(2_000).selectExpr("id % 37 AS winner_fk", "id % 500 AS loser_fk")
+        return prestige(matches, iterations=8)
+
+    limited = spark.newSession()
+    limited.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    with written(lambda rows: "BroadcastExchange" in plan_of(rows)) as broadcasts:
+        found = scores(limited)
+    assert any(broadcasts) and not any(broadcasts[-3:])
+    assert_same_rows(found, scores(spark))
